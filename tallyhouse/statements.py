@@ -6,22 +6,6 @@ import re
 from collections.abc import Callable
 from importlib.resources import files
 
-# Relations in ``plans/sql`` that any statement may read. Each reads only raw tables and those before it.
-SHARED_RELATIONS = (
-    "valid_batting",
-    "clean_batting",
-    "clean_salaries",
-    "clean_people",
-    "clean_schools",
-    "clean_college_playing",
-    "pass_rates",
-    "team_totals",
-    "valid_messages",
-    "latest_messages",
-    "ledger",
-    "file_lines",
-)
-
 
 def sql_statement(report: Callable) -> str | None:
     """One self-contained statement over the raw tables that returns the rows of ``report``; None if there is none.
@@ -29,11 +13,22 @@ def sql_statement(report: Callable) -> str | None:
     It is read from the file named after the report, in the ``sql`` folder beside the report's module.
     """
     source = files(report.__module__.rpartition(".")[0]) / "sql" / f"{report.__name__}.sql"
-    if not source.is_file():
-        return None
-    body, definitions = source.read_text("utf-8"), []
-    for name in reversed(SHARED_RELATIONS):
-        if any(re.search(rf"\b{name}\b", text) for text in (body, *definitions)):
-            relation = (files("tallyhouse.plans") / "sql" / f"{name}.sql").read_text("utf-8")
-            definitions.insert(0, f"{name} AS (\n{relation})")
-    return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{body})" if definitions else body
+    return with_relations(source.read_text("utf-8")) if source.is_file() else None
+
+
+def with_relations(body: str) -> str:
+    """A statement preceded by the definitions of the shared relations that it reads."""
+    definitions: dict[str, str] = {}
+    _define_relations(body, definitions)
+    prelude = ",\n".join(f"{name} AS (\n{text})" for name, text in definitions.items())
+    return f"WITH {prelude}\nSELECT * FROM (\n{body})" if definitions else body
+
+
+def _define_relations(statement: str, definitions: dict[str, str]) -> None:
+    """Add the shared relations of ``plans/sql`` that a statement reads, each after those that it reads itself."""
+    for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", statement):
+        source = files("tallyhouse.plans") / "sql" / f"{name}.sql"
+        if name not in definitions and source.is_file():
+            text = source.read_text("utf-8")
+            _define_relations(text, definitions)
+            definitions[name] = text
