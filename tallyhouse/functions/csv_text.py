@@ -39,17 +39,6 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def position_of(header: Column, name: str) -> Column:
-    """The index from 0 of the first header field called exactly ``name``; -1 if there is none."""
-    return (F.array_position(header, name) - 1).cast("int")
-
-
-def field_at(fields: Column, position: Column) -> Column:
-    """The field at an index from 0; null if it is empty or absent."""
-    field = F.get(fields, position)
-    return F.when(field != "", field)
-
-
 def parse(text: Column, spelling: str, data_type: str) -> Column:
     """The value of text that is spelled as required and fits the type, otherwise null."""
     return F.when(text.rlike(spelling), text.try_cast(data_type))

@@ -17,32 +17,43 @@ def exact(number: Number) -> Decimal:
     return Decimal(str(number))
 
 
-def quotient(numerator: Column, divisor: Column) -> Column:
-    """Whole-number division, cut toward zero."""
-    return F.call_function("div", numerator, F.when(divisor != 0, divisor))
+def quotient(numerator: str, divisor: str) -> Column:
+    """Whole-number division of two SQL expressions, cut toward zero."""
+    return F.expr(f"({numerator}) div nullif({divisor}, 0)")
 
 
-def ratio(numerator: Column, divisor: Column) -> Column:
-    """The unrounded ratio as a double."""
-    return F.try_divide(numerator.cast("double"), divisor.cast("double"))
+def pro_rata(amount: str, weight: str, weights: str) -> tuple[Column, Column]:
+    """The quotient and remainder of ``amount * weight / weights``, for whole non-negative decimal SQL expressions.
+
+    The product can pass 38 digits, so the amount's upper and lower digits are divided in turn, as in long division.
+    """
+    base = "10000000000BD"
+    upper = f"(({amount}) div {base}) * {weight}"
+    lower = f"({upper} % {weights} * {base} + ({amount}) % {base} * {weight})"
+    return F.expr(f"({upper} div {weights}) * {base} + {lower} div {weights}"), F.expr(f"{lower} % {weights}")
+
+
+def ratio(numerator: str, divisor: str) -> Column:
+    """The unrounded ratio of two SQL expressions, as a double."""
+    return F.expr(f"try_divide(double({numerator}), double({divisor}))")
 
 
-def rounded_ratio(numerator: Column, divisor: Column, places: int, factor: int = 1) -> Column:
-    """``factor * numerator / divisor`` of integers or decimals, rounded half away from zero.
+def rounded_ratio(numerator: str, divisor: str, places: int, factor: int = 1) -> Column:
+    """``factor * numerator / divisor`` of two integer or decimal SQL expressions, rounded half away from zero.
 
     Dividing first would round twice and misjudge ties such as 57 / 2000, so half a divisor is added before one
     whole-number division. Decimal arithmetic takes over where 64 bits overflow.
     """
-    half_step = F.when(numerator < 0, -F.abs(divisor)).otherwise(F.abs(divisor))
 
     def steps(number_type: str) -> Column:
-        scaled = F.try_multiply(numerator, F.lit(2 * factor * 10**places).cast(number_type))
-        return quotient(F.try_add(scaled, half_step), F.try_multiply(divisor, F.lit(2).cast(number_type)))
+        scaled = f"try_multiply({numerator}, CAST({2 * factor * 10**places} AS {number_type}))"
+        half = f"if(({numerator}) < 0, -abs({divisor}), abs({divisor}))"
+        return quotient(f"try_add({scaled}, {half})", f"try_multiply({divisor}, CAST(2 AS {number_type}))")
 
     return F.coalesce(steps("bigint"), steps("decimal(12,0)")) / float(10**places)
 
 
-def percent(part: Column, whole: Column, places: int = 1) -> Column:
+def percent(part: str, whole: str, places: int = 1) -> Column:
     """``part`` as a rounded percentage of ``whole``."""
     return rounded_ratio(part, whole, places, factor=100)
 

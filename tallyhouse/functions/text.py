@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +16,27 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "string"]
 
 
-def empty_as_null(rows: DataFrame) -> DataFrame:
-    """Turn empty text into null in every string column, as reading a CSV file does."""
-    return rows.withColumns({name: F.when(column(name) != "", column(name)) for name in text_columns(rows)})
+def quoted(name: str) -> str:
+    """A column's name for use in SQL expressions, even if a file's header put a dot or a backtick in it."""
+    return "`" + name.replace("`", "``") + "`"
+
 
+def tokens_as_null(rows: DataFrame, tokens: Sequence[str]) -> DataFrame:
+    """Turn text that is exactly one of ``tokens`` into null, in every string column."""
+    listed = ", ".join("'" + token.replace("\\", "\\\\").replace("'", "\\'") + "'" for token in tokens)
+    text = set(map(quoted, text_columns(rows)))
+    names = map(quoted, rows.columns)
+    return rows.selectExpr(*[f"if({n} IN ({listed}), NULL, {n}) AS {n}" if n in text else n for n in names])
 
-def column(name: str) -> Column:
-    """The column with exactly this name, even if a file's header put a dot or a backtick in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+
+def empty_as_null(rows: DataFrame) -> DataFrame:
+    """Turn empty text into null, as reading a CSV file does."""
+    return tokens_as_null(rows, [""])
 
 
-def is_blank(text: Column) -> Column:
-    """True for null and for text of only Unicode white space; ``trim`` would miss tabs and no-break spaces."""
-    return text.isNull() | ~text.rlike(f"[^{WHITE_SPACE}]")
+def is_blank(name: str) -> Column:
+    """Whether a column is null or only Unicode white space; ``trim`` would miss tabs and no-break spaces."""
+    return F.expr(f"{quoted(name)} IS NULL OR {quoted(name)} NOT RLIKE r'[^{WHITE_SPACE}]'")
 
 
 def ascii_lower(text: Column) -> Column:

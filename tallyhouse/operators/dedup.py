@@ -1,34 +1,44 @@
-"""One row, or a few rows, per key, chosen by value so that every run agrees."""
+"""One row, or a few rows, per key, chosen by value so that every run agrees.
+
+An ``order`` is a list of SQL sort expressions, such as ``["issued_at DESC", "salary"]``. Null keys are equal.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import column
+from tallyhouse.functions.text import quoted
+
+
+def _hash_first(key: Sequence[str]) -> list[str]:
+    """The key behind its own hash. Groups are the same, but sorting settles nearly every comparison on one word."""
+    columns = [quoted(name) for name in key]
+    return [f"xxhash64({', '.join(columns)})", *columns]
+
+
+def _row_number(groups: Sequence[str], order: Sequence[str]) -> str:
+    return f"row_number() OVER (PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)})"
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, place: str) -> DataFrame:
-    """The first ``count`` rows of each key under ``order``, numbered from 1 in ``place``. Null keys are equal.
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int, place: str) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 in ``place``.
 
     Spark applies the limit before the shuffle too, so a hot key sends only ``count`` rows from each task.
     """
-    columns = [column(name) for name in key]
-    # Sorting on the hash first settles nearly every comparison on one machine word.
-    window = Window.partitionBy(F.xxhash64(*columns), *columns).orderBy(*order)
-    return rows.withColumn(place, F.row_number().over(window)).where(F.col(place) <= count)
+    return rows.selectExpr("*", f"{_row_number(_hash_first(key), order)} AS {place}").where(f"{place} <= {count}")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key under ``order``."""
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key."""
     return top_per_key(rows, key, order, 1, "_place").drop("_place")
 
 
-def least_first(rows: DataFrame, key: Sequence[str]) -> list[Column]:
+def least_first(rows: DataFrame, key: Sequence[str]) -> list[str]:
     """The order that picks a key's survivor: the other columns in table order, ascending, nulls last."""
-    return [column(name).asc_nulls_last() for name in rows.columns if name not in key]
+    return [f"{quoted(name)} NULLS LAST" for name in rows.columns if name not in key]
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -39,29 +49,25 @@ def least_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def least_with_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The least row of each key, with the key's number of rows in ``_copies``."""
-    others = [name for name in rows.columns if name not in key]
-    nulls_last = [part for name in others for part in (column(name).isNull().alias(f"_no_{name}"), column(name))]
-    columns = [column(name) for name in key]
-    groups = rows.groupBy(F.xxhash64(*columns), *columns).agg(
-        F.min(F.struct(*nulls_last)).alias("_least"), F.count("*").alias("_copies")
+    nulls_last = [f"{quoted(name)} IS NULL, {quoted(name)}" for name in rows.columns if name not in key]
+    groups = rows.groupBy(*map(F.expr, _hash_first(key))).agg(
+        F.expr(f"min(struct({', '.join(nulls_last)})) AS _least"), F.expr("count(*) AS _copies")
     )
-    restored = [column(name) if name in key else F.col("_least")[name].alias(name) for name in rows.columns]
-    return groups.select(*restored, "_copies")
+    return groups.selectExpr(*[("" if name in key else "_least.") + quoted(name) for name in rows.columns], "_copies")
 
 
-def flag_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:
+def flag_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:
     """All rows, with ``flag`` true on exactly one first row of each key.
 
     Rows first compete within the input split they came from and only those winners meet, so the rows of a hot key
     never gather in one task.
     """
-    columns = [column(name) for name in key]
-    order = [*order, F.col("_split")]
-    heat = Window.partitionBy(F.xxhash64(*columns), *columns, "_split").orderBy(*order)
-    final = Window.partitionBy(F.xxhash64(*columns), *columns, F.when(~F.col(flag), F.col("_split"))).orderBy(*order)
+    order = [*order, "_split"]
+    heat = _row_number([*_hash_first(key), "_split"], order)
+    final = _row_number([*_hash_first(key), "if(_finalist, NULL, _split)"], order)
     return (
-        rows.withColumn("_split", F.spark_partition_id())
-        .withColumn(flag, F.row_number().over(heat) == 1)
-        .withColumn(flag, F.col(flag) & (F.row_number().over(final) == 1))
-        .drop("_split")
+        rows.selectExpr("*", "spark_partition_id() AS _split")
+        .selectExpr("*", f"{heat} = 1 AS _finalist")
+        .selectExpr("*", f"_finalist AND {final} = 1 AS {flag}")
+        .drop("_split", "_finalist")
     )

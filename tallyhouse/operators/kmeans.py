@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import quoted
+
 # Coordinates are summed as whole multiples of 1 / GRID, so that no mean depends on the order of adding.
 GRID = 2**24
 
@@ -14,45 +16,49 @@ Center = list[float]
 
 
 def k_means(
-    rows: DataFrame, features: Sequence[str], first_grouping: Column, clusters: int, tolerance: float = 0.01
+    rows: DataFrame, features: Sequence[str], first_grouping: str, clusters: int, tolerance: float = 0.01
 ) -> Column:
     """A label from 0 for each row, such that at most ``tolerance`` of the rows lie nearer to another label's mean.
 
     Features should be standardized. Each pass is one small aggregate over ``rows`` and never raises the summed
     squared distance. An empty cluster restarts at the remotest row, so all labels are used if enough rows differ.
     """
-    point = [F.rint(F.col(name) * GRID).cast("bigint") for name in features]
-
-    def means_of(label: Column, earlier: Column) -> tuple[list[Center], bool]:
-        """The mean of each label in use, and whether few enough rows have changed label."""
-        sums = F.array(*map(F.sum, point)).alias("sums")
-        groups = rows.groupBy(label.alias("label"), (label != earlier).alias("moved")).agg(F.count("*").alias("size"), sums)
-        parts = groups.collect()
-        means = []
-        for number in sorted({part.label for part in parts}):
-            own = [part for part in parts if part.label == number]
-            means.append([sum(axis) / sum(part.size for part in own) for axis in zip(*[part.sums for part in own])])
-        return means, sum(part.size for part in parts if part.moved) <= tolerance * sum(part.size for part in parts)
-
-    def distances(centers: list[Center]) -> Column:
-        return F.array(*[sum(F.pow(value - at, 2) for value, at in zip(point, center)) for center in centers])
-
-    def refilled(centers: list[Center]) -> list[Center]:
-        while len(centers) < clusters:
-            distance, remotest = rows.agg(F.max(F.struct(F.array_min(distances(centers)), F.array(*point)))).first()[0]
-            if distance == 0:
-                break
-            centers = [*centers, [float(value) for value in remotest]]
-        return centers
-
-    label = first_grouping
-    means, _ = means_of(label, label)
+    point = [f"bigint(rint({quoted(name)} * {GRID}))" for name in features]
+    label = quoted(first_grouping)
+    means, _ = _means(rows, point, label, label)
     while means:
-        centers = refilled(means)
-        to_centers = distances(centers)
-        nearest = (F.array_position(to_centers, F.array_min(to_centers)) - 1).cast("int")
-        next_means, settled = means_of(nearest, label)
-        if settled and len(centers) == len(means):
+        centers = _refill(rows, point, means, clusters)
+        distances = _distances(point, centers)
+        nearest = f"int(array_position({distances}, array_min({distances})) - 1)"
+        next_means, moved = _means(rows, point, nearest, label)
+        if moved <= tolerance and len(centers) == len(means):
             break
         label, means = nearest, next_means
-    return label
+    return F.expr(label)
+
+
+def _distances(point: list[str], centers: list[Center]) -> str:
+    """SQL for the squared distances to the centers."""
+    squares = [" + ".join(f"pow({value} - {at!r}D, 2)" for value, at in zip(point, center)) for center in centers]
+    return f"array({', '.join(squares)})"
+
+
+def _means(rows: DataFrame, point: list[str], label: str, earlier_label: str) -> tuple[list[Center], float]:
+    """The mean of each label in use, and the share of rows whose label has changed."""
+    coordinates = [f"{value} AS axis_{axis}" for axis, value in enumerate(point)]
+    labeled = rows.selectExpr(f"{label} AS label", f"{earlier_label} AS earlier", *coordinates)
+    sums = ", ".join(f"sum(axis_{axis})" for axis in range(len(point)))
+    summary = F.expr(f"struct(count(*) AS size, count_if(label != earlier) AS moved, array({sums}) AS sums)")
+    groups = [group for _, group in sorted(labeled.groupBy("label").agg(summary).collect())]
+    moved = sum(group.moved for group in groups) / max(sum(group.size for group in groups), 1)
+    return [[summed / group.size for summed in group.sums] for group in groups], moved
+
+
+def _refill(rows: DataFrame, point: list[str], centers: list[Center], clusters: int) -> list[Center]:
+    while len(centers) < clusters:
+        farthest = f"max(struct(array_min({_distances(point, centers)}), array({', '.join(point)})))"
+        distance, remotest = rows.selectExpr(farthest).first()[0]
+        if distance == 0:
+            break
+        centers = [*centers, [float(value) for value in remotest]]
+    return centers

@@ -28,7 +28,7 @@ def nearest_neighbors(
     dimensions = len(features)
     points = rows.select(F.col(id_column).alias("id"), F.array(*[F.col(name) + 0.0 for name in features]).alias("point"))
     # No cut can part equal points. A few of them stand in for all, as any further one would only tie with those.
-    distinct = checkpoint(top_per_key(points, ["point"], [F.col("id")], count + 1, "copy"))
+    distinct = checkpoint(top_per_key(points, ["point"], ["id"], count + 1, "copy"))
     placed, levels = _build_tree(distinct, dimensions, max(cell_size, count + 1))
 
     id_type = points.schema["id"].dataType.simpleString()
@@ -44,7 +44,7 @@ def nearest_neighbors(
 
     candidates = at_home.unionByName(abroad).select("id", F.inline(F.arrays_zip("neighbor_id", "distance")))
     candidates = candidates.unionByName(_surplus_neighbors(points, distinct, count))
-    best = top_per_key(candidates, ["id"], [F.col("distance"), F.col("neighbor_id")], count, "place")
+    best = top_per_key(candidates, ["id"], ["distance", "neighbor_id"], count, "place")
     return best.select(F.col("id").alias(id_column), "place", "neighbor_id", "distance")
 
 

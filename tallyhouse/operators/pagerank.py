@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total
 from tallyhouse.operators.joins import repeated_join, salted_join
 from tallyhouse.sources.workspace import checkpoint
 
 STEPS_PER_CYCLE = 10
+# The walkers on a node after each step of a cycle, and their loss from one step to the next.
+WAVES = [f"wave_{step}" for step in range(STEPS_PER_CYCLE + 1)]
+DECLINES = [f"({wave} - {next_wave})" for wave, next_wave in zip(WAVES, WAVES[1:])]
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -30,48 +31,44 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     # A link from each node to itself, without a share, carries the node's own columns through a step.
     links = checkpoint(moves.unionByName(nodes.select("node", F.col("node").alias("target")), allowMissingColumns=True))
 
-    state = nodes.select("node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("pending"))
-    with repeated_join(links, ["node"], links.count()) as along_links:
-        while True:
+    state, size = nodes.selectExpr("node", "0D AS visits", "1D AS pending"), links.count()
+    pending, visits = float(size), 1.0
+    with repeated_join(links, ["node"], size) as along_links:
+        while 2 * pending > tolerance * (1 - damping) * visits:
             state, pending, visits = _cycle(state, along_links)
-            if 2 * pending <= tolerance * (1 - damping) * visits:
-                return state.select("node", (F.col("visits") / (visits or 1.0)).alias("score"))
+    return state.select("node", (F.col("visits") / visits).alias("score"))
 
 
 def _cycle(state: DataFrame, along_links: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, float, float]:
     """Walk some steps, then skip ahead. Returns the new state with its pending and total visits."""
-    waves = [f"wave_{step}" for step in range(STEPS_PER_CYCLE + 1)]
-    state = state.withColumnRenamed("pending", waves[0])
-    for wave, next_wave in zip(waves, waves[1:]):
-        kept = [F.sum(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in state.columns[1:]]
-        arriving = total(F.col("share") * F.col(wave)).alias(next_wave)
-        state = along_links(state).groupBy(F.col("target").alias("node")).agg(*kept, arriving)
+    state = state.withColumnRenamed("pending", WAVES[0])
+    kept = [F.expr(f"sum(if(share IS NULL, {name}, 0)) AS {name}") for name in ["visits", *WAVES]]
+    for step, (wave, next_wave) in enumerate(zip(WAVES, WAVES[1:])):
+        arriving = F.expr(f"coalesce(sum(share * {wave}), 0) AS {next_wave}")
+        state = along_links(state).groupBy(F.expr("target AS node")).agg(*kept[: step + 2], arriving)
     state = checkpoint(state)
 
     # Plain walking always converges, so it is the fallback whenever skipping ahead leaves more pending.
-    options = [_settle(waves, extra) for extra in (_best_extra(state, waves), [0.0] * STEPS_PER_CYCLE)]
-    sums = state.agg(*[F.array(total(F.abs(pending)), total(visits)) for visits, pending in options]).first()
-    (pending_sum, visit_sum), (visits, pending) = min(zip(sums, options), key=lambda option: option[0][0])
-    return state.select("node", visits.alias("visits"), pending.alias("pending")), pending_sum, visit_sum
+    options = [_settle(extra) for extra in (_best_extra(state), [0.0] * STEPS_PER_CYCLE)]
+    sums = state.selectExpr(*[f"array(sum(abs({pending})), sum({visits}))" for visits, pending in options]).first()
+    (pending_sum, visit_sum), (visits, pending) = min(zip(sums, options))
+    return state.selectExpr("node", f"{visits} AS visits", f"{pending} AS pending"), pending_sum, visit_sum
 
 
-def _declines(waves: list[str]) -> list[Column]:
-    return [F.col(wave) - F.col(next_wave) for wave, next_wave in zip(waves, waves[1:])]
+def _settle(extra: list[float]) -> tuple[str, str]:
+    """SQL for the visits and the pending walkers after counting each wave but the last ``1 + extra`` times."""
+    counted = " + ".join(f"{1 + more!r}D * {wave}" for wave, more in zip(WAVES, extra))
+    anticipated = " + ".join(f"{more!r}D * {decline}" for decline, more in zip(DECLINES, extra))
+    return f"visits + {counted}", f"{WAVES[-1]} - ({anticipated})"
 
 
-def _settle(waves: list[str], extra: list[float]) -> tuple[Column, Column]:
-    """The visits and the pending walkers after counting each wave but the last ``1 + extra`` times."""
-    visits = F.col("visits") + sum(F.col(wave) * (1 + more) for wave, more in zip(waves, extra))
-    return visits, F.col(waves[-1]) - sum(decline * more for decline, more in zip(_declines(waves), extra))
-
-
-def _best_extra(state: DataFrame, waves: list[str]) -> list[float]:
+def _best_extra(state: DataFrame) -> list[float]:
     """The extra counts that leave the least pending, by least squares on a small matrix of summed products."""
-    columns = [*_declines(waves), F.col(waves[-1])]
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    products = np.zeros((len(columns), len(columns)))
-    for (row, column), value in zip(pairs, state.agg(*[total(columns[i] * columns[j]) for i, j in pairs]).first()):
-        products[row, column] = products[column, row] = value
+    terms = [*DECLINES, WAVES[-1]]
+    upper = np.triu_indices(len(terms))
+    sums = state.selectExpr(*[f"sum({terms[row]} * {terms[column]})" for row, column in zip(*upper)]).first()
+    products = np.zeros((len(terms), len(terms)))
+    products[upper] = products.T[upper] = list(sums)
     norms = np.sqrt(np.diag(products)[:-1])
     norms[norms == 0] = 1
     scaled, *_ = np.linalg.lstsq(products[:-1, :-1] / np.outer(norms, norms), products[:-1, -1] / norms, rcond=1e-13)

@@ -8,8 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rows import all_of
-from tallyhouse.functions.text import column, text_columns
+from tallyhouse.functions.text import quoted, text_columns
 
 log = logging.getLogger(__name__)
 
@@ -28,11 +27,11 @@ class Range:
     low: int | None = None
     high: int | None = None
 
-    def admits(self, value: Column) -> Column:
-        """Whether ``value`` lies within the bounds; never null."""
-        above = [] if self.low is None else [value >= self.low]
-        below = [] if self.high is None else [value <= self.high]
-        return all_of([value.isNotNull(), *above, *below])
+    def condition(self, value: str | None = None) -> str:
+        """SQL for whether the column, or ``value`` in its place, lies within the bounds; never null."""
+        value = value or quoted(self.column)
+        limits = [f"{value} {test} {bound}" for test, bound in ((">=", self.low), ("<=", self.high)) if bound is not None]
+        return " AND ".join([f"{value} IS NOT NULL", *limits])
 
 
 @dataclass(frozen=True)
@@ -76,14 +75,14 @@ class Rules:
         """The kind and column of every rule; the rule against duplicates is last and has no column."""
         return [*self.row_rules, (DUPLICATE, None)]
 
-    def conditions(self, rows: DataFrame) -> list[Column]:
-        """For each row rule, whether a row passes it. Empty text is null, and a stray token is out of range."""
+    def conditions(self, rows: DataFrame) -> list[str]:
+        """For each row rule, SQL for whether a row passes it. Empty text is null; a stray token is out of range."""
         text = text_columns(rows)
-        filled = [column(name).isNotNull() & (column(name) != "" if name in text else True) for name in self.required]
-        numbers = {name: column(name).try_cast("double") for name in text}
-        return filled + [bounds.admits(numbers.get(bounds.column, column(bounds.column))) for bounds in self.ranges]
+        filled = [f"{quoted(n)} IS NOT NULL" + (f" AND {quoted(n)} != ''" if n in text else "") for n in self.required]
+        numbers = {name: f"try_cast({quoted(name)} AS double)" for name in text}
+        return filled + [bounds.condition(numbers.get(bounds.column)) for bounds in self.ranges]
 
     def first_failed(self, rows: DataFrame) -> Column:
         """The number from 1 of the first row rule that a row fails; null for a valid row."""
-        failures = [F.when(~passes, number) for number, passes in enumerate(self.conditions(rows), 1)]
-        return F.coalesce(*failures, F.lit(None).cast("int"))
+        failures = [f"if({passes}, NULL, {number})" for number, passes in enumerate(self.conditions(rows), 1)]
+        return F.expr(f"coalesce({', '.join([*failures, 'int(NULL)'])})")

@@ -7,18 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import percent, total
-from tallyhouse.functions.rows import all_of, one_row_each
-from tallyhouse.functions.text import column, empty_as_null
+from tallyhouse.functions.numbers import percent
+from tallyhouse.functions.text import empty_as_null, quoted
 from tallyhouse.operators.dedup import flag_first, least_first, least_per_key, least_with_copies
 from tallyhouse.operators.rules import Range, Rules
 
 FAILED_RULE = "_failed_rule"
+SURVIVES = f"{FAILED_RULE} IS NULL"
 
 
 def valid_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that pass every row rule, with empty text as null. Works on streams too."""
-    return empty_as_null(rows.where(all_of(rules.applicable_to(rows).conditions(rows))))
+    return empty_as_null(rows.where(" AND ".join(["true", *rules.applicable_to(rows).conditions(rows)])))
 
 
 def drop_missing(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -41,8 +41,8 @@ def validate(rows: DataFrame, rules: Rules, columns: Sequence[str] | None = None
     rules = rules.applicable_to(rows)
     wanted = [name for name in rows.columns if columns is None or name in columns or name in rules.key]
     deciding = rows.columns[: rows.columns.index(wanted[-1]) + 1]
-    valid = valid_rows(rows, rules).select(*map(column, deciding))
-    return (least_per_key(valid, rules.key) if rules.key else valid).select(*map(column, wanted))
+    valid = valid_rows(rows, rules).selectExpr(*map(quoted, deciding))
+    return (least_per_key(valid, rules.key) if rules.key else valid).selectExpr(*map(quoted, wanted))
 
 
 def tally(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
@@ -54,42 +54,47 @@ def tally(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     judged = empty_as_null(rows.withColumn(FAILED_RULE, rules.first_failed(rows)))
     if not rules.key:
         return judged.withColumn("_copies", F.lit(1))
-    pooled = judged.withColumns({name: F.when(survives(), column(name)) for name in rules.key if name not in by})
-    return least_with_copies(pooled, [*rules.key, FAILED_RULE])
-
-
-def survives() -> Column:
-    """Whether a row of a ``tally`` is a survivor."""
-    return F.col(FAILED_RULE).isNull()
+    pooled = {name: F.expr(f"if({SURVIVES}, {quoted(name)}, NULL)") for name in rules.key if name not in by}
+    return least_with_copies(judged.withColumns(pooled), [*rules.key, FAILED_RULE])
 
 
 def survivors(tallied: DataFrame) -> DataFrame:
     """The clean table within a ``tally``."""
-    return tallied.where(survives()).drop(FAILED_RULE, "_copies")
+    return tallied.where(SURVIVES).drop(FAILED_RULE, "_copies")
+
+
+def _rows_where(condition: str, rows: str = "_copies") -> Column:
+    return F.expr(f"coalesce(sum(if({condition}, {rows}, 0)), 0)")
+
+
+def clean_count() -> Column:
+    """Aggregate over a ``tally``: its survivors."""
+    return _rows_where(SURVIVES, "1")
 
 
 def drop_counts(rules: Rules) -> list[Column]:
     """Aggregates over a ``tally``: the rows that each rule removes, in rule order."""
-    numbers = range(1, len(rules.row_rules) + 1)
-    rejected = [total("_copies", F.col(FAILED_RULE) == number) for number in numbers]
-    return [*rejected, total(F.col("_copies") - 1, survives())]
+    rejected = [_rows_where(f"{FAILED_RULE} = {number}") for number in range(1, len(rules.row_rules) + 1)]
+    return [*rejected, _rows_where(SURVIVES, "_copies - 1")]
 
 
 def rule_drops(rows: DataFrame, rules: Rules) -> DataFrame:
     """One row per rule with the rows it removes. A row is charged only to the first rule that it fails."""
     rules = rules.applicable_to(rows)
     counts = tally(rows, rules).agg(F.array(*drop_counts(rules)).alias("drops"))
-    return counts.select(
-        one_row_each(
-            {"rule_no": index + 1, "rule": rule, "column_name": F.lit(name).cast("string"), "dropped": counts.drops[index]}
-            for index, (rule, name) in enumerate(rules.in_order)
-        )
-    )
+    numbered = counts.selectExpr("posexplode(drops)").selectExpr("pos + 1 AS rule_no", "col AS dropped")
+    return numbered.select("rule_no", *_describe(rules, F.col("rule_no")), "dropped")
+
+
+def _describe(rules: Rules, number: Column) -> list[Column]:
+    """The ``rule`` and ``column_name`` that a rule's number stands for."""
+    kinds, names = (F.get(F.lit(list(values)), number - 1).cast("string") for values in zip(*rules.in_order))
+    return [kinds.alias("rule"), names.alias("column_name")]
 
 
 def pass_rate() -> Column:
     """``clean_rows`` as a percentage of ``total_rows``; 0 for empty input."""
-    return F.coalesce(percent(F.col("clean_rows"), F.col("total_rows")), F.lit(0.0))
+    return F.coalesce(percent("clean_rows", "total_rows"), F.lit(0.0))
 
 
 def summarize(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
@@ -98,10 +103,10 @@ def summarize(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFram
         tally(rows, rules.applicable_to(rows), by)
         .groupBy(*by)
         .agg(
-            total("_copies").alias("total_rows"),
-            total("_copies", ~survives()).alias("invalid_rows"),
-            total(F.col("_copies") - 1, survives()).alias("duplicate_rows"),
-            F.count_if(survives()).alias("clean_rows"),
+            _rows_where("true").alias("total_rows"),
+            _rows_where(f"NOT {SURVIVES}").alias("invalid_rows"),
+            _rows_where(SURVIVES, "_copies - 1").alias("duplicate_rows"),
+            clean_count().alias("clean_rows"),
         )
     )
     return counts.withColumn("pass_rate", pass_rate())
@@ -115,9 +120,4 @@ def with_verdicts(rows: DataFrame, rules: Rules) -> DataFrame:
     if rules.key:
         judged = flag_first(judged, [*rules.key, FAILED_RULE], least_first(rows, rules.key), "_least")
         number = F.coalesce(number, F.when(~F.col("_least"), len(rules.in_order)))
-    kinds, names = zip(*rules.in_order)
-    return judged.select(
-        *map(column, rows.columns),
-        F.get(F.lit(list(kinds)), number - 1).alias("rule"),
-        F.get(F.lit(list(names)), number - 1).cast("string").alias("column_name"),
-    )
+    return judged.select("*", *_describe(rules, number)).drop(FAILED_RULE, "_least")

@@ -14,10 +14,8 @@ from tallyhouse.sources.workspace import checkpoint
 
 LINE_KEY = BATTING.rules.key
 
-
-def newest_first() -> list[Column]:
-    """The order of a line's versions. It owes nothing to when, or how often, they arrived."""
-    return [F.desc("issued_at"), F.desc("feed_id")]
+# The order of a line's versions. It owes nothing to when, or how often, they arrived.
+NEWEST_FIRST = ("issued_at DESC", "feed_id DESC")
 
 
 def line_values() -> Column:
@@ -27,7 +25,7 @@ def line_values() -> Column:
 
 def latest_versions(feed: DataFrame) -> DataFrame:
     """The newest valid message of each batting line."""
-    return first_per_key(valid_rows(feed, BATTING.rules), LINE_KEY, newest_first())
+    return first_per_key(valid_rows(feed, BATTING.rules), LINE_KEY, NEWEST_FIRST)
 
 
 def batting_table(spark: SparkSession, curated: str) -> KeyedTable:

@@ -44,7 +44,7 @@ def refresh(table: KeyedTable, batting: DataFrame, payroll: DataFrame, feed: Dat
     """
     columns = [*LINE_KEY, "teamid", *COUNTS]
     corrections = checkpoint(latest_versions(feed).select(*columns))
-    in_seasons = F.col("yearid").isin(table.partitions_of(corrections))
+    in_seasons = table.within(table.partitions_of(corrections))
 
     replaced = corrections.select(*LINE_KEY, F.lit("replaced").alias("fate"))
     earlier = null_safe_join(batting.where(in_seasons).select(*columns), replaced, LINE_KEY, "left")

@@ -13,9 +13,10 @@ from tallyhouse.plans.costs.ledger import classified, counted, spend
 CUBE_DIMENSIONS = ("usage_month", "service", "tag_env", "tag_app")
 
 
-def share_of_total(groups: DataFrame, amount: str) -> Column:
-    """A row's percentage of a column's sum. The sum is a subquery, so the groups never gather in one task."""
-    return percent(F.col(amount), groups.select(money(F.sum(amount))).scalar())
+def with_share(groups: DataFrame, amount: str, share: str) -> DataFrame:
+    """Add each row's percentage of a column's sum. The sum is a subquery, so the groups never gather in one task."""
+    whole = groups.select(money(F.sum(amount))).scalar()
+    return groups.withColumn("_whole", whole).withColumn(share, percent(amount, "_whole")).drop("_whole")
 
 
 def summary(ledger: DataFrame) -> DataFrame:
@@ -33,8 +34,7 @@ def by_service(ledger: DataFrame, split: Sequence[str] | None = None) -> DataFra
     """Spend and share per service and usage type, largest first. ``split`` keeps usage types for some services only."""
     usage_type = F.col("usage_type") if split is None else F.when(F.col("service").isin(*split), F.col("usage_type"))
     groups = ledger.where(classified()).groupBy("service", usage_type.alias("usage_type")).agg(spend().alias("amount"))
-    shares = groups.withColumn("pct_of_total", share_of_total(groups, "amount"))
-    return shares.orderBy(F.desc("amount"), "service", "usage_type")
+    return with_share(groups, "amount", "pct_of_total").orderBy(F.desc("amount"), "service", "usage_type")
 
 
 def env_ratio(ledger: DataFrame, above: str = "prod", below: str = "dev") -> DataFrame:
@@ -44,20 +44,16 @@ def env_ratio(ledger: DataFrame, above: str = "prod", below: str = "dev") -> Dat
         lines = F.col("tag_env") == env
         return F.when(F.bool_or(lines), spend(lines))
 
-    return ledger.agg(rounded_ratio(spend_in(above), spend_in(below), 1).alias("ratio"))
+    both = ledger.agg(spend_in(above).alias("above"), spend_in(below).alias("below"))
+    return both.select(rounded_ratio("above", "below", 1).alias("ratio"))
 
 
 def by_env(ledger: DataFrame) -> DataFrame:
     """Spend, priced lines and share per environment as it is spelt, with the ratio of prod to dev."""
     groups = counted(ledger).where(F.col("tag_env").isNotNull()).groupBy("tag_env")
     groups = groups.agg(spend().alias("amount"), total("priced_items").alias("line_items"))
-    return groups.select(
-        "tag_env",
-        F.col("amount").alias("total_spend"),
-        "line_items",
-        share_of_total(groups, "amount").alias("pct"),
-        env_ratio(groups).scalar().alias("prod_dev_ratio"),
-    )
+    shares = with_share(groups, "amount", "pct").withColumnRenamed("amount", "total_spend")
+    return shares.withColumn("prod_dev_ratio", env_ratio(groups).scalar())
 
 
 def by_month(ledger: DataFrame) -> DataFrame:
@@ -74,9 +70,9 @@ def monthly_trend(ledger: DataFrame, bar_unit: Number = 20) -> DataFrame:
     return trend.select(
         "usage_month",
         "total",
-        F.greatest(quotient(F.col("total"), F.lit(exact(bar_unit))), F.lit(0)).alias("bar_units"),
+        F.greatest(quotient("total", f"{exact(bar_unit):f}"), F.lit(0)).alias("bar_units"),
         delta.alias("delta"),
-        percent(delta, F.col("earlier")).alias("pct"),
+        percent("total - earlier", "earlier").alias("pct"),
         F.when(delta > 0, "UP").when(delta <= 0, "DOWN").alias("direction"),
     ).orderBy("usage_month")
 

@@ -37,7 +37,7 @@ def alerts(ledger: DataFrame, budget: Budget = DEFAULT_BUDGET, app: str | None =
     """Monthly spend against the budget, for every app or for the one spelt exactly ``app``."""
     actual = F.col("actual")
     months = monthly_actuals(ledger if app is None else ledger.where(F.col("tag_app") == app))
-    used = percent(actual, F.lit(exact(budget.limit)))
+    used = percent("actual", f"{exact(budget.limit):f}")
     return months.withColumns({"pct_of_limit": used, "alert": budget.alerts(actual)})
 
 

@@ -36,7 +36,7 @@ def delta() -> Column:
 def top_movers(ledger: DataFrame, count: int = 10) -> DataFrame:
     """Each month's app and service pairs whose spend changed most, up or down."""
     moved = month_over_month(ledger, [tag_value("app"), "service"]).select("*", delta()).where(F.col("delta") != 0)
-    order = [F.abs("delta").desc(), F.asc_nulls_last("tag_app"), F.asc_nulls_last("service")]
+    order = ["abs(delta) DESC", "tag_app NULLS LAST", "service NULLS LAST"]
     top = top_per_key(moved, ["usage_month"], order, count, "place")
     return top.select("usage_month", "place", "tag_app", "service", "previous_amount", "amount", "delta")
 

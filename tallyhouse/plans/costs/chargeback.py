@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import exact, money, quotient
+from tallyhouse.functions.numbers import exact, money, pro_rata
 from tallyhouse.plans.costs.ledger import spend, tag_value
 
 POOL = ("usage_month", "tag_app")
@@ -26,8 +26,8 @@ def allocate(ledger: DataFrame) -> DataFrame:
     weighed = centers.withColumn("weight", F.when(~untagged & (amount > 0), cents)).withColumns(
         {"weights": F.sum("weight").over(pool), "to_share": F.sum(F.when(untagged, cents).otherwise(0)).over(pool)}
     )
-    claim = F.abs("to_share") * F.col("weight")
-    cut = weighed.withColumns({"whole": quotient(claim, F.col("weights")), "fraction": claim % F.col("weights")})
+    whole, fraction = pro_rata("abs(to_share)", "weight", "weights")
+    cut = weighed.withColumns({"whole": whole, "fraction": fraction})
 
     in_line = F.row_number().over(pool.orderBy(F.desc_nulls_last("fraction"), "tag_costcenter"))
     left_over = F.abs("to_share") - F.sum("whole").over(pool)

@@ -7,8 +7,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import money, percent, ratio
-from tallyhouse.functions.rows import all_of, literal_table
+from tallyhouse.functions.numbers import money, percent
+from tallyhouse.functions.rows import literal_table
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.plans.costs.changes import delta, month_over_month
 from tallyhouse.plans.costs.ledger import TAGS, tag_value
@@ -36,13 +36,13 @@ def explain_changes(ledger: DataFrame, slices: int = 5, max_dimensions: int = 2)
 
     months = pinned(candidates.where(F.col("fixed") == 0))
     volumes = months.select("usage_month", F.col("volume").alias("month_volume"))
-    score = F.abs(delta()).cast("double") / (1 + ratio(F.col("volume"), F.col("month_volume")))
+    score = "double(abs(amount - previous_amount)) / (1 + double(volume) / double(month_volume))"
     moved = candidates.where((F.col("fixed") > 0) & (delta() != 0)).join(F.broadcast(volumes), "usage_month")
 
     picked = months.limit(0).withColumn("place", F.lit(0))
     for place in range(1, slices + 1):
         free = moved.alias("slice").join(F.broadcast(picked.alias("picked")), _may_overlap(), "left_anti")
-        best = first_per_key(free, ["usage_month"], [score.desc(), F.col("fixed"), *map(F.col, DIMENSIONS)])
+        best = first_per_key(free, ["usage_month"], [f"{score} DESC", "fixed", *DIMENSIONS])
         picked = picked.unionByName(pinned(best.select(*months.columns, F.lit(place).alias("place"))))
     return _with_rest(picked, months)
 
@@ -60,8 +60,8 @@ def _all_slices(ledger: DataFrame, max_dimensions: int) -> DataFrame:
 
 
 def _may_overlap() -> Column:
-    agree = [F.coalesce(F.col(f"slice.{name}") == F.col(f"picked.{name}"), F.lit(True)) for name in DIMENSIONS]
-    return (F.col("slice.usage_month") == F.col("picked.usage_month")) & all_of(agree)
+    agree = [f"coalesce(slice.{name} = picked.{name}, true)" for name in DIMENSIONS]
+    return F.expr(" AND ".join(["slice.usage_month = picked.usage_month", *agree]))
 
 
 def _with_rest(picked: DataFrame, months: DataFrame) -> DataFrame:
@@ -81,4 +81,4 @@ def _with_rest(picked: DataFrame, months: DataFrame) -> DataFrame:
         *map(unexplained, AMOUNTS),
         F.max(F.when(is_rest, delta())).over(month).alias("month_delta"),
     )
-    return rows.select("*", delta(), percent(delta(), F.col("month_delta")).alias("pct_of_change"))
+    return rows.select("*", delta()).withColumn("pct_of_change", percent("delta", "month_delta"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money, total
-from tallyhouse.functions.text import is_blank, text_columns
+from tallyhouse.functions.text import is_blank, tokens_as_null
 from tallyhouse.operators.rules import SchemaDriftError
 from tallyhouse.sources.landing import read_csv
 from tallyhouse.sources.schemas import SCHEMAS
@@ -20,9 +20,9 @@ TAGS = ("app", "env", "owner", "costcenter")
 
 def to_ledger(billing: DataFrame) -> DataFrame:
     """Raw billing lines, at rest or streaming, with missing-value tokens as null and a ``usage_month``."""
-    texts = {name: F.when(~F.col(name).isin(*MISSING_VALUE_TOKENS), F.col(name)) for name in text_columns(billing)}
     first, *others = SCHEMAS["billing"].names
-    return billing.withColumns(texts).select(first, F.trunc("usage_date", "month").alias("usage_month"), *others)
+    lines = tokens_as_null(billing, MISSING_VALUE_TOKENS)
+    return lines.selectExpr(first, "trunc(usage_date, 'month') AS usage_month", *others)
 
 
 def read_ledger(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -35,13 +35,13 @@ def read_ledger(spark: SparkSession, path: str, multiline: bool = False) -> Data
 
 def tag_value(tag: str) -> Column:
     """A tag's column with white space, which tags nothing, as null."""
-    value = F.col(f"tag_{tag}")
-    return F.when(~is_blank(value), value).alias(f"tag_{tag}")
+    name = f"tag_{tag}"
+    return F.when(~is_blank(name), F.col(name)).alias(name)
 
 
 def dated_app_lines(ledger: DataFrame) -> DataFrame:
     """The lines that can be put down to an app and a day."""
-    return ledger.where(F.col("usage_date").isNotNull() & ~is_blank(F.col("tag_app")))
+    return ledger.where(F.col("usage_date").isNotNull() & ~is_blank("tag_app"))
 
 
 def spend(where: Column | None = None) -> Column:
@@ -51,15 +51,15 @@ def spend(where: Column | None = None) -> Column:
 
 def classified() -> Column:
     """Whether a line counts toward the total that shares and savings refer to."""
-    return F.col("service").isNotNull() & F.col("usage_type").isNotNull()
+    return F.expr("service IS NOT NULL AND usage_type IS NOT NULL")
 
 
 def counted(ledger: DataFrame) -> DataFrame:
     """Add what lets a report treat a plain and a ``condense``d ledger alike: line counts and missing-tag flags."""
     if "line_items" in ledger.columns:
         return ledger
-    counts = {"line_items": F.lit(1), "priced_items": F.col("amount").isNotNull().cast("int")}
-    return ledger.withColumns({**counts, **{f"lacks_{tag}": is_blank(F.col(f"tag_{tag}")) for tag in TAGS}})
+    counts = {"line_items": F.lit(1), "priced_items": F.expr("int(amount IS NOT NULL)")}
+    return ledger.withColumns({**counts, **{f"lacks_{tag}": is_blank(f"tag_{tag}") for tag in TAGS}})
 
 
 def lacks(tag: str) -> Column:

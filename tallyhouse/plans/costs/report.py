@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import money, percent
-from tallyhouse.functions.rows import union_all
+from tallyhouse.functions.numbers import MONEY, percent
+from tallyhouse.functions.rows import one_row_each, union_all
 from tallyhouse.operators.concurrent import concurrently
 from tallyhouse.plans.costs import breakdowns, savings, tags
 from tallyhouse.plans.costs.ledger import condense, read_ledger
@@ -32,37 +32,24 @@ APPENDICES: dict[str, Callable[[DataFrame], DataFrame]] = {
 LOGGED_ROWS = 20
 
 
-def _section(rows: DataFrame, name: str, item: Column | str, figure: str, detail: Column | None = None) -> DataFrame:
-    return rows.select(
-        F.lit(name).alias("section"),
-        F.col(item).alias("item") if isinstance(item, str) else item.alias("item"),
-        (F.lit("") if detail is None else detail).alias("detail"),
-        money(F.col(figure)).alias("figure"),
-        "pct",
-    )
-
-
 def figures(ledger: DataFrame) -> DataFrame:
     """The report's figures and their percentages, by section: service, env, month, tag, category and savings."""
-    months = breakdowns.by_month(ledger)
-    months = months.withColumn("pct", breakdowns.share_of_total(months, "total"))
-    estimates = savings.exact_savings(ledger).withColumnsRenamed({"savings_low": "low", "savings_high": "high"})
-    estimates = estimates.unpivot(["lever", "total"], ["low", "high"], "estimate", "saved")
-    estimates = estimates.withColumn("pct", percent(F.col("saved"), F.col("total")))
+
+    def section(name: str, rows: DataFrame, item: str, figure: str, detail: str = "''", pct: str = "pct") -> DataFrame:
+        labels = [f"'{name}' AS section", f"{item} AS item", f"{detail} AS detail"]
+        return rows.selectExpr(*labels, f"CAST({figure} AS {MONEY}) AS figure", f"{pct} AS pct")
+
+    months = breakdowns.with_share(breakdowns.by_month(ledger), "total", "pct")
+    estimates = one_row_each({"estimate": end, "saved": F.col(f"savings_{end}")} for end in ("low", "high"))
+    levers = savings.exact_savings(ledger).select("lever", "total", estimates)
     return union_all(
         [
-            _section(
-                breakdowns.by_service(ledger).withColumnRenamed("pct_of_total", "pct"),
-                "service",
-                item="service",
-                detail=F.col("usage_type"),
-                figure="amount",
-            ),
-            _section(breakdowns.by_env(ledger), "env", item="tag_env", figure="total_spend"),
-            _section(months, "month", item=F.date_format("usage_month", "yyyy-MM"), figure="total"),
-            _section(tags.coverage(ledger), "tag", item="tag", figure="covered"),
-            _section(savings.category_totals(ledger, REPORTED_CATEGORIES), "category", item="category", figure="amount"),
-            _section(estimates, "savings", item="lever", detail=F.col("estimate"), figure="saved"),
+            section("service", breakdowns.by_service(ledger), "service", "amount", "usage_type", "pct_of_total"),
+            section("env", breakdowns.by_env(ledger), "tag_env", "total_spend"),
+            section("month", months, "date_format(usage_month, 'yyyy-MM')", "total"),
+            section("tag", tags.coverage(ledger), "tag", "covered"),
+            section("category", savings.category_totals(ledger, REPORTED_CATEGORIES), "category", "amount"),
+            section("savings", levers.withColumn("pct", percent("saved", "total")), "lever", "saved", "estimate"),
         ]
     )
 

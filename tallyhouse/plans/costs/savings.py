@@ -15,6 +15,16 @@ from tallyhouse.plans.costs.ledger import classified, counted, spend, tag_value,
 
 CATEGORIES = ("on_demand", "spot", "ebs", "s3", "compute", "storage", "requests")
 
+# The billed services and usage types that make up a category.
+CATEGORY_LINES = {
+    "on_demand": "usage_type LIKE 'BoxUsage%'",
+    "spot": "usage_type LIKE 'SpotUsage%'",
+    "ebs": "service = 'EC2-Other'",
+    "s3": "service = 'AmazonS3'",
+    "storage": "usage_type RLIKE '(?i)storage'",
+    "requests": "service = 'AmazonS3' AND usage_type RLIKE '(?i)requests'",
+}
+
 
 @dataclass(frozen=True)
 class Lever:
@@ -35,25 +45,16 @@ LEVERS = (
 )
 
 
-def category_spend() -> dict[str, Column]:
-    """Aggregates over a ``counted`` ledger, by category. Categories overlap, so each is a sum of its own."""
-    service, usage_type = F.col("service"), F.col("usage_type")
-    on_demand, ebs = spend(usage_type.startswith("BoxUsage")), spend(service == "EC2-Other")
-    return {
-        "on_demand": on_demand,
-        "spot": spend(usage_type.startswith("SpotUsage")),
-        "ebs": ebs,
-        "s3": spend(service == "AmazonS3"),
-        "compute": money(on_demand + ebs),
-        "storage": spend(usage_type.rlike("(?i)storage")),
-        "requests": spend((service == "AmazonS3") & usage_type.rlike("(?i)requests")),
-        "unattributable": spend(unattributable()),
-        "total": spend(classified()),
-    }
+def category_spend(category: str) -> Column:
+    """Aggregate over a ``counted`` ledger: one category's spend. Categories overlap, so each is a sum of its own."""
+    if category == "compute":
+        return money(category_spend("on_demand") + category_spend("ebs")).alias(category)
+    general = {"total": classified, "unattributable": unattributable}
+    return spend(general[category]() if category in general else F.expr(CATEGORY_LINES[category])).alias(category)
 
 
-def _sums(categories: Sequence[str]) -> list[Column]:
-    return [amount.alias(name) for name, amount in category_spend().items() if name in categories]
+def _bases(levers: Sequence[Lever]) -> list[Column]:
+    return [category_spend(category) for category in dict.fromkeys(lever.category for lever in levers)]
 
 
 def _saved(levers: Sequence[Lever]) -> dict[str, Column]:
@@ -66,20 +67,19 @@ def _saved(levers: Sequence[Lever]) -> dict[str, Column]:
 
 def category_totals(ledger: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Each category's spend and its share of the total."""
-    sums = counted(ledger).agg(*_sums([*categories, "total"]))
+    sums = counted(ledger).agg(*map(category_spend, [*categories, "total"]))
     rows = sums.select("total", one_row_each({"category": name, "amount": sums[name]} for name in categories))
-    return rows.select("category", "amount", percent(rows.amount, rows.total).alias("pct"))
+    return rows.select("category", "amount", percent("amount", "total").alias("pct"))
 
 
 def storage_split(ledger: DataFrame) -> DataFrame:
     """One row: storage charges under any service, object-store request charges, and all object-store spend."""
-    sums = category_spend()
-    return ledger.agg(sums["storage"].alias("storage"), sums["requests"].alias("requests"), sums["s3"].alias("s3_total"))
+    return ledger.agg(*map(category_spend, ["storage", "requests", "s3"])).withColumnRenamed("s3", "s3_total")
 
 
 def exact_savings(ledger: DataFrame, levers: Sequence[Lever] = LEVERS) -> DataFrame:
     """The ledger's ``total`` with the base and unrounded savings of each lever and of all ``combined``."""
-    sums = counted(ledger).agg(*_sums(["total", *[lever.category for lever in levers]]))
+    sums = counted(ledger).agg(category_spend("total"), *_bases(levers))
     rows = [{"lever": lever.name, "base": sums[lever.category], **_saved([lever])} for lever in levers]
     return sums.select("total", one_row_each([*rows, {"lever": "combined", "base": sums.total, **_saved(levers)}]))
 
@@ -94,14 +94,14 @@ def projection(ledger: DataFrame, levers: Sequence[Lever] = LEVERS) -> DataFrame
         money(high).alias("savings_high"),
         money(whole - high).alias("new_low"),
         money(whole - low).alias("new_high"),
-        percent(low, whole, places=0).alias("pct_low"),
-        percent(high, whole, places=0).alias("pct_high"),
+        percent("savings_low", "total", places=0).alias("pct_low"),
+        percent("savings_high", "total", places=0).alias("pct_high"),
     )
 
 
 def by_app(ledger: DataFrame, levers: Sequence[Lever] = LEVERS) -> DataFrame:
     """All apps ranked by their low estimate, with its running total. Untagged spend forms one null app."""
-    apps = counted(ledger).groupBy(tag_value("app")).agg(*_sums([lever.category for lever in levers]))
+    apps = counted(ledger).groupBy(tag_value("app")).agg(*_bases(levers))
     apps = apps.withColumns({name: money(saved) for name, saved in _saved(levers).items()})
     sliced = slice_in_order(apps, [], [-F.col("savings_low"), F.col("tag_app").isNull(), "tag_app"])
     ranked = scan_groups(sliced, [], running={"place": F.lit(1), "cumulative_low": F.col("savings_low")})

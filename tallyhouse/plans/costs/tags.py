@@ -20,7 +20,7 @@ def coverage(ledger: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
     )
     rows = counts.select(one_row_each({"tag": tag, "covered": counts[tag], "total_rows": counts.lines} for tag in tags))
     status = F.when(rows.covered == rows.total_rows, "OK").otherwise("!!")
-    return rows.withColumns({"pct": percent(rows.covered, rows.total_rows), "status": status})
+    return rows.withColumns({"pct": percent("covered", "total_rows"), "status": status})
 
 
 def gaps(ledger: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
@@ -42,7 +42,7 @@ def unattributable_by_month(ledger: DataFrame) -> DataFrame:
             spend().alias("total"),
         )
     )
-    return months.withColumn("pct", percent(F.col("amount"), F.col("total")))
+    return months.withColumn("pct", percent("amount", "total"))
 
 
 def backfill_owners(ledger: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ class Dataset:
         return validate(self.raw(spark, data_dir), self.rules, columns or None)
 
     def read_landing(self, spark: SparkSession, landing: str, multiline: bool = False) -> DataFrame:
-        return read_csv(spark, f"{landing}/{self.name}.csv", self.schema, multiline)
+        """The unvalidated CSV table. Rules name columns in lower case, so an undeclared table's are lowered too."""
+        rows = read_csv(spark, f"{landing}/{self.name}.csv", self.schema, multiline)
+        return rows if self.schema else rows.toDF(*[name.lower() for name in rows.columns])
 
     def curated_path(self, curated: str) -> str:
         return f"{curated}/{self.name}"

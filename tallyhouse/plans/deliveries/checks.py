@@ -85,7 +85,7 @@ def validate_files(files: DataFrame) -> DataFrame:
     required, keys = _uses(lambda rules: rules.required), _uses(lambda rules: rules.key)
     filled = [~applies | field(name).isNotNull() for name, applies in required.items()]
     numbers = {bounds.column: comparable_number(field(bounds.column)) for bounds in RANGES}
-    in_range = [~has(bounds.column) | bounds.admits(F.col(bounds.column)) for bounds in RANGES]
+    in_range = [~has(bounds.column) | F.expr(bounds.condition()) for bounds in RANGES]
 
     lines = records(_headed(files), keep_empty_files=True).withColumns(numbers)
     judged = lines.select(

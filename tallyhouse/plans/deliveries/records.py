@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import INTEGER, field_at, parse, position_of, split_fields, split_lines
+from tallyhouse.functions.csv_text import INTEGER, parse, split_fields, split_lines
 
 LINES_PER_CHUNK = 2000
 
@@ -34,18 +34,18 @@ def with_header(files: DataFrame) -> DataFrame:
 
 def with_positions(headed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``header`` by its ``width`` and the places of ``columns``, which are looked up once per file."""
-    positions = F.struct(*[position_of(F.col("header"), HEADINGS[name]).alias(name) for name in columns])
-    return headed.withColumns({"width": F.size("header"), "positions": positions}).drop("header")
+    positions = ", ".join(f"int(array_position(header, '{HEADINGS[name]}')) - 1 AS {name}" for name in columns)
+    return headed.selectExpr("*", "size(header) AS width", f"struct({positions}) AS positions").drop("header")
 
 
 def has(name: str) -> Column:
     """Whether the file has a column, after ``with_positions``."""
-    return F.col("positions")[name] >= 0
+    return F.expr(f"positions.{name} >= 0")
 
 
 def field(name: str) -> Column:
     """A record's text in a column, after ``with_positions``; null if it is empty or absent."""
-    return field_at(F.col("fields"), F.col("positions")[name])
+    return F.expr(f"nullif(get(fields, positions.{name}), '')")
 
 
 def chunks(headed: DataFrame) -> DataFrame:

@@ -48,9 +48,9 @@ def rollup(team_totals: DataFrame) -> DataFrame:
         "total_payroll",
         "ab",
         "hr",
-        ratio(F.col("h"), F.col("ab")).alias("ba"),
-        ratio(F.col("bases"), F.col("ab")).alias("slg"),
-        ratio(F.col("hr") * float(MILLION), F.col("total_payroll")).alias("hr_per_million"),
+        ratio("h", "ab").alias("ba"),
+        ratio("bases", "ab").alias("slg"),
+        (MILLION * ratio("hr", "total_payroll")).alias("hr_per_million"),
     )
 
 
@@ -60,7 +60,7 @@ def expected_home_runs(team_totals: DataFrame) -> DataFrame:
     Both are taken per at-bat, so that team size doesn't decide the fit.
     """
     teams = checkpoint(team_totals.where(F.col("ab") > 0).select("yearid", "teamid", "ab", "hr", "total_payroll"))
-    pay, power = ratio(F.col("total_payroll"), F.col("ab")), ratio(F.col("hr"), F.col("ab"))
+    pay, power = ratio("total_payroll", "ab"), ratio("hr", "ab")
     lines = teams.groupBy("yearid").agg(
         F.avg(pay).alias("mean_pay"),
         F.avg(power).alias("mean_power"),

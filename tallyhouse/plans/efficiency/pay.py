@@ -23,15 +23,13 @@ def concentration(salaries: DataFrame) -> DataFrame:
     """
     sliced = slice_in_order(salaries.select(*TEAM_SEASON, "playerid", "salary"), TEAM_SEASON, ["salary", "playerid"])
     ranked = scan_groups(sliced, TEAM_SEASON, running={"rank": F.lit(1)}, overall={"size": F.lit(1)})
-    salary, rank, size = F.col("salary"), F.col("rank"), F.col("size")
-    pairs_ahead = 2 * rank - size - 1
-    payroll = F.sum(salary)
-    return ranked.groupBy(*TEAM_SEASON).agg(
+    teams = ranked.selectExpr("*", "2 * rank - size - 1 AS lead").groupBy(*TEAM_SEASON)
+    return teams.agg(
         F.count("*").alias("players"),
-        payroll.alias("total_payroll"),
-        F.avg(F.when(F.abs(pairs_ahead) <= 1, salary)).alias("median_salary"),
-        ratio(F.sum(F.when(rank > size - 5, salary)), payroll).alias("top_five_share"),
-        ratio(F.sum(pairs_ahead * salary.cast("decimal(19,0)")), F.count("*") * payroll.cast("double")).alias("gini"),
+        F.sum("salary").alias("total_payroll"),
+        F.expr("avg(salary) FILTER (WHERE abs(lead) <= 1)").alias("median_salary"),
+        ratio("sum(salary) FILTER (WHERE rank > size - 5)", "sum(salary)").alias("top_five_share"),
+        ratio("sum(lead * CAST(salary AS decimal(19,0)))", "count(*) * double(sum(salary))").alias("gini"),
     )
 
 

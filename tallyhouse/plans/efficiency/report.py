@@ -22,23 +22,22 @@ MILLION = 1_000_000
 
 def total_bases() -> Column:
     """The bases of one batting line; null if any kind of hit is unknown."""
-    hits, doubles, triples, home_runs = (F.col(name).cast("bigint") for name in ("h", "h2b", "h3b", "hr"))
-    return hits + doubles + 2 * triples + 3 * home_runs
+    return F.expr("bigint(h) + h2b + 2 * bigint(h3b) + 3 * bigint(hr)")
 
 
 def batting_average() -> Column:
     """Hits per at-bat of summed totals, to 3 decimals."""
-    return rounded_ratio(F.col("h"), F.col("ab"), 3).alias("ba")
+    return rounded_ratio("h", "ab", 3).alias("ba")
 
 
 def slugging() -> Column:
     """Bases per at-bat of summed totals, to 3 decimals."""
-    return rounded_ratio(F.col("bases"), F.col("ab"), 3).alias("slg")
+    return rounded_ratio("bases", "ab", 3).alias("slg")
 
 
 def hr_per_million(home_runs: str = "hr", payroll: str = "total_payroll") -> Column:
     """Home runs per million of payroll, to 2 decimals."""
-    return rounded_ratio(F.col(home_runs), F.col(payroll), 2, factor=MILLION).alias("hr_per_million")
+    return rounded_ratio(home_runs, payroll, 2, factor=MILLION).alias("hr_per_million")
 
 
 def with_team_season(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.rows import literal_table
 from tallyhouse.operators import validation
@@ -67,7 +66,7 @@ def curate(rows: DataFrame, dataset: Dataset, curated: str) -> Audit:
     observation = Observation()
     observed = lay_out(tallied, dataset.partition_by).observe(
         observation,
-        F.count_if(validation.survives()).alias("clean_rows"),
+        validation.clean_count().alias("clean_rows"),
         *[count.alias(f"rule_{index}") for index, count in enumerate(validation.drop_counts(rules))],
     )
     replace_table(validation.survivors(observed), dataset.curated_path(curated), dataset.partition_by, laid_out=True)

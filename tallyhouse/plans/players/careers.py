@@ -28,7 +28,7 @@ def careers(batting: DataFrame, salaries: DataFrame, people: DataFrame) -> DataF
         F.count_distinct("yearid").alias("seasons"),
         F.count_distinct("teamid").alias("teams"),
         *[F.sum(name).alias(name) for name in ("ab", "h", "hr")],
-        ratio(F.sum("h"), F.sum("ab")).alias("ba"),
+        ratio("sum(h)", "sum(ab)").alias("ba"),
     )
     names = people.select("playerid", "namefirst", "namelast")
     named = records.join(names, "playerid", "left").select(*names.columns, *records.columns[1:])
@@ -38,15 +38,14 @@ def careers(batting: DataFrame, salaries: DataFrame, people: DataFrame) -> DataF
 def by_age(batting: DataFrame, salaries: DataFrame, people: DataFrame) -> DataFrame:
     """Hitting, pay and home runs per salary million at each age; an unknown or implausible age is null."""
     age = F.col("yearid") - F.col("birthyear").cast("bigint")
-    pay = F.col("total_payroll")
-    all_pay = F.sum(pay.cast("decimal(19,0)"))
+    all_pay = "sum(double(total_payroll))"
     seasons = totals(batting, salaries, PLAYER_SEASON).join(people.select("playerid", "birthyear"), "playerid", "left")
     return seasons.groupBy(F.when(age.between(*PLAUSIBLE_AGES), age.cast("int")).alias("age")).agg(
         F.count("*").alias("player_seasons"),
-        ratio(F.sum("h"), F.sum("ab")).alias("ba"),
-        F.count(pay).alias("paid_seasons"),
-        ratio(all_pay, F.count(pay)).alias("mean_salary"),
-        ratio(total("hr", pay.isNotNull()) * float(MILLION), all_pay).alias("hr_per_million"),
+        ratio("sum(h)", "sum(ab)").alias("ba"),
+        F.count("total_payroll").alias("paid_seasons"),
+        ratio(all_pay, "count(total_payroll)").alias("mean_salary"),
+        (MILLION * ratio("sum(hr) FILTER (WHERE total_payroll IS NOT NULL)", all_pay)).alias("hr_per_million"),
     )
 
 

@@ -21,23 +21,21 @@ def home_run_factors(batting: DataFrame, passes: int = 10, prior: float = 10.0)
     """
     spells = batting.where(F.col("ab") > 0).groupBy("playerid", "teamid")
     spells = checkpoint(spells.agg(F.sum("ab").alias("ab"), F.sum("hr").alias("hr")))
-    rows, rate = spells.agg(F.count("*"), F.coalesce(ratio(F.sum("hr"), F.sum("ab")), F.lit(0.0))).first()
+    rows, rate = spells.agg(F.count("*"), F.coalesce(ratio("sum(hr)", "sum(ab)"), F.lit(0.0))).first()
 
-    def fit(with_factors: DataFrame, entity: str) -> DataFrame:
-        expected = rate * F.sum(F.col("ab") * F.col("factor"))
-        factor = ((F.sum("hr") + prior) / (expected + prior)).alias("factor")
-        return with_factors.groupBy(entity).agg(F.sum("ab").alias("ab"), F.sum("hr").alias("hr"), factor)
+    factor = (F.sum("hr") + prior) / (rate * F.sum(F.col("ab") * F.col("factor")) + prior)
+    fit = [F.sum("ab").alias("ab"), F.sum("hr").alias("hr"), factor.alias("factor")]
 
     with repeated_join(spells, ["playerid"], rows) as by_player, repeated_join(spells, ["teamid"], rows) as by_team:
         with_team_factors = spells.withColumn("factor", F.lit(1.0))
         for done in range(1, passes + 1):
-            players = fit(with_team_factors, "playerid")
+            players = with_team_factors.groupBy("playerid").agg(*fit)
             if done == passes:
                 players = checkpoint(players)
-            teams = fit(by_player(players.select("playerid", "factor")), "teamid")
+            teams = by_player(players.drop("ab", "hr")).groupBy("teamid").agg(*fit)
             if done == passes or done % PASSES_PER_CHECKPOINT == 0:
                 teams = checkpoint(teams)
-            with_team_factors = by_team(teams.select("teamid", "factor"))
+            with_team_factors = by_team(teams.drop("ab", "hr"))
 
     return union_all(
         fitted.select(F.lit(kind).alias("kind"), F.col(f"{kind}id").alias("entity_id"), "ab", "hr", "factor")

@@ -15,7 +15,7 @@ LOG2_REGISTERS = 14
 
 def store_season_sketches(batting: DataFrame, path: str) -> DataFrame:
     """Store and return one sketch of the players in raw ``batting`` per plausible season."""
-    rows = batting.where((F.col("playerid") != "") & SEASON.admits(F.col("yearid")))
+    rows = batting.where(f"playerid != '' AND {SEASON.condition()}")
     sketches = rows.groupBy("yearid").agg(
         F.count("*").alias("batting_rows"), F.hll_sketch_agg("playerid", LOG2_REGISTERS).alias("players")
     )

@@ -73,7 +73,7 @@ def fuzzy_matches(people: DataFrame) -> DataFrame:
         F.round(weight, 2).alias("match_weight"),
         F.round(1 / (1 + size * F.pow(2.0, -weight)), 6).alias("probability"),
     )
-    strongest = [F.desc("match_weight"), F.col("playerid"), F.col("match_id")]
+    strongest = ["match_weight DESC", "playerid", "match_id"]
     return first_per_key(weighed, ["master_id", "match_master_id"], strongest)
 
 

@@ -19,16 +19,16 @@ def season_leaders(batting: DataFrame, places: int = 10, min_at_bats: int = 300)
     Places are worked out on the counts of distinct scores, so even a tie among a season's players isn't ranked in
     one task. The leading scores, at most ``places`` per season and metric, are then broadcast to pick the players.
     """
-    at_bats = F.when(F.col("ab") >= min_at_bats, F.col("ab"))
+    at_bats = f"if(ab >= {min_at_bats:d}, ab, NULL)"
     metrics = {
         "hr": F.when(F.col("hr") > 0, F.col("hr").cast("double")),
-        "ba": ratio(F.col("h"), at_bats),
-        "slg": ratio(F.col("bases"), at_bats),
+        "ba": ratio("h", at_bats),
+        "slg": ratio("bases", at_bats),
     }
     per_metric = one_row_each({"metric": name, "score": score} for name, score in metrics.items())
     scores = batting_totals(batting, PLAYER_SEASON).select(*PLAYER_SEASON, per_metric).dropna(subset=["score"])
 
-    leading = top_per_key(scores.groupBy(*BOARD, "score").count(), BOARD, [F.desc("score")], places, "step")
+    leading = top_per_key(scores.groupBy(*BOARD, "score").count(), BOARD, ["score DESC"], places, "step")
     better = F.sum("count").over(Window.partitionBy(*BOARD).orderBy("step")) - F.col("count")
     placed = leading.withColumn("place", better + 1).where(F.col("place") <= places)
     leaders = scores.join(F.broadcast(placed), [*BOARD, "score"])

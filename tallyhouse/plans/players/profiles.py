@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import quotient, ratio, total
+from tallyhouse.functions.numbers import quotient, ratio
 from tallyhouse.operators.kmeans import k_means
 from tallyhouse.operators.neighbors import nearest_neighbors
 from tallyhouse.operators.ordered import scan_groups, slice_in_order
@@ -21,7 +21,7 @@ PROFILE = tuple(f"{name}_score" for name in COUNTS)
 
 def hitting_profiles(batting: DataFrame, min_at_bats: int = 500) -> DataFrame:
     """Per established batter, career ``COUNTS`` per at-bat and their standard scores, which are 0 if all agree."""
-    rates = [ratio(total(name), F.sum("ab")).alias(name) for name in COUNTS]
+    rates = [ratio(f"coalesce(sum({name}), 0)", "sum(ab)").alias(name) for name in COUNTS]
     careers = batting.groupBy("playerid").agg(F.sum("ab").alias("ab"), *rates)
     careers = checkpoint(careers.where(F.col("ab") >= min_at_bats))
     spreads = [F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in COUNTS]
@@ -47,9 +47,9 @@ def archetypes(profiles: DataFrame, count: int = 5) -> DataFrame:
     ranked = scan_groups(
         slice_in_order(profiles, [], ["hr", "playerid"]), [], running={"rank": F.lit(1)}, overall={"players": F.lit(1)}
     )
-    power_group = quotient((F.col("rank") - 1) * count, F.col("players")).cast("int")
+    power_group = quotient(f"(rank - 1) * {count:d}", "players").cast("int")
     batters = checkpoint(ranked.select(*profiles.columns, power_group.alias("power_group")))
-    typed = batters.withColumn("archetype", k_means(batters, PROFILE, F.col("power_group"), count))
+    typed = batters.withColumn("archetype", k_means(batters, PROFILE, "power_group", count))
 
     for archetype, size, *means in sorted(typed.groupBy("archetype").agg(F.count("*"), *map(F.avg, COUNTS)).collect()):
         profile = ", ".join(f"{name} {mean:.4f}" for name, mean in zip(COUNTS, means))

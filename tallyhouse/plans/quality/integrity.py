@@ -17,9 +17,7 @@ def duplicate_conflicts(rows: DataFrame, rules: Rules) -> DataFrame:
     """Keys whose valid rows disagree, so that the choice of survivor changes the curated data."""
     others = [name for name in rows.columns if name not in rules.key]
     variants = valid_rows(rows, rules).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    differs = {
-        name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in others
-    }
+    differs = {n: F.expr(f"min({n}) != max({n}) OR count({n}) BETWEEN 1 AND count(*) - 1") for n in others}
     keys = variants.groupBy(*rules.key).agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("variants"),

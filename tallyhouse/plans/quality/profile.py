@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import column, empty_as_null
+from tallyhouse.functions.text import empty_as_null, quoted
 
 
-def distinct_estimate(*values: Column, log2_registers: int = 13) -> Column:
-    """Aggregate: about how many distinct combinations ``values`` take. The standard error is near 1%."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*values), log2_registers))
+def distinct_estimate(*names: str, log2_registers: int = 13) -> str:
+    """SQL aggregate: about how many combinations some columns take, null being a value. The error is near 1%."""
+    hashed = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in names)
+    return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({hashed}), {log2_registers}))"
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: exact null count and extremes, as text, and an estimate of its distinct values."""
 
-    def describe(name: str) -> Column:
-        value = column(name)
-        has_nulls = (F.count(value) < F.count("*")).cast("bigint")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            (F.count("*") - F.count(value)).alias("null_rows"),
-            F.min(value).cast("string").alias("min_value"),
-            F.max(value).cast("string").alias("max_value"),
-            (distinct_estimate(value) - has_nulls).alias("distinct_estimate"),
-        )
-
-    described = empty_as_null(rows).agg(F.array(*map(describe, rows.columns)).alias("columns"))
-    return described.select(F.inline("columns"))
+    def describe(name: str) -> str:
+        value = quoted(name)
+        return f"""struct(
+            count(*) AS total_rows,
+            count(*) - count({value}) AS null_rows,
+            string(min({value})) AS min_value,
+            string(max({value})) AS max_value,
+            {distinct_estimate(name)} - int(count({value}) < count(*)) AS distinct_estimate
+        )"""
+
+    described = empty_as_null(rows).selectExpr(f"array({', '.join(map(describe, rows.columns))}) AS profiles")
+    by_name = F.explode(F.map_from_arrays(F.lit(rows.columns), "profiles")).alias("column_name", "profile")
+    return described.select(by_name).select("column_name", "profile.*")

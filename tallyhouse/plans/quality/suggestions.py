@@ -1,8 +1,8 @@
 """Learn quality rules from a dirty table.
 
 A rule is worth proposing if nearly every row already keeps it: the few that don't are then the dirt it would catch.
-Three passes find them. The first takes sketches of each column, the second those of candidate keys, and the third
-counts exactly what each proposal would reject. Only one summary row per pass leaves the cluster.
+Sketches of each column and of candidate keys give the proposals, and what each would reject is then counted
+exactly. Every pass is an aggregate of one row.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import percent, total
-from tallyhouse.functions.rows import literal_table, one_row_each, union_all
-from tallyhouse.functions.text import column, empty_as_null
+from tallyhouse.functions.numbers import percent
+from tallyhouse.functions.rows import literal_table
+from tallyhouse.functions.text import empty_as_null, quoted
 from tallyhouse.operators.rules import NOT_NULL, RANGE, Rules
 from tallyhouse.plans.quality.profile import distinct_estimate
 
@@ -58,36 +58,37 @@ def suggest_rules(rows: DataFrame, declared: Rules, tolerance: float = 0.05, key
     nulls = {name: row_count - sketch.filled for name, sketch in sketches.items()}
     required = [name for name, sketch in sketches.items() if sketch.filled and nulls[name] <= tolerance * row_count]
 
-    proposals = [literal_table(rows.sparkSession, [(NOT_NULL, n, None, None, nulls[n]) for n in required], SCHEMA)]
+    proposals = [(NOT_NULL, name, None, None, nulls[name]) for name in required]
     kinds = dict(rows.dtypes)
     if ranges := [_bounds(name, kinds[name], *sketch.bulk) for name, sketch in sketches.items() if sketch.bulk]:
-        proposals.append(_check_ranges(rows, ranges).where(F.col("violations") <= tolerance * row_count))
-    distinct = {name: sketches[name].distinct for name in required}
+        for bounds, outside in zip(ranges, _count_outside(rows, ranges)):
+            if outside <= tolerance * row_count:
+                proposals.append((RANGE, bounds.name, bounds.as_text(bounds.low), bounds.as_text(bounds.high), outside))
+    distinct = {name: sketches[name].distinct_values for name in required}
     if key := _find_key(rows, distinct, row_count, key_tolerance):
-        proposals.append(_check_key(rows, key))
+        repeats = row_count - rows.selectExpr(*map(quoted, key)).distinct().count()
+        proposals.append((KEY, ",".join(key), None, None, repeats))
 
     known = [f"{rule}:{name}" for rule, name in declared.row_rules] + [f"{KEY}:{','.join(declared.key)}"]
-    return union_all(proposals).withColumns(
+    return literal_table(rows.sparkSession, proposals, SCHEMA).withColumns(
         {
-            "pass_rate": percent(row_count - F.col("violations"), F.lit(row_count), places=2),
+            "pass_rate": percent(f"{row_count} - violations", str(row_count), places=2),
             "declared": F.concat_ws(":", "rule", "column_names").isin(known),
         }
     )
 
 
-def _as_number(name: str, is_date: bool) -> Column:
-    return (F.unix_date(column(name)) if is_date else column(name)).cast("bigint")
+def _as_number(name: str, is_date: bool) -> str:
+    return f"unix_date({quoted(name)})" if is_date else quoted(name)
 
 
 def _sketch_columns(rows: DataFrame) -> tuple[int, dict[str, Row]]:
-    def sketch(name: str, kind: str) -> Column:
-        bulk = F.lit(None)
-        if kind in ("int", "bigint", "date"):
-            bulk = F.percentile_approx(_as_number(name, kind == "date"), list(BULK), 1000)
-        distinct = distinct_estimate(column(name))
-        return F.struct(F.count(column(name)).alias("filled"), distinct.alias("distinct"), bulk.alias("bulk"))
-
-    row_count, *sketches = rows.agg(F.count("*"), *[sketch(name, kind) for name, kind in rows.dtypes]).first()
+    def sketch(name: str, kind: str) -> str:
+        quantiles = f"percentile_approx({_as_number(name, kind == 'date')}, array{BULK}, 1000)"
+        bulk = quantiles if kind in ("int", "bigint", "date") else "NULL"
+        return f"struct(count({quoted(name)}) AS filled, {distinct_estimate(name)} AS distinct_values, {bulk} AS bulk)"
+
+    row_count, *sketches = rows.selectExpr("count(*)", *[sketch(name, kind) for name, kind in rows.dtypes]).first()
     return row_count, dict(zip(rows.columns, sketches))
 
 
@@ -99,21 +100,9 @@ def _bounds(name: str, kind: str, low: int, high: int) -> _Bounds:
     return _Bounds(name, kind == "date", max(low - spread, floor), min(high + spread, 2**63 - 1))
 
 
-def _check_ranges(rows: DataFrame, ranges: list[_Bounds]) -> DataFrame:
-    outside = [F.count_if(~_as_number(r.name, r.is_date).between(r.low, r.high)) for r in ranges]
-    counted = rows.agg(F.array(*outside).alias("outside"))
-    return counted.select(
-        one_row_each(
-            {
-                "rule": RANGE,
-                "column_names": bounds.name,
-                "low": bounds.as_text(bounds.low),
-                "high": bounds.as_text(bounds.high),
-                "violations": counted.outside[index],
-            }
-            for index, bounds in enumerate(ranges)
-        )
-    )
+def _count_outside(rows: DataFrame, ranges: list[_Bounds]) -> Row:
+    outside = [f"count_if({_as_number(r.name, r.is_date)} NOT BETWEEN {r.low} AND {r.high})" for r in ranges]
+    return rows.selectExpr(*outside).first()
 
 
 def _find_key(rows: DataFrame, distinct: dict[str, int], row_count: int, tolerance: float) -> tuple[str, ...]:
@@ -131,11 +120,6 @@ def _find_key(rows: DataFrame, distinct: dict[str, int], row_count: int, toleran
     ]
     if not candidates:
         return ()
-    sizes = rows.agg(*[distinct_estimate(*map(column, names), log2_registers=17) for names in candidates]).first()
+    sizes = rows.selectExpr(*[distinct_estimate(*names, log2_registers=17) for names in candidates]).first()
     enough = max(enough, max(sizes) - MIN_KEY_GAIN * row_count)
     return next((names for names, size in zip(candidates, sizes) if size >= enough), ())
-
-
-def _check_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    surplus = rows.groupBy(*map(column, key)).count().agg(total(F.col("count") - 1).alias("violations"))
-    return surplus.withColumns({"rule": F.lit(KEY), "column_names": F.lit(",".join(key))})

@@ -90,7 +90,7 @@ def savings(inventory: DataFrame, as_of: date, tiers: Sequence[Tier] = TIERS) ->
         money(F.sum(F.col("total_bytes") * present_price)).alias("present_cost"),
         money(F.sum(F.col("total_bytes") * _look_up("tier", prices))).alias("ruled_cost"),
     )
-    return buckets.withColumn("saving_pct", percent(buckets.total_bytes - buckets.ruled_cost, buckets.total_bytes))
+    return buckets.withColumn("saving_pct", percent("total_bytes - ruled_cost", "total_bytes"))
 
 
 def forecast(inventory: DataFrame, as_of: date, days: int = 90, tiers: Sequence[Tier] = TIERS) -> DataFrame:

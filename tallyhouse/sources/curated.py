@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.rows import literal_table
+from tallyhouse.functions.text import quoted
 from tallyhouse.sources import folders
 
 
@@ -37,7 +38,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     """Read a curated table. With ``schema``, the partition column keeps its declared place and type."""
     if schema is None:
         return spark.read.parquet(path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> None:

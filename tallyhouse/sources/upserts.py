@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.rows import literal_table
+from tallyhouse.functions.text import quoted
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.sources import folders
 from tallyhouse.sources.curated import lay_out, read_table
@@ -39,13 +40,19 @@ class KeyedTable:
         if not folders.exists(self.spark, self.path):
             return literal_table(self.spark, [], self.schema)
         rows = read_table(self.spark, self.path, self.schema)
-        return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
+        return rows if partitions is None else rows.where(self.within(partitions))
+
+    def within(self, partitions: Sequence) -> str:
+        """SQL for whether a row falls into one of ``partitions``."""
+        kind = self.schema[self.partition_by].dataType.simpleString()
+        listed = ", ".join(f"CAST('{partition}' AS {kind})" for partition in partitions)
+        return f"{quoted(self.partition_by)} IN ({listed})" if partitions else "false"
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
-    def upsert(self, changes: DataFrame, best_first: Sequence[Column] = (), delete_if: Column | None = None) -> list:
+    def upsert(self, changes: DataFrame, best_first: Sequence[str] = (), delete_if: Column | None = None) -> list:
         """Merge ``changes`` in and return the partitions rewritten. Repeating a merge changes nothing.
 
         Per key, the row that comes first under ``best_first`` stays; a change wins a tie with the stored row.
@@ -55,9 +62,9 @@ class KeyedTable:
         partitions = self.partitions_of(changes)
         if not partitions:
             return partitions
-        stored = self.read(partitions).withColumn("_stored", F.lit(True))
-        both = stored.unionByName(changes.select(*self.schema.names, F.lit(False).alias("_stored")))
-        merged = first_per_key(both, self.key, [*best_first, F.col("_stored")]).drop("_stored")
+        stored = self.read(partitions).selectExpr("*", "true AS _stored")
+        both = stored.unionByName(changes.selectExpr(*self._columns, "false AS _stored"))
+        merged = first_per_key(both, self.key, [*best_first, "_stored"]).drop("_stored")
         merged = merged.withColumn(DELETED, F.lit(False) if delete_if is None else delete_if.eqNullSafe(True))
 
         staged = folders.OwnFolder(self.spark, self._staging)
@@ -75,9 +82,13 @@ class KeyedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` fall into. Safe by itself only for rows that can be derived again."""
-        writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.selectExpr(*self._columns).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
 
+    @property
+    def _columns(self) -> list[str]:
+        return [quoted(name) for name in self.schema.names]
+
     @property
     def _staging(self) -> str:
         return f"{self.path}/_staged"

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.validation import valid_rows
-from tallyhouse.plans.corrections.merge import LINE_KEY, newest_first
+from tallyhouse.plans.corrections.merge import LINE_KEY, NEWEST_FIRST
 from tallyhouse.plans.corrections.team_table import COUNTS, team_rows
 from tallyhouse.plans.datasets import BATTING
 from tallyhouse.sources.curated import lay_out
@@ -46,7 +46,7 @@ def start_ingestion(feed: DataFrame, lines: KeyedTable, checkpoint: str, until_d
         log.info("%d messages read, %d valid", sum(counts.values()), counts.get(None, 0))
         for number, (rule, column) in enumerate(BATTING.rules.row_rules, 1):
             log.info("%d dropped by %s on %s", counts.get(number, 0), rule, column)
-        lines.upsert(valid_rows(batch, BATTING.rules), newest_first())
+        lines.upsert(valid_rows(batch, BATTING.rules), NEWEST_FIRST)
 
     return for_each_batch(feed, ingest, checkpoint, until_drained)
 
@@ -63,8 +63,8 @@ def start_team_efficiency(
     lines = latest_lines_table(teams.spark, f"{checkpoint}/lines", [*LINE_KEY, "teamid", *COUNTS])
 
     def update(batch: DataFrame) -> None:
-        if seasons := lines.upsert(batch, newest_first()):
-            rows = team_rows(lines.read(seasons), payroll.where(F.col("yearid").isin(seasons)))
+        if seasons := lines.upsert(batch, NEWEST_FIRST):
+            rows = team_rows(lines.read(seasons), payroll.where(lines.within(seasons)))
             teams.replace_partitions(lay_out(rows, teams.partition_by))
 
     messages = valid_rows(feed, BATTING.rules).select(*lines.schema.names)
@@ -91,7 +91,7 @@ def hourly_metrics(feed: DataFrame, late_after_minutes: int = 60) -> DataFrame:
         F.count_if(failed <= required).alias("null_drops"),
         F.count_if(failed > required).alias("range_drops"),
         F.count_if("late").alias("late_messages"),
-        percent(F.count_if(failed.isNull()), F.count("*")).alias("pass_rate"),
+        percent("count_if(failed IS NULL)", "count(*)").alias("pass_rate"),
     )
 
 

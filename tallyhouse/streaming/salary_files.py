@@ -64,8 +64,7 @@ def start_salary_ingestion(
         rejects.upsert(batch.where(rejected).withColumn("delivery_month", month))
 
     def merge_lines(batch: DataFrame) -> None:
-        precedence = [F.desc("delivered_at"), F.desc("file_path"), F.col("salary")]
-        salaries.upsert(_valid_lines(batch.where(~rejected)), precedence)
+        salaries.upsert(_valid_lines(batch.where(~rejected)), ["delivered_at DESC", "file_path DESC", "salary"])
 
     def ingest(batch: DataFrame) -> None:
         concurrently(batch.sparkSession, lambda step: step(batch), [record_rejects, merge_lines])

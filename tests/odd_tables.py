@@ -14,11 +14,11 @@ from tallyhouse.sources.schemas import SCHEMAS
 INT_MAX = 2**31 - 1
 
 # The last two sort one way by code point and the other way in UTF-16.
-PLAYERS = ["ana", "ANA", " ana", "ana ", "ÁNA", *[f"p{number}" for number in range(24)], "～", "\U0001f600"]
-TEAMS = ["HUB", "HUB", "HUB", "AAA", "BBB", "CCC", "aaa", " ", "NA", "～", "\U0001f600"]
+PLAYERS = ["ana", "ANA", " ana", "ana ", "ÁNA", *[f"p{number}" for number in range(24)], "\uff5e", "\U0001f600"]
+TEAMS = ["HUB", "HUB", "HUB", "AAA", "BBB", "CCC", "aaa", " ", "NA", "\uff5e", "\U0001f600"]
 YEARS = [1800, 2100, 2009, 2019, *[2020, 2021, 2022, 2023, 2024] * 2]
-TEXTS = [None, "", " ", "NA", "a,b", 'say "hi"', "back\\", '\\"', "é", "é", "#1", "two\nlines", "a\r\nb", "x" * 5000]
-BLANKS = [None, "", " ", "\t", " ", " 　", "\n", "\u0085", "NA", "N/A", "None", "nan", "null"]
+TEXTS = [None, "", " ", "NA", "a,b", 'say "hi"', "back\\", '\\"', "e\u0301", "é", "#1", "two\nlines", "a\r\nb", "x" * 5000]
+BLANKS = [None, "", " ", "\t", "\u00a0", "\u2003\u3000", "\n", "\u0085", "NA", "N/A", "None", "nan", "null"]
 
 
 class Draw(random.Random):
@@ -83,9 +83,9 @@ class Draw(random.Random):
         return messages + self.choices(messages, k=60)
 
     def csv_text(self):
-        numbers = ["007", "-0", "-0.0", "+5", "1e3", " 5", "5.", "٣", "0.5", "0." + "9" * 25, "2100." + "0" * 24 + "1"]
+        numbers = ["007", "-0", "-0.0", "+5", "1e3", " 5", "5.", "\u0663", "0.5", "0." + "9" * 25, "2100." + "0" * 24 + "1"]
         numbers += [str(INT_MAX), str(INT_MAX + 1), str(-INT_MAX - 1), str(2**63 - 1), str(2**63), "9" * 400, "-1"]
-        strays = ["", '""', '"2020"', '"a,b"', '"say ""hi"""', '""""', "n/a", "2024-02-29", "2023-02-29", "a b"]
+        strays = ["", '""', '"2020"', '"a,b"', '"say ""hi"""', '""""', "n/a", "2024-02-29", "2023-02-29", "a\u2028b"]
         usual = {"playerID": ["ana", "bo", "cy"], "yearID": ["2020", "2021", "1800"], "teamID": ["AAA", "BBB"]}
         usual["debut"] = ["2020-01-31"]
 
@@ -97,7 +97,7 @@ class Draw(random.Random):
             fields = [self.mostly(usual.get(name, ["1", "70"]), numbers + strays, 0.12) for name in [*header, "extra"]]
             lines.append(self.mostly([",".join(fields[:-1])], ["", " ", fields[0], ",".join(fields), lines[0]], 0.15))
         text = self.choice(["\n", "\r\n"]).join(lines) + self.choice(["", "\n", "\r\n\n", "\r"])
-        return self.mostly([""], ["﻿", "\n", "﻿\r\n"], 0.3) + self.mostly([text], [""])
+        return self.mostly([""], ["\ufeff", "\n", "\ufeff\r\n"], 0.3) + self.mostly([text], [""])
 
     def delivery(self, number):
         return {
@@ -116,9 +116,9 @@ class Draw(random.Random):
             "service": self.mostly(["AmazonEC2", "AmazonS3", "EC2-Other"], ["amazons3", *BLANKS], 0.1),
             "usage_type": self.mostly(usage_types, BLANKS),
             "amount": amount and Decimal(amount),
-            "tag_app": self.mostly(["web-app"], ["Web_App", "web app", "wéb", "WÉB", "-", "none", *BLANKS], 0.5),
-            "tag_env": self.mostly(["prod", "dev"], ["Prod", "dev ", "​", "\x1f", *BLANKS], 0.3),
-            "tag_owner": self.mostly(["ops", "～", "\U0001f600"], BLANKS, 0.5),
+            "tag_app": self.mostly(["web-app"], ["Web_App", "web\u00a0app", "wéb", "WÉB", "-", "none", *BLANKS], 0.5),
+            "tag_env": self.mostly(["prod", "dev"], ["Prod", "dev ", "\u200b", "\x1f", *BLANKS], 0.3),
+            "tag_owner": self.mostly(["ops", "\uff5e", "\U0001f600"], BLANKS, 0.5),
             "tag_costcenter": self.mostly(["0100", "100", "200"], BLANKS, 0.4),
         }
 
@@ -144,10 +144,10 @@ def generate(seed=7):
     def table(draw_row, size):
         return draw.with_twins([draw_row() for _ in range(size)], draw_row) + [{}]
 
-    batting = table(draw.batting_line, 300)
+    batting = table(draw.batting_line, 500)
     return {
         "batting": batting,
-        "salaries": table(draw.salary, 200),
+        "salaries": table(draw.salary, 500),
         "people": table(draw.person, 30),
         "schools": table(draw.school, 10),
         "college_playing": table(draw.attendance, 60),

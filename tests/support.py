@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from contextlib import contextmanager
+from datetime import datetime
 
 import duckdb
 import pyarrow as pa
@@ -41,6 +42,12 @@ def salary_line(**changes):
     return {"playerid": "ana", "yearid": 2020, "teamid": "AAA", "lgid": "L", "salary": 100, **changes}
 
 
+def feed_message(hour, **changes):
+    """A valid feed message, numbered after the hour in which it was issued and received."""
+    issued = datetime(2025, 4, 1, hour)
+    return batting_line(feed_id=hour, issued_at=issued, received_at=issued) | changes
+
+
 def rows_of(frame, *columns):
     """The rows as tuples, in an order that doesn't depend on the plan."""
     return _sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()))
