@@ -23,42 +23,43 @@ def k_means(
     Features should be standardized. Each pass is one small aggregate over ``rows`` and never raises the summed
     squared distance. An empty cluster restarts at the remotest row, so all labels are used if enough rows differ.
     """
-    point = [f"bigint(rint({quoted(name)} * {GRID}))" for name in features]
-    label = quoted(first_grouping)
+    point, label = [quoted(name) for name in features], quoted(first_grouping)
     means, _ = _means(rows, point, label, label)
     while means:
         centers = _refill(rows, point, means, clusters)
-        distances = _distances(point, centers)
-        nearest = f"int(array_position({distances}, array_min({distances})) - 1)"
+        nearest = _nearest(point, centers)
         next_means, moved = _means(rows, point, nearest, label)
-        if moved <= tolerance and len(centers) == len(means):
+        if next_means == means or (moved <= tolerance and len(centers) == len(means)):
             break
         label, means = nearest, next_means
     return F.expr(label)
 
 
-def _distances(point: list[str], centers: list[Center]) -> str:
-    """SQL for the squared distances to the centers."""
-    squares = [" + ".join(f"pow({value} - {at!r}D, 2)" for value, at in zip(point, center)) for center in centers]
-    return f"array({', '.join(squares)})"
+def _squared_distance(point: list[str], center: Center) -> str:
+    return " + ".join(f"pow({value} - {at!r}D, 2D)" for value, at in zip(point, center))
+
+
+def _nearest(point: list[str], centers: list[Center], field: str = "label") -> str:
+    """SQL for the ``label`` of the nearest center, or the squared ``distance`` to it."""
+    options = [f"struct({_squared_distance(point, at)} AS distance, {n} AS label)" for n, at in enumerate(centers)]
+    return f"array_min(array({', '.join(options)})).{field}"
 
 
 def _means(rows: DataFrame, point: list[str], label: str, earlier_label: str) -> tuple[list[Center], float]:
     """The mean of each label in use, and the share of rows whose label has changed."""
-    coordinates = [f"{value} AS axis_{axis}" for axis, value in enumerate(point)]
-    labeled = rows.selectExpr(f"{label} AS label", f"{earlier_label} AS earlier", *coordinates)
-    sums = ", ".join(f"sum(axis_{axis})" for axis in range(len(point)))
-    summary = F.expr(f"struct(count(*) AS size, count_if(label != earlier) AS moved, array({sums}) AS sums)")
-    groups = [group for _, group in sorted(labeled.groupBy("label").agg(summary).collect())]
+    labeled = rows.selectExpr(f"{label} AS _label", f"{earlier_label} AS _earlier", *point)
+    sums = ", ".join(f"sum(bigint(rint({value} * {GRID}D)))" for value in point)
+    summary = F.expr(f"struct(count(*) AS size, count_if(_label != _earlier) AS moved, array({sums}) AS sums)")
+    groups = [group for _, group in sorted(labeled.groupBy("_label").agg(summary).collect())]
     moved = sum(group.moved for group in groups) / max(sum(group.size for group in groups), 1)
-    return [[summed / group.size for summed in group.sums] for group in groups], moved
+    return [[summed / group.size / GRID for summed in group.sums] for group in groups], moved
 
 
 def _refill(rows: DataFrame, point: list[str], centers: list[Center], clusters: int) -> list[Center]:
     while len(centers) < clusters:
-        farthest = f"max(struct(array_min({_distances(point, centers)}), array({', '.join(point)})))"
+        farthest = f"max(struct({_nearest(point, centers, 'distance')}, array({', '.join(point)})))"
         distance, remotest = rows.selectExpr(farthest).first()[0]
-        if distance == 0:
+        if distance <= len(point) / GRID**2:
             break
-        centers = [*centers, [float(value) for value in remotest]]
+        centers = [*centers, remotest]
     return centers

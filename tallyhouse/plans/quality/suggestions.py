@@ -1,15 +1,14 @@
 """Learn quality rules from a dirty table.
 
 A rule is worth proposing if nearly every row already keeps it: the few that don't are then the dirt it would catch.
-Sketches of each column and of candidate keys give the proposals, and what each would reject is then counted
-exactly. Every pass is an aggregate of one row.
+Sketches of each column and of candidate keys give the proposals, and what each would reject is counted exactly.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from datetime import date, timedelta
+from collections import defaultdict
+from datetime import date
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Row
@@ -24,29 +23,18 @@ from tallyhouse.plans.quality.profile import distinct_estimate
 KEY = "key"
 SCHEMA = "rule string, column_names string, low string, high string, violations bigint"
 
-# A range reaches one full spread beyond these quantiles, so that honest extremes pass and placeholders don't.
+# The values between these quantiles are taken to be sound.
 BULK = (0.02, 0.98)
-# Amounts whose bulk spans more than this factor are heavy-tailed, and their spread is taken as a ratio.
-HEAVY_TAIL = 20
+# A range leaves this share of the bulk's spread as room for values yet to come.
+MARGIN = 0.1
+# In a column whose bulk starts above this, 0 is a placeholder and not a small value.
+SMALL_COUNT = 10
+
 MAX_KEY_COLUMNS = 3
 # One more key column must tell this share of the rows apart.
 MIN_KEY_GAIN = 0.02
 
 
-@dataclass(frozen=True)
-class _Bounds:
-    name: str
-    is_date: bool
-    low: int
-    high: int
-
-    def as_text(self, bound: int) -> str:
-        if not self.is_date:
-            return str(bound)
-        epoch = date(1970, 1, 1)
-        return str(epoch + timedelta(min(max(bound, (date.min - epoch).days), (date.max - epoch).days)))
-
-
 def suggest_rules(rows: DataFrame, declared: Rules, tolerance: float = 0.05, key_tolerance: float = 0.15) -> DataFrame:
     """Not-null, range and key rules that at most ``tolerance`` of the rows break (``key_tolerance`` for the key).
 
@@ -55,17 +43,13 @@ def suggest_rules(rows: DataFrame, declared: Rules, tolerance: float = 0.05, key
     """
     rows = empty_as_null(rows)
     row_count, sketches = _sketch_columns(rows)
-    nulls = {name: row_count - sketch.filled for name, sketch in sketches.items()}
-    required = [name for name, sketch in sketches.items() if sketch.filled and nulls[name] <= tolerance * row_count]
+    nulls = {name: row_count - sketch.filled for name, sketch in sketches.items() if sketch.filled}
+    required = [name for name in nulls if nulls[name] <= tolerance * row_count]
 
     proposals = [(NOT_NULL, name, None, None, nulls[name]) for name in required]
-    kinds = dict(rows.dtypes)
-    if ranges := [_bounds(name, kinds[name], *sketch.bulk) for name, sketch in sketches.items() if sketch.bulk]:
-        for bounds, outside in zip(ranges, _count_outside(rows, ranges)):
-            if outside <= tolerance * row_count:
-                proposals.append((RANGE, bounds.name, bounds.as_text(bounds.low), bounds.as_text(bounds.high), outside))
-    distinct = {name: sketches[name].distinct_values for name in required}
-    if key := _find_key(rows, distinct, row_count, key_tolerance):
+    ranges = _find_ranges(rows, {name: sketch.bulk for name, sketch in sketches.items() if sketch.bulk})
+    proposals += [proposal for proposal in ranges if proposal[-1] <= tolerance * row_count]
+    if key := _find_key(rows, {name: sketches[name].distinct_values for name in required}, row_count, key_tolerance):
         repeats = row_count - rows.selectExpr(*map(quoted, key)).distinct().count()
         proposals.append((KEY, ",".join(key), None, None, repeats))
 
@@ -78,37 +62,73 @@ def suggest_rules(rows: DataFrame, declared: Rules, tolerance: float = 0.05, key
     )
 
 
-def _as_number(name: str, is_date: bool) -> str:
-    return f"unix_date({quoted(name)})" if is_date else quoted(name)
+def _numbers(rows: DataFrame) -> dict[str, str]:
+    """SQL for each integer or date column as a whole number."""
+    templates = {"int": "bigint({})", "bigint": "{}", "date": "bigint(unix_date({}))"}
+    return {name: templates[kind].format(quoted(name)) for name, kind in rows.dtypes if kind in templates}
 
 
 def _sketch_columns(rows: DataFrame) -> tuple[int, dict[str, Row]]:
-    def sketch(name: str, kind: str) -> str:
-        quantiles = f"percentile_approx({_as_number(name, kind == 'date')}, array{BULK}, 1000)"
-        bulk = quantiles if kind in ("int", "bigint", "date") else "NULL"
+    numbers = _numbers(rows)
+
+    def sketch(name: str) -> str:
+        bulk = f"percentile_approx({numbers[name]}, array{BULK}, 1000)" if name in numbers else "NULL"
         return f"struct(count({quoted(name)}) AS filled, {distinct_estimate(name)} AS distinct_values, {bulk} AS bulk)"
 
-    row_count, *sketches = rows.selectExpr("count(*)", *[sketch(name, kind) for name, kind in rows.dtypes]).first()
+    row_count, *sketches = rows.selectExpr("count(*)", *map(sketch, rows.columns)).first()
     return row_count, dict(zip(rows.columns, sketches))
 
 
-def _bounds(name: str, kind: str, low: int, high: int) -> _Bounds:
-    if kind != "date" and low > 0 and high > HEAVY_TAIL * low:
-        return _Bounds(name, False, max(low * low // high, 1), min(high * high // low, 2**63 - 1))
-    spread = max(high - low, 1)
-    floor = 0 if kind != "date" and low >= 0 else -(2**63)
-    return _Bounds(name, kind == "date", max(low - spread, floor), min(high + spread, 2**63 - 1))
-
+def _find_ranges(rows: DataFrame, bulks: dict[str, list[int]]) -> list[tuple]:
+    """A range proposal for each column with a bulk.
 
-def _count_outside(rows: DataFrame, ranges: list[_Bounds]) -> Row:
-    outside = [f"count_if({_as_number(r.name, r.is_date)} NOT BETWEEN {r.low} AND {r.high})" for r in ranges]
-    return rows.selectExpr(*outside).first()
+    Values outside the bulk are counted in bins that widen with their distance from it, a few hundred at most.
+    """
+    if not bulks:
+        return []
+    numbers, tails = _numbers(rows), defaultdict(list)
+    cells = [
+        f"struct({at} AS at, {numbers[name]} AS value, {low}L AS low, {high}L AS high)"
+        for at, (name, (low, high)) in enumerate(bulks.items())
+    ]
+    outside = rows.selectExpr(f"inline(array({', '.join(cells)}))")
+    band = "floor(4 * log2(greatest(low - double(value), double(value) - high)))"
+    bins = outside.where("value NOT BETWEEN low AND high").groupBy("at", *map(F.expr, ["value > high", "sign(value)", band]))
+    for found in bins.agg(F.min("value"), F.max("value"), F.count("*")).collect():
+        tails[found.at].append(found[-3:])
+
+    proposals, kinds = [], dict(rows.dtypes)
+    for at, (name, bulk) in enumerate(bulks.items()):
+        low, high = _extend(*bulk, tails[at])
+        violations = sum(count for least, most, count in tails[at] if most < low or least > high)
+        proposals.append((RANGE, name, _as_text(low, kinds[name]), _as_text(high, kinds[name]), violations))
+    return proposals
+
+
+def _extend(low: int, high: int, bins: list[tuple[int, int, int]]) -> tuple[int, int]:
+    """Widen the bulk over its tails up to the first wide gap: honest extremes thin out, while dirt lies apart."""
+    spread, middle = max(high - low, 2), (low + high) / 2
+    floor = -math.inf if low < 0 else int(low > SMALL_COUNT)
+    for least, most, _ in sorted(bins):
+        if 0 < least - high <= max(high - middle, spread / 2):
+            high = most
+    for least, most, _ in sorted(bins, reverse=True):
+        if least >= floor and 0 < low - most <= max(middle - low, spread / 2):
+            low = least
+    margin = int(MARGIN * spread)
+    return max(low - margin, floor if low <= 0 else 1), high + margin
+
+
+def _as_text(number: int, kind: str) -> str:
+    if kind != "date":
+        return str(number)
+    return str(date.fromordinal(min(max(number + date(1970, 1, 1).toordinal(), 1), date.max.toordinal())))
 
 
 def _find_key(rows: DataFrame, distinct: dict[str, int], row_count: int, tolerance: float) -> tuple[str, ...]:
     """The narrowest nearly unique set of leading columns that no further column clearly improves.
 
-    Measures are left out by looking at the leading columns only, since any two of them are unique by accident.
+    Measures are left out by looking at the leading columns only, since a few of them are unique by accident.
     """
     enough = (1 - tolerance) * row_count
     leading = list(distinct)[:MAX_KEY_COLUMNS]

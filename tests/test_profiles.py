@@ -42,7 +42,12 @@ def test_suggested_rules_catch_planted_dirt_and_nothing_else(spark):
 
 def test_the_declared_rules_are_learnt_again_from_typical_tables(spark, sample_dir):
     suggested = queries.rule_suggestions(spark, sample_dir).collect()
-    assert sum(row.declared for row in suggested) == sum(len(dataset.rules.in_order) for dataset in DATASETS)
+    learnt = {(row.dataset, row.rule, row.column_names) for row in suggested}
+    assert {(dataset.name, *rule) for dataset in DATASETS for rule in dataset.rules.row_rules} <= learnt
+    keys = {dataset.name: ",".join(dataset.rules.key) for dataset in DATASETS}
+    # Nobody in these tables attends two schools in one year, so the data supports a narrower key than is declared.
+    keys["CollegePlaying"] = "playerid,yearid"
+    assert {dataset: columns for dataset, rule, columns in learnt if rule == "key"} == keys
     assert not [row for row in suggested if row.rule == "not_null" and row.column_names.startswith("death")]
 
 
