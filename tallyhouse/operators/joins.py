@@ -6,18 +6,32 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rows import literal_table
 
-ROWS_PER_TASK_SETTING = "spark.tallyhouse.hotKeyRows"
-DEFAULT_ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK_SETTING = "spark.tallyhouse.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 200_000
 
 # Salting this many keys is enough: any further key holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows that may stay together: under one join key, or in a table that is broadcast."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def _task_count(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by ``key`` over all cores, for work that is heavier than its bytes suggest to adaptive execution."""
+    return rows.repartition(_task_count(rows.sparkSession), *key)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null matches null. The key columns are those of ``left``."""
     renamed = {name: f"_right_{name}" for name in key}
@@ -36,22 +50,25 @@ class Salting:
     def measure(cls, facts: DataFrame, key: Sequence[str], at_most_rows: int | None = None) -> Salting:
         """Find the keys with more rows than one task should take. ``at_most_rows`` can rule that out in advance."""
         spark = facts.sparkSession
-        limit = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+        limit = rows_per_task(spark)
         if at_most_rows is not None and at_most_rows <= limit:
             return cls(key, None)
-        sizes = facts.groupBy(*key).agg(F.ceil(F.count("*") / limit).alias("_splits")).where(F.col("_splits") > 1)
-        hot = sizes.orderBy(F.desc("_splits")).limit(MAX_HOT_KEYS).collect()
-        return cls(key, F.broadcast(literal_table(spark, hot, sizes.schema)) if hot else None)
+        sizes = facts.groupBy(*key).count().where(f"count > {limit}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+        # Splits are kept well below the limit, because several of them can hash to one task.
+        splits = F.least(F.ceil(F.col("count") * 8 / limit), F.lit(8 * _task_count(spark)))
+        hot = sizes.select(*key, splits.alias("_splits"))
+        found = hot.collect()
+        return cls(key, F.broadcast(literal_table(spark, found, hot.schema)) if found else None)
 
     @property
     def join_columns(self) -> list[str]:
         return [*self.key] if self.hot_keys is None else [*self.key, "_salt"]
 
     def spread(self, facts: DataFrame) -> DataFrame:
-        """The salt is a hash of the row, so a task that is run again gives every row the same one."""
+        """The salt hashes the row and its partition, which parts equal rows and is the same when a task is rerun."""
         if self.hot_keys is None:
             return facts
-        return self._with_salt(facts, lambda splits: F.pmod(F.xxhash64(*facts.columns), splits))
+        return self._with_salt(facts, lambda splits: F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), splits))
 
     def join(self, spread_facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         if self.hot_keys is not None:
@@ -66,21 +83,23 @@ class Salting:
 def salted_join(
     facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", at_most_rows: int | None = None
 ) -> DataFrame:
-    """An inner or left join of distinct ``facts`` to ``lookup`` in which no task gets a whole hot key."""
+    """An inner or left join of ``facts`` to ``lookup`` in which no task gets a whole hot key."""
     salting = Salting.measure(facts, key, at_most_rows)
     return salting.join(salting.spread(facts), lookup, how)
 
 
 @contextmanager
-def repeated_join(
-    facts: DataFrame, key: Sequence[str], at_most_rows: int | None = None
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A salted inner join of the same ``facts`` to one lookup table after another, for iterative jobs.
+def repeated_join(facts: DataFrame, key: Sequence[str], rows: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner join of the same ``facts``, counted at ``rows``, to one lookup table after another.
 
-    The facts are salted, partitioned, sorted and cached once, so each join moves only its lookup table. Checkpoint
-    what is to be kept before leaving the block, which frees the cache.
+    Few facts are broadcast. Otherwise they are salted, partitioned, sorted and cached once, so that each join moves
+    only its lookup table. Checkpoint what is to be kept before leaving the block, which frees the cache.
     """
-    salting = Salting.measure(facts, key, at_most_rows)
+    if rows <= rows_per_task(facts.sparkSession):
+        few = F.broadcast(facts)
+        yield lambda lookup: few.join(lookup, list(key))
+        return
+    salting = Salting.measure(facts, key)
     columns = salting.join_columns
     placed = salting.spread(facts).repartition(*columns).sortWithinPartitions(*columns).persist()
     try:

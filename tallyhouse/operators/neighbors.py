@@ -6,15 +6,17 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import quoted
 from tallyhouse.operators.dedup import top_per_key
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import salted_join, spread_out
 from tallyhouse.sources.workspace import checkpoint
 
 FAN_OUT = 4
 MAX_BROADCAST_CELLS = FAN_OUT**8
+SEARCHERS_AT_ONCE = 64
 
 
 def nearest_neighbors(
@@ -25,27 +27,27 @@ def nearest_neighbors(
     Space is cut into cells of at most ``cell_size`` points. A point searches its own cell, and then exactly those
     cells that lie nearer than its worst neighbor so far. Only each search's best few ever leave a task.
     """
-    dimensions = len(features)
-    points = rows.select(F.col(id_column).alias("id"), F.array(*[F.col(name) + 0.0 for name in features]).alias("point"))
+    axes = [f"x{axis}" for axis in range(len(features))]
+    coordinates = [f"{quoted(name)} + 0D AS {axis}" for name, axis in zip(features, axes)]
+    points = rows.selectExpr(f"{quoted(id_column)} AS id", *coordinates)
     # No cut can part equal points. A few of them stand in for all, as any further one would only tie with those.
-    distinct = checkpoint(top_per_key(points, ["point"], ["id"], count + 1, "copy"))
-    placed, levels = _build_tree(distinct, dimensions, max(cell_size, count + 1))
+    stand_ins = checkpoint(top_per_key(points, axes, ["id"], count + 1, "copy"))
+    residents, levels = _build_tree(stand_ins, axes, max(cell_size, count + 1))
 
     id_type = points.schema["id"].dataType.simpleString()
-    found = f"id {id_type}, point array<double>, cell bigint, neighbor_id array<{id_type}>, distance array<double>"
+    located = ", ".join([f"id {id_type}", *[f"{axis} double" for axis in axes], "cell bigint"])
+    found = f"{located}, neighbor_id array<{id_type}>, distance array<double>"
 
     def search(cells: DataFrame) -> DataFrame:
-        return cells.groupBy("cell").applyInArrow(_cell_search(count), found)
+        return spread_out(cells, "cell").groupBy("cell").applyInArrow(_cell_search(axes, count), found)
 
-    residents = placed.withColumn("resident", F.lit(True))
-    at_home = checkpoint(search(residents.withColumn("searching", F.lit(True))))
-    visitors = _visits(at_home, levels, dimensions, count).withColumns({"resident": F.lit(False), "searching": F.lit(True)})
-    abroad = search(visitors.unionByName(residents.withColumn("searching", F.lit(False))))
-
-    candidates = at_home.unionByName(abroad).select("id", F.inline(F.arrays_zip("neighbor_id", "distance")))
-    candidates = candidates.unionByName(_surplus_neighbors(points, distinct, count))
+    at_home = checkpoint(search(residents))
+    abroad = search(_visits(at_home, levels, axes, count).unionByName(residents, allowMissingColumns=True))
+    candidates = at_home.unionByName(abroad).selectExpr("id", "inline(arrays_zip(neighbor_id, distance))")
+    if not stand_ins.where(f"copy > {count}").isEmpty():
+        candidates = candidates.unionByName(_surplus_neighbors(points, stand_ins, axes, count))
     best = top_per_key(candidates, ["id"], ["distance", "neighbor_id"], count, "place")
-    return best.select(F.col("id").alias(id_column), "place", "neighbor_id", "distance")
+    return best.selectExpr(f"id AS {quoted(id_column)}", "place", "neighbor_id", "distance")
 
 
 def _level_join(rows: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
@@ -53,97 +55,84 @@ def _level_join(rows: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
     return rows.join(F.broadcast(cells) if FAN_OUT**depth <= MAX_BROADCAST_CELLS else cells, "cell")
 
 
-def _build_tree(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
+def _build_tree(points: DataFrame, axes: list[str], cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """Cut each cell that is too large at the quantiles of its widest axis, until none is.
 
     Returns the points with their leaf ``cell``, and each level's cells with their bounding boxes.
     """
-    coordinates = [F.col("point")[axis] for axis in range(dimensions)]
-    quantiles = [part / FAN_OUT for part in range(1, FAN_OUT)]
-    splits = [
-        F.struct(
-            F.when(F.min(value) < F.max(value), F.var_pop(value)).alias("spread"),
-            F.lit(axis).alias("axis"),
-            F.percentile_approx(value, quantiles, 100).alias("cuts"),
-            F.max(value).alias("top"),
-        )
-        for axis, value in enumerate(coordinates)
+    quantiles = tuple(part / FAN_OUT for part in range(1, FAN_OUT))
+    options = [
+        f"struct(if(min({x}) < max({x}), var_pop({x}), NULL) AS spread, {axis} AS axis, max({x}) AS top, "
+        f"percentile_approx({x}, array{quantiles}, 100) AS cuts)"
+        for axis, x in enumerate(axes)
     ]
-    value = F.get("point", F.col("split.axis"))
+    summary = [F.expr(f"{end}({x}) AS {end}_{x}") for x in axes for end in ("min", "max")]
+    summary.append(F.expr(f"if(count(*) > {cell_size}, array_max(array({', '.join(options)})), NULL) AS split"))
+
+    value = f"get(array({', '.join(axes)}), split.axis)"
+    cuts_below = " + ".join(f"int({value} > split.cuts[{index}])" for index in range(FAN_OUT - 1))
     # The greatest value always goes to the last part, so that a cell splits even if most of it ties there.
-    part = F.when(value == F.col("split.top"), FAN_OUT - 1).otherwise(
-        sum((value > F.col("split.cuts")[index]).cast("int") for index in range(FAN_OUT - 1))
-    )
+    part = f"coalesce(if({value} = split.top, {FAN_OUT - 1}, {cuts_below}), 0)"
 
-    placed, levels = points.select("id", "point", F.lit(0).cast("bigint").alias("cell")), []
+    placed, levels = checkpoint(points.selectExpr("id", *axes, "0L AS cell")), []
     while True:
-        cells = placed.groupBy("cell").agg(
-            F.array(*map(F.min, coordinates)).alias("low"),
-            F.array(*map(F.max, coordinates)).alias("high"),
-            F.when(F.count("*") > cell_size, F.array_max(F.array(*splits))).alias("split"),
-        )
-        levels.append(checkpoint(cells))
-        if levels[-1].where(F.col("split").isNotNull()).isEmpty():
+        levels.append(checkpoint(placed.groupBy("cell").agg(*summary)))
+        if levels[-1].where("split IS NOT NULL").isEmpty():
             return placed, levels
-        placed = _level_join(placed, levels[-1].select("cell", "split"), len(levels) - 1)
-        child = F.col("cell") * FAN_OUT + F.coalesce(part, F.lit(0))
-        placed = checkpoint(placed.select("id", "point", child.alias("cell")))
-
-
-def _visits(at_home: DataFrame, levels: list[DataFrame], dimensions: int, count: int) -> DataFrame:
-    """Each point once for every other leaf ``cell`` that could hold a nearer neighbor."""
+        splitting = _level_join(placed, levels[-1].select("cell", "split"), len(levels) - 1)
+        placed = checkpoint(splitting.selectExpr("id", *axes, f"cell * {FAN_OUT} + {part} AS cell"))
 
-    def gap(axis: int) -> Column:
-        value = F.col("point")[axis]
-        return F.greatest(F.col("low")[axis] - value, value - F.col("high")[axis], F.lit(0.0))
 
-    radius = F.coalesce(F.get("distance", count - 1), F.lit(float("inf")))
-    within_reach = F.sqrt(sum(gap(axis) * gap(axis) for axis in range(dimensions))) < F.col("radius")
-    visits = at_home.select("id", "point", radius.alias("radius"), F.col("cell").alias("home"), F.lit(0).alias("cell"))
+def _visits(at_home: DataFrame, levels: list[DataFrame], axes: list[str], count: int) -> DataFrame:
+    """Each point, with its search ``radius``, once for every other leaf ``cell`` that reaches into it."""
+    squared_gap = " + ".join(f"pow(greatest(min_{x} - {x}, {x} - max_{x}, 0D), 2D)" for x in axes)
+    radius = f"coalesce(get(distance, {count - 1}), double('inf')) AS radius"
+    children = ", ".join(f"cell * {FAN_OUT} + {part}" for part in range(FAN_OUT))
+    visits = at_home.selectExpr("id", *axes, radius, "cell AS home", "0L AS cell")
     for depth, cells in enumerate(levels[1:], 1):
-        children = cells.select(F.expr(f"cell div {FAN_OUT}").alias("cell"), F.col("cell").alias("child"), "low", "high")
-        reached = _level_join(visits, children, depth).where(within_reach)
-        visits = reached.select("id", "point", "radius", "home", F.col("child").alias("cell"))
-    return visits.where("cell != home").select("id", "point", "cell")
+        below = visits.selectExpr("id", *axes, "radius", "home", f"explode(array({children})) AS cell")
+        visits = _level_join(below, cells.drop("split"), depth).where(f"sqrt({squared_gap}) < radius")
+    return visits.where("cell != home").select("id", *axes, "cell", "radius")
 
 
-def _surplus_neighbors(points: DataFrame, distinct: DataFrame, count: int) -> DataFrame:
+def _surplus_neighbors(points: DataFrame, stand_ins: DataFrame, axes: list[str], count: int) -> DataFrame:
     """The neighbors of the points left out of the search: the equal points that stood in for them."""
-    crowded = distinct.where(F.col("copy") > count).select("point", F.col("id").alias("last_id"))
-    stand_ins = distinct.where(F.col("copy") <= count).join(crowded, "point")
-    stand_ins = stand_ins.groupBy("point", "last_id").agg(F.collect_list("id").alias("ids"))
-    surplus = salted_join(points, stand_ins, ["point"]).where("id > last_id")
-    return surplus.select("id", F.explode("ids").alias("neighbor_id"), F.lit(0.0).alias("distance"))
+    crowded = stand_ins.groupBy(*axes).agg(F.sort_array(F.collect_list("id")).alias("ids")).where(f"size(ids) > {count}")
+    surplus = salted_join(points, crowded, axes).where("NOT array_contains(ids, id)")
+    return surplus.selectExpr("id", "explode(ids) AS neighbor_id", "0D AS distance")
 
 
-def _cell_search(count: int) -> Callable[[pa.Table], pa.Table]:
-    """The search within one cell, as a closure that workers can run without this package."""
+def _cell_search(axes: list[str], count: int) -> Callable[[pa.Table], pa.Table]:
+    """The search within one cell, as a closure that workers can run without this package.
+
+    Without a ``radius`` column the residents search among themselves. With one, the rows that have a radius are
+    visitors, who search among the others.
+    """
 
     def search(cell: pa.Table) -> pa.Table:
-        residents, searchers = cell.filter(cell["resident"]), cell.filter(cell["searching"])
-        dimensions = len(cell["point"][0])
-        here, there = (
-            side["point"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions) for side in (residents, searchers)
-        )
-        at_home = len(residents) == len(searchers) == len(cell)
-        width = min(count, len(here) - at_home)
-        nearest = np.empty((len(there), width), dtype=np.int64)
+        at_home = "radius" not in cell.column_names
+        residents, searchers = (cell, cell) if at_home else (cell.filter(cell["radius"].is_null()), cell.drop_null())
+        here, there = (np.column_stack([side[x].to_numpy() for x in axes]) for side in (residents, searchers))
+
+        nearest = np.empty((len(there), min(count, len(here) - at_home)), dtype=np.int64)
         half_norms = (here * here).sum(axis=1) / 2
-        for start in range(0, len(there) if width else 0, 128):
-            remoteness = half_norms - there[start : start + 128] @ here.T
-            searcher = np.arange(len(remoteness))
+        for start in range(0, len(there), SEARCHERS_AT_ONCE):
+            remoteness = half_norms - there[start : start + SEARCHERS_AT_ONCE] @ here.T
+            row = np.arange(len(remoteness))
             if at_home:
-                remoteness[searcher, searcher + start] = np.inf
-            for place in range(width):
-                best = nearest[searcher + start, place] = remoteness.argmin(axis=1)
-                remoteness[searcher, best] = np.inf
+                remoteness[row, row + start] = np.inf
+            for place in range(nearest.shape[1]):
+                nearest[row + start, place] = best = remoteness.argmin(axis=1)
+                remoteness[row, best] = np.inf
+
         distances = np.linalg.norm(here[nearest] - there[:, None, :], axis=2)
-        offsets = pa.array(np.arange(len(there) + 1) * width, pa.int32())
-        neighbor_ids = residents["id"].combine_chunks().take(nearest.ravel())
+        useful = distances < (np.inf if at_home else searchers["radius"].to_numpy()[:, None])
+        offsets = pa.array(np.append(0, useful.sum(axis=1).cumsum()), pa.int32())
+        neighbor_ids = residents["id"].combine_chunks().take(nearest[useful])
         return (
-            searchers.select(["id", "point", "cell"])
+            searchers.select(["id", *axes, "cell"])
             .append_column("neighbor_id", pa.ListArray.from_arrays(offsets, neighbor_ids))
-            .append_column("distance", pa.ListArray.from_arrays(offsets, pa.array(distances.ravel())))
+            .append_column("distance", pa.ListArray.from_arrays(offsets, pa.array(distances[useful])))
         )
 
     return search

@@ -44,7 +44,7 @@ def scan_groups(
     be null.
     """
     running, overall, previous, following = running or {}, overall or {}, previous or {}, following or {}
-    within = Window.partitionBy(*key, SLICE).orderBy(POSITION)
+    within = Window.partitionBy(F.xxhash64(*key, SLICE), *key, SLICE).orderBy(POSITION)
     across = Window.partitionBy(*key).orderBy(SLICE)
     start, end = Window.unboundedPreceding, Window.unboundedFollowing
 

@@ -25,10 +25,10 @@ CONTEXTS = {
     ("tag_app",): 0.5,
     ("tag_owner",): 0.25,
 }
-# The weight of evidence, in lines from the last day of training, at which a context is half trusted.
-HALF_TRUST = 0.05
-# Weights are whole multiples of this, so that their sums don't depend on the order of adding.
-WEIGHT_TYPE = "decimal(18,9)"
+# Weights and votes are whole numbers on this scale, so that their sums don't depend on the order of adding.
+SCALE = 10**7
+# The weight of evidence at which a context is half trusted: that of one line a few days old.
+HALF_TRUST = SCALE // 20
 
 
 def _in_contexts(rows: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def _favorites(training: DataFrame) -> DataFrame:
     centers = _in_contexts(training).groupBy("context", "tag_costcenter").agg(F.sum("weight").alias("weight"))
     return centers.groupBy("context").agg(
         F.min_by("tag_costcenter", F.struct(-F.col("weight"), "tag_costcenter")).alias("center"),
-        (F.max("weight").cast("double") / (F.sum("weight") + HALF_TRUST)).alias("confidence"),
+        (F.max("weight") / (F.sum("weight") + HALF_TRUST)).alias("confidence"),
     )
 
 
@@ -60,14 +60,14 @@ def classify_cost_centers(ledger: DataFrame, cutoff: date) -> DataFrame:
     center overall is proposed. Accuracy on the later lines that do have a center is logged.
     """
     later = F.col("usage_date") >= cutoff
-    recency = F.pow(F.greatest(F.datediff(F.lit(cutoff), "usage_date"), F.lit(1)), -2).cast(WEIGHT_TYPE)
+    recency = F.ceil(SCALE / F.pow(F.greatest(F.datediff(F.lit(cutoff), "usage_date"), F.lit(1)), 2))
     groups = ledger.where(later.isNotNull()).groupBy(later.alias("later"), "service", *map(tag_value, TAGS))
     groups = checkpoint(groups.agg(F.count("*").alias("lines"), F.sum(recency).alias("weight")))
     tagged = F.col("tag_costcenter").isNotNull()
     training, new_lines = groups.where(~F.col("later") & tagged), groups.where("later")
 
     votes = salted_join(_in_contexts(new_lines.select(*FEATURES).distinct()), _favorites(training), ["context"])
-    vote = (F.col("worth") * F.col("confidence")).cast(WEIGHT_TYPE)
+    vote = F.ceil(SCALE * F.col("worth") * F.col("confidence"))
     winners = (
         votes.groupBy(*FEATURES, "center")
         .agg(F.sum(vote).alias("votes"))

@@ -4,81 +4,89 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money, percent
-from tallyhouse.functions.rows import literal_table
-from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.plans.costs.changes import delta, month_over_month
 from tallyhouse.plans.costs.ledger import TAGS, tag_value
 from tallyhouse.sources.workspace import checkpoint
 
 DIMENSIONS = ("service", "usage_type", *[f"tag_{tag}" for tag in TAGS])
-AMOUNTS = ("previous_amount", "amount")
 MISSING, REST = "(missing)", "(everything else)"
 
+# A slice with all of a month's spend must change this many times more than a tiny one to be picked before it.
+BREADTH_PENALTY = 4
 
-def explain_changes(ledger: DataFrame, slices: int = 5, max_dimensions: int = 2) -> DataFrame:
+
+def explain_changes(ledger: DataFrame, slices: int = 5, max_dimensions: int = 2, min_share: float = 0.001) -> DataFrame:
     """Per month, up to ``slices`` slices and one row for the rest, which together add up to the month's change.
 
-    A slice fixes up to ``max_dimensions`` of the service, usage type and tags; the others are null. Slices are
-    picked greedily by the size of their change, discounted by their share of the spend, so that one app's spike is
-    named and not just the environment it ran in. Each must differ from all earlier picks in a value that both fix,
-    which guarantees that no line is counted twice.
+    A slice fixes up to ``max_dimensions`` of the service, usage type and tags; the others are null. It is worth
+    naming if its change is at least ``min_share`` of all that moved in the month, up or down. Slices are picked
+    greedily by the size of their change, discounted by their share of the spend, so that one app's spike is named
+    and not just the environment it ran in. Each must differ from all earlier picks in a value that both fix, which
+    guarantees that no line is counted twice.
     """
-    spark = ledger.sparkSession
-    candidates = checkpoint(_all_slices(ledger, max_dimensions))
-
-    def pinned(rows: DataFrame) -> DataFrame:
-        """Rows that the calendar bounds, a few per month, as a constant table."""
-        return literal_table(spark, rows.collect(), rows.schema)
+    values = [F.col("service"), F.col("usage_type"), *map(tag_value, TAGS)]
+    labels = [F.coalesce(value, F.lit(MISSING)).alias(name) for name, value in zip(DIMENSIONS, values)]
+    cells = checkpoint(month_over_month(ledger, labels))
+    return _sum_by_slice(cells, _pick(_candidates(cells, max_dimensions, min_share), slices))
 
-    months = pinned(candidates.where(F.col("fixed") == 0))
-    volumes = months.select("usage_month", F.col("volume").alias("month_volume"))
-    score = "double(abs(amount - previous_amount)) / (1 + double(volume) / double(month_volume))"
-    moved = candidates.where((F.col("fixed") > 0) & (delta() != 0)).join(F.broadcast(volumes), "usage_month")
 
-    picked = months.limit(0).withColumn("place", F.lit(0))
-    for place in range(1, slices + 1):
-        free = moved.alias("slice").join(F.broadcast(picked.alias("picked")), _may_overlap(), "left_anti")
-        best = first_per_key(free, ["usage_month"], [f"{score} DESC", "fixed", *DIMENSIONS])
-        picked = picked.unionByName(pinned(best.select(*months.columns, F.lit(place).alias("place"))))
-    return _with_rest(picked, months)
+def _may_overlap(one: str, other: str) -> str:
+    """SQL for whether two slices, given as prefixes of their columns, agree on every dimension that both fix."""
+    return " AND ".join(f"coalesce({one}{name} = {other}{name}, true)" for name in DIMENSIONS)
 
 
-def _all_slices(ledger: DataFrame, max_dimensions: int) -> DataFrame:
-    """Both months' spend for every slice, the whole month included; ``fixed`` counts a slice's dimensions."""
-    values = [F.col("service"), F.col("usage_type"), *map(tag_value, TAGS)]
-    cells = month_over_month(ledger, [F.coalesce(v, F.lit(MISSING)).alias(n) for n, v in zip(DIMENSIONS, values)])
-    subsets = [["usage_month", *names] for size in range(max_dimensions + 1) for names in combinations(DIMENSIONS, size)]
-    return cells.groupingSets(subsets, "usage_month", *DIMENSIONS).agg(
+def _candidates(cells: DataFrame, max_dimensions: int, min_share: float) -> DataFrame:
+    """The scored slices worth naming: at most 1 / ``min_share`` per month and set of dimensions."""
+    # Whole cents add up exactly as doubles, and several times faster than as decimals.
+    cents = cells.selectExpr(
+        "*",
+        "double(100 * (amount - previous_amount)) AS change",
+        "double(100 * (abs(amount) + abs(previous_amount))) AS volume",
+    )
+    months = cents.groupBy("usage_month").agg(F.sum(F.abs("change")).alias("moved"), F.sum("volume").alias("whole"))
+    subsets = [names for size in range(1, max_dimensions + 1) for names in combinations(DIMENSIONS, size)]
+    summed = cents.groupingSets([["usage_month", *names] for names in subsets], "usage_month", *DIMENSIONS).agg(
         (len(DIMENSIONS) - F.bit_count(F.grouping_id())).alias("fixed"),
-        *[money(F.sum(name)).alias(name) for name in AMOUNTS],
-        F.sum(F.abs("previous_amount") + F.abs("amount")).alias("volume"),
+        F.abs(F.sum("change")).alias("change"),
+        F.sum("volume").alias("volume"),
     )
-
-
-def _may_overlap() -> Column:
-    agree = [f"coalesce(slice.{name} = picked.{name}, true)" for name in DIMENSIONS]
-    return F.expr(" AND ".join(["slice.usage_month = picked.usage_month", *agree]))
-
-
-def _with_rest(picked: DataFrame, months: DataFrame) -> DataFrame:
-    """The picks, followed by the month's own row reduced to what they leave over."""
-    month, is_rest = Window.partitionBy("usage_month"), F.col("fixed") == 0
-
-    def unexplained(name: str) -> Column:
-        rest = F.sum(F.when(is_rest, F.col(name)).otherwise(-F.col(name))).over(month)
-        return money(F.when(is_rest, rest).otherwise(F.col(name))).alias(name)
-
+    notable = summed.join(F.broadcast(months), "usage_month").where(f"change > 0 AND change >= {min_share} * moved")
+    return notable.selectExpr("*", f"change / (1 + {BREADTH_PENALTY - 1} * volume / whole) AS score")
+
+
+def _pick(candidates: DataFrame, slices: int) -> DataFrame:
+    """Each month's ``picks``: going from the best candidate down, those that overlap no earlier pick."""
+    ranked = f"sort_array(collect_list(struct(-score, fixed, {', '.join(DIMENSIONS)})))"
+    free = f"size(picks) < {slices} AND NOT exists(picks, pick -> {_may_overlap('pick.', 'next.')})"
+    greedy = f"aggregate(ranked, slice(ranked, 1, 0), (picks, next) -> if({free}, array_append(picks, next), picks))"
+    months = candidates.groupBy("usage_month").agg(F.expr(f"{ranked} AS ranked"))
+    return months.selectExpr("usage_month", f"{greedy} AS picks")
+
+
+def _sum_by_slice(cells: DataFrame, picks: DataFrame) -> DataFrame:
+    """The exact spend of each pick, and of the cells that lie in none."""
+    picked = picks.selectExpr("usage_month AS picked_month", "posexplode(picks) AS (index, pick)")
+    holds = F.expr(f"usage_month = picked_month AND {_may_overlap('pick.', '')}")
+    # The calendar bounds the picks. An empty cell per month keeps the row for the rest even if nothing is left.
+    placed = cells.join(F.broadcast(picked), holds, "left")
+    placed = placed.unionByName(cells.select("usage_month").distinct(), allowMissingColumns=True)
+    amounts = [money(F.expr(f"coalesce(sum({name}), 0)")).alias(name) for name in ("previous_amount", "amount")]
+    summed = placed.groupBy("usage_month", "index", *[f"pick.{name}" for name in DIMENSIONS]).agg(*amounts)
+
+    month = Window.partitionBy("usage_month")
     fixed_values = F.concat_ws(", ", *[F.concat(F.lit(f"{name}="), name) for name in DIMENSIONS])
-    rows = picked.unionByName(months, allowMissingColumns=True).select(
+    rows = summed.select(
         "usage_month",
-        F.coalesce("place", F.count("*").over(month).cast("int")).alias("place"),
-        F.when(is_rest, REST).otherwise(fixed_values).alias("slice"),
+        F.row_number().over(month.orderBy(F.asc_nulls_last("index"))).alias("place"),
+        F.when(F.col("index").isNull(), REST).otherwise(fixed_values).alias("slice"),
         *DIMENSIONS,
-        *map(unexplained, AMOUNTS),
-        F.max(F.when(is_rest, delta())).over(month).alias("month_delta"),
+        "previous_amount",
+        "amount",
+        delta(),
+        money(F.sum(delta()).over(month)).alias("month_delta"),
     )
-    return rows.select("*", delta()).withColumn("pct_of_change", percent("delta", "month_delta"))
+    return rows.withColumn("pct_of_change", percent("delta", "month_delta"))

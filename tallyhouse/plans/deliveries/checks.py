@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import comparable_number
 from tallyhouse.functions.numbers import total
-from tallyhouse.functions.rows import all_of, any_of
 from tallyhouse.functions.text import names_where
 from tallyhouse.operators.rules import Rules
 from tallyhouse.plans.datasets import DATASETS, RANGES
@@ -34,10 +33,9 @@ def _absent(columns: Callable[[Rules], list[str] | tuple[str, ...]]) -> Column:
     return F.coalesce(absent, F.lit(""))
 
 
-def _uses(columns: Callable[[Rules], tuple[str, ...]]) -> dict[str, Column]:
-    """For each column that some dataset's rules name, whether the file has it and its own dataset names it."""
-    users = {name: [dataset.name for dataset in DATASETS if name in columns(dataset.rules)] for name in HEADINGS}
-    return {name: F.col("dataset").isin(datasets) & has(name) for name, datasets in users.items() if datasets}
+def _positions(columns: Callable[[Rules], tuple[str, ...]]) -> Column:
+    """Where the file has the columns that its dataset's rules name; null for each one that it lacks."""
+    return _by_dataset(lambda rules: F.array(*[F.expr(f"nullif(positions.{name}, -1)") for name in columns(rules)]))
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -82,18 +80,21 @@ def validate_files(files: DataFrame) -> DataFrame:
 
     Rules on absent columns are skipped, and the key is whatever remains of it. Ranges apply to unknown datasets too.
     """
-    required, keys = _uses(lambda rules: rules.required), _uses(lambda rules: rules.key)
-    filled = [~applies | field(name).isNotNull() for name, applies in required.items()]
-    numbers = {bounds.column: comparable_number(field(bounds.column)) for bounds in RANGES}
-    in_range = [~has(bounds.column) | F.expr(bounds.condition()) for bounds in RANGES]
-
-    lines = records(_headed(files), keep_empty_files=True).withColumns(numbers)
-    judged = lines.select(
+    places = {"required": _positions(lambda rules: rules.required), "key": _positions(lambda rules: rules.key)}
+    most = max(len(columns) for dataset in DATASETS for columns in (dataset.rules.required, dataset.rules.key))
+    required, key = ([f"get({name}, {index})" for index in range(most)] for name in places)
+    filled = [f"({place} IS NULL OR coalesce(get(fields, {place}) != '', false))" for place in required]
+    in_range = [f"(positions.{bounds.column} < 0 OR {bounds.condition()})" for bounds in RANGES]
+
+    lines = records(_headed(files).withColumns(places), keep_empty_files=True)
+    lines = lines.withColumns({bounds.column: field(bounds.column) for bounds in RANGES})
+    lines = lines.withColumns({bounds.column: comparable_number(F.col(bounds.column)) for bounds in RANGES})
+    judged = lines.selectExpr(
         "file_path",
         "record_no",
-        any_of(keys.values()).alias("keyed"),
-        (F.col("record_no").isNotNull() & all_of(filled + in_range)).alias("valid"),
-        *[F.when(applies, field(name)).alias(f"key_{name}") for name, applies in keys.items()],
+        "array_max(key) IS NOT NULL AS keyed",
+        f"{' AND '.join(['record_no IS NOT NULL', *filled, *in_range])} AS valid",
+        *[f"coalesce(get(fields, {place}), '') AS key_{index}" for index, place in enumerate(key)],
     )
     per_key = judged.groupBy(*judged.drop("record_no").columns).agg(F.count("record_no").alias("copies"))
     return per_key.groupBy("file_path").agg(

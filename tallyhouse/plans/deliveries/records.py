@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import INTEGER, parse, split_fields, split_lines
+from tallyhouse.operators.joins import spread_out
 
 LINES_PER_CHUNK = 2000
 
@@ -61,9 +62,7 @@ def chunks(headed: DataFrame) -> DataFrame:
         ),
     )
     others = [name for name in headed.columns if name != "lines"]
-    spark = headed.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return headed.select(*others, F.inline_outer(cut)).repartition(tasks, "file_path", "lines_before")
+    return spread_out(headed.select(*others, F.inline_outer(cut)), "file_path", "lines_before")
 
 
 def records(headed: DataFrame, keep_empty_files: bool = False) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio, total
+from tallyhouse.plans.datasets import SEASON
 from tallyhouse.plans.efficiency.report import MILLION, PLAYER_SEASON, rates, totals
 
 PLAUSIBLE_AGES = (15, 60)
@@ -20,12 +21,19 @@ def _earnings(salaries: DataFrame) -> DataFrame:
     return salaries.groupBy("playerid").agg(F.sum("salary").alias("earnings"))
 
 
+def _distinct_seasons() -> Column:
+    """Aggregate: the seasons counted in a bitmap of the valid ones. A second distinct count would triple the rows."""
+    words = range(SEASON.low // 64, SEASON.high // 64 + 1)
+    bits = [f"bit_count(bit_or(if(yearid div 64 = {word}, shiftleft(1L, yearid % 64), 0)))" for word in words]
+    return F.expr(f"bigint({' + '.join(bits)})")
+
+
 def careers(batting: DataFrame, salaries: DataFrame, people: DataFrame) -> DataFrame:
     """One record per batter: name, span, totals, batting average and all earnings."""
     records = batting.groupBy("playerid").agg(
         F.min("yearid").alias("first_season"),
         F.max("yearid").alias("last_season"),
-        F.count_distinct("yearid").alias("seasons"),
+        _distinct_seasons().alias("seasons"),
         F.count_distinct("teamid").alias("teams"),
         *[F.sum(name).alias(name) for name in ("ab", "h", "hr")],
         ratio("sum(h)", "sum(ab)").alias("ba"),

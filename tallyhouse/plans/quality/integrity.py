@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rows import union_all
-from tallyhouse.functions.text import ascii_lower, names_where
+from tallyhouse.functions.text import ascii_lower, names_where, quoted
 from tallyhouse.operators.rules import Rules
 from tallyhouse.operators.validation import valid_rows
 
@@ -17,7 +17,9 @@ def duplicate_conflicts(rows: DataFrame, rules: Rules) -> DataFrame:
     """Keys whose valid rows disagree, so that the choice of survivor changes the curated data."""
     others = [name for name in rows.columns if name not in rules.key]
     variants = valid_rows(rows, rules).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    differs = {n: F.expr(f"min({n}) != max({n}) OR count({n}) BETWEEN 1 AND count(*) - 1") for n in others}
+    # Comparing 64-bit hashes gives null a value of its own and keeps the aggregate hash-based, which text would not.
+    hashes = {name: f"xxhash64({quoted(name)})" for name in others}
+    differs = {name: F.expr(f"min({hashed}) != max({hashed})") for name, hashed in hashes.items()}
     keys = variants.groupBy(*rules.key).agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("variants"),

@@ -8,25 +8,26 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import empty_as_null, quoted
 
 
-def distinct_estimate(*names: str, log2_registers: int = 13) -> str:
-    """SQL aggregate: about how many combinations some columns take, null being a value. The error is near 1%."""
-    hashed = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in names)
-    return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({hashed}), {log2_registers}))"
+def distinct_estimate(value: str, kind: str = "bigint", log2_registers: int = 13) -> str:
+    """SQL aggregate: about how many non-null values an expression of some type takes. The error is near 1%."""
+    sketched = value if kind in ("int", "bigint", "string") else f"if({value} IS NULL, NULL, xxhash64({value}))"
+    return f"hll_sketch_estimate(hll_sketch_agg({sketched}, {log2_registers}))"
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: exact null count and extremes, as text, and an estimate of its distinct values."""
 
-    def describe(name: str) -> str:
+    def describe(name: str, kind: str) -> str:
         value = quoted(name)
         return f"""struct(
             count(*) AS total_rows,
             count(*) - count({value}) AS null_rows,
             string(min({value})) AS min_value,
             string(max({value})) AS max_value,
-            {distinct_estimate(name)} - int(count({value}) < count(*)) AS distinct_estimate
+            {distinct_estimate(value, kind)} AS distinct_estimate
         )"""
 
-    described = empty_as_null(rows).selectExpr(f"array({', '.join(map(describe, rows.columns))}) AS profiles")
+    profiles = ", ".join(describe(name, kind) for name, kind in rows.dtypes)
+    described = empty_as_null(rows).selectExpr(f"array({profiles}) AS profiles")
     by_name = F.explode(F.map_from_arrays(F.lit(rows.columns), "profiles")).alias("column_name", "profile")
     return described.select(by_name).select("column_name", "profile.*")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from datetime import date
-from itertools import combinations
+from itertools import combinations, starmap
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -71,11 +71,12 @@ def _numbers(rows: DataFrame) -> dict[str, str]:
 def _sketch_columns(rows: DataFrame) -> tuple[int, dict[str, Row]]:
     numbers = _numbers(rows)
 
-    def sketch(name: str) -> str:
+    def sketch(name: str, kind: str) -> str:
         bulk = f"percentile_approx({numbers[name]}, array{BULK}, 1000)" if name in numbers else "NULL"
-        return f"struct(count({quoted(name)}) AS filled, {distinct_estimate(name)} AS distinct_values, {bulk} AS bulk)"
+        distinct = distinct_estimate(quoted(name), kind)
+        return f"struct(count({quoted(name)}) AS filled, {distinct} AS distinct_values, {bulk} AS bulk)"
 
-    row_count, *sketches = rows.selectExpr("count(*)", *map(sketch, rows.columns)).first()
+    row_count, *sketches = rows.selectExpr("count(*)", *starmap(sketch, rows.dtypes)).first()
     return row_count, dict(zip(rows.columns, sketches))
 
 
@@ -140,6 +141,7 @@ def _find_key(rows: DataFrame, distinct: dict[str, int], row_count: int, toleran
     ]
     if not candidates:
         return ()
-    sizes = rows.selectExpr(*[distinct_estimate(*names, log2_registers=17) for names in candidates]).first()
+    hashes = [f"xxhash64({', '.join(map(quoted, names))})" for names in candidates]
+    sizes = rows.selectExpr(*[distinct_estimate(hashed, log2_registers=17) for hashed in hashes]).first()
     enough = max(enough, max(sizes) - MIN_KEY_GAIN * row_count)
     return next((names for names, size in zip(candidates, sizes) if size >= enough), ())

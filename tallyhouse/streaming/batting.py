@@ -17,15 +17,10 @@ from tallyhouse.plans.datasets import BATTING
 from tallyhouse.sources.curated import lay_out
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.upserts import KeyedTable
-from tallyhouse.streaming.runner import for_each_batch
+from tallyhouse.streaming.runner import merge_each_batch, replace_each_batch
 
 log = logging.getLogger(__name__)
 
-METRICS = (
-    "hour_start timestamp_ntz, messages bigint, null_drops bigint, range_drops bigint, late_messages bigint, "
-    "pass_rate double, issue_month date"
-)
-
 
 def latest_lines_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> KeyedTable:
     """A table of each batting line's latest version: its ``columns``, or all, and the message they came from."""
@@ -48,7 +43,7 @@ def start_ingestion(feed: DataFrame, lines: KeyedTable, checkpoint: str, until_d
             log.info("%d dropped by %s on %s", counts.get(number, 0), rule, column)
         lines.upsert(valid_rows(batch, BATTING.rules), NEWEST_FIRST)
 
-    return for_each_batch(feed, ingest, checkpoint, until_drained)
+    return merge_each_batch(feed, ingest, checkpoint, until_drained)
 
 
 def start_team_efficiency(
@@ -68,15 +63,10 @@ def start_team_efficiency(
             teams.replace_partitions(lay_out(rows, teams.partition_by))
 
     messages = valid_rows(feed, BATTING.rules).select(*lines.schema.names)
-    return for_each_batch(messages, update, f"{checkpoint}/progress", until_drained)
-
+    return merge_each_batch(messages, update, f"{checkpoint}/progress", until_drained)
 
-def metrics_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A table of the feed's quality per hour of issue."""
-    return KeyedTable(spark, path, StructType.fromDDL(METRICS), ["hour_start"], "issue_month")
 
-
-def hourly_metrics(feed: DataFrame, late_after_minutes: int = 60) -> DataFrame:
+def hourly_counts(feed: DataFrame, late_after_minutes: int = 60) -> DataFrame:
     """Messages, drops and late arrivals per hour of issue, counting a redelivered message once."""
     issued, failed, required = F.col("issued_at"), F.col("failed"), len(BATTING.rules.required)
     hour = F.make_timestamp_ntz(F.year(issued), F.month(issued), F.day(issued), F.hour(issued), F.lit(0), F.lit(0))
@@ -91,11 +81,16 @@ def hourly_metrics(feed: DataFrame, late_after_minutes: int = 60) -> DataFrame:
         F.count_if(failed <= required).alias("null_drops"),
         F.count_if(failed > required).alias("range_drops"),
         F.count_if("late").alias("late_messages"),
-        percent("count_if(failed IS NULL)", "count(*)").alias("pass_rate"),
     )
 
 
-def start_metrics(feed: DataFrame, metrics: KeyedTable, checkpoint: str, until_drained: bool = False) -> StreamingQuery:
-    """Keep a ``metrics_table`` up to date. The state holds every message id, since a redelivery can come any time."""
-    hours = hourly_metrics(feed).withColumn("issue_month", F.trunc(F.col("hour_start").cast("date"), "month"))
-    return for_each_batch(hours, metrics.upsert, checkpoint, until_drained)
+def start_metrics(feed: DataFrame, path: str, checkpoint: str, until_drained: bool = False) -> StreamingQuery:
+    """Keep a table of ``hourly_counts`` and pass rates at ``path``.
+
+    The state holds every message id, since a redelivery can come at any time.
+    """
+
+    def with_pass_rate(hours: DataFrame) -> DataFrame:
+        return hours.withColumn("pass_rate", percent("messages - null_drops - range_drops", "messages"))
+
+    return replace_each_batch(hourly_counts(feed), with_pass_rate, path, checkpoint, until_drained)

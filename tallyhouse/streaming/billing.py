@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.numbers import money
 from tallyhouse.plans.costs.budgets import DEFAULT_BUDGET, Budget, monthly_actuals
 from tallyhouse.plans.costs.ledger import counted, spend, to_ledger, unattributable
 from tallyhouse.sources.upserts import KeyedTable
-from tallyhouse.streaming.runner import for_each_batch
+from tallyhouse.streaming.runner import merge_each_batch, replace_each_batch
 
 ALERTS = "tag_app string, usage_month date, actual decimal(28,2), over_budget boolean"
-WINDOWS = (
-    "last_date date, service string, line_items bigint, amount decimal(28,2), unattributable decimal(28,2), "
-    "last_year int"
-)
 
 
 def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -34,28 +31,26 @@ def start_budget_alerts(
     """Keep an ``alerts_table`` up to date. An alert is withdrawn when credits bring the spend back."""
     actual = F.col("actual")
     months = monthly_actuals(to_ledger(billing)).withColumn("over_budget", budget.overrun(actual))
-    return for_each_batch(
+    return merge_each_batch(
         months, lambda changed: alerts.upsert(changed, delete_if=~budget.alerts(actual)), checkpoint, until_drained
     )
 
 
-def windows_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A table of rolling spend per service and last day of the window."""
-    return KeyedTable(spark, path, StructType.fromDDL(WINDOWS), ["last_date", "service"], "last_year")
-
+def start_rolling_spend(
+    billing: DataFrame, path: str, checkpoint: str, days: int = 7, until_drained: bool = False
+) -> StreamingQuery:
+    """Keep a table at ``path`` of each service's lines and spend over the ``days`` through each ``last_date``.
 
-def rolling_spend(ledger: DataFrame, days: int = 7) -> DataFrame:
-    """Lines, spend and unattributable spend per service over the ``days`` calendar days through each ``last_date``."""
-    lines = counted(ledger).dropna(subset=["usage_date", "service"])
-    windowed = lines.withColumn("ahead", F.explode(F.lit(list(range(days)))))
-    return windowed.groupBy(F.date_add("usage_date", "ahead").alias("last_date"), "service").agg(
+    The state holds daily totals, and only these are repeated for the windows they fall in, not the lines.
+    """
+    lines = counted(to_ledger(billing)).dropna(subset=["usage_date", "service"])
+    daily = lines.groupBy("usage_date", "service").agg(
         F.count("*").alias("line_items"), spend().alias("amount"), spend(unattributable()).alias("unattributable")
     )
 
+    def roll(totals: DataFrame) -> DataFrame:
+        repeated = totals.withColumn("last_date", F.explode(F.sequence("usage_date", F.date_add("usage_date", days - 1))))
+        sums = [money(F.sum(name)).alias(name) for name in ("amount", "unattributable")]
+        return repeated.groupBy("last_date", "service").agg(F.sum("line_items").alias("line_items"), *sums)
 
-def start_rolling_spend(
-    billing: DataFrame, windows: KeyedTable, checkpoint: str, days: int = 7, until_drained: bool = False
-) -> StreamingQuery:
-    """Keep a ``windows_table`` up to date."""
-    rolling = rolling_spend(to_ledger(billing), days).withColumn("last_year", F.year("last_date"))
-    return for_each_batch(rolling, windows.upsert, checkpoint, until_drained)
+    return replace_each_batch(daily, roll, path, checkpoint, until_drained)

@@ -1,27 +1,41 @@
-"""Start a stream whose batches are merged into stored tables."""
+"""Start a stream whose batches go into stored tables.
+
+With ``until_drained`` a query ends once it has caught up, which suits a scheduler; otherwise it keeps running.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.sources.curated import replace_table
 
-def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str, until_drained: bool
-) -> StreamingQuery:
-    """Pass each batch's new or updated rows to ``apply``, cached because a merge reads them more than once.
 
-    With ``until_drained`` the query ends once it has caught up, which suits a scheduler; otherwise it keeps running.
-    """
+def merge_each_batch(
+    stream: DataFrame, merge: Callable[[DataFrame], object], checkpoint: str, until_drained: bool
+) -> StreamingQuery:
+    """Pass each batch's new or updated rows to ``merge``, cached because a merge reads them more than once."""
 
-    def apply_cached(batch: DataFrame, _batch_id: int) -> None:
+    def merge_cached(batch: DataFrame, _batch_id: int) -> None:
         batch.persist()
         try:
-            apply(batch)
+            merge(batch)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_cached).option("checkpointLocation", checkpoint)
+    return _start(stream.writeStream.outputMode("update").foreachBatch(merge_cached), checkpoint, until_drained)
+
+
+def replace_each_batch(
+    totals: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, until_drained: bool
+) -> StreamingQuery:
+    """After each batch, store ``finish`` of a whole streaming aggregate. For totals that the calendar keeps small."""
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: replace_table(finish(rows), path))
+    return _start(writer, checkpoint, until_drained)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, until_drained: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if until_drained else writer).start()

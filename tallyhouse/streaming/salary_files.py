@@ -14,7 +14,7 @@ from tallyhouse.operators.validation import valid_rows
 from tallyhouse.plans.datasets import SALARIES
 from tallyhouse.plans.deliveries.records import HEADINGS, field, has, records, with_header, with_positions
 from tallyhouse.sources.upserts import KeyedTable
-from tallyhouse.streaming.runner import for_each_batch
+from tallyhouse.streaming.runner import merge_each_batch
 
 NEEDED = ("playerid", "yearid", "teamid", "salary")
 LINES = "playerid string, yearid int, teamid string, salary bigint, file_path string, delivered_at timestamp_ntz"
@@ -69,4 +69,4 @@ def start_salary_ingestion(
     def ingest(batch: DataFrame) -> None:
         concurrently(batch.sparkSession, lambda step: step(batch), [record_rejects, merge_lines])
 
-    return for_each_batch(headed.withColumn("reason", _reason_to_reject()), ingest, checkpoint, until_drained)
+    return merge_each_batch(headed.withColumn("reason", _reason_to_reject()), ingest, checkpoint, until_drained)

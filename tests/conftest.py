@@ -37,7 +37,7 @@ def cluster_like(spark):
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.tallyhouse.hotKeyRows": "5",
+            "spark.tallyhouse.rowsPerTask": "5",
         },
     ):
         yield

@@ -55,9 +55,9 @@ def test_a_salted_join_equals_a_plain_one_and_splits_a_hot_key(spark, cluster_li
     assert largest_task(joined) < 150
 
 
-def test_a_repeated_join_shuffles_only_the_lookup_table(spark):
-    facts, lookup = spark.range(100).selectExpr("id % 10 AS key", "id"), spark.range(5).toDF("key")
-    with repeated_join(facts, ["key"]) as join:
+def test_a_repeated_join_shuffles_only_the_lookup_table(spark, cluster_like):
+    facts, lookup = spark.range(100).selectExpr("id % 20 AS key", "id"), spark.range(10).toDF("key")
+    with repeated_join(facts, ["key"], 100) as join:
         joined = join(lookup)
         assert final_plan(joined).count("ENSURE_REQUIREMENTS") == 1
         assert joined.count() == 50

@@ -11,7 +11,7 @@ from tallyhouse.plans.corrections.team_table import team_table
 from tallyhouse.plans.efficiency.report import payroll_totals
 from tallyhouse.sources.raw import stream_raw
 from tallyhouse.sources.upserts import KeyedTable
-from tallyhouse.streaming import batting, billing, salary_files
+from tallyhouse.streaming import batting, billing, runner, salary_files
 from tests.support import feed_message, raw_frame, rows_of, salary_line
 
 
@@ -21,11 +21,14 @@ def job(spark, tmp_path, monkeypatch):
 
     With ``crash``, the job first fails after its table is written and before the batch is committed.
     """
-    numbers, upsert = count(), KeyedTable.upsert
+    numbers = count()
 
-    def upsert_and_fail(*arguments, **options):
-        upsert(*arguments, **options)
-        raise RuntimeError("stopped")
+    def then_fail(write):
+        def failing(*arguments, **options):
+            write(*arguments, **options)
+            raise RuntimeError("stopped")
+
+        return failing
 
     def prepare(table, start, *arguments):
         def run():
@@ -36,7 +39,8 @@ def job(spark, tmp_path, monkeypatch):
             raw_frame(spark, table, records).coalesce(1).write.parquet(f"{tmp_path}/inbox/{next(numbers)}")
             if crash:
                 with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
-                    patched.setattr(KeyedTable, "upsert", upsert_and_fail)
+                    patched.setattr(KeyedTable, "upsert", then_fail(KeyedTable.upsert))
+                    patched.setattr(runner, "replace_table", then_fail(runner.replace_table))
                     run()
             run()
 
@@ -68,12 +72,12 @@ def test_a_line_that_changes_team_leaves_no_empty_team_behind(spark, job, tmp_pa
 
 
 def test_metrics_count_a_message_once_in_its_hour_however_late(spark, job, tmp_path):
-    metrics = batting.metrics_table(spark, f"{tmp_path}/metrics")
+    metrics = f"{tmp_path}/metrics"
     deliver = job("batting_feed", batting.start_metrics, metrics)
     deliver([feed_message(1)])
     late = feed_message(1, feed_id=2, ab=-1, received_at=datetime(2025, 6, 1))
     deliver([feed_message(1), late, feed_message(1, feed_id=3, teamid="")], crash=True)
-    assert rows_of(metrics.read().drop("issue_month")) == [(datetime(2025, 4, 1, 1), 3, 1, 1, 1, 33.3)]
+    assert rows_of(spark.read.parquet(metrics)) == [(datetime(2025, 4, 1, 1), 3, 1, 1, 1, 33.3)]
 
 
 def test_a_credit_withdraws_the_only_alert_of_its_month(spark, job, tmp_path):
@@ -88,11 +92,11 @@ def test_a_credit_withdraws_the_only_alert_of_its_month(spark, job, tmp_path):
 
 
 def test_a_late_line_reaches_all_seven_of_its_windows(spark, job, tmp_path):
-    windows = billing.windows_table(spark, f"{tmp_path}/windows")
+    windows = f"{tmp_path}/windows"
     deliver = job("billing", billing.start_rolling_spend, windows)
     deliver([charge("1", date(2025, 1, 2), tag_owner="ops", tag_costcenter="1")])
     deliver([charge("10", date(2024, 12, 30))], crash=True)
-    found = [(row.amount, row.unattributable) for row in windows.read().orderBy("last_date").collect()]
+    found = [(row.amount, row.unattributable) for row in spark.read.parquet(windows).orderBy("last_date").collect()]
     assert found == [(10, 10)] * 3 + [(11, 10)] * 4 + [(1, 0)] * 3
 
 
