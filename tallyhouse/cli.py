@@ -18,7 +18,6 @@ from tallyhouse.plans.ingestion.catalog import register
 from tallyhouse.plans.ingestion.daily import IngestionError, ingest_with_retries
 from tallyhouse.reports import all_reports
 from tallyhouse.session import build_session
-from tallyhouse.sources.curated import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +71,7 @@ def _options(function: Callable) -> dict[str, object]:
 
 def _deliver(rows: DataFrame, output: str | None = None, shown: int = SHOWN_ROWS) -> None:
     if output:
-        replace_table(rows, output)
+        rows.write.parquet(output)
     else:
         rows.show(shown, truncate=False)
 
@@ -87,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
         if reads_csv:
             options.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
         if stores:
-            options.add_argument("--output", help="write the whole result here as Parquet, replacing what is there")
+            options.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
         return options
 
     options = command("ingest", ingest, reads_csv=True)

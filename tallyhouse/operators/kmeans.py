@@ -29,8 +29,10 @@ def k_means(
         centers = _refill(rows, point, means, clusters)
         nearest = _nearest(point, centers)
         next_means, moved = _means(rows, point, nearest, label)
-        if next_means == means or (moved <= tolerance and len(centers) == len(means)):
+        if moved <= tolerance and len(centers) == len(means):
             break
+        if next_means == means:
+            return F.expr(nearest)
         label, means = nearest, next_means
     return F.expr(label)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def store_history(feed: DataFrame, path: str) -> DataFrame:
     return read_table(feed.sparkSession, path, history.schema)
 
 
-def lines_as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """The version of each line that was valid at ``moment``, in UTC."""
+def lines_as_of(history: DataFrame, moment: date) -> DataFrame:
+    """The version of each line that was valid at ``moment``, a datetime in UTC or the start of a date."""
     at = F.lit(moment.isoformat()).cast("timestamp_ntz")
     return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))

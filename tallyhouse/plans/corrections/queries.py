@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.corrections import history, merge, team_table
@@ -25,6 +27,12 @@ def batting_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.store_history(read_raw(spark, data_dir, "batting_feed"), new_folder(spark, "batting-history"))
 
 
+def teams_as_of(spark: SparkSession, data_dir: str, moment: date = date(2025, 6, 1)) -> DataFrame:
+    """The feed's team totals as they stood at a past moment, reproduced from the history of its lines."""
+    lines = history.lines_as_of(history.versions(read_raw(spark, data_dir, "batting_feed")), moment)
+    return team_table.team_rows(lines, payroll_totals(SALARIES.clean(spark, data_dir)))
+
+
 def refreshed_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored team table after the feed's corrections, with the team-seasons that changed flagged."""
     batting = BATTING.clean(spark, data_dir, "teamid", *team_table.COUNTS)

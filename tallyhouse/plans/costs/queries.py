@@ -122,6 +122,11 @@ def savings_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     return savings.by_app(_ledger(spark, data_dir))
 
 
+def idle_weekend_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's on-demand compute left running on weekends outside production."""
+    return savings.idle_on_weekends(_ledger(spark, data_dir))
+
+
 def budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's monthly spend against its budget."""
     return budgets.alerts(_ledger(spark, data_dir))

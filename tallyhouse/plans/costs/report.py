@@ -13,7 +13,7 @@ from tallyhouse.functions.rows import one_row_each, union_all
 from tallyhouse.operators.concurrent import concurrently
 from tallyhouse.plans.costs import breakdowns, savings, tags
 from tallyhouse.plans.costs.ledger import condense, read_ledger
-from tallyhouse.sources.curated import read_table, replace_table
+from tallyhouse.sources.curated import read_table
 from tallyhouse.sources.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
@@ -57,15 +57,15 @@ def figures(ledger: DataFrame) -> DataFrame:
 def cost_report(spark: SparkSession, ledger_path: str, output: str | None = None, multiline: bool = False) -> DataFrame:
     """Analyze the billing CSV at ``ledger_path`` and return the report's ``figures``.
 
-    Each of the ``APPENDICES`` is stored whole as a table under ``output``, or in the shared working folder, and its
-    first rows are logged.
+    Each of the ``APPENDICES`` is stored whole as a new table under ``output``, or in the shared working folder, and
+    its first rows are logged.
     """
     ledger = checkpoint(condense(read_ledger(spark, ledger_path, multiline)))
     output = output or new_folder(spark, "cost-report")
 
     def store(name: str) -> list:
         appendix, path = APPENDICES[name](ledger), f"{output}/{name}"
-        replace_table(appendix, path)
+        appendix.write.parquet(path)
         return read_table(spark, path, appendix.schema).take(LOGGED_ROWS)
 
     for name, first_rows in zip(APPENDICES, concurrently(spark, store, list(APPENDICES))):

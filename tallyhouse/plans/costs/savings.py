@@ -99,6 +99,17 @@ def projection(ledger: DataFrame, levers: Sequence[Lever] = LEVERS) -> DataFrame
     )
 
 
+def idle_on_weekends(ledger: DataFrame, production: str = "prod") -> DataFrame:
+    """Each app's on-demand spend, and the part of it that ran on weekends in an environment other than production.
+
+    This measures what the idle lever only assumes. A line without an environment isn't taken to be idle.
+    """
+    idle = (F.weekday("usage_date") >= 5) & (F.lower(F.trim(tag_value("env"))) != production)
+    apps = ledger.where(CATEGORY_LINES["on_demand"]).groupBy(tag_value("app"))
+    apps = apps.agg(spend().alias("on_demand"), spend(idle).alias("idle"))
+    return apps.withColumn("idle_pct", percent("idle", "on_demand"))
+
+
 def by_app(ledger: DataFrame, levers: Sequence[Lever] = LEVERS) -> DataFrame:
     """All apps ranked by their low estimate, with its running total. Untagged spend forms one null app."""
     apps = counted(ledger).groupBy(tag_value("app")).agg(*_bases(levers))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.datasets import SALARIES
-from tallyhouse.plans.deliveries import checks, inference, records
+from tallyhouse.plans.deliveries import checks, habits, inference, records
 from tallyhouse.sources.raw import read_raw
 
 
@@ -26,6 +26,16 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_headers(read_raw(spark, data_dir, "landing_files"))
 
 
+def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers that each dataset arrives with, and what they add, drop or reorder."""
+    return habits.header_layouts(read_raw(spark, data_dir, "landing_files"))
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat an earlier delivery and need not be ingested or stored again."""
+    return habits.redelivered_files(read_raw(spark, data_dir, "landing_files"))
+
+
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's total, valid and clean lines. Skipped rules and shortened keys are logged."""
     files = read_raw(spark, data_dir, "landing_files")

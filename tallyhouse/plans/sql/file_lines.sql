@@ -8,12 +8,6 @@ FROM (
         ) AS fields
     FROM (
         SELECT * EXCLUDE (lines), unnest(lines) AS line, (generate_subscripts(lines, 1) - 1)::INT AS line_no
-        FROM (
-            SELECT file_path, dataset, delivered_at,
-                list_filter(
-                    regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n'), lambda line: line <> ''
-                ) AS lines
-            FROM landing_files
-        )
+        FROM file_texts
     )
 )

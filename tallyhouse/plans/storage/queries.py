@@ -41,6 +41,11 @@ def noncurrent_versions(spark: SparkSession, data_dir: str, as_of: date = INVENT
     return usage.noncurrent_versions(_inventory(spark, data_dir), as_of)
 
 
+def compaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated folders whose small live files are worth merging."""
+    return usage.compaction_candidates(_inventory(spark, data_dir))
+
+
 def storage_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and small files under every folder, to find costly tables and fragmented partitions."""
     return usage.by_prefix(_inventory(spark, data_dir))

@@ -7,9 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total
+from tallyhouse.functions.numbers import quotient, total
+from tallyhouse.operators.dedup import first_per_key
 
 SMALL_FILE_BYTES = 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 def noncurrent_versions(inventory: DataFrame, as_of: date, stale_days: int = 30) -> DataFrame:
@@ -52,6 +54,23 @@ def _prefix(path: str, slashes: Column) -> Column:
     return F.when(slashes > 0, F.concat(leading, F.lit("/"))).otherwise("")
 
 
+def _folder() -> Column:
+    return _prefix("object_key", _slashes("object_key")).alias("folder")
+
+
+def compaction_candidates(inventory: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """The curated folders with several live files below a quarter of ``target_bytes``, and how few would do instead."""
+    versions = inventory.where(F.col("lake_zone") == "curated")
+    current = first_per_key(versions, ["bucket_name", "object_key"], ["created_at DESC", "version_id DESC"])
+    small = current.where(~F.col("is_delete_marker") & F.col("size_bytes").between(1, target_bytes // 4 - 1))
+    folders = small.groupBy("bucket_name", _folder()).agg(
+        F.count("*").alias("small_files"),
+        F.sum("size_bytes").alias("small_bytes"),
+        quotient(f"sum(size_bytes) + {target_bytes - 1}", str(target_bytes)).alias("files_after"),
+    )
+    return folders.where(F.col("small_files") > F.col("files_after"))
+
+
 def by_prefix(inventory: DataFrame, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Versions, bytes and small files under every folder of every bucket, at any depth.
 
@@ -59,7 +78,7 @@ def by_prefix(inventory: DataFrame, small_file_bytes: int = SMALL_FILE_BYTES) ->
     """
     folders = (
         inventory.where(~F.col("is_delete_marker"))
-        .groupBy("bucket_name", _prefix("object_key", _slashes("object_key")).alias("folder"))
+        .groupBy("bucket_name", _folder())
         .agg(
             F.count("*").alias("versions"),
             total("size_bytes").alias("total_bytes"),

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tallyhouse.operators.concurrent import concurrently
 from tallyhouse.session import build_session
 from tests import odd_tables
 from tests.support import settings, write_tables
@@ -13,7 +14,7 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a zone with daylight saving, since no result may depend on the session's zone."""
+    """A local session that refuses cross joins, in a zone with daylight saving on which no result may depend."""
     session = build_session(
         "tallyhouse-tests",
         {
@@ -23,6 +24,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.sql.codegen.fallback": "false",
+            "spark.sql.crossJoin.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -63,7 +65,11 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
-def data_dir(request):
-    """Each kind of input in turn: typical tables, tables made of edge cases, and tables without rows."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def on_all_tables(spark, sample_dir, odd_dir, empty_dir):
+    """Runs ``check(spark, data_dir)`` on typical tables, tables of edge cases and empty tables, side by side."""
+
+    def run(check):
+        concurrently(spark, lambda data_dir: check(spark.newSession(), data_dir), [sample_dir, odd_dir, empty_dir])
+
+    return run

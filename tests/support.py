@@ -87,7 +87,7 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(spark, report, data_dir):
+def assert_matches_sql(report, spark, data_dir):
     """A report has the columns and rows of its SQL statement."""
     columns, expected = _run(data_dir, sql_statement(report))
     result = report(spark, data_dir)

@@ -114,26 +114,29 @@ def test_an_anomaly_needs_enough_history_and_a_strict_jump(spark, history, spike
     assert changes.daily_anomalies(ledger).count() == found
 
 
-def test_explanations_are_disjoint_and_add_up(spark, data_dir):
-    cells = defaultdict(Counter)
-    columns = 'usage_month, dollars, service, usage_type, app, env, "owner", costcenter'
-    for month, amount, *values in sql_rows(data_dir, f"SELECT {columns} FROM ledger_lines WHERE usage_date IS NOT NULL"):
-        cells[month.year * 12 + month.month][tuple(value or MISSING for value in values)] += amount
-    explained = defaultdict(list)
-    for row in queries.change_explanation(spark, data_dir).orderBy("place").collect():
-        explained[row.usage_month.year * 12 + row.usage_month.month].append(row)
-    assert explained.keys() == {m + ahead for m in cells for ahead in (0, 1) if min(cells) < m + ahead <= max(cells)}
-
-    for month, rows in explained.items():
-        assert [row.place for row in rows] == list(range(1, len(rows) + 1)) and rows[-1].slice == REST
-        for column, spent in (("amount", cells[month]), ("previous_amount", cells[month - 1])):
-            sums = Counter()
-            for cell, amount in spent.items():
-                holders = [r for r in rows if all(r[name] in (None, value) for name, value in zip(DIMENSIONS, cell))]
-                assert len(holders) <= 2
-                sums[holders[0].place] += amount
-            assert [row[column] for row in rows] == [sums[row.place] for row in rows]
-        assert sum(row.delta for row in rows) == rows[0].month_delta
+def test_explanations_are_disjoint_and_add_up(on_all_tables):
+    def check(spark, data_dir):
+        cells = defaultdict(Counter)
+        columns = 'usage_month, dollars, service, usage_type, app, env, "owner", costcenter'
+        for month, amount, *values in sql_rows(data_dir, f"SELECT {columns} FROM ledger_lines WHERE usage_date IS NOT NULL"):
+            cells[month.year * 12 + month.month][tuple(value or MISSING for value in values)] += amount
+        explained = defaultdict(list)
+        for row in queries.change_explanation(spark, data_dir).orderBy("place").collect():
+            explained[row.usage_month.year * 12 + row.usage_month.month].append(row)
+        assert explained.keys() == {m + ahead for m in cells for ahead in (0, 1) if min(cells) < m + ahead <= max(cells)}
+
+        for month, rows in explained.items():
+            assert [row.place for row in rows] == list(range(1, len(rows) + 1)) and rows[-1].slice == REST
+            for column, spent in (("amount", cells[month]), ("previous_amount", cells[month - 1])):
+                sums = Counter()
+                for cell, amount in spent.items():
+                    holders = [r for r in rows if all(r[name] in (None, value) for name, value in zip(DIMENSIONS, cell))]
+                    assert len(holders) <= 2
+                    sums[holders[0].place] += amount
+                assert [row[column] for row in rows] == [sums[row.place] for row in rows]
+            assert sum(row.delta for row in rows) == rows[0].month_delta
+
+    on_all_tables(check)
 
 
 def test_an_explanation_names_the_narrow_cause(spark):
@@ -143,17 +146,20 @@ def test_an_explanation_names_the_narrow_cause(spark):
     assert rows_of(explained, "place", "slice", "delta") == [(1, "service=y, tag_app=b", 70), (2, REST, 0)]
 
 
-def test_dominant_spenders_keep_their_bounds(spark, data_dir):
-    pairs = sql_rows(
-        data_dir,
-        """SELECT usage_month, app, service, sum(sum(dollars)) OVER (PARTITION BY usage_month), sum(dollars)
-        FROM ledger_lines WHERE usage_date IS NOT NULL AND amount > 0 GROUP BY 1, 2, 3""",
-    )
-    found = {row[:4]: row.spend_estimate for row in queries.dominant_spenders(spark, data_dir).collect()}
-    shares = {pair[:4]: float(pair[4] / pair[3]) for pair in pairs}
-    assert {pair for pair, share in shares.items() if share >= 0.005} <= found.keys()
-    for pair, estimate in found.items():
-        assert shares[pair] >= 0.004 and abs(estimate / float(pair[3]) - shares[pair]) <= 0.001
+def test_dominant_spenders_keep_their_bounds(on_all_tables):
+    def check(spark, data_dir):
+        pairs = sql_rows(
+            data_dir,
+            """SELECT usage_month, app, service, sum(sum(dollars)) OVER (PARTITION BY usage_month), sum(dollars)
+            FROM ledger_lines WHERE usage_date IS NOT NULL AND amount > 0 GROUP BY 1, 2, 3""",
+        )
+        found = {row[:4]: row.spend_estimate for row in queries.dominant_spenders(spark, data_dir).collect()}
+        shares = {pair[:4]: float(pair[4] / pair[3]) for pair in pairs}
+        assert {pair for pair, share in shares.items() if share >= 0.005} <= found.keys()
+        for pair, estimate in found.items():
+            assert shares[pair] >= 0.004 and abs(estimate / float(pair[3]) - shares[pair]) <= 0.001
+
+    on_all_tables(check)
 
 
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir", "empty_dir"])

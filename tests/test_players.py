@@ -31,50 +31,68 @@ def root_mean_square(errors):
     return np.sqrt(np.mean(np.square(errors)))
 
 
-def test_teammate_components(spark, data_dir):
-    assert rows_of(queries.teammate_components(spark, data_dir)) == brute_force.components(rosters(data_dir))
+def test_teammate_components(on_all_tables):
+    def check(spark, data_dir):
+        assert rows_of(queries.teammate_components(spark, data_dir)) == brute_force.components(rosters(data_dir))
 
+    on_all_tables(check)
 
-def test_identity_clusters(spark, data_dir):
-    ids = "unnest(['s' || nullif(scoutid, ''), 'r' || nullif(registryid, '')])"
-    links = sql_rows(data_dir, f"SELECT playerid, {ids} FROM people WHERE playerid <> ''")
-    assert rows_of(queries.identity_clusters(spark, data_dir)) == brute_force.components(links)
 
+def test_identity_clusters(on_all_tables):
+    def check(spark, data_dir):
+        ids = "unnest(['s' || nullif(scoutid, ''), 'r' || nullif(registryid, '')])"
+        links = sql_rows(data_dir, f"SELECT playerid, {ids} FROM people WHERE playerid <> ''")
+        assert rows_of(queries.identity_clusters(spark, data_dir)) == brute_force.components(links)
 
-def test_teammate_degrees(spark, data_dir):
-    players = [row[1] for row in sorted(sql_rows(data_dir, "SELECT -sum(hr), playerid FROM clean_batting GROUP BY 2"))]
-    reached = {row[0]: row for row in brute_force.distances(rosters(data_dir), players[:10])}
-    expected = [reached.get(player, (player, None, None)) for player in players]
-    assert_same_rows(queries.teammate_degrees(spark, data_dir).collect(), expected)
+    on_all_tables(check)
 
 
-def test_team_move_rank(spark, data_dir):
-    earlier = "lag(teamid) OVER (PARTITION BY playerid ORDER BY yearid, stint NULLS LAST)"
-    steps = sql_rows(data_dir, f"SELECT {earlier}, teamid FROM clean_batting")
-    moves = [step for step in steps if step[0] not in (None, step[1])]
-    scores = brute_force.page_rank({team for _, team in steps}, Counter(moves))
-    leaving, arriving = Counter(move[0] for move in moves), Counter(move[1] for move in moves)
-    expected = [(team, arriving[team], leaving[team], score) for team, score in scores.items()]
-    assert_same_rows(queries.team_move_rank(spark, data_dir).collect(), expected)
+def test_teammate_degrees(on_all_tables):
+    def check(spark, data_dir):
+        players = [row[1] for row in sorted(sql_rows(data_dir, "SELECT -sum(hr), playerid FROM clean_batting GROUP BY 2"))]
+        reached = {row[0]: row for row in brute_force.distances(rosters(data_dir), players[:10])}
+        expected = [reached.get(player, (player, None, None)) for player in players]
+        assert_same_rows(queries.teammate_degrees(spark, data_dir).collect(), expected)
 
+    on_all_tables(check)
 
-def test_home_run_factors(spark, data_dir):
-    lines = sql_rows(data_dir, "SELECT playerid, teamid, ab, hr FROM clean_batting WHERE ab > 0")
-    rate = sum(line[3] for line in lines) / max(sum(line[2] for line in lines), 1)
-    factors, expected = [{}, {}], {}
-    for _ in range(10):
-        for side, kind in enumerate(["player", "team"]):
-            sums = defaultdict(lambda: np.zeros(3))
-            for *ids, at_bats, home_runs in lines:
-                sums[ids[side]] += (at_bats, home_runs, at_bats * rate * factors[1 - side].get(ids[1 - side], 1))
-            for name, (at_bats, home_runs, predicted) in sums.items():
-                factors[side][name] = (home_runs + 10) / (predicted + 10)
-                expected[kind, name] = (kind, name, int(at_bats), int(home_runs), factors[side][name])
-    assert_same_rows(queries.home_run_factors(spark, data_dir).collect(), expected.values())
 
+def test_team_move_rank(on_all_tables):
+    def check(spark, data_dir):
+        earlier = "lag(teamid) OVER (PARTITION BY playerid ORDER BY yearid, stint NULLS LAST)"
+        steps = sql_rows(data_dir, f"SELECT {earlier}, teamid FROM clean_batting")
+        moves = [step for step in steps if step[0] not in (None, step[1])]
+        scores = brute_force.page_rank({team for _, team in steps}, Counter(moves))
+        leaving, arriving = Counter(move[0] for move in moves), Counter(move[1] for move in moves)
+        expected = [(team, arriving[team], leaving[team], score) for team, score in scores.items()]
+        assert_same_rows(queries.team_move_rank(spark, data_dir).collect(), expected)
 
-def test_similar_players_are_the_true_nearest(spark, data_dir):
-    brute_force.assert_nearest(rows_of(queries.similar_players(spark, data_dir)), standard_profiles(data_dir), 5)
+    on_all_tables(check)
+
+
+def test_home_run_factors(on_all_tables):
+    def check(spark, data_dir):
+        lines = sql_rows(data_dir, "SELECT playerid, teamid, ab, hr FROM clean_batting WHERE ab > 0")
+        rate = sum(line[3] for line in lines) / max(sum(line[2] for line in lines), 1)
+        factors, expected = [{}, {}], {}
+        for _ in range(10):
+            for side, kind in enumerate(["player", "team"]):
+                sums = defaultdict(lambda: np.zeros(3))
+                for *ids, at_bats, home_runs in lines:
+                    sums[ids[side]] += (at_bats, home_runs, at_bats * rate * factors[1 - side].get(ids[1 - side], 1))
+                for name, (at_bats, home_runs, predicted) in sums.items():
+                    factors[side][name] = (home_runs + 10) / (predicted + 10)
+                    expected[kind, name] = (kind, name, int(at_bats), int(home_runs), factors[side][name])
+        assert_same_rows(queries.home_run_factors(spark, data_dir).collect(), expected.values())
+
+    on_all_tables(check)
+
+
+def test_similar_players_are_the_true_nearest(on_all_tables):
+    def check(spark, data_dir):
+        brute_force.assert_nearest(rows_of(queries.similar_players(spark, data_dir)), standard_profiles(data_dir), 5)
+
+    on_all_tables(check)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
@@ -103,22 +121,28 @@ def test_models_give_no_rows_for_empty_tables(spark, empty_dir, report):
     assert getattr(queries, report)(spark, empty_dir).isEmpty()
 
 
-def test_distinct_players_are_within_five_percent(spark, data_dir):
-    periods = "unnest(['season', 'decade', 'all']) AS grain, unnest([yearid, yearid // 10 * 10, NULL]) AS start_year"
-    rows = f"SELECT playerid, {periods} FROM batting WHERE playerid <> '' AND yearid BETWEEN 1800 AND 2100"
-    counts = sql_rows(data_dir, f"SELECT grain, start_year, count(*), count(DISTINCT playerid) FROM ({rows}) GROUP BY ALL")
-    estimates = {row[:3]: row[3] for row in queries.distinct_players(spark, data_dir).collect()}
-    assert estimates == pytest.approx({row[:3]: row[3] for row in counts}, rel=0.05, abs=2)
+def test_distinct_players_are_within_five_percent(on_all_tables):
+    def check(spark, data_dir):
+        periods = "unnest(['season', 'decade', 'all']) AS grain, unnest([yearid, yearid // 10 * 10, NULL]) AS start_year"
+        rows = f"SELECT playerid, {periods} FROM batting WHERE playerid <> '' AND yearid BETWEEN 1800 AND 2100"
+        counts = sql_rows(data_dir, f"SELECT grain, start_year, count(*), count(DISTINCT playerid) FROM ({rows}) GROUP BY ALL")
+        estimates = {row[:3]: row[3] for row in queries.distinct_players(spark, data_dir).collect()}
+        assert estimates == pytest.approx({row[:3]: row[3] for row in counts}, rel=0.05, abs=2)
+
+    on_all_tables(check)
+
 
+def test_salary_quantiles_are_salaries_of_about_the_right_rank(on_all_tables):
+    def check(spark, data_dir):
+        seasons = dict(sql_rows(data_dir, "SELECT yearid, list(salary ORDER BY salary) FROM clean_salaries GROUP BY 1"))
+        rows = rows_of(salary_quantiles(spark, data_dir))
+        assert len(rows) == 6 * len(seasons)
+        for season, percentile, count, estimate in rows:
+            below, through = bisect_left(seasons[season], estimate), bisect_right(seasons[season], estimate)
+            assert count == len(seasons[season]) and below < through
+            assert below / count - 0.005 <= percentile / 100 <= through / count + 0.005
 
-def test_salary_quantiles_are_salaries_of_about_the_right_rank(spark, data_dir):
-    seasons = dict(sql_rows(data_dir, "SELECT yearid, list(salary ORDER BY salary) FROM clean_salaries GROUP BY 1"))
-    rows = rows_of(salary_quantiles(spark, data_dir))
-    assert len(rows) == 6 * len(seasons)
-    for season, percentile, count, estimate in rows:
-        below, through = bisect_left(seasons[season], estimate), bisect_right(seasons[season], estimate)
-        assert count == len(seasons[season]) and below < through
-        assert below / count - 0.005 <= percentile / 100 <= through / count + 0.005
+    on_all_tables(check)
 
 
 def test_predicted_salaries_beat_a_plain_regression_on_later_seasons(spark, sample_dir):

@@ -10,17 +10,20 @@ from tallyhouse.plans.quality.suggestions import suggest_rules
 from tests.support import sql_rows
 
 
-def test_profiles_are_exact_but_for_the_distinct_estimate(spark, data_dir):
-    found = {row[:2]: row[2:] for row in queries.column_profile(spark, data_dir).collect()}
-    assert len(found) == 59
-    for dataset in DATASETS:
-        rows = sql_rows(data_dir, f"SELECT * FROM {dataset.raw_table}")
-        for index, name in enumerate(dataset.schema.names):
-            values = [row[index] for row in rows if row[index] not in (None, "")]
-            extremes = [str(pick(values)) if values else None for pick in (min, max)]
-            *exact, estimate = found[dataset.name, name]
-            assert exact == [len(rows), len(rows) - len(values), *extremes]
-            assert abs(estimate - len(set(values))) <= 0.05 * len(set(values))
+def test_profiles_are_exact_but_for_the_distinct_estimate(on_all_tables):
+    def check(spark, data_dir):
+        found = {row[:2]: row[2:] for row in queries.column_profile(spark, data_dir).collect()}
+        assert len(found) == 59
+        for dataset in DATASETS:
+            rows = sql_rows(data_dir, f"SELECT * FROM {dataset.raw_table}")
+            for index, name in enumerate(dataset.schema.names):
+                values = [row[index] for row in rows if row[index] not in (None, "")]
+                extremes = [str(pick(values)) if values else None for pick in (min, max)]
+                *exact, estimate = found[dataset.name, name]
+                assert exact == [len(rows), len(rows) - len(values), *extremes]
+                assert abs(estimate - len(set(values))) <= 0.05 * len(set(values))
+
+    on_all_tables(check)
 
 
 def test_suggested_rules_catch_planted_dirt_and_nothing_else(spark):

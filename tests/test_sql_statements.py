@@ -1,5 +1,7 @@
 """Every report that has a SQL statement returns the same rows as it."""
 
+from functools import partial
+
 import pytest
 
 from tallyhouse.reports import all_reports
@@ -10,5 +12,5 @@ STATED = {name: report for name, report in all_reports().items() if sql_statemen
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_report_matches_its_statement(spark, name, data_dir):
-    assert_matches_sql(spark, STATED[name], data_dir)
+def test_report_matches_its_statement(on_all_tables, name):
+    on_all_tables(partial(assert_matches_sql, STATED[name]))
