@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.rules import SchemaDriftError
+from tallyhouse.plans.corrections.merge import batting_table, merge_feed
 from tallyhouse.plans.costs.report import cost_report
 from tallyhouse.plans.datasets import BATTING, SALARIES
 from tallyhouse.plans.efficiency.jobs import efficiency_from_catalog, efficiency_from_landing
@@ -18,6 +19,7 @@ from tallyhouse.plans.ingestion.catalog import register
 from tallyhouse.plans.ingestion.daily import IngestionError, ingest_with_retries
 from tallyhouse.reports import all_reports
 from tallyhouse.session import build_session
+from tallyhouse.streaming.jobs import JOBS, start_job
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +48,17 @@ def costs(args: argparse.Namespace) -> None:
     _deliver(figures, args.output and f"{args.output}/figures")
 
 
+def merge(args: argparse.Namespace) -> None:
+    """Merge a Parquet table of feed messages into curated batting."""
+    spark = build_session()
+    _deliver(merge_feed(batting_table(spark, args.curated), spark.read.parquet(args.feed)).groupBy("outcome").count())
+
+
+def stream(args: argparse.Namespace) -> None:
+    """Run a streaming job on the files that appear in a folder."""
+    start_job(build_session(), args.job, args.inbox, args.lake, args.curated, args.until_drained).awaitTermination()
+
+
 def report(args: argparse.Namespace) -> None:
     """Run one report over a folder of raw Parquet tables."""
     function = all_reports()[args.name]
@@ -104,6 +117,17 @@ def _parser() -> argparse.ArgumentParser:
     options = command("costs", costs, reads_csv=True, stores=True)
     options.add_argument("--ledger", required=True, help="billing CSV file or folder")
 
+    options = command("merge", merge)
+    options.add_argument("--feed", required=True, help="Parquet file or folder of messages")
+    options.add_argument("--curated", required=True, help="folder of the curated tables")
+
+    options = command("stream", stream)
+    options.add_argument("job", choices=JOBS)
+    options.add_argument("--inbox", required=True, help="folder that receives Parquet files, or CSV for salary-files")
+    options.add_argument("--lake", required=True, help="folder for the job's table and checkpoint")
+    options.add_argument("--curated", help="folder of the curated tables, whose salaries team-efficiency needs")
+    options.add_argument("--until-drained", action="store_true", help="end once the job has caught up")
+
     options = command("report", report, stores=True)
     options.add_argument("name", choices=all_reports(), metavar="name", help="a name that 'list' prints")
     options.add_argument("--data", required=True, help="folder with batting.parquet, billing.parquet and the others")

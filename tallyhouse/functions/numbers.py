@@ -50,7 +50,10 @@ def rounded_ratio(numerator: str, divisor: str, places: int, factor: int = 1) ->
         half = f"if(({numerator}) < 0, -abs({divisor}), abs({divisor}))"
         return quotient(f"try_add({scaled}, {half})", f"try_multiply({divisor}, CAST(2 AS {number_type}))")
 
-    return F.coalesce(steps("bigint"), steps("decimal(12,0)")) / float(10**places)
+    rounded = F.coalesce(steps("bigint"), steps("decimal(12,0)")) / float(10**places)
+    # From 2**53 steps on, a double has no digits left to round.
+    unrounded = factor * ratio(numerator, divisor)
+    return F.when(F.abs(unrounded) < 2**53 / 10**places, rounded).otherwise(unrounded)
 
 
 def percent(part: str, whole: str, places: int = 1) -> Column:

@@ -48,7 +48,10 @@ class Salting:
 
     @classmethod
     def measure(cls, facts: DataFrame, key: Sequence[str], at_most_rows: int | None = None) -> Salting:
-        """Find the keys with more rows than one task should take. ``at_most_rows`` can rule that out in advance."""
+        """Find the keys with more rows than one task should take.
+
+        A known bound on the rows of any key, ``at_most_rows``, can rule that out without a pass.
+        """
         spark = facts.sparkSession
         limit = rows_per_task(spark)
         if at_most_rows is not None and at_most_rows <= limit:

@@ -97,8 +97,8 @@ def _visits(at_home: DataFrame, levels: list[DataFrame], axes: list[str], count:
 
 def _surplus_neighbors(points: DataFrame, stand_ins: DataFrame, axes: list[str], count: int) -> DataFrame:
     """The neighbors of the points left out of the search: the equal points that stood in for them."""
-    crowded = stand_ins.groupBy(*axes).agg(F.sort_array(F.collect_list("id")).alias("ids")).where(f"size(ids) > {count}")
-    surplus = salted_join(points, crowded, axes).where("NOT array_contains(ids, id)")
+    equal = stand_ins.groupBy(*axes).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    surplus = salted_join(points, equal.where(f"size(ids) > {count}"), axes).where("NOT array_contains(ids, id)")
     return surplus.selectExpr("id", "explode(ids) AS neighbor_id", "0D AS distance")
 
 

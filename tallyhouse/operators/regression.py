@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 RIDGE = 1e-5
 
 
-def fit_least_squares(rows: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None) -> Column:
+def fit_least_squares(
+    rows: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None
+) -> Column:
     """The fitted line with intercept, from one pass over at least one row. Nothing may be null."""
     examples = rows.select(
         array_to_vector(F.array(*[feature.cast("double") for feature in features])).alias("features"),
@@ -28,7 +30,7 @@ def fit_least_squares(rows: DataFrame, features: Sequence[Column], label: Column
 def fit_least_absolute(
     rows: DataFrame, features: Sequence[Column], label: Column, small_error: float = 1.0, passes: int = 6
 ) -> Column:
-    """The line of nearly least absolute error, by reweighted least squares. Errors below ``small_error`` weigh alike."""
+    """The line of about least absolute error, by reweighting. Errors below ``small_error`` weigh alike."""
     fitted = F.lit(0.0)
     for _ in range(passes):
         fitted = fit_least_squares(rows, features, label, 1 / F.greatest(F.abs(label - fitted), F.lit(small_error)))

@@ -30,7 +30,8 @@ class Range:
     def condition(self, value: str | None = None) -> str:
         """SQL for whether the column, or ``value`` in its place, lies within the bounds; never null."""
         value = value or quoted(self.column)
-        limits = [f"{value} {test} {bound}" for test, bound in ((">=", self.low), ("<=", self.high)) if bound is not None]
+        bounds = {">=": self.low, "<=": self.high}
+        limits = [f"{value} {test} {bound}" for test, bound in bounds.items() if bound is not None]
         return " AND ".join([f"{value} IS NOT NULL", *limits])
 
 

@@ -82,4 +82,6 @@ def spelling_variants(ledger: DataFrame, tags: Sequence[str] = TAGS) -> DataFram
     )
     # As one condition this stays above the aggregate, and the normal form isn't worked out again for every line.
     ambiguous = F.when(F.col("spellings") > 1, F.length("normal_form")) > 0
-    return compared.where(ambiguous).select("tag", "spelling", "normal_form", "preferred_spelling", "line_items", "amount")
+    return compared.where(ambiguous).select(
+        "tag", "spelling", "normal_form", "preferred_spelling", "line_items", "amount"
+    )

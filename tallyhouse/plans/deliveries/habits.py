@@ -39,7 +39,7 @@ def redelivered_files(files: DataFrame) -> DataFrame:
     Line ends, empty lines and byte-order marks make no difference. Only a digest of each file is shuffled.
     """
     digest = "if(size(lines) > 1, sha2(array_join(lines, '\\n'), 256), NULL) AS digest"
-    digests = with_header(files).selectExpr("file_path", "dataset", "delivered_at", "size(lines) - 1 AS records", digest)
+    digests = with_header(files).selectExpr("*", "size(lines) - 1 AS records", digest).drop("lines", "header")
     digests = checkpoint(digests).dropna(subset=["digest"])
     originals = first_per_key(digests, ["digest", "dataset"], ["delivered_at", "file_path"])
     originals = originals.selectExpr("digest", "dataset", "file_path AS original_path")

@@ -32,7 +32,8 @@ def _fitting_types(text: Column) -> Column:
 def column_types(files: DataFrame) -> DataFrame:
     """One row per file and header field, with the narrowest type that fits all its values as an index in ``TYPES``."""
     headed = with_header(files.select("file_path", "dataset", "csv_text"))
-    values = records(headed.select("file_path", "lines")).select("file_path", F.posexplode("fields").alias("at", "text"))
+    lines = records(headed.select("file_path", "lines"))
+    values = lines.select("file_path", F.posexplode("fields").alias("at", "text"))
     fits = values.where(F.col("text") != "").groupBy("file_path", "at")
     fits = fits.agg(F.bit_and(_fitting_types(F.col("text"))).alias("fits"))
     narrowest = F.coalesce(*[F.when(F.bit_get("fits", F.lit(index)) == 1, index) for index in range(len(TYPES))])

@@ -8,7 +8,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rows import one_row_each
+from tallyhouse.functions.rows import all_of, one_row_each
 from tallyhouse.functions.text import names_where
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedup import first_per_key
@@ -101,32 +101,36 @@ def _traits(people: DataFrame) -> DataFrame:
     )
 
 
-def _contested(keyed: DataFrame, key: list[str], at_most_rows: int | None = None) -> DataFrame:
-    """The rows whose key occurs in more than one identity cluster, with the ``first`` record that has it."""
-    cluster = F.col("record.master_id")
-    groups = keyed.groupBy(*key).agg(F.min("record").alias("first"), F.max(cluster).alias("last_cluster"))
-    mixed = groups.where(F.col("first.master_id") != F.col("last_cluster")).drop("last_cluster")
-    return salted_join(keyed, mixed, key, at_most_rows=at_most_rows)
+def _shared_blocks(records: DataFrame, size: int) -> DataFrame:
+    """Each record once per ``block`` of exact traits that it shares with another identity cluster."""
 
+    def block(left_out: str) -> dict:
+        traits = [F.col(name) for name in EXACT_TRAITS if name != left_out]
+        known = all_of(trait.isNotNull() for trait in traits)
+        return {"block": F.when(known, F.xxhash64(F.lit(left_out), *traits)), "left_out": left_out}
 
-def _links(records: DataFrame, size: int) -> DataFrame:
-    """Each ``record`` with the ``first`` record of another cluster that shares one of its signatures."""
+    blocked = records.select("playerid", F.xxhash64("master_id").alias("cluster"), one_row_each(map(block, TRAITS)))
+    blocked = blocked.dropna(subset=["block"])
+    shared = blocked.groupBy("block").agg((F.min("cluster") != F.max("cluster")).alias("shared")).where("shared")
+    return salted_join(blocked, shared, ["block"], at_most_rows=size).join(records, "playerid")
 
-    def block(left_out: str) -> dict:
-        values = [part for name in EXACT_TRAITS if name != left_out for part in (F.col(name), F.lit(" "))]
-        return {"block": F.concat(*values), "left_out": left_out}
 
-    record = F.struct("master_id", "playerid", "name", *TRAITS).alias("record")
-    blocked = records.select(record, one_row_each(map(block, TRAITS))).dropna(subset=["block"])
-    # Nearly all blocks hold one person, so surnames are varied only in the few that don't.
-    shared = checkpoint(_contested(blocked, ["block", "left_out"], size * len(TRAITS)).drop("first"))
+def _links(records: DataFrame, size: int) -> DataFrame:
+    """Each ``record`` with the ``first`` record of another cluster that shares one of its signatures.
 
-    surname = F.when(F.col("left_out") == "surname", "").otherwise(F.col("record.surname"))
-    dropped = shared.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(surname))))
+    Nearly all blocks hold one person, so surnames are varied only in the few that don't.
+    """
+    surname = F.when(F.col("left_out") == "surname", "").otherwise(F.col("surname"))
+    dropped = checkpoint(_shared_blocks(records, size))
+    dropped = dropped.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(surname))))
     variant = F.xxhash64(F.concat(F.left(surname, F.col("at")), F.substr(surname, F.col("at") + 2)))
-    signed = dropped.select("block", "left_out", variant.alias("variant"), "record")
-    links = _contested(signed, ["block", "left_out", "variant"])
-    return links.where(F.col("record.master_id") != F.col("first.master_id")).select("record", "first").distinct()
+    signature = F.struct(variant, *[F.when(F.col("left_out") != name, F.col(name)) for name in EXACT_TRAITS])
+    record = F.struct("master_id", "playerid", "name", *TRAITS)
+    signed = dropped.select(signature.alias("signature"), record.alias("record"))
+
+    firsts = signed.groupBy("signature").agg(F.min("record").alias("first"))
+    links = salted_join(signed, firsts, ["signature"]).where("record.master_id != first.master_id")
+    return links.select("record", "first").distinct()
 
 
 def _chance_agreement(records: DataFrame) -> dict[str, float]:

@@ -30,17 +30,16 @@ def teammate_degrees(batting: DataFrame, leaders: int = 10) -> DataFrame:
 
 def team_move_rank(batting: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each team's moves in and out, and its PageRank as a destination with moves as edge weights."""
+    # Clean batting has one line per season and stint, so this window holds no more than one career.
     career = Window.partitionBy("playerid").orderBy("yearid", F.asc_nulls_last("stint"))
     lines = batting.select(F.lag("teamid").over(career).alias("earlier"), F.col("teamid").alias("target"))
     # Lines that aren't moves get a null source, which keeps teams without any move in sight.
     arrivals = lines.groupBy(F.nullif("earlier", "target").alias("source"), "target").agg(F.count("*").alias("weight"))
     arrivals = checkpoint(arrivals)
 
-    moves = F.when(F.col("source").isNotNull(), F.col("weight"))
-    ends = one_row_each({"node": F.col(end), "arriving": end == "target"} for end in ("source", "target"))
-    teams = arrivals.select(ends, moves.alias("moves")).dropna(subset=["node"]).groupBy("node")
-    teams = checkpoint(
-        teams.agg(total("moves", F.col("arriving")).alias("moves_in"), total("moves", ~F.col("arriving")).alias("moves_out"))
-    )
+    moves = F.when(F.col("source").isNotNull(), F.col("weight")).alias("moves")
+    ends = one_row_each({"node": F.col(end), "inward": end == "target"} for end in ("source", "target"))
+    counts = [total("moves", F.col("inward")).alias("moves_in"), total("moves", ~F.col("inward")).alias("moves_out")]
+    teams = checkpoint(arrivals.select(ends, moves).dropna(subset=["node"]).groupBy("node").agg(*counts))
     scores = page_rank(teams.select("node"), arrivals.dropna(subset=["source"]), damping)
     return teams.join(scores, "node").withColumnRenamed("node", "teamid")

@@ -92,9 +92,9 @@ def _find_ranges(rows: DataFrame, bulks: dict[str, list[int]]) -> list[tuple]:
         f"struct({at} AS at, {numbers[name]} AS value, {low}L AS low, {high}L AS high)"
         for at, (name, (low, high)) in enumerate(bulks.items())
     ]
-    outside = rows.selectExpr(f"inline(array({', '.join(cells)}))")
+    outside = rows.selectExpr(f"inline(array({', '.join(cells)}))").where("value NOT BETWEEN low AND high")
     band = "floor(4 * log2(greatest(low - double(value), double(value) - high)))"
-    bins = outside.where("value NOT BETWEEN low AND high").groupBy("at", *map(F.expr, ["value > high", "sign(value)", band]))
+    bins = outside.groupBy("at", *map(F.expr, ["value > high", "sign(value)", band]))
     for found in bins.agg(F.min("value"), F.max("value"), F.count("*")).collect():
         tails[found.at].append(found[-3:])
 

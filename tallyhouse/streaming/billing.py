@@ -49,8 +49,9 @@ def start_rolling_spend(
     )
 
     def roll(totals: DataFrame) -> DataFrame:
-        repeated = totals.withColumn("last_date", F.explode(F.sequence("usage_date", F.date_add("usage_date", days - 1))))
+        repeated = totals.withColumn("ahead", F.explode(F.lit(list(range(days)))))
+        windows = repeated.groupBy(F.date_add("usage_date", "ahead").alias("last_date"), "service")
         sums = [money(F.sum(name)).alias(name) for name in ("amount", "unattributable")]
-        return repeated.groupBy("last_date", "service").agg(F.sum("line_items").alias("line_items"), *sums)
+        return windows.agg(F.sum("line_items").alias("line_items"), *sums)
 
     return replace_each_batch(daily, roll, path, checkpoint, until_drained)

@@ -17,7 +17,8 @@ INT_MAX = 2**31 - 1
 PLAYERS = ["ana", "ANA", " ana", "ana ", "ÁNA", *[f"p{number}" for number in range(24)], "\uff5e", "\U0001f600"]
 TEAMS = ["HUB", "HUB", "HUB", "AAA", "BBB", "CCC", "aaa", " ", "NA", "\uff5e", "\U0001f600"]
 YEARS = [1800, 2100, 2009, 2019, *[2020, 2021, 2022, 2023, 2024] * 2]
-TEXTS = [None, "", " ", "NA", "a,b", 'say "hi"', "back\\", '\\"', "e\u0301", "é", "#1", "two\nlines", "a\r\nb", "x" * 5000]
+TEXTS = [None, "", " ", "NA", "a,b", 'say "hi"', "back\\", '\\"', "e\u0301", "é"]
+TEXTS += ["#1", "two\nlines", "a\r\nb", "x" * 5000]
 BLANKS = [None, "", " ", "\t", "\u00a0", "\u2003\u3000", "\n", "\u0085", "NA", "N/A", "None", "nan", "null"]
 
 
@@ -83,14 +84,16 @@ class Draw(random.Random):
         return messages + self.choices(messages, k=60)
 
     def csv_text(self):
-        numbers = ["007", "-0", "-0.0", "+5", "1e3", " 5", "5.", "\u0663", "0.5", "0." + "9" * 25, "2100." + "0" * 24 + "1"]
+        numbers = ["007", "-0", "-0.0", "+5", "1e3", " 5", "5.", "\u0663", "0.5"]
+        numbers += ["0." + "9" * 25, "2100." + "0" * 24 + "1"]
         numbers += [str(INT_MAX), str(INT_MAX + 1), str(-INT_MAX - 1), str(2**63 - 1), str(2**63), "9" * 400, "-1"]
         strays = ["", '""', '"2020"', '"a,b"', '"say ""hi"""', '""""', "n/a", "2024-02-29", "2023-02-29", "a\u2028b"]
         usual = {"playerID": ["ana", "bo", "cy"], "yearID": ["2020", "2021", "1800"], "teamID": ["AAA", "BBB"]}
         usual["debut"] = ["2020-01-31"]
 
         header = ["playerID", "yearID", "teamID", "lgID", "salary"]
-        header += self.sample(["stint", "schoolID", "AB", "H", "HR", "debut", "salary", "SALARY", ""], self.randrange(4))
+        extras = ["stint", "schoolID", "AB", "H", "HR", "debut", "salary", "SALARY", ""]
+        header += self.sample(extras, self.randrange(4))
         header = self.sample(header, self.mostly([len(header)], range(1, len(header)), 0.25))
         lines = [",".join(self.mostly([name], [f'"{name}"']) for name in header)]
         for _ in range(self.randrange(8)):

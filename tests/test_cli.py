@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse import cli
 from tests.landing import LEDGER, write_landing
+from tests.support import rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -37,6 +38,13 @@ def test_a_report_takes_its_options(spark, odd_dir, tmp_path):
         cli.main([*command, "--set", "when=2030-01-01"])
 
 
+def test_salary_files_stream_straight_from_a_drop_folder(spark, tmp_path):
+    inbox = write_landing(tmp_path / "drop")
+    assert cli.main(["stream", "salary-files", "--inbox", inbox, "--lake", f"{tmp_path}/lake", "--until-drained"]) == 0
+    stored = spark.read.parquet(f"{tmp_path}/lake/salary-files")
+    assert rows_of(stored, "playerid", "salary") == [(" cy ", 5_000_000_000), ("ana", 4_000_000)]
+
+
 def test_every_report_is_listed_with_a_description(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

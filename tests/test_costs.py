@@ -85,7 +85,8 @@ def test_a_budget_alerts_strictly_above_its_threshold(spark):
 
 
 def test_levers_are_parameters(spark):
-    projected = savings.projection(ledger_of(spark, [line("10.10")]), [savings.Lever("reserve", "compute", 0.125, 0.25)])
+    levers = [savings.Lever("reserve", "compute", 0.125, 0.25)]
+    projected = savings.projection(ledger_of(spark, [line("10.10")]), levers)
     assert rows_of(projected, "lever", "savings_low", "new_low") == [
         ("combined", Decimal("1.26"), Decimal("7.58")),
         ("reserve", Decimal("1.26"), Decimal("7.58")),
@@ -118,19 +119,20 @@ def test_explanations_are_disjoint_and_add_up(on_all_tables):
     def check(spark, data_dir):
         cells = defaultdict(Counter)
         columns = 'usage_month, dollars, service, usage_type, app, env, "owner", costcenter'
-        for month, amount, *values in sql_rows(data_dir, f"SELECT {columns} FROM ledger_lines WHERE usage_date IS NOT NULL"):
+        dated = sql_rows(data_dir, f"SELECT {columns} FROM ledger_lines WHERE usage_date IS NOT NULL")
+        for month, amount, *values in dated:
             cells[month.year * 12 + month.month][tuple(value or MISSING for value in values)] += amount
         explained = defaultdict(list)
         for row in queries.change_explanation(spark, data_dir).orderBy("place").collect():
             explained[row.usage_month.year * 12 + row.usage_month.month].append(row)
-        assert explained.keys() == {m + ahead for m in cells for ahead in (0, 1) if min(cells) < m + ahead <= max(cells)}
+        assert explained.keys() == {m for billed in cells for m in (billed, billed + 1) if min(cells) < m <= max(cells)}
 
         for month, rows in explained.items():
             assert [row.place for row in rows] == list(range(1, len(rows) + 1)) and rows[-1].slice == REST
             for column, spent in (("amount", cells[month]), ("previous_amount", cells[month - 1])):
                 sums = Counter()
                 for cell, amount in spent.items():
-                    holders = [r for r in rows if all(r[name] in (None, value) for name, value in zip(DIMENSIONS, cell))]
+                    holders = [r for r in rows if all(r[name] in (None, own) for name, own in zip(DIMENSIONS, cell))]
                     assert len(holders) <= 2
                     sums[holders[0].place] += amount
                 assert [row[column] for row in rows] == [sums[row.place] for row in rows]
@@ -193,7 +195,8 @@ def test_cost_centers_cover_all_new_lines_and_beat_the_apps_commonest(spark, req
     if len(tested) >= 1000:
         training = "SELECT app, mode(costcenter) FROM ledger_lines WHERE usage_date < '2025-06-01' GROUP BY app"
         commonest, predicted = dict(sql_rows(data_dir, training)), {row[:4]: row[6] for row in rows}
-        assert sum(predicted[row[:4]] == row[4] for row in tested) > sum(commonest.get(row[0]) == row[4] for row in tested)
+        hits = sum(predicted[row[:4]] == row[4] for row in tested)
+        assert hits > sum(commonest.get(row[0]) == row[4] for row in tested)
 
 
 def test_models_know_nothing_of_lines_after_their_cutoff(spark, sample_dir):

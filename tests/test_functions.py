@@ -23,13 +23,14 @@ def half_away_from_zero(value, places):
 
 
 def evaluate(spark, texts, expression):
-    return [row[0] for row in literal_table(spark, [(text,) for text in texts], "text string").select(expression).collect()]
+    table = literal_table(spark, [(text,) for text in texts], "text string")
+    return [row[0] for row in table.select(expression).collect()]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_rounded_ratio_is_exact_on_ties_signs_and_overflow(spark, ansi):
     pairs = [(n, d) for n in range(-130, 131) for d in (-2000, -16, 7, 80, 2000)]
-    pairs += [(285 * 10**15 // 10 - 1, 10**18), (2**63 - 1, 2**62), (-(2**63) + 1, 2**63 - 1)]
+    pairs += [(285 * 10**15 // 10 - 1, 10**18), (2**63 - 1, 2**62), (-(2**63) + 1, 2**63 - 1), (2**62, -2)]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         rows = literal_table(spark, pairs, "n bigint, d bigint").select("*", rounded_ratio("n", "d", 3)).collect()
     assert [row[2] for row in rows] == [half_away_from_zero(Fraction(n, d), 3) for n, d in pairs]

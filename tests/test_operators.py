@@ -37,9 +37,8 @@ def test_scanning_slices_equals_one_window_and_splits_a_hot_key(spark, cluster_l
 
     amount, note, window = F.col("amount"), F.col("note"), Window.partitionBy("key").orderBy("at")
     for kept in ("true", "at < 20 OR at > 770"):
-        scanned = scan_groups(
-            sliced.where(kept), ["key"], running={"a": amount}, overall={"b": amount}, previous={"c": note}, following={"d": note}
-        )
+        wanted = {"running": {"a": amount}, "overall": {"b": amount}, "previous": {"c": note}, "following": {"d": note}}
+        scanned = scan_groups(sliced.where(kept), ["key"], **wanted)
         sums = [F.sum(amount).over(window), F.sum(amount).over(Window.partitionBy("key"))]
         expected = table.where(kept).select("at", *sums, F.lag(note).over(window), F.lead(note).over(window))
         assert rows_of(scanned, "at", *"abcd") == rows_of(expected)
@@ -81,7 +80,8 @@ def test_distances_are_the_shortest_with_ties_to_the_least_source(spark, cluster
 def test_page_rank_converges_on_cycles_sinks_and_a_hub(spark, cluster_like):
     edges = {(node, (node + 1) % 6): 1 for node in range(6)} | {(6, 0): 2, (6, 7): 1, (9, 10): 1, (10, 9): 5}
     edges |= {(11, node): 1 + node % 3 for node in range(40) if node not in (8, 11)}
-    links = literal_table(spark, [(*ends, weight) for ends, weight in edges.items()], "source long, target long, weight long")
+    rows = [(*ends, weight) for ends, weight in edges.items()]
+    links = literal_table(spark, rows, "source long, target long, weight long")
     scores = dict(page_rank(spark.range(40).toDF("node"), links).collect())
     assert scores == pytest.approx(brute_force.page_rank(range(40), edges), abs=1e-9)
 
@@ -95,13 +95,15 @@ def test_nearest_neighbors_are_exact_despite_ties_copies_and_outliers(spark, siz
         lambda: (float(draw.randrange(3)), draw.random() ** -3 // 1, 0.0),
     ]
     points = {f"p{number}": shapes[number % 3]() for number in range(size)}
-    table = literal_table(spark, [(name, *point) for name, point in points.items()], "id string, x double, y double, z double")
+    rows = [(name, *point) for name, point in points.items()]
+    table = literal_table(spark, rows, "id string, x double, y double, z double")
     brute_force.assert_nearest(rows_of(nearest_neighbors(table, "id", "xyz", 5, cell_size)), points, 5)
 
 
 @pytest.mark.parametrize(("values", "labels"), [([0.0] * 20 + [1.0, 2.0, 3.0], 4), ([0.1] * 10 + [0.7] * 2, 2)])
 def test_k_means_uses_as_many_labels_as_there_are_different_rows(spark, values, labels):
-    table = literal_table(spark, [(value, 4 * at // len(values)) for at, value in enumerate(values)], "x double, start int")
+    rows = [(value, 4 * at // len(values)) for at, value in enumerate(values)]
+    table = literal_table(spark, rows, "x double, start int")
     groups = set(rows_of(table.select("x", k_means(table, ["x"], "start", 4))))
     assert sorted(label for _, label in groups) == list(range(labels))
 
@@ -121,7 +123,8 @@ def test_heavy_hitters_stay_within_their_error_with_few_counters(spark):
     for month, item, weight in rows:
         exact[month][item] += weight
     table = literal_table(spark, rows, "month int, item string, weight double").repartition(2)
-    found = {row[:2]: row[2] for row in heavy_hitters(table, ["month"], ["item"], "weight", 20, buffer_rows=1).collect()}
+    estimates = heavy_hitters(table, ["month"], ["item"], "weight", 20, buffer_rows=1)
+    found = {row[:2]: row[2] for row in estimates.collect()}
     assert len(found) <= 2 * 3 * 20
     for month, weights in exact.items():
         slack = math.fsum(weights.values()) / 21

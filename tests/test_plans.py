@@ -42,7 +42,8 @@ def test_duplicates_are_dropped_before_the_shuffle_too(spark, sample_dir):
 
 @pytest.mark.parametrize("report", [costs.savings_by_app, efficiency.payroll_concentration])
 def test_rankings_over_unbounded_groups_run_in_slices(spark, sample_dir, report):
-    outermost_window = re.search(r"windowspecdefinition\((.*?)specifiedwindowframe", final_plan(report(spark, sample_dir)))
+    plan = final_plan(report(spark, sample_dir))
+    outermost_window = re.search(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert re.search(r"_slice#\d+, _position", outermost_window[1])
 
 

@@ -49,7 +49,8 @@ def test_identity_clusters(on_all_tables):
 
 def test_teammate_degrees(on_all_tables):
     def check(spark, data_dir):
-        players = [row[1] for row in sorted(sql_rows(data_dir, "SELECT -sum(hr), playerid FROM clean_batting GROUP BY 2"))]
+        careers = sql_rows(data_dir, "SELECT -sum(hr), playerid FROM clean_batting GROUP BY 2")
+        players = [player for _, player in sorted(careers)]
         reached = {row[0]: row for row in brute_force.distances(rosters(data_dir), players[:10])}
         expected = [reached.get(player, (player, None, None)) for player in players]
         assert_same_rows(queries.teammate_degrees(spark, data_dir).collect(), expected)
@@ -123,9 +124,10 @@ def test_models_give_no_rows_for_empty_tables(spark, empty_dir, report):
 
 def test_distinct_players_are_within_five_percent(on_all_tables):
     def check(spark, data_dir):
-        periods = "unnest(['season', 'decade', 'all']) AS grain, unnest([yearid, yearid // 10 * 10, NULL]) AS start_year"
+        periods = "unnest(['season', 'decade', 'all']) AS grain, unnest([yearid, yearid // 10 * 10, NULL]) AS since"
         rows = f"SELECT playerid, {periods} FROM batting WHERE playerid <> '' AND yearid BETWEEN 1800 AND 2100"
-        counts = sql_rows(data_dir, f"SELECT grain, start_year, count(*), count(DISTINCT playerid) FROM ({rows}) GROUP BY ALL")
+        measures = "count(*), count(DISTINCT playerid)"
+        counts = sql_rows(data_dir, f"SELECT grain, since, {measures} FROM ({rows}) GROUP BY ALL")
         estimates = {row[:3]: row[3] for row in queries.distinct_players(spark, data_dir).collect()}
         assert estimates == pytest.approx({row[:3]: row[3] for row in counts}, rel=0.05, abs=2)
 
@@ -149,7 +151,8 @@ def test_predicted_salaries_beat_a_plain_regression_on_later_seasons(spark, samp
     examples = sql_rows(
         sample_dir,
         """SELECT pay.playerid, pay.yearid, ab, h, hr, sum(salary) FROM clean_salaries AS pay
-        JOIN player_seasons AS record ON record.playerid = pay.playerid AND record.yearid = pay.yearid - 1 GROUP BY ALL""",
+        JOIN player_seasons AS record ON record.playerid = pay.playerid AND record.yearid = pay.yearid - 1
+        GROUP BY ALL""",
     )
     features, log_pay = np.array([(1, *row[1:5]) for row in examples]), np.log([row[5] for row in examples])
     later = features[:, 1] > 2021
@@ -175,7 +178,8 @@ def test_predictions_are_finite_and_know_nothing_of_the_future(spark, odd_dir):
     other_batting = batting.withColumn("hr", F.expr("if(yearid >= 2024, hr + 50, hr)"))
     other_salaries = salaries.withColumn("salary", F.expr("if(yearid >= 2024, 7, salary)"))
 
-    pay = [projections.predict_salaries(*inputs, 2023) for inputs in [(batting, salaries), (other_batting, other_salaries)]]
+    worlds = [(batting, salaries), (other_batting, other_salaries)]
+    pay = [projections.predict_salaries(*tables, 2023) for tables in worlds]
     power = [projections.project_home_runs(lines, people, 2023) for lines in (batting, other_batting)]
     for (one, other), column in ((pay, "predicted_salary"), (power, "projected_hr")):
         predicted = dict(rows_of(one, "playerid", column))

@@ -27,7 +27,8 @@ def test_profiles_are_exact_but_for_the_distinct_estimate(on_all_tables):
 
 
 def test_suggested_rules_catch_planted_dirt_and_nothing_else(spark):
-    rows = [[f"p{n // 4}", n % 4, 60 + n % 20, 1000 * 2 ** (n % 12), date(2000, 1, 1) + timedelta(n), None] for n in range(400)]
+    start = date(2000, 1, 1)
+    rows = [[f"p{n // 4}", n % 4, 60 + n % 20, 1000 * 2 ** (n % 12), start + timedelta(n), None] for n in range(400)]
     rows[0][2], rows[1][2], rows[2][3], rows[3][4], rows[4][0], rows[5][5] = 999, -1, 0, date(1, 1, 1), "", "rare"
     table = literal_table(spark, rows + rows[-3:], "id string, part int, height int, pay bigint, day date, note string")
     suggested = suggest_rules(table, Rules("Table", required=("id",))).collect()
