@@ -18,6 +18,8 @@ COUNTS = ("ab", "h", "hr")
 PEAK_AGE = 28
 # A rate is estimated as if this many at-bats at the usual rate had been seen as well.
 PRIOR_AT_BATS = 150
+# No one person bats more often in a season; such a record is a placeholder id that pools many players.
+MAX_AT_BATS = 800
 MIN_TRAINING_ROWS = 50
 
 
@@ -76,19 +78,22 @@ def project_home_runs(batting: DataFrame, people: DataFrame, last_season: int) -
     """For each batter of ``last_season``, the home runs projected for the next season beside those actually hit.
 
     The model is linear in products of playing time and shrunk home run rates, with an age curve. It is fitted on
-    pairs of seasons up to ``last_season``; with too few of them, the last season is repeated.
+    pairs of seasons up to ``last_season``; with too few of them, the last season is repeated. So it is for
+    records that can't be one person's, which are also kept from swaying the fit.
     """
     following = Window.partitionBy("playerid").orderBy("yearid").rangeBetween(1, 1)
     age = F.col("yearid") - F.col("birthyear").cast("bigint")
     seasons = checkpoint(
         _player_seasons(batting)
+        .withColumn("plausible", F.expr(f"hr <= ab AND greatest(ab, career_ab / experience) <= {MAX_AT_BATS}"))
         .withColumn("actual_hr", F.first("hr").over(following))
+        .withColumn("learnable", F.col("plausible") & F.first("plausible").over(following))
         .where(F.col("yearid") <= last_season)
         .join(people.select("playerid", "birthyear"), "playerid", "left")
         .withColumn("past_peak", F.when(age.between(*PLAUSIBLE_AGES), age - PEAK_AGE).otherwise(0))
     )
     actual = F.col("actual_hr")
-    training = seasons.where((F.col("yearid") < last_season) & actual.isNotNull())
+    training = seasons.where((F.col("yearid") < last_season) & F.col("learnable"))
 
     projected = F.col("hr").cast("double")
     if training.count() >= MIN_TRAINING_ROWS:
@@ -97,7 +102,8 @@ def project_home_runs(batting: DataFrame, people: DataFrame, last_season: int) -
         typical = playing_times[-1] * hr_rates[1]
         features = [time * rate for time in playing_times for rate in hr_rates][1:]
         features += [F.col("hr"), typical * F.col("past_peak"), typical * F.pow("past_peak", 2)]
-        projected = F.greatest(fit_least_squares(training, features, actual), F.lit(0.0))
+        fitted = F.greatest(fit_least_squares(training, features, actual), F.lit(0.0))
+        projected = F.when(F.col("plausible"), fitted).otherwise(projected)
 
     batters = seasons.where(F.col("yearid") == last_season)
     errors = batters.agg(root_mean_square(projected - actual), root_mean_square(F.col("hr") - actual)).first()

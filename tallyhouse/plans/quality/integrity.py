@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rows import union_all
 from tallyhouse.functions.text import ascii_lower, names_where, quoted
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.rules import Rules
 from tallyhouse.operators.validation import valid_rows
+from tallyhouse.sources.workspace import written_table
 
 
 def duplicate_conflicts(rows: DataFrame, rules: Rules) -> DataFrame:
     """Keys whose valid rows disagree, so that the choice of survivor changes the curated data."""
     others = [name for name in rows.columns if name not in rules.key]
-    variants = valid_rows(rows, rules).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    variants = _with_repeated_key(valid_rows(rows, rules), rules.key).groupBy(*rows.columns).count()
     # Comparing 64-bit hashes gives null a value of its own and keeps the aggregate hash-based, which text would not.
     hashes = {name: f"xxhash64({quoted(name)})" for name in others}
     differs = {name: F.expr(f"min({hashed}) != max({hashed})") for name, hashed in hashes.items()}
     keys = variants.groupBy(*rules.key).agg(
-        F.sum("copies").alias("copies"),
+        F.sum("count").alias("copies"),
         F.count("*").alias("variants"),
         names_where(differs).alias("differing_columns"),
     )
     return keys.where(F.col("variants") > 1)
 
 
+def _with_repeated_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The few rows whose key's hash occurs more than once. Finding them shuffles one number per row."""
+    hashed = rows.withColumn("_key", F.xxhash64(*key))
+    repeated = written_table(hashed.groupBy("_key").count().where("count > 1"), "repeated-keys")
+    most = repeated.agg(F.max("count")).first()[0] or 0
+    return salted_join(hashed, repeated.select("_key"), ["_key"], at_most_rows=most).drop("_key")
+
+
 def orphan_keys(referring: Mapping[str, DataFrame], register: DataFrame, id_column: str) -> DataFrame:
     """Ids in the ``referring`` tables, by dataset name, that ``register`` doesn't know.
 

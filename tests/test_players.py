@@ -187,6 +187,15 @@ def test_predictions_are_finite_and_know_nothing_of_the_future(spark, odd_dir):
         assert dict(rows_of(other, "playerid", column)) == pytest.approx(predicted, rel=1e-6)
 
 
+def test_a_placeholder_id_that_pools_many_players_sways_no_projection(spark, sample_dir):
+    batting, people = BATTING.clean(spark, sample_dir), PEOPLE.clean(spark, sample_dir)
+    pooled = [batting_line(playerid="unknown", yearid=year, ab=10**6, hr=year % 2 * 10**5) for year in (2021, 2022)]
+    worlds = [batting, batting.unionByName(raw_frame(spark, "batting", pooled))]
+    one, other = (projections.project_home_runs(lines, people, 2023) for lines in worlds)
+    expected = dict(rows_of(one, "playerid", "projected_hr"))
+    assert dict(rows_of(other, "playerid", "projected_hr")) == pytest.approx(expected, abs=1e-6)
+
+
 def test_one_training_example_predicts_its_salary_and_none_predicts_nothing(spark):
     batting = raw_frame(spark, "batting", [batting_line(yearid=year) for year in (2020, 2021)])
     salaries = raw_frame(spark, "salaries", [salary_line(yearid=year, salary=year) for year in (2021, 2022)])
