@@ -79,7 +79,7 @@ class Salting:
         return spread_facts.join(lookup, self.join_columns, how).drop("_salt")
 
     def _with_salt(self, rows: DataFrame, salt: Callable) -> DataFrame:
-        marked = rows.join(self.hot_keys, list(self.key), "left")
+        marked = null_safe_join(rows, self.hot_keys, self.key, "left")
         return marked.withColumn("_salt", salt(F.coalesce("_splits", F.lit(1)))).drop("_splits")
 
 

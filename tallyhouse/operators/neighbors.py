@@ -31,7 +31,7 @@ def nearest_neighbors(
     coordinates = [f"{quoted(name)} + 0D AS {axis}" for name, axis in zip(features, axes)]
     points = rows.selectExpr(f"{quoted(id_column)} AS id", *coordinates)
     # No cut can part equal points. A few of them stand in for all, as any further one would only tie with those.
-    stand_ins = checkpoint(top_per_key(points, axes, ["id"], count + 1, "copy"))
+    stand_ins = checkpoint(top_per_key(points, axes, ["id"], count + 1, "copy").selectExpr("*", "0L AS cell"))
     residents, levels = _build_tree(stand_ins, axes, max(cell_size, count + 1))
 
     id_type = points.schema["id"].dataType.simpleString()
@@ -56,7 +56,7 @@ def _level_join(rows: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
 
 
 def _build_tree(points: DataFrame, axes: list[str], cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Cut each cell that is too large at the quantiles of its widest axis, until none is.
+    """Starting from cell 0, cut each cell that is too large at the quantiles of its widest axis, until none is.
 
     Returns the points with their leaf ``cell``, and each level's cells with their bounding boxes.
     """
@@ -74,7 +74,7 @@ def _build_tree(points: DataFrame, axes: list[str], cell_size: int) -> tuple[Dat
     # The greatest value always goes to the last part, so that a cell splits even if most of it ties there.
     part = f"coalesce(if({value} = split.top, {FAN_OUT - 1}, {cuts_below}), 0)"
 
-    placed, levels = checkpoint(points.selectExpr("id", *axes, "0L AS cell")), []
+    placed, levels = points.select("id", *axes, "cell"), []
     while True:
         levels.append(checkpoint(placed.groupBy("cell").agg(*summary)))
         if levels[-1].where("split IS NOT NULL").isEmpty():

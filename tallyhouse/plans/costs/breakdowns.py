@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import Number, exact, money, percent, quotient, rounded_ratio, total
 from tallyhouse.plans.costs.ledger import classified, counted, spend
+from tallyhouse.sources.workspace import checkpoint
 
 CUBE_DIMENSIONS = ("usage_month", "service", "tag_env", "tag_app")
 
@@ -51,7 +52,7 @@ def env_ratio(ledger: DataFrame, above: str = "prod", below: str = "dev") -> Dat
 def by_env(ledger: DataFrame) -> DataFrame:
     """Spend, priced lines and share per environment as it is spelt, with the ratio of prod to dev."""
     groups = counted(ledger).where(F.col("tag_env").isNotNull()).groupBy("tag_env")
-    groups = groups.agg(spend().alias("amount"), total("priced_items").alias("line_items"))
+    groups = checkpoint(groups.agg(spend().alias("amount"), total("priced_items").alias("line_items")))
     shares = with_share(groups, "amount", "pct").withColumnRenamed("amount", "total_spend")
     return shares.withColumn("prod_dev_ratio", env_ratio(groups).scalar())
 

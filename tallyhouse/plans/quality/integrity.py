@@ -49,8 +49,9 @@ def orphan_keys(referring: Mapping[str, DataFrame], register: DataFrame, id_colu
         for name, rows in referring.items()
     )
     known = register.select(F.col(id_column).alias("missing_id"))
-    orphans = uses.groupBy("dataset", "missing_id").agg(F.count("*").alias("orphan_rows"))
-    orphans = orphans.join(known, "missing_id", "left_anti")
+    counted = uses.groupBy("dataset", "missing_id").agg(F.count("*").alias("orphan_rows"))
+    # Not an anti join, which Spark would move below the count and so shuffle every row by its id.
+    orphans = counted.join(known.withColumn("known", F.lit(True)), "missing_id", "left").where("known IS NULL")
 
     loosely = ascii_lower(F.trim("missing_id")).alias("loose_id")
     suggestions = known.groupBy(loosely).agg(F.min("missing_id").alias("suggested_id"))

@@ -50,6 +50,13 @@ def test_a_merge_leaves_other_seasons_alone_and_can_be_repeated(table, feed):
     assert stored_lines(table) == MERGED and files_of(table, 2019) == untouched
 
 
+def test_a_merge_fills_a_table_that_was_written_empty(spark, feed, tmp_path):
+    BATTING.write_curated(raw_frame(spark, "batting", []), str(tmp_path))
+    table = merge.batting_table(spark, str(tmp_path))
+    merge.merge_feed(table, feed)
+    assert stored_lines(table) == MERGED[1:] and spark.read.parquet(table.path).count() == 3
+
+
 def test_a_merge_that_stops_while_swapping_a_season_loses_nothing(table, feed, monkeypatch):
     def stop_after_deleting(self, _rows):
         shutil.rmtree(f"{self.path}/yearid=2020")

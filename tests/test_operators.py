@@ -4,7 +4,6 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -70,7 +69,8 @@ def test_components_follow_long_chains_and_huge_groups(spark, cluster_like):
     assert rows_of(found) == brute_force.components(memberships)
 
 
-def test_distances_are_the_shortest_with_ties_to_the_least_source(spark, cluster_like):
+def test_distances_are_the_shortest_with_ties_to_the_least_source(spark, cluster_like, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.distances.LEVELS_PER_UNION", 3)
     memberships = [(f"c{at}", at + side) for at in range(9) for side in (0, 1)]
     memberships += [(f"h{number}", 4) for number in range(40)] + [("unreached", 99)]
     found = nearest_sources(literal_table(spark, memberships, "id string, team int"), "id", ["team"], ["c8", "c0"])

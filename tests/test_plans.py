@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.plans.costs import queries as costs
 from tallyhouse.plans.datasets import BATTING
 from tallyhouse.plans.efficiency import queries as efficiency
+from tallyhouse.plans.quality import queries as quality
 from tallyhouse.plans.storage import queries as storage
 from tallyhouse.sources.workspace import checkpoint, shared_folder
 from tests.support import final_plan, settings
@@ -40,6 +41,11 @@ def test_duplicates_are_dropped_before_the_shuffle_too(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", before_the_shuffle)
 
 
+def test_ids_are_counted_before_they_are_looked_up(spark, sample_dir):
+    plan = quality.orphan_keys(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Join LeftOuter, \(missing_id.*\n.*Aggregate .*count", plan)) == 2
+
+
 @pytest.mark.parametrize("report", [costs.savings_by_app, efficiency.payroll_concentration])
 def test_rankings_over_unbounded_groups_run_in_slices(spark, sample_dir, report):
     plan = final_plan(report(spark, sample_dir))
