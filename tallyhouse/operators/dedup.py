@@ -5,8 +5,9 @@ An ``order`` is a list of SQL sort expressions, such as ``["issued_at DESC", "sa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +57,19 @@ def least_with_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return groups.selectExpr(*[("" if name in key else "_least.") + quoted(name) for name in rows.columns], "_copies")
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the exact copies within each batch of rows, without a shuffle or state.
+
+    A stream's ``dropDuplicates`` has no such first step, and would send all copies of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def flag_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:
     """All rows, with ``flag`` true on exactly one first row of each key.
 

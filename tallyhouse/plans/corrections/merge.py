@@ -48,6 +48,8 @@ def merge_feed(table: KeyedTable, feed: DataFrame) -> DataFrame:
     return changes.select(*LINE_KEY, "feed_id", "outcome")
 
 
-def with_outcomes(batting: DataFrame, outcomes: DataFrame) -> DataFrame:
+def with_outcomes(table: KeyedTable, outcomes: DataFrame) -> DataFrame:
     """Every line of the merged table with what the merge did to it; a line without a message was kept."""
-    return null_safe_join(batting, outcomes, LINE_KEY, "left").fillna({"outcome": "kept"})
+    lines, had_messages = table.read(), F.expr(table.within(table.partitions_of(outcomes)))
+    joined = null_safe_join(lines.where(had_messages), outcomes, LINE_KEY, "left")
+    return joined.unionByName(lines.where(~had_messages), allowMissingColumns=True).fillna({"outcome": "kept"})

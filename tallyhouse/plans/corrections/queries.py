@@ -10,7 +10,7 @@ from tallyhouse.plans.corrections import history, merge, team_table
 from tallyhouse.plans.datasets import BATTING, SALARIES
 from tallyhouse.plans.efficiency.report import TEAM_SEASON, payroll_totals
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.sources.workspace import new_folder
+from tallyhouse.sources.workspace import checkpoint, new_folder
 
 
 def merged_batting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def merged_batting(spark: SparkSession, data_dir: str) -> DataFrame:
     BATTING.write_curated(BATTING.clean(spark, data_dir), curated)
     table = merge.batting_table(spark, curated)
     outcomes = merge.merge_feed(table, read_raw(spark, data_dir, "batting_feed"))
-    return merge.with_outcomes(table.read(), outcomes)
+    return merge.with_outcomes(table, outcomes)
 
 
 def batting_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def teams_as_of(spark: SparkSession, data_dir: str, moment: date = date(2025, 6,
 def refreshed_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored team table after the feed's corrections, with the team-seasons that changed flagged."""
     batting = BATTING.clean(spark, data_dir, "teamid", *team_table.COUNTS)
-    payroll = payroll_totals(SALARIES.clean(spark, data_dir))
+    payroll = checkpoint(payroll_totals(SALARIES.clean(spark, data_dir)))
     table = team_table.team_table(spark, new_folder(spark, "teams"))
     team_table.rebuild(table, batting, payroll)
     affected = team_table.refresh(table, batting, payroll, read_raw(spark, data_dir, "batting_feed"))

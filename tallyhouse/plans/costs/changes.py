@@ -60,8 +60,9 @@ def daily_anomalies(
     )
 
     reach = F.least("earlier_days", F.lit(lookback_days))
-    preceding = F.slice("days", F.col("earlier_days") - reach + 1, reach)
-    recent = F.filter(preceding, lambda day: F.datediff("day.usage_date", day.usage_date) <= lookback_days)
+    suspects = suspects.select(*pair, "day", F.slice("days", F.col("earlier_days") - reach + 1, reach).alias("before"))
+    recent = F.filter("before", lambda earlier: F.datediff("day.usage_date", earlier.usage_date) <= lookback_days)
+    # Exploding an array of one keeps the filter below from working the history out again for each use.
     judged = suspects.select(*pair, "day.*", F.explode(F.array(F.sort_array(recent["amount"]))).alias("history"))
 
     size = F.size("history")

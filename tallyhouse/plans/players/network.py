@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.rows import one_row_each
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.distances import nearest_sources
+from tallyhouse.operators.ordered import scan_groups, slice_in_order
 from tallyhouse.operators.pagerank import page_rank
 from tallyhouse.plans.efficiency.report import TEAM_SEASON
 from tallyhouse.sources.workspace import checkpoint
@@ -30,9 +31,10 @@ def teammate_degrees(batting: DataFrame, leaders: int = 10) -> DataFrame:
 
 def team_move_rank(batting: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each team's moves in and out, and its PageRank as a destination with moves as edge weights."""
-    # Clean batting has one line per season and stint, so this window holds no more than one career.
-    career = Window.partitionBy("playerid").orderBy("yearid", F.asc_nulls_last("stint"))
-    lines = batting.select(F.lag("teamid").over(career).alias("earlier"), F.col("teamid").alias("target"))
+    in_career = [F.col("yearid"), F.col("stint").isNull(), F.col("stint")]
+    lines = batting.selectExpr("playerid", "yearid", "stint", "teamid AS target")
+    sliced = slice_in_order(lines, ["playerid"], in_career)
+    lines = scan_groups(sliced, ["playerid"], previous={"earlier": F.col("target")})
     # Lines that aren't moves get a null source, which keeps teams without any move in sight.
     arrivals = lines.groupBy(F.nullif("earlier", "target").alias("source"), "target").agg(F.count("*").alias("weight"))
     arrivals = checkpoint(arrivals)

@@ -24,7 +24,7 @@ KEY = "key"
 SCHEMA = "rule string, column_names string, low string, high string, violations bigint"
 
 # The values between these quantiles are taken to be sound.
-BULK = (0.02, 0.98)
+BULK = (0.05, 0.95)
 # A range leaves this share of the bulk's spread as room for values yet to come.
 MARGIN = 0.1
 # In a column whose bulk starts above this, 0 is a placeholder and not a small value.

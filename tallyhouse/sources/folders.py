@@ -43,6 +43,8 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent}/{uuid.uuid4().hex}"
 
-    def remove(self) -> None:
-        files, location = _locate(self._spark, self.path)
-        files.delete(location, True)
+    def remove(self, first: str) -> None:
+        """Remove the folder, starting with the file ``first``."""
+        for path in (f"{self.path}/{first}", self.path):
+            files, location = _locate(self._spark, path)
+            files.delete(location, True)

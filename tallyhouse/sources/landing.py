@@ -55,12 +55,10 @@ def read_deliveries(spark: SparkSession, folder: str, streaming: bool = False) -
     """One row per CSV file under ``folder``, in the shape of ``landing_files``; the file's name is its dataset."""
     reader = spark.readStream if streaming else spark.read
     files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    modified = F.col("_metadata.file_modification_time")
+    epoch, since_epoch = F.lit("1970-01-01").cast("timestamp_ntz"), F.unix_micros("_metadata.file_modification_time")
     return files.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.substring_index("_metadata.file_name", ".", 1).alias("dataset"),
-        F.timestamp_add("MICROSECOND", F.unix_micros(modified), F.lit("1970-01-01").cast("timestamp_ntz")).alias(
-            "delivered_at"
-        ),
+        F.timestamp_add("MICROSECOND", since_epoch, epoch).alias("delivered_at"),
         F.col("value").alias("csv_text"),
     )

@@ -16,6 +16,8 @@ from tallyhouse.sources import folders
 from tallyhouse.sources.curated import lay_out, read_table
 
 DELETED = "_deleted"
+# Marker files in a staged folder: it is whole, and it has been swapped in by a later run.
+READY, RECOVERED = "_READY", "_RECOVERED"
 
 
 @dataclass(frozen=True)
@@ -69,16 +71,19 @@ class KeyedTable:
 
         staged = folders.OwnFolder(self.spark, self._staging)
         lay_out(merged, self.partition_by).sortWithinPartitions(self.partition_by).write.parquet(staged.path)
+        folders.touch(self.spark, f"{staged.path}/{READY}")
         self._publish(staged.path, deletes=delete_if is not None)
-        staged.remove()
+        # The marker goes first, so that a half-removed folder is never taken for a whole one.
+        staged.remove(first=READY)
         return partitions
 
     def recover(self) -> None:
         """Finish the swap of an earlier run that stopped after staging its partitions."""
         for staged in folders.children(self.spark, self._staging):
-            complete = folders.exists(self.spark, f"{staged}/_SUCCESS")
-            if complete and not folders.exists(self.spark, f"{staged}/_PUBLISHED"):
+            ready, recovered = (folders.exists(self.spark, f"{staged}/{marker}") for marker in (READY, RECOVERED))
+            if ready and not recovered:
                 self._publish(staged, deletes=True)
+                folders.touch(self.spark, f"{staged}/{RECOVERED}")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` fall into. Safe by itself only for rows that can be derived again."""
@@ -100,7 +105,6 @@ class KeyedTable:
             emptied = rows.groupBy(self.partition_by).agg(F.every(DELETED).alias(DELETED)).where(DELETED)
             for partition in self.partitions_of(emptied):
                 self._empty(partition)
-        folders.touch(self.spark, f"{staged}/_PUBLISHED")
 
     def _empty(self, partition) -> None:
         """A dynamic overwrite skips a partition that gets no rows, so it is overwritten by name."""

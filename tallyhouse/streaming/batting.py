@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.numbers import percent
+from tallyhouse.operators.dedup import thin_copies
 from tallyhouse.operators.validation import valid_rows
 from tallyhouse.plans.corrections.merge import LINE_KEY, NEWEST_FIRST
 from tallyhouse.plans.corrections.team_table import COUNTS, team_rows
@@ -70,12 +71,13 @@ def hourly_counts(feed: DataFrame, late_after_minutes: int = 60) -> DataFrame:
     """Messages, drops and late arrivals per hour of issue, counting a redelivered message once."""
     issued, failed, required = F.col("issued_at"), F.col("failed"), len(BATTING.rules.required)
     hour = F.make_timestamp_ntz(F.year(issued), F.month(issued), F.day(issued), F.hour(issued), F.lit(0), F.lit(0))
-    messages = feed.select(
+    deliveries = feed.select(
         "feed_id",
         hour.alias("hour_start"),
         BATTING.rules.first_failed(feed).alias("failed"),
         (F.col("received_at") > F.timestamp_add("MINUTE", F.lit(late_after_minutes), issued)).alias("late"),
-    ).dropDuplicates(["feed_id"])
+    )
+    messages = thin_copies(deliveries).dropDuplicates(["feed_id"])
     return messages.groupBy("hour_start").agg(
         F.count("*").alias("messages"),
         F.count_if(failed <= required).alias("null_drops"),

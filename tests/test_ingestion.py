@@ -10,12 +10,13 @@ from tallyhouse.functions.text import empty_as_null
 from tallyhouse.operators.rules import Rules
 from tallyhouse.plans.datasets import BATTING, SALARIES, Dataset
 from tallyhouse.plans.efficiency.jobs import efficiency_from_catalog, efficiency_from_landing
+from tallyhouse.plans.efficiency.report import paid_team_efficiency
 from tallyhouse.plans.ingestion.catalog import register
 from tallyhouse.plans.ingestion.daily import IngestionError, ingest_all, ingest_table, ingest_with_retries
 from tallyhouse.plans.quality.quarantine import curate_with_quarantine
 from tallyhouse.sources.landing import read_csv, read_deliveries
 from tests.landing import FILES, write_landing
-from tests.support import final_plan, rows_of, settings
+from tests.support import final_plan, rows_of, settings, sql_rows
 
 SALARY_HEADER = "playerID,yearID,teamID,lgID,salary\n"
 
@@ -71,6 +72,15 @@ def test_the_curated_report_keeps_unpaid_teams_and_the_raw_one_counts_repeats(sp
     assert "TakeOrderedAndProject" in final_plan(first) and rows_of(first, "teamid") == [("AAA",)]
 
 
+def test_the_raw_report_matches_its_statement(on_all_tables):
+    def check(spark, data_dir):
+        report = paid_team_efficiency(BATTING.raw(spark, data_dir), SALARIES.raw(spark, data_dir))
+        expected = sql_rows(data_dir, "SELECT * FROM raw_efficiency ORDER BY yearid DESC, teamid")
+        assert [tuple(row) for row in report.collect()] == expected
+
+    on_all_tables(check)
+
+
 def test_a_reload_drops_seasons_that_are_no_longer_delivered(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "tallyhouse")
     curated = str(tmp_path / "curated")
