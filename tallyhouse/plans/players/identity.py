@@ -123,14 +123,18 @@ def _links(records: DataFrame, size: int) -> DataFrame:
     surname = F.when(F.col("left_out") == "surname", "").otherwise(F.col("surname"))
     dropped = checkpoint(_shared_blocks(records, size))
     dropped = dropped.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(surname))))
-    variant = F.xxhash64(F.concat(F.left(surname, F.col("at")), F.substr(surname, F.col("at") + 2)))
-    signature = F.struct(variant, *[F.when(F.col("left_out") != name, F.col(name)) for name in EXACT_TRAITS])
-    record = F.struct("master_id", "playerid", "name", *TRAITS)
-    signed = dropped.select(signature.alias("signature"), record.alias("record"))
-
-    firsts = signed.groupBy("signature").agg(F.min("record").alias("first"))
-    links = salted_join(signed, firsts, ["signature"]).where("record.master_id != first.master_id")
-    return links.select("record", "first").distinct()
+    variant = F.concat(F.left(surname, F.col("at")), F.substr(surname, F.col("at") + 2))
+    traits = [F.when(F.col("left_out") != name, F.col(name)) for name in EXACT_TRAITS]
+    # A surname has as many variants as letters, so they travel as hashes and ids, without the names.
+    signed = dropped.select("block", F.xxhash64(variant, *traits).alias("variant"), "master_id", "playerid")
+
+    firsts = signed.groupBy("variant", "block").agg(F.min(F.struct("master_id", "playerid")).alias("first"))
+    links = salted_join(signed, firsts, ["variant", "block"]).where("master_id != first.master_id")
+    links = checkpoint(links.selectExpr("playerid AS record_id", "first.playerid AS first_id").distinct())
+    for end in ("first", "record"):
+        details = records.selectExpr(f"playerid AS {end}_id", f"struct(*) AS {end}")
+        links = salted_join(links, details, [f"{end}_id"], at_most_rows=size)
+    return links
 
 
 def _chance_agreement(records: DataFrame) -> dict[str, float]:

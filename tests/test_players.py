@@ -226,6 +226,14 @@ def test_fuzzy_matching_links_misspellings_but_not_twins_or_known_pairs(spark, c
     assert found["copy00"].match_weight > found["renamed"].match_weight
 
 
+def test_fuzzy_matching_reads_very_long_names_to_their_end(spark):
+    # These people are made up for the test.
+    person = {"namefirst": "Ana", "birthcity": "Elm", "height": 70, "weight": 170}
+    endings = {"a": "xyz", "b": "xz", "c": "qqq"}
+    people = [{**person, "playerid": name, "namelast": "abc" * 1500 + ending} for name, ending in endings.items()]
+    assert rows_of(identity.fuzzy_matches(raw_frame(spark, "people", people)), "playerid", "match_id") == [("b", "a")]
+
+
 def test_fuzzy_matching_recovers_the_links_of_hidden_outside_ids(spark, sample_dir):
     links = sql_rows(
         sample_dir,
