@@ -54,6 +54,7 @@ def _candidates(cells: DataFrame, max_dimensions: int, min_share: float) -> Data
         F.abs(F.sum("change")).alias("change"),
         F.sum("volume").alias("volume"),
     )
+    # One row per calendar month is broadcast.
     notable = summed.join(F.broadcast(months), "usage_month").where(f"change > 0 AND change >= {min_share} * moved")
     return notable.selectExpr("*", f"change / (1 + {BREADTH_PENALTY - 1} * volume / whole) AS score")
 

@@ -14,3 +14,23 @@ STATED = {name: report for name, report in all_reports().items() if sql_statemen
 @pytest.mark.parametrize("name", STATED)
 def test_report_matches_its_statement(on_all_tables, name):
     on_all_tables(partial(assert_matches_sql, STATED[name]))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "corrections.batting_history",
+        "costs.savings_by_app",
+        "deliveries.type_drift",
+        "efficiency.payroll_concentration",
+        "quality.duplicate_conflicts",
+    ],
+)
+def test_report_still_matches_with_groups_sliced_and_keys_salted(spark, cluster_like, odd_dir, name):
+    assert_matches_sql(STATED[name], spark, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["deliveries.salary_records", "deliveries.file_validation"])
+def test_report_still_matches_with_files_cut_into_many_chunks(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("tallyhouse.plans.deliveries.records.LINES_PER_CHUNK", 2)
+    assert_matches_sql(STATED[name], spark, odd_dir)
