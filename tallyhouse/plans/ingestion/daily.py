@@ -122,14 +122,14 @@ def ingest_with_retries(
     Tables are replaced whole, so whatever a stopped attempt left behind is gone after a successful one.
     ``on_failure`` hears of every failed attempt; the last failure is raised.
     """
-    for retries_left in range(retries, -1, -1):
+    while True:
         try:
             return ingest_all(spark, landing, curated, multiline=multiline)
         except IngestionError as failure:
-            log.warning("%s (%d retries left)", failure, retries_left)
+            log.warning("%s (%d retries left)", failure, retries)
             if on_failure:
                 on_failure(failure)
-            if not retries_left:
+            if retries <= 0:
                 raise
+        retries -= 1
         time.sleep(wait_seconds)
-    raise ValueError("retries must not be negative")

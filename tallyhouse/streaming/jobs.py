@@ -10,6 +10,7 @@ from tallyhouse.plans.datasets import SALARIES
 from tallyhouse.plans.efficiency.report import payroll_totals
 from tallyhouse.sources.landing import read_deliveries
 from tallyhouse.sources.raw import stream_raw
+from tallyhouse.sources.workspace import written_table
 from tallyhouse.streaming import batting, billing, salary_files
 
 JOBS = ("batting", "feed-metrics", "team-efficiency", "salary-files", "budget-alerts", "rolling-spend")
@@ -32,8 +33,10 @@ def start_job(
         case "team-efficiency":
             if curated is None:
                 raise ValueError("team-efficiency needs the folder of the curated tables")
-            feed, salaries = stream_raw(spark, inbox, "batting_feed"), SALARIES.read_curated(spark, curated)
-            return batting.start_team_efficiency(feed, payroll_totals(salaries), team_table(spark, path), **run)
+            # A copy as of the start, since the daily job replaces the files that a running stream would be reading.
+            payroll = written_table(payroll_totals(SALARIES.read_curated(spark, curated)), "payroll")
+            feed = stream_raw(spark, inbox, "batting_feed")
+            return batting.start_team_efficiency(feed, payroll, team_table(spark, path), **run)
         case "salary-files":
             tables = salary_files.salaries_table(spark, path), salary_files.rejects_table(spark, f"{path}-rejected")
             return salary_files.start_salary_ingestion(read_deliveries(spark, inbox, streaming=True), *tables, **run)

@@ -3,8 +3,9 @@
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.plans.datasets import BATTING, SALARIES
 from tests.landing import LEDGER, write_landing
-from tests.support import rows_of
+from tests.support import feed_message, raw_frame, rows_of, salary_line
 
 
 @pytest.fixture(autouse=True)
@@ -45,6 +46,17 @@ def test_salary_files_stream_straight_from_a_drop_folder(spark, tmp_path):
     assert rows_of(stored, "playerid", "salary") == [(" cy ", 5_000_000_000), ("ana", 4_000_000)]
 
 
+def test_a_feed_is_merged_and_streamed_against_curated_tables(spark, tmp_path):
+    curated, feed = f"{tmp_path}/curated", f"{tmp_path}/feed"
+    SALARIES.write_curated(raw_frame(spark, "salaries", [salary_line(salary=500_000)]), curated)
+    raw_frame(spark, "batting_feed", [feed_message(1)]).write.parquet(feed)
+    assert cli.main(["merge", "--feed", feed, "--curated", curated]) == 0
+    assert rows_of(BATTING.read_curated(spark, curated), "playerid", "hr") == [("ana", 1)]
+    folders = ["--inbox", feed, "--lake", f"{tmp_path}/lake", "--curated", curated]
+    assert cli.main(["stream", "team-efficiency", *folders, "--until-drained"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/lake/team-efficiency"), "teamid", "hr_per_million") == [("AAA", 2.0)]
+
+
 def test_every_report_is_listed_with_a_description(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

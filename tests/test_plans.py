@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.plans.costs import queries as costs
 from tallyhouse.plans.datasets import BATTING
 from tallyhouse.plans.efficiency import queries as efficiency
+from tallyhouse.plans.players.factors import home_run_factors
 from tallyhouse.plans.quality import queries as quality
 from tallyhouse.plans.storage import queries as storage
 from tallyhouse.sources.workspace import checkpoint, shared_folder
@@ -58,6 +59,13 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert "ReliableCheckpointRDD" in lineage
 
 
+def test_an_iterative_job_leaves_nothing_cached_that_its_result_needs(spark, cluster_like, odd_dir):
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    factors = home_run_factors(BATTING.clean(spark, odd_dir), passes=2)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+    assert "InMemory" not in final_plan(factors) and not factors.isEmpty()
+
+
 def cluster_session(conf):
     return SimpleNamespace(sparkContext=Mock(master="yarn", **{"getCheckpointDir.return_value": None}), conf=conf)
 
