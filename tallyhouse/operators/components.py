@@ -2,50 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import rows_per_task, salted_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.sources.workspace import checkpoint, written_table
 
+# Under one order a star collapses in two passes; drawing a new one now and then keeps long chains shrinking.
+PASSES_PER_ORDER = 3
+
 
 def connected_components(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
     """One row per ``member`` with the least member it can reach through shared groups, and how many it can reach.
 
     A group with a null column links nobody. First every member merges into one of its groups, which leaves a graph
     of groups without ever pairing a group's members. Each further pass merges a constant share of the remaining
-    nodes, so a chain of length n takes about log n passes. The last few edges, once counted, are merged in one go.
+    nodes, so a chain of length n takes about log n passes.
     """
     memberships = checkpoint(memberships.select(F.col(member).alias("node"), *group))
     rows = memberships.count()
     roots, edges = _merge_into_groups(memberships, group, rows)
-
-    merges = [(roots, rows)]
-    while (remaining := edges.count()) > rows_per_task(edges.sparkSession):
-        roots = _merge_neighbors(edges, seed=len(merges), at_most_nodes=2 * remaining)
-        merges.append((roots, 2 * remaining))
-        for end in ("low", "high"):
-            edges = salted_join(edges, roots.toDF(end, f"{end}_root"), [end])
-        edges = _distinct_edges(edges, "low_root", "high_root")
-    if remaining:
-        merges.append((_merge_remainder(edges), 2 * remaining))
-
-    labels = checkpoint(_follow(merges))
+    labels = written_table(_follow([(roots, rows), *_contract(edges)]), "labels")
     components = labels.groupBy("root").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
     labeled = salted_join(labels, components, ["root"], at_most_rows=rows)
     return labeled.select(F.col("node").alias(member), "component_id", "component_size")
 
 
+def component_roots(links: DataFrame) -> DataFrame:
+    """For each ``node`` that the two columns of ``links`` tie to another, the node that is its component's ``root``."""
+    edges = _distinct_edges(links.toDF("one", "other"), "one", "other")
+    merges = _contract(edges)
+    return _follow(merges) if merges else edges.toDF("node", "root")
+
+
+def merge_rank(node: Column | str, seed: int = 0) -> Column:
+    """The random order in which nodes absorb their neighbors. Stars around their first node need a single pass."""
+    return F.xxhash64(F.lit(seed), node)
+
+
 def _merge_into_groups(memberships: DataFrame, group: Sequence[str], rows: int) -> tuple[DataFrame, DataFrame]:
     """Each member's first group, and the edges from there to its others. A group goes by its least member."""
     linking = memberships.dropna(subset=list(group))
     names = linking.groupBy(*group).agg(F.min("node").alias("name"), F.count("*").alias("size")).where("size > 1")
     named = checkpoint(salted_join(linking, names, group, at_most_rows=rows).select("node", "name"))
     everyone = named.unionByName(memberships.select("node"), allowMissingColumns=True)
-    roots = checkpoint(everyone.groupBy("node").agg(F.coalesce(F.min("name"), "node").alias("root")))
+    roots = written_table(everyone.groupBy("node").agg(F.coalesce(F.min("name"), "node").alias("root")), "roots")
     return roots, _distinct_edges(salted_join(named, roots, ["node"], at_most_rows=rows), "name", "root")
 
 
@@ -55,34 +58,27 @@ def _distinct_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return written_table(ordered.where("low != high").distinct(), "edges")
 
 
+def _contract(edges: DataFrame) -> list[tuple[DataFrame, int]]:
+    """Merge neighbors until no edge is left. Returns each pass's map from node to root, and a bound on its rows."""
+    merges = []
+    while remaining := edges.count():
+        roots = _merge_neighbors(edges, seed=len(merges) // PASSES_PER_ORDER, at_most_nodes=2 * remaining)
+        merges.append((roots, 2 * remaining))
+        for end in ("low", "high"):
+            edges = salted_join(edges, roots.toDF(end, f"{end}_root"), [end], at_most_rows=remaining)
+        edges = _distinct_edges(edges, "low_root", "high_root")
+    return merges
+
+
 def _merge_neighbors(edges: DataFrame, seed: int, at_most_nodes: int) -> DataFrame:
     """Send each node to the first of itself and its neighbors in a random order, and from there once more."""
-    first = f"if(xxhash64({seed}, low) <= xxhash64({seed}, high), low, high) AS first"
-    ends = edges.selectExpr(first, "explode(array(low, high)) AS node")
-    parents = checkpoint(ends.groupBy("node").agg(F.expr(f"min_by(first, xxhash64({seed}, first)) AS parent")))
+    first = F.when(merge_rank("low", seed) <= merge_rank("high", seed), F.col("low")).otherwise(F.col("high"))
+    ends = edges.select(first.alias("first"), F.explode(F.array("low", "high")).alias("node"))
+    parents = ends.groupBy("node").agg(F.min_by("first", merge_rank("first", seed)).alias("parent"))
     grandparents = salted_join(parents, parents.toDF("parent", "root"), ["parent"], at_most_rows=at_most_nodes)
     return written_table(grandparents.select("node", "root"), "roots")
 
 
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over edges that are known to be few, in place of many passes that would be all overhead."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, parent = pa.Table.from_batches(batches), {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = node = parent[parent[node]]
-            return node
-
-        for low, high in zip(table["low"].to_pylist(), table["high"].to_pylist()):
-            parent[root(high)] = root(low)
-        columns = [pa.array(nodes, table["low"].type) for nodes in (list(parent), [root(node) for node in parent])]
-        yield pa.record_batch(columns, names=["node", "root"])
-
-    return edges.coalesce(1).mapInArrow(merge, edges.toDF("node", "root").schema)
-
-
 def _follow(merges: list[tuple[DataFrame, int]]) -> DataFrame:
     """Chain the passes' maps from node to root, starting from the last and smallest."""
     final, _ = merges[-1]
