@@ -31,14 +31,17 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add the fields of the struct ``result`` as columns, in place of any that have their names.
-
-    The struct passes through a generator, so it is computed once per row however later filters use its fields.
-    """
+def with_computed(rows: DataFrame, result: Column) -> tuple[DataFrame, str]:
+    """Add ``result`` under an unused name. A generator keeps Spark from computing it again for each later use."""
     name = unused_name(rows, "result")
-    computed = rows.withColumn(name, F.explode(F.array(result)))
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    return rows.withColumn(name, F.explode(F.array(result))), name
+
+
+def with_fields(rows: DataFrame, result: Column) -> DataFrame:
+    """Add the fields of the struct ``result`` as columns, in place of any that have their names."""
+    computed, name = with_computed(rows, result)
+    fields = computed.schema[name].dataType.names
+    return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def with_found(rows: DataFrame, key: Column, found: DataFrame, columns: Sequence[str]) -> DataFrame:

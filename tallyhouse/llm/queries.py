@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import decode_tokens, encode_texts
 from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.line_dedup import dedupe_lines
+from tallyhouse.llm.near_dedup import near_duplicate_classes
+from tallyhouse.llm.pii import find_pii, fit_pii
+from tallyhouse.llm.pii_candidates import KINDS
+from tallyhouse.llm.pii_examples import surrogate_examples
 from tallyhouse.llm.quality_classifier import fit_quality, score_quality
 from tallyhouse.llm.quality_rules import clean_lines
 from tallyhouse.llm.tables import read_table, tokenizer_file, training_labels
 from tallyhouse.llm.token_counts import count_tokens, word_pieces_of
 from tallyhouse.llm.toxicity import fit_toxicity, tag_toxicity
 from tallyhouse.llm.training import is_held_out
+from tallyhouse.llm.web_archive import archive_pages, archived_pages
+from tallyhouse.sources.workspace import new_folder
 
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
 BPE_FILE, WORD_PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -25,6 +34,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select(*_verdict("toxicity", TOXIC_FROM), "toxic_spans")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that came earlier, exactly or nearly, and the numbers of those lines."""
+    deduped = dedupe_lines(_texts(spark, data_dir))
+    return deduped.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it is read back from WARC archives that store an equal payload once."""
+    folder = new_folder(spark, "archives")
+    archive_pages(read_table(spark, data_dir, "pages"), folder, datetime.now(timezone.utc))
+    return archived_pages(spark, folder).drop("url", "payload")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good text, learnt from the labels that are not held out."""
     docs = _texts(spark, data_dir)
@@ -32,6 +54,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_verdict("quality", GOOD_FROM))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's count of certain spans by kind, their digest, and all its spans with the model's additions."""
+
+    def listed(spans: str) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    found = find_pii(_texts(spark, data_dir), fit_pii(surrogate_examples(spark)))
+    counts = [F.expr(f"bigint(size(filter(base_spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in KINDS]
+    spans = F.concat_ws(",", listed("pii_spans")).alias("spans")
+    return found.select("doc_id", *counts, _digest(listed("base_spans")).alias("base_sha256"), spans)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    classes = near_duplicate_classes(_texts(spark, data_dir))
+    return classes.select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+
+
 def cleaning_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, the lines that cleaning removes, and whether it is kept."""
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]

@@ -7,14 +7,16 @@ gives each word's marginal; runs of likely words are the spans, and the marginal
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import Words, combine, lists_of, per_block, text_blocks
-from tallyhouse.llm.frames import text_of, with_fields
+from tallyhouse.llm.frames import text_of, with_computed, with_fields
 from tallyhouse.llm.training import Sample, SampleBound, fit_logistic, labelled_sample, sigmoid
 
 FEATURE_BITS = 22
@@ -81,7 +83,7 @@ class Tagger:
     coupling: float = 0.0
 
     def marginals(self, chain: Chain) -> tuple[np.ndarray, np.ndarray]:
-        scores = self.weights[chain.features].sum(axis=0, dtype=np.float64) + self.bias
+        scores = sum(map(self.weights.take, chain.features), np.full(len(chain.owners), self.bias))
         return forward_backward(scores, chain.follows * self.coupling)
 
 
@@ -97,7 +99,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     bound: SampleBound = SampleBound(),
-    steps: int = 300,
+    steps: int = 150,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
@@ -105,7 +107,7 @@ def fit_toxicity(
 
     If ``labels`` has ``spans``, arrays of ``(start, end)`` in code points, the words that start in them are the toxic
     tokens. Otherwise token labels are inferred: the words of toxic documents that bear a feature which is all but
-    absent from clean ones. Null labels are ignored, and without any label every text scores 0.5.
+    absent from clean ones. Null labels are ignored, and without any toxic label every text scores near 0.
     """
     annotated = "spans" in labels.columns
     labels = labels.select(id_column, "label", *["spans"] * annotated)
@@ -113,7 +115,8 @@ def fit_toxicity(
     chains, tags = _tags_from_spans(sample) if annotated else _tags_from_cues(sample)
     tagger = _fit_tagger(chains, tags, steps)
     evidence = [_evidence(chain, tagger.marginals(chain)[0]) for chain in chains]
-    calibration = fit_logistic(np.vstack([np.empty((0, 3)), *evidence]), sample.labels, penalty=0.3)
+    # An empty text joins the sample as a clean one, so that lack of evidence never reads as toxic.
+    calibration = fit_logistic(np.vstack([np.zeros(3), *evidence]), np.append(0, sample.labels), penalty=0.3)
     calibration[-1] += sample.prior_shift
     return ToxicityModel(tagger, calibration)
 
@@ -124,7 +127,16 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text
     A null, empty or wordless text has no spans and the score of a text without evidence. Nothing is shuffled, and
     a score depends on its text alone. The package's docstring covers repeated rows and clashing columns.
     """
+    return with_fields(docs, _tagged(text_of(text_column), model))
 
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_column: str = "text") -> DataFrame:
+    """The rows whose toxicity is under ``threshold``, unchanged."""
+    tagged, result = with_computed(docs, _tagged(text_of(text_column), model))
+    return tagged.where(F.col(result)["toxicity"] < threshold).drop(result)
+
+
+def _tagged(text: Column, model: ToxicityModel) -> Column:
     def tag(texts: list[str]) -> dict:
         words = Words(texts)
         chain = Chain.of(words)
@@ -139,8 +151,7 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text
             "toxic_spans": lists_of(spans, np.bincount(words.owners[first], minlength=len(texts))),
         }
 
-    tagged = per_block(tag, "toxicity double, toxic_spans array<struct<start: long, end: long>>")
-    return with_fields(docs, tagged(text_of(text_column)))
+    return per_block(tag, "toxicity double, toxic_spans array<struct<start: long, end: long>>")(text)
 
 
 def _evidence(chain: Chain, marginals: np.ndarray) -> np.ndarray:
@@ -213,17 +224,22 @@ def _likelihood_ratio(hits: np.ndarray, misses: np.ndarray, chance: float) -> np
 def _fit_tagger(chains: list[Chain], tags: list[np.ndarray], steps: int, rate: float = 0.7) -> Tagger:
     """Maximize the conditional likelihood of the tags by AdaGrad, a block of texts per step."""
     tagger = Tagger(np.zeros(2**FEATURE_BITS, np.float32))
-    squares, gradient, shared_squares = np.ones_like(tagger.weights), np.zeros_like(tagger.weights), np.ones(2)
-    for step in range(steps if chains else 0):
-        chain, toxic = chains[step % len(chains)], tags[step % len(chains)]
-        marginals, pairs = tagger.marginals(chain)
-        errors, touched = (toxic - marginals).astype(np.float32), chain.features.ravel()
-        np.add.at(gradient, touched, np.tile(errors, len(chain.features)))
-        slopes, gradient[touched] = gradient[touched], 0
-        squares[touched] = seen = squares[touched] + slopes**2
-        tagger.weights[touched] += rate * slopes / np.sqrt(seen)
+    squares, shared_squares = np.ones_like(tagger.weights), np.ones(2)
+    blocks = [(*_renumbered(chain), toxic) for chain, toxic in zip(chains, tags)]
+    for used, chain, toxic in islice(cycle(blocks), steps):
+        marginals, pairs = replace(tagger, weights=tagger.weights[used]).marginals(chain)
+        errors = toxic - marginals
+        slopes = sum(np.bincount(features, errors, len(used)) for features in chain.features)
+        squares[used] = seen = squares[used] + slopes**2
+        tagger.weights[used] += rate * slopes / np.sqrt(seen)
 
         shared = np.array([errors.sum(), ((toxic & np.roll(toxic, 1)) - pairs)[chain.follows].sum()])
         shared_squares += shared**2
         tagger.bias, tagger.coupling = [tagger.bias, tagger.coupling] + rate * shared / np.sqrt(shared_squares)
     return tagger
+
+
+def _renumbered(chain: Chain) -> tuple[np.ndarray, Chain]:
+    """The features that a chain uses, and the chain over just those, so that a step touches no other weight."""
+    used, features = np.unique(chain.features, return_inverse=True)
+    return used, replace(chain, features=features.astype(np.min_scalar_type(len(used))))
