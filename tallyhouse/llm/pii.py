@@ -41,16 +41,16 @@ class PiiModel:
 def fit_pii(examples: DataFrame, precision: float = 0.98, max_candidates: int = 50_000) -> PiiModel:
     """Fit on at most ``max_candidates`` of the candidates in ``text``, given its true ``(kind, start, end)`` ``spans``.
 
-    A candidate is right if it is one of them or a base span. Two thirds of the sample grow the trees. The rest
+    A candidate is right if it lies in one of them or a base span. Two thirds of the sample grow the trees. The rest
     calibrates them, and sets each kind's threshold at the least probability from 0.5 on that reaches ``precision``.
     """
     found = with_fields(examples.select(text_of("text").alias("text"), "spans"), _proposals(F.col("text")))
     candidates = found.select("text", "spans", "base_spans", F.inline("pii_spans"))
 
-    def is_same(span: Column) -> Column:
-        return (span["start"] == F.col("start")) & (span["end"] == F.col("end"))
+    def covers(span: Column) -> Column:
+        return (span["start"] <= F.col("start")) & (F.col("end") <= span["end"])
 
-    right = F.coalesce(F.exists("spans", is_same), F.lit(False)) | F.exists("base_spans", is_same)
+    right = F.coalesce(F.exists("spans", covers), F.lit(False)) | F.exists("base_spans", covers)
     drawn = candidates.select(F.xxhash64("text", "start", "end", "kind").alias("turn"), "kind", right.alias("right"), "features")
     sample = drawn.orderBy("turn").limit(max_candidates).collect()
     if not sample:

@@ -68,7 +68,9 @@ CLUES_BEFORE = (
     r"[=#/$]$",
 )
 CLUES_AFTER = (r"^[.,/-]\d", r"^ \d", r"^/")
-COUNTED_CHARACTERS = (r"(?s).", r"\d", r"[A-Za-z]", r"\d+", r" ", r"-", r"\.", r":")
+
+# What is counted in a candidate: characters, letters, digits, their groups, those in the first and last, separators.
+COUNTED = (r"(?s).", r"[A-Za-z]", r"\d", r"\d+", r"(?:^\D*|\G)\d", r"\d(?=\d*$)", r" ", r"-", r"\.", r":")
 
 
 def base_spans(text: Column) -> Column:
@@ -86,7 +88,7 @@ def candidate_spans(text: Column) -> Column:
         features = [
             match["kind"],
             (luhn_sum(value) % 10 == 0).cast("int"),
-            *[F.regexp_count(value, F.lit(pattern)) for pattern in COUNTED_CHARACTERS],
+            *[F.regexp_count(value, F.lit(pattern)) for pattern in COUNTED],
             *[place.rlike(pattern).cast("int") for place, patterns in clues for pattern in patterns],
         ]
         return record(start=match["start"], kind=match["kind"], end=match["end"], features=F.array(*features))

@@ -23,7 +23,7 @@ PERSONAL = {
         ("~[.]~[.]~[.]~", "~.~.~[.]~", "~ dot ~ dot ~ dot ~", "~.~.~.~", "2%%%:%%%::%%:%", "2%%%:%%%%:%:%%:%%%%:%%%:%:%%"),
     ),
     "card": (
-        ("", "", "card ", "Visa: ", "Kreditkarte ", "4##############! ", "+1 (###) ###-#### "),
+        ("", "", "card ", "Visa: ", "Kreditkarte "),
         ("4###########!", "5##############!", "###############!", "4###.####.####.###!", "5### #### #### ###!", "37##-######-####!"),
     ),
     "phone": (
@@ -51,7 +51,10 @@ HARMLESS = (
     (("", "is ", "now "), ("* at *.com", "* at www.*.org", "* at *.*", "* at *.net/*", "* at #.##", "* at *.*.*", "* at *.##")),
 )
 
-ENDINGS = ("", ".", ", * *.", " * *", "\n*", " 4##############! *")
+ENDINGS = ("", ".", ", * *.", " * *", "\n*")
+
+# One value in five is followed by a card number, which the base patterns would run together with it.
+NEIGHBORS = ("", "", "", "", " ###############!")
 
 
 def surrogate_examples(spark: SparkSession, rows: int = 6_000) -> DataFrame:
@@ -62,12 +65,14 @@ def surrogate_examples(spark: SparkSession, rows: int = 6_000) -> DataFrame:
     templates = F.array(
         F.concat(F.lit("* * "), _one_of(F.split(group[1], r"\|"), "lead")),
         _one_of(F.split(group[2], r"\|"), "format"),
+        _one_of(F.lit(list(NEIGHBORS)), "neighbor"),
         _one_of(F.lit(list(ENDINGS)), "ending"),
     )
     drawn = spark.range(rows).select(group[0].alias("kind"), F.transform(templates, _filled).alias("parts"))
-    start, kind = F.length(F.col("parts")[0]), F.col("kind")
-    span = record(kind=kind, start=start, end=start + F.length(F.col("parts")[1]))
-    return drawn.select(F.concat_ws("", "parts").alias("text"), F.when(kind != "", F.array(span)).alias("spans"))
+    start, end, last = (F.length(F.concat_ws("", F.slice("parts", 1, count))) for count in (1, 2, 3))
+    spans = F.array(record(kind=F.col("kind"), start=start, end=end), record(kind=F.lit("card"), start=end + 1, end=last))
+    personal = F.filter(spans, lambda span: (span["kind"] != "") & (span["start"] < span["end"]))
+    return drawn.select(F.concat_ws("", "parts").alias("text"), personal.alias("spans"))
 
 
 def _one_of(choices: Column, purpose: str) -> Column:

@@ -25,6 +25,8 @@ SUFFIX_LENGTH = 4
 
 # A feature marks toxic words if it is this many times as frequent in toxic documents, at this log-likelihood ratio.
 CUE_ENRICHMENT, CUE_EVIDENCE = 12.0, 13.0
+# A word's context is the two words this far from it, which lie outside most set phrases.
+CONTEXT_REACH = 3
 
 
 def word_features(words: Words) -> np.ndarray:
@@ -43,7 +45,7 @@ def forward_backward(scores: np.ndarray, couplings: np.ndarray) -> tuple[np.ndar
     alone, tie = np.exp(np.clip(scores, -40, 40)), np.exp(couplings)
     forward = _chain_odds(alone * tie, alone, np.ones_like(alone))
     backward = _chain_odds((alone * np.roll(tie, -1))[::-1], alone[::-1], np.ones_like(alone))[::-1]
-    odds, before = forward * backward / alone, np.roll(forward, 1)
+    odds, before = forward * backward / alone, np.append(0, forward)[:-1]
     both = tie * before * backward
     return odds / (1 + odds), both / (1 + before + backward + both)
 
@@ -183,11 +185,13 @@ def _tags_from_cues(sample: Sample) -> tuple[list[Chain], list[np.ndarray]]:
         own, labels = np.split(labels, [len(words.counts)])
         chains.append(Chain.of(words))
         in_toxic.append(own[words.owners] == 1)
-        contexts.append(combine(np.roll(words.hashes(), 1), words.hashes()).astype(np.uint32) + in_toxic[-1])
+        hashes = words.hashes()
+        around = combine(np.roll(hashes, CONTEXT_REACH), np.roll(hashes, -CONTEXT_REACH))
+        contexts.append(combine(around, hashes).astype(np.uint32) + in_toxic[-1])
     if not chains:
         return [], []
 
-    # A word counts once for each word that it follows, so copies of one toxic document don't incriminate its words.
+    # A word counts once in each context, so that copies of one toxic document don't incriminate all its words.
     novel = np.zeros(sum(map(len, contexts)), bool)
     novel[np.unique(np.concatenate(contexts), return_index=True)[1]] = True
     novel = np.split(novel, np.cumsum([len(part) for part in contexts])[:-1])

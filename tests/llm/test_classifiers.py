@@ -30,7 +30,7 @@ def test_marginals_are_those_of_summing_over_all_taggings(length):
     scores, couplings = np.random.default_rng(length).normal(0, 3, (2, length))
     couplings[[0, length // 2]] = 0
     taggings = np.array(list(product([0, 1], repeat=length)))
-    pairs = taggings * np.roll(taggings, 1, axis=1)
+    pairs = taggings * np.pad(taggings, [(0, 0), (1, 0)])[:, :-1]
     weights = np.exp(taggings @ scores + pairs @ couplings)
     assert np.allclose(forward_backward(scores, couplings), [weights @ taggings, weights @ pairs] / weights.sum())
 
