@@ -66,23 +66,11 @@ class ByteBpe:
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text("utf-8")
         spec = json.loads(self._definition)
-        splitter = spec["pre_tokenizer"] or {}
-        plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-        added = [token["content"] for token in spec["added_tokens"]]
-        spacious = any(token["lstrip"] or token["rstrip"] for token in spec["added_tokens"])
-        if spec["model"]["type"] != "BPE" or spec["normalizer"] or not plain or spacious or re.search(r"\s", "".join(added)):
-            raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer, so chunk joins can't be repaired")
-        self._added = added
-
-    @cached_property
-    def token_bytes(self) -> list[bytes]:
-        """The bytes of each id. The file writes printable bytes as themselves and numbers the others from 256."""
-        spec = json.loads(self._definition)
-        hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-        revealed = dict(enumerate(hidden, 256))
-        by_id = {at: token.translate(revealed).encode("latin-1") for token, at in spec["model"]["vocab"].items()}
-        by_id |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
-        return [by_id.get(at, b"") for at in range(max(by_id) + 1)]
+        if not _is_plain_byte_bpe(spec):
+            raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer, so joins can't be repaired")
+        self._added = [token["content"] for token in spec["added_tokens"]]
+        self._pieces = pa.array([*_token_bytes(spec), b""], pa.binary())
+        self._merged = np.array([spec["model"]["vocab"]["".join(pair).replace(" ", "")] for pair in spec["model"]["merges"]])
 
     @cached_property
     def _general(self) -> Tokenizer:
@@ -94,12 +82,10 @@ class ByteBpe:
     @cached_property
     def _quick(self) -> tiktoken.Encoding | None:
         """An encoder several times as fast, which takes ids for merge ranks; None if this file's ids aren't that."""
-        model = json.loads(self._definition)["model"]
-        merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
-        if merged != sorted(merged):
+        if (np.diff(self._merged) < 0).any():
             return None
-        ordinary = set(merged)
-        ranks = {token: at for at, token in enumerate(self.token_bytes) if len(token) == 1 or at in ordinary}
+        merged = set(self._merged.tolist())
+        ranks = {piece: at for at, piece in enumerate(self._pieces.to_pylist()) if len(piece) == 1 or at in merged}
         return tiktoken.Encoding("chunks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
@@ -109,6 +95,13 @@ class ByteBpe:
             return array("i", self._general.encode(text, add_special_tokens=False).ids).tobytes()
         return array("i", self._quick.encode_ordinary(text)).tobytes()
 
+    def decode(self, token_ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids."""
+        ids, unknown = token_ids.flatten().fill_null(-1).to_numpy(), len(self._pieces) - 1
+        pieces = self._pieces.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+        joined = pc.binary_join(lists_of(pieces, pc.list_value_length(token_ids).fill_null(0).to_numpy()), b"")
+        return [text.decode(errors="replace") for text in joined.to_pylist()]
+
 
 def content_defined_chunks(texts: list[str], reuse: ChunkReuse) -> list[list[str]]:
     """Cut each text after every window whose rolling hash is small, and wherever a chunk reaches its limit."""
@@ -155,12 +148,17 @@ def shared_chunks(docs: DataFrame, reuse: ChunkReuse = ChunkReuse(), text_column
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_file: str, reuse: ChunkReuse = ChunkReuse(), text_column: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    reuse: ChunkReuse = ChunkReuse(),
+    round_trip: bool = False,
+    text_column: str = "text",
 ) -> DataFrame:
     """Add ``token_ids``: exactly the ids of the whole text, without truncation, padding or special tokens around it.
 
-    A special token that is spelled out in a text gets its id. A null or empty text has no ids. Texts are never
-    shuffled. The package's docstring covers repeated rows and clashing columns.
+    With ``round_trip``, the same task also adds the ``decoded_text`` of ``decode_tokens``. A special token that is
+    spelled out in a text gets its id. A null or empty text has no ids. Texts are never shuffled. The package's
+    docstring covers repeated rows and clashing columns.
     """
     tokenizer = ByteBpe(tokenizer_file)
 
@@ -176,9 +174,11 @@ def encode_texts(
         if len(recent) > reuse.task_chunks:
             recent.clear()
         packed = [_joined(tokenizer, chunks, shared.value, recent) for chunks in content_defined_chunks(texts, reuse)]
-        return {"token_ids": lists_of(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])}
+        token_ids = lists_of(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
+        return {"token_ids": token_ids, "decoded_text": tokenizer.decode(token_ids) if round_trip else None}
 
-    return with_fields(docs, per_block(encode, "token_ids array<int>")(text_of(text_column)))
+    fields = "token_ids array<int>, decoded_text string" if round_trip else "token_ids array<int>"
+    return with_fields(docs, per_block(encode, fields)(text_of(text_column)))
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_file: str, ids_column: str = "token_ids") -> DataFrame:
@@ -186,20 +186,32 @@ def decode_tokens(encoded: DataFrame, tokenizer_file: str, ids_column: str = "to
 
     Null ids and ids outside the vocabulary are skipped; a null or empty array gives an empty text.
     """
-    pieces = pa.array([*ByteBpe(tokenizer_file).token_bytes, b""], pa.binary())
+    tokenizer = ByteBpe(tokenizer_file)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes = pc.list_value_length(batch).fill_null(0)
-            for start, end in block_ranges(sizes):
-                ids = batch[start:end].flatten().fill_null(-1).to_numpy()
-                tokens = pieces.take(np.where((ids >= 0) & (ids < len(pieces)), ids, len(pieces) - 1))
-                joined = pc.binary_join(lists_of(tokens, sizes[start:end].to_numpy()), b"")
-                yield pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+            for start, end in block_ranges(pc.list_value_length(batch)):
+                yield pa.array(tokenizer.decode(batch[start:end]), pa.string())
 
     return encoded.withColumn("decoded_text", F.arrow_udf(decode, "string")(F.col(quoted(ids_column))))
 
 
+def _is_plain_byte_bpe(spec: dict) -> bool:
+    """Whether nothing in a tokenizer but its split pattern looks at white space."""
+    splitter = spec["pre_tokenizer"] or {}
+    splits_plainly = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    spacious = any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in spec["added_tokens"])
+    return spec["model"]["type"] == "BPE" and splits_plainly and not spec["normalizer"] and not spacious
+
+
+def _token_bytes(spec: dict) -> list[bytes]:
+    """The bytes of each id. The file writes printable bytes as themselves and numbers the others from 256."""
+    hidden = dict(enumerate((byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()), 256))
+    by_id = {at: token.translate(hidden).encode("latin-1") for token, at in spec["model"]["vocab"].items()}
+    by_id |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+    return [by_id.get(at, b"") for at in range(max(by_id) + 1)]
+
+
 def _encode_chunk(tokenizer: ByteBpe, chunk: str) -> tuple[int, int, bytes]:
     """The start, end and ids of the part of a chunk that is encoded alike in any surroundings."""
     agreed = AGREED_PART.search(chunk)

@@ -105,8 +105,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids``, with the count and digests by which a reader can check them."""
-    path = tokenizer_file(BPE_FILE, tokenizer_dir)
-    return decode_tokens(encode_texts(docs, path), path).select(
+    return encode_texts(docs, tokenizer_file(BPE_FILE, tokenizer_dir), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),

@@ -33,8 +33,9 @@ def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, path, reuse):
     texts += [*ODD_TEXTS, " " * 9_000, prose(0, 30_000), *[f"{prose(seed)} {prose(0, 400)}" for seed in range(9)]]
     tokenizer = Tokenizer.from_file(path)
     expected = [(tokenizer.encode(text or "", add_special_tokens=False).ids, text or "") for text in texts]
-    result = decode_tokens(encode_texts(documents(spark, texts), path, reuse), path)
+    result = encode_texts(documents(spark, texts), path, reuse, round_trip=True)
     assert by_id(result, "token_ids", "decoded_text") == expected
+    assert by_id(decode_tokens(result.drop("decoded_text"), path), "token_ids", "decoded_text") == expected
 
 
 def test_the_quick_encoder_agrees_on_every_character_that_it_is_given(path):
