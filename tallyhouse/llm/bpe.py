@@ -70,7 +70,8 @@ class ByteBpe:
             raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer, so joins can't be repaired")
         self._added = [token["content"] for token in spec["added_tokens"]]
         self._pieces = pa.array([*_token_bytes(spec), b""], pa.binary())
-        self._merged = np.array([spec["model"]["vocab"]["".join(pair).replace(" ", "")] for pair in spec["model"]["merges"]])
+        ids, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        self._merged = np.array([ids["".join(pair).replace(" ", "")] for pair in merges])
 
     @cached_property
     def _general(self) -> Tokenizer:
@@ -167,8 +168,8 @@ def encode_texts(
 
     once = per_block(encode_chunks, "start int, end int, ids binary")(F.col("chunk"))
     encoded = with_fields(shared_chunks(docs, reuse, text_column), once).collect()
-    shared = docs.sparkSession.sparkContext.broadcast({chunk: (start, end, bytes(ids)) for chunk, start, end, ids in encoded})
-    recent = {}
+    by_chunk = {chunk: (start, end, bytes(ids)) for chunk, start, end, ids in encoded}
+    shared, recent = docs.sparkSession.sparkContext.broadcast(by_chunk), {}
 
     def encode(texts: list[str]) -> dict:
         if len(recent) > reuse.task_chunks:
@@ -198,9 +199,9 @@ def decode_tokens(encoded: DataFrame, tokenizer_file: str, ids_column: str = "to
 
 def _is_plain_byte_bpe(spec: dict) -> bool:
     """Whether nothing in a tokenizer but its split pattern looks at white space."""
-    splitter = spec["pre_tokenizer"] or {}
+    splitter, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
     splits_plainly = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    spacious = any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in spec["added_tokens"])
+    spacious = any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
     return spec["model"]["type"] == "BPE" and splits_plainly and not spec["normalizer"] and not spacious
 
 

@@ -114,7 +114,9 @@ def _windows(texts: DataFrame, owner: str, longest: int) -> DataFrame:
     )
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, id_column: str, text_column: str) -> DataFrame:
+def _hits(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, id_column: str, text_column: str
+) -> DataFrame:
     """One row for each document in which a benchmark window occurs."""
     items = _with_word_hashes(benchmark, F.col("item_id"), text_of("text"))
     items = items.withColumn("length", F.least(F.size("words"), F.lit(rule.window))).where("length > 0")

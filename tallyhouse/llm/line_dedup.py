@@ -27,7 +27,7 @@ NOT_BLANK = r"\S"
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Two lines are alike if they are equal, or have ``min_length`` characters each and are ``max_edits`` apart at most.
+    """Two lines are alike if they are equal, or have ``min_length`` characters each and are within ``max_edits``.
 
     An edit inserts, deletes or replaces a code point. Among shorter lines, two edits would make any two words alike.
     """
@@ -205,7 +205,8 @@ def _rebuilt(text_column: str, kept: str) -> Column:
 
         def result(positions: Column) -> Column:
             remaining = F.when(text.isNotNull(), F.concat_ws("\n", F.transform(positions, lambda at: lines[at])))
-            return record(**{text_column: remaining}, n_lines=F.size(lines), removed_lines=F.array_except(every, positions))
+            removed = F.array_except(every, positions)
+            return record(**{text_column: remaining}, n_lines=F.size(lines), removed_lines=removed)
 
         return let(staying, result)
 

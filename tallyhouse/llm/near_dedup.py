@@ -136,7 +136,9 @@ def dart_signatures(sets: list[tuple[np.ndarray, np.ndarray]], coordinates: int)
     return earliest
 
 
-def _classes(docs: DataFrame, resemblance: Resemblance, block: BlockSize, id_column: str, text_column: str) -> DataFrame:
+def _classes(
+    docs: DataFrame, resemblance: Resemblance, block: BlockSize, id_column: str, text_column: str
+) -> DataFrame:
     """One row per ``doc``, with the ``first`` document and the ``class_size`` of its class."""
     texts = docs.select(document_key(id_column, text_column).alias("doc"), text_of(text_column).alias("text"))
     digests = {"high": F.col("doc.version"), "low": F.xxhash64(F.lit(1), "text"), "size": F.octet_length("text")}
@@ -168,7 +170,10 @@ def _signature(resemblance: Resemblance) -> Column:
         worded = signatures[:, 0] != NO_DART
         hashed = combine(signatures, np.arange(resemblance.coordinates))
         bands = hashed[worded].reshape(-1, resemblance.band_rows).sum(axis=1)
-        return {"bands": lists_of(bands.view(np.int64), worded * resemblance.bands), "sketch": list(map(bytes, hashed.astype(np.uint8)))}
+        return {
+            "bands": lists_of(bands.view(np.int64), worded * resemblance.bands),
+            "sketch": list(map(bytes, hashed.astype(np.uint8))),
+        }
 
     return per_block(sign, "bands array<long>, sketch binary")(F.col("text"))
 

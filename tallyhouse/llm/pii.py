@@ -20,6 +20,7 @@ from tallyhouse.llm.pii_candidates import ANY_CLUE, KINDS, base_spans, candidate
 from tallyhouse.llm.training import fit_logistic, sigmoid
 
 UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
+ACCEPT_NOTHING = 2.0
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,8 @@ class PiiModel:
         """A SQL condition on the candidate span of that name."""
         margin = " + ".join(tree.as_sql(f"{candidate}.features") for tree in self.trees)
         thresholds = ", ".join(f"{threshold!r}D" for threshold in self.thresholds)
-        return f"1 / (1 + exp(-({self.slope!r}D * ({margin}) + {self.intercept!r}D))) >= array({thresholds})[{candidate}.kind]"
+        log_odds = f"{self.slope!r}D * ({margin}) + {self.intercept!r}D"
+        return f"1 / (1 + exp(-({log_odds}))) >= array({thresholds})[{candidate}.kind]"
 
 
 def fit_pii(examples: DataFrame, precision: float = 0.98, max_candidates: int = 50_000) -> PiiModel:
@@ -51,7 +53,8 @@ def fit_pii(examples: DataFrame, precision: float = 0.98, max_candidates: int =
         return (span["start"] <= F.col("start")) & (F.col("end") <= span["end"])
 
     right = F.coalesce(F.exists("spans", covers), F.lit(False)) | F.exists("base_spans", covers)
-    drawn = candidates.select(F.xxhash64("text", "start", "end", "kind").alias("turn"), "kind", right.alias("right"), "features")
+    turn = F.xxhash64("text", "start", "end", "kind")
+    drawn = candidates.select(turn.alias("turn"), "kind", right.alias("right"), "features")
     sample = drawn.orderBy("turn").limit(max_candidates).collect()
     if not sample:
         raise ValueError("The examples hold nothing that could be personal data")
@@ -86,7 +89,8 @@ def redact_pii(found: DataFrame, text_column: str = "text") -> DataFrame:
     def rewritten(wide: Column) -> Column:
         # Four bytes to a code point make a slice cost its own length, and not that of the text before it.
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(UTF32_BYTE_ORDER_MARK), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
+            piece = wide.substr(4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(UTF32_BYTE_ORDER_MARK), piece), "UTF-32")
 
         def up_to(span: Column, reached: Column) -> Column:
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
@@ -95,7 +99,8 @@ def redact_pii(found: DataFrame, text_column: str = "text") -> DataFrame:
         pieces = F.zip_with(spans, preceding(spans["end"], F.greatest), up_to)
         return F.concat_ws("", pieces, between(F.array_max(spans["end"]), F.length(text)))
 
-    return found.withColumn(text_column, F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), rewritten)).otherwise(text))
+    redacted = let(F.encode(text, "UTF-32"), rewritten)
+    return found.withColumn(text_column, F.when(F.size(spans) > 0, redacted).otherwise(text))
 
 
 def _proposals(text: Column) -> Column:
@@ -104,24 +109,31 @@ def _proposals(text: Column) -> Column:
 
 
 def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    levels = (np.arange(50, 101) / 100).tolist()
-    return next((level for level in levels if labels[chances >= level].sum() >= precision * (chances >= level).sum()), 2.0)
+    def is_precise(level: float) -> bool:
+        accepted = labels[chances >= level]
+        return accepted.sum() >= precision * len(accepted)
+
+    return next(filter(is_precise, (percent / 100 for percent in range(50, 101))), ACCEPT_NOTHING)
 
 
 def _with_additions(base: Column, accepted: Column) -> Column:
     def ranked(spans: Column, added: bool) -> Column:
         def entry(span: Column) -> Column:
-            return record(start=span["start"], added=F.lit(added), longest=-span["end"], kind=span["kind"], end=span["end"])
+            order = {"start": span["start"], "added": F.lit(added), "longest": -span["end"]}
+            return record(**order, kind=span["kind"], end=span["end"])
 
         return F.transform(spans, entry)
 
     def useful(spans: Column) -> Column:
         reached = preceding(spans["end"], F.greatest)
-        return let(reached, lambda before: F.filter(spans, lambda span, at: ~span["added"] | (span["end"] > before[at])))
+        return let(reached, lambda ends: F.filter(spans, lambda span, at: ~span["added"] | (span["end"] > ends[at])))
 
     return let(F.sort_array(F.concat(ranked(base, added=False), ranked(accepted, added=True))), useful)
 
 
 def _named(spans: Column) -> Column:
-    ordered = F.sort_array(F.transform(spans, lambda span: record(start=span["start"], kind=span["kind"], end=span["end"])))
-    return F.transform(ordered, lambda span: record(kind=F.lit(list(KINDS))[span["kind"]], start=span["start"], end=span["end"]))
+    def named(span: Column) -> Column:
+        return record(kind=F.lit(list(KINDS))[span["kind"]], start=span["start"], end=span["end"])
+
+    by_start = F.transform(spans, lambda span: record(start=span["start"], kind=span["kind"], end=span["end"]))
+    return F.transform(F.sort_array(by_start), named)

@@ -107,7 +107,8 @@ def _matches(text: Column, patterns: tuple[tuple[int, str], ...]) -> Column:
     """Every match with its place in code points, found from the lengths of the matches and the gaps between them."""
 
     def search(kind: int, pattern: str) -> Callable[[Column], Column]:
-        return lambda values: record(kind=F.lit(kind), values=values, gaps=F.when(F.size(values) > 0, F.split(text, pattern)))
+        gaps = F.split(text, pattern)
+        return lambda values: record(kind=F.lit(kind), values=values, gaps=F.when(F.size(values) > 0, gaps))
 
     def placed(found: Column) -> Column:
         values, gaps = found["values"], found["gaps"]
@@ -115,7 +116,10 @@ def _matches(text: Column, patterns: tuple[tuple[int, str], ...]) -> Column:
 
         def match(passed: Column, at: Column) -> Column:
             start = passed + F.length(gaps[at])
-            around = {"before": gaps[at].substr(-CONTEXT_BEFORE, CONTEXT_BEFORE), "after": gaps[at + 1].substr(1, CONTEXT_AFTER)}
+            around = {
+                "before": gaps[at].substr(-CONTEXT_BEFORE, CONTEXT_BEFORE),
+                "after": gaps[at + 1].substr(1, CONTEXT_AFTER),
+            }
             return record(kind=found["kind"], start=start, end=start + F.length(values[at]), value=values[at], **around)
 
         return F.transform(preceding(steps, lambda one, other: one + other), match)
@@ -126,9 +130,9 @@ def _matches(text: Column, patterns: tuple[tuple[int, str], ...]) -> Column:
 
 
 def _is_valid(kind: Column, value: Column) -> Column:
-    digits = F.regexp_count(value, F.lit("[0-9]"))
+    digits, parts = F.regexp_count(value, F.lit("[0-9]")), F.split(value, r"\.")
     return (
-        F.when(kind == IP, F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False))))
+        F.when(kind == IP, F.forall(parts, lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False))))
         .when(kind == CARD, digits.between(14, 19) & (luhn_sum(value) % 10 == 0))
         .when(kind == PHONE, digits.between(10, 15))
         .otherwise(True)

@@ -20,11 +20,25 @@ PERSONAL = {
     ),
     "ip": (
         ("", "IP ", "login from ", "host: ", "client "),
-        ("~[.]~[.]~[.]~", "~.~.~[.]~", "~ dot ~ dot ~ dot ~", "~.~.~.~", "2%%%:%%%::%%:%", "2%%%:%%%%:%:%%:%%%%:%%%:%:%%"),
+        (
+            "~[.]~[.]~[.]~",
+            "~.~.~[.]~",
+            "~ dot ~ dot ~ dot ~",
+            "~.~.~.~",
+            "2%%%:%%%::%%:%",
+            "2%%%:%%%%:%:%%:%%%%:%%%:%:%%",
+        ),
     ),
     "card": (
         ("", "", "card ", "Visa: ", "Kreditkarte "),
-        ("4###########!", "5##############!", "###############!", "4###.####.####.###!", "5### #### #### ###!", "37##-######-####!"),
+        (
+            "4###########!",
+            "5##############!",
+            "###############!",
+            "4###.####.####.###!",
+            "5### #### #### ###!",
+            "37##-######-####!",
+        ),
     ),
     "phone": (
         ("", "call ", "Tel. ", "phone: ", "mobile "),
@@ -41,14 +55,20 @@ PERSONAL_IN_CONTEXT = {
 
 # Numbers and phrases that look alike and are not personal.
 HARMLESS = (
-    (("", "order ", "tracking ", "ISBN ", "id=", "total $"), ("16########", "##########", "978##########", "1###############")),
+    (
+        ("", "order ", "tracking ", "ISBN ", "id=", "total $"),
+        ("16########", "##########", "978##########", "1###############"),
+    ),
     (("", "serial ", "invoice "), ("################", "####-####-####-####", "0### #######", "#############")),
     (("part ", "ref. ", "serial ", "order "), ("###-###-####", "4##############!", "0# ## ## ##")),
     (("", "on ", "since "), ("0#.0#.20##", "0#/1#/19##", "0#-0#-20##", "0.####", "00.##", "(19##) ###-###")),
     (("", "at ", "time ", "MAC "), ("1#:3#:2#", "0#:1#:4#", "%%:%%:%%:%%:%%:%%")),
     (("version ", "release ", "section ", "build "), ("#.#.#.#", "#.##.#.~")),
     (("", "see "), ("#.#.#.#.#.#", "~.9##.~.4##", "7##.~.~.~", "#.#.#.3##")),
-    (("", "is ", "now "), ("* at *.com", "* at www.*.org", "* at *.*", "* at *.net/*", "* at #.##", "* at *.*.*", "* at *.##")),
+    (
+        ("", "is ", "now "),
+        ("* at *.com", "* at www.*.org", "* at *.*", "* at *.net/*", "* at #.##", "* at *.*.*", "* at *.##"),
+    ),
 )
 
 ENDINGS = ("", ".", ", * *.", " * *", "\n*")
@@ -70,7 +90,8 @@ def surrogate_examples(spark: SparkSession, rows: int = 6_000) -> DataFrame:
     )
     drawn = spark.range(rows).select(group[0].alias("kind"), F.transform(templates, _filled).alias("parts"))
     start, end, last = (F.length(F.concat_ws("", F.slice("parts", 1, count))) for count in (1, 2, 3))
-    spans = F.array(record(kind=F.col("kind"), start=start, end=end), record(kind=F.lit("card"), start=end + 1, end=last))
+    neighbor = record(kind=F.lit("card"), start=end + 1, end=last)
+    spans = F.array(record(kind=F.col("kind"), start=start, end=end), neighbor)
     personal = F.filter(spans, lambda span: (span["kind"] != "") & (span["start"] < span["end"]))
     return drawn.select(F.concat_ws("", "parts").alias("text"), personal.alias("spans"))
 
@@ -82,7 +103,7 @@ def _one_of(choices: Column, purpose: str) -> Column:
 def _filled(template: Column, part: Column) -> Column:
     def fill(mark: Column, at: Column) -> Column:
         chance = F.pmod(F.xxhash64("id", part, at), F.lit(10**12))
-        word = F.translate(chance.cast("string"), "0123456789", "aeinorstlm").substr(F.lit(1), (chance % 6 + 3).cast("int"))
+        word = F.left(F.translate(chance.cast("string"), "0123456789", "aeinorstlm"), (chance % 6 + 3).cast("int"))
         return (
             F.when(mark == "#", (chance % 10).cast("string"))
             .when(mark == "%", F.lower(F.hex(chance % 16)))

@@ -114,7 +114,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
 
 def _bags(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct buckets and their shares of its features."""
-    by_kind = [np.split(buckets.astype(np.int32), np.cumsum(counts)[:-1]) for buckets, counts in subword_features(texts)]
+    features = subword_features(texts)
+    by_kind = [np.split(buckets.astype(np.int32), np.cumsum(counts)[:-1]) for buckets, counts in features]
     for parts in zip(*by_kind):
         buckets, counts = np.unique(np.concatenate(parts), return_counts=True)
         yield buckets, (counts / max(counts.sum(), 1)).astype(np.float32)

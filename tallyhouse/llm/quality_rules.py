@@ -94,9 +94,11 @@ def clean_lines(docs: DataFrame, rules: CleaningRules = CleaningRules(), text_co
             kept=~base_failed & (lost_share <= rules.max_lost_share),
         )
 
+    def examined(line: Column) -> Column:
+        return let(F.length(line), lambda size: _line(line, size, rules))
+
     def parts_of(words: Column) -> Column:
-        lines = F.transform(F.split(text, "\n"), lambda line: let(F.length(line), lambda size: _line(line, size, rules)))
-        return record(words=words, lines=lines, repeated=_repeated_words(words))
+        return record(words=words, lines=F.transform(F.split(text, "\n"), examined), repeated=_repeated_words(words))
 
     return with_fields(docs, let(let(F.regexp_extract_all(text, F.lit(WORD), 0), parts_of), judge))
 

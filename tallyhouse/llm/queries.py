@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.bpe import decode_tokens, encode_texts
+from tallyhouse.llm.bpe import encode_texts
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.line_dedup import dedupe_lines
 from tallyhouse.llm.near_dedup import near_duplicate_classes
@@ -68,8 +68,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
-    classes = near_duplicate_classes(_texts(spark, data_dir))
-    return classes.select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+    kept = F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")
+    return near_duplicate_classes(_texts(spark, data_dir)).select("doc_id", "class_id", "class_size", kept)
 
 
 def cleaning_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

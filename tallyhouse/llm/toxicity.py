@@ -33,7 +33,8 @@ def word_features(words: Words) -> np.ndarray:
     """Hashed features, one row per kind and one column per word: the word, its suffix and its prefixes."""
     parts = [words.hashes(), words.hashes(starts=np.maximum(words.starts, words.ends - SUFFIX_LENGTH))]
     parts += [words.hashes(ends=np.minimum(words.starts + length, words.ends)) for length in PREFIX_LENGTHS]
-    return np.array([(part * np.uint64(2 * kind + 1)) >> (64 - FEATURE_BITS) for kind, part in enumerate(parts)], np.int32)
+    buckets = [(part * np.uint64(2 * kind + 1)) >> (64 - FEATURE_BITS) for kind, part in enumerate(parts)]
+    return np.array(buckets, np.int32)
 
 
 def forward_backward(scores: np.ndarray, couplings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -52,12 +52,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, id_c
     known = known.join(texts.select("id").distinct(), "id", "semi")
     totals = dict(known.groupBy("label").count().collect())
 
-    drawn = union_all(known.where(F.col("label") == label).orderBy(F.xxhash64("id")).limit(bound.rows) for label in (0, 1))
+    drawn = union_all(known.where(f"label = {label}").orderBy(F.xxhash64("id")).limit(bound.rows) for label in (0, 1))
     examples = texts.join(F.broadcast(drawn), "id").distinct().withColumn("turn", F.xxhash64("id", "text"))
     size = F.when(F.length("text") <= bound.characters, F.length("text"))
     used = F.sum(size).over(Window.partitionBy("label").orderBy("turn"))
     fitting = examples.withColumn("used", used).where(size.isNotNull() & (F.col("used") <= bound.characters))
-    table = fitting.select("turn", "text", "label", *extras).toArrow().sort_by([("turn", "ascending"), ("label", "ascending")])
+    table = fitting.select("turn", "text", "label", *extras).toArrow()
+    table = table.sort_by([("turn", "ascending"), ("label", "ascending")])
     rows = pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
 
     sampled = np.bincount(rows["label"].to_numpy(), minlength=2)

@@ -211,7 +211,8 @@ class WarcWriter(api.DataSourceArrowWriter):
     def _packed(self, row: dict) -> bytes:
         named = {field: row.get(column) for column, field in HEADER_FIELDS.items()}
         headers = {name: value for name, value in (named | dict(row.get("headers") or ())).items() if value is not None}
-        return packed_record(headers, (row.get("http_headers") or "").encode() + (row.get("payload") or b""), self.level)
+        block = (row.get("http_headers") or "").encode() + (row.get("payload") or b"")
+        return packed_record(headers, block, self.level)
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:

@@ -27,7 +27,8 @@ def path():
 
 @pytest.mark.parametrize("reuse", [ChunkReuse(), ChunkReuse(8, 12, 50, 20)], ids=["usual", "tiny chunks"])
 def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, path, reuse):
-    parts = [" ", "  ", "\n", "\n\n", "\t", " ", "\x1c", "'s", "'ll", "'", "the", "é", "😀", "日本", "42", "...", "<|endoftext|>"]
+    parts = [" ", "  ", "\n", "\n\n", "\t", " ", "\x1c", "'s", "'ll", "'", "the", "é", "😀", "日本", "42", "..."]
+    parts += ["<|endoftext|>"]
     chance = random.Random(10)
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 300))) for _ in range(100)]
     texts += [*ODD_TEXTS, " " * 9_000, prose(0, 30_000), *[f"{prose(seed)} {prose(0, 400)}" for seed in range(9)]]

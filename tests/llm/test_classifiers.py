@@ -57,7 +57,8 @@ def test_subwords_carry_quality_over_to_unseen_words_whatever_the_neighboring_ro
     tried = ["xylo### quux### wibble###", prose(1_000, 30_000), *ODD_TEXTS]
     scores = by_id(score_quality(documents(spark, tried), model), "quality")
     assert scores[0] < 0.3 and scores[1] > 0.7 and all(0 <= score <= 1 for score in scores)
-    assert scores == pytest.approx(by_id(score_quality(documents(spark, tried[::-1]).coalesce(1), model), "quality")[::-1])
+    backwards = score_quality(documents(spark, tried[::-1]).coalesce(1), model)
+    assert scores == pytest.approx(by_id(backwards, "quality")[::-1])
 
 
 def test_the_sample_is_bounded_whole_and_independent_of_partitioning(spark):

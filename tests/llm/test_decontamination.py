@@ -34,7 +34,8 @@ def plain_overlap(text, benchmark):
 def test_overlap_is_that_of_a_plain_search(spark, bound, join):
     chance = random.Random(9)
     benchmark = [(seed, prose(seed, size)) for seed, size in enumerate([30, 30, 14, 13, 12, 5, 2])]
-    benchmark += [(7, "ÉA"), (8, None), (9, "?!"), (10, prose(0, 20)), (2, "Twice listed"), (None, "no id"), benchmark[0]]
+    benchmark += [(7, "ÉA"), (8, None), (9, "?!"), (10, prose(0, 20))]
+    benchmark += [(2, "Twice listed"), (None, "no id"), benchmark[0]]
     pieces = [text for _, text in benchmark if text] + [prose(0, 15).upper(), "éa", "Éa_", *map(prose, range(50, 60))]
     texts = [", ".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(80)]
     texts += [*ODD_TEXTS, " ".join([prose(1, 30)] * 400), "Éa" + " x" * 19, "Éa" + " x" * 20]

@@ -57,7 +57,8 @@ def test_the_first_line_of_each_class_stays(spark, edits, block):
 
 def test_emptied_documents_go_and_odd_ones_stay_as_they_are(spark):
     line, long = prose(1), prose(2, 20_000)
-    rows = [*enumerate(ODD_TEXTS), (20, line), (20, line), (20, long), (21, f"{line}!\n"), (22, f"new\nx{long}y"), (None, "x")]
+    rows = [*enumerate(ODD_TEXTS), (20, line), (20, line), (20, long)]
+    rows += [(21, f"{line}!\n"), (22, f"new\nx{long}y"), (None, "x")]
     result = drop_repeated_lines(literal_table(spark, rows, "doc_id long, text string"))
     expected = [row for row in rows if row[0] not in (4, 21, 22)] + [(22, "new")]
     assert sorted(rows_of(result), key=repr) == sorted(expected, key=repr)

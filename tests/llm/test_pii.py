@@ -33,7 +33,8 @@ PLAIN_RULES = {
 
 def plain_spans(text):
     matches = ((kind, match, valid) for kind, (rule, valid) in PLAIN_RULES.items() for match in re.finditer(rule, text))
-    return sorted(((kind, *match.span()) for kind, match, valid in matches if valid(match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match, valid in matches if valid(match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +44,8 @@ def model(spark):
 
 def test_base_spans_are_those_of_the_plain_patterns_and_all_stay(spark, model):
     # Made-up addresses and numbers, glued together at random.
-    parts = ["a@b.c", "x_y", "@", ".", "-", " ", " ", "+", "(", "\n", "😀", "1.2.3.4", "256", "00", "7", "4111111111111111"]
-    parts += ["+1 (555) 010-9999", "4111 1111 1111 1111", "0000000000000001.2.3.4", "٣", "%"]
+    parts = ["a@b.c", "x_y", "@", ".", "-", " ", " ", "+", "(", "\n", "😀", "1.2.3.4", "256", "00", "7"]
+    parts += ["4111111111111111", "+1 (555) 010-9999", "4111 1111 1111 1111", "0000000000000001.2.3.4", "٣", "%"]
     chance = random.Random(5)
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 14))) for _ in range(500)]
     texts += ["a@b.c_d@e.f", "1 " * 30_000, "a@b" + ".c" * 20_000, "é n@o.pq" * 5_000, *ODD_TEXTS[:-1]]
@@ -63,7 +64,8 @@ def test_the_model_adds_disguised_data_and_leaves_lookalikes(spark, model):
         "Both 4111111111111111 5500005555555559 work.": "Both [CARD] [CARD] work.",
         "+1 10.20.30.40 999": "[PHONE]",
     }
-    harmless = ["Your order 5550109999 left on 01.02.2024 at 12:30:45.", "Look at www.example.org now.", "a" * 200_000, None]
+    harmless = ["Your order 5550109999 left on 01.02.2024 at 12:30:45.", "Look at www.example.org now."]
+    harmless += ["a" * 200_000, None]
     redacted = redact_pii(find_pii(documents(spark, [*cases, *harmless]), model))
     assert by_id(redacted, "text") == [*cases.values(), *harmless]
 

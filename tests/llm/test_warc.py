@@ -52,7 +52,8 @@ def test_small_payloads_are_not_revisited_and_no_pages_give_no_records(spark, tm
     archive_pages(pages.limit(0), str(tmp_path), CAPTURED)
     assert archived_pages(spark, str(tmp_path)).isEmpty()
     archive_pages(pages, str(tmp_path), CAPTURED, min_revisit_bytes=3)
-    assert rows_of(archived_pages(spark, str(tmp_path)), "page_id", "refers_to") == [(1, None), (2, None), (3, None), (4, 3)]
+    found = rows_of(archived_pages(spark, str(tmp_path)), "page_id", "refers_to")
+    assert found == [(1, None), (2, None), (3, None), (4, 3)]
 
 
 def test_large_files_are_split_and_what_a_lost_task_left_is_ignored(spark, tmp_path):
@@ -66,7 +67,8 @@ def test_large_files_are_split_and_what_a_lost_task_left_is_ignored(spark, tmp_p
 
 
 def test_archives_of_other_writers_are_read_in_every_packing(spark, tmp_path):
-    records = [plain_record(kind, at, b"x" * 40_000 * at) for at, kind in enumerate(["warcinfo", "request", "resource"])]
+    kinds = ["warcinfo", "request", "resource"]
+    records = [plain_record(kind, at, b"x" * 40_000 * at) for at, kind in enumerate(kinds)]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))
