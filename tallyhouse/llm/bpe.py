@@ -24,13 +24,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.llm.blocks import block_ranges, code_points, lists_of, per_block
-from tallyhouse.llm.frames import text_of, with_fields
+from tallyhouse.llm.frames import stored, text_of, with_fields
 
 # The split pattern of byte-level pre-tokenizers.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -124,28 +124,20 @@ def content_defined_chunks(texts: list[str], reuse: ChunkReuse) -> list[list[str
 
 
 def shared_chunks(docs: DataFrame, reuse: ChunkReuse = ChunkReuse(), text_column: str = "text") -> DataFrame:
-    """Each repeated ``chunk`` among the ``reuse.shared_chunks`` whose repeats hold the most characters.
+    """Each repeated ``chunk`` among the ``reuse.shared_chunks`` whose repeats hold the most bytes.
 
-    Only hashes and places are shuffled. The text of the winners is then fetched from one document that has them.
+    Only hashes are shuffled. The winners are then cut again from one text that has them.
     """
-
-    def locate(texts: list[str]) -> dict:
-        by_text = content_defined_chunks(texts, reuse)
-        chunks, counts = [chunk for own in by_text for chunk in own], np.array([len(own) for own in by_text])
-        sizes = np.array([len(chunk) for chunk in chunks], np.int64)
-        starts = np.cumsum(sizes) - sizes - np.repeat(np.cumsum([0, *map(len, texts[:-1])]), counts)
-        hashes = np.array([xxhash.xxh3_64_intdigest(chunk.encode()) for chunk in chunks], np.uint64).view(np.int64)
-        return {"places": lists_of(pa.StructArray.from_arrays([hashes, starts, sizes], ["hash", "start", "size"]), counts)}
-
     texts = docs.select(text_of(text_column).alias("text")).withColumn("source", F.xxhash64("text"))
-    places = per_block(locate, "places array<struct<hash: long, start: long, size: long>>")(F.col("text"))["places"]
     counted = (
-        texts.select("source", F.inline(places))
+        texts.select("source", _chunks(reuse, "hash", "size"))
         .groupBy("hash", "size")
-        .agg((F.count("*") - 1).alias("repeats"), F.min("source").alias("source"), F.min_by("start", "source").alias("start"))
+        .agg((F.count("*") - 1).alias("repeats"), F.min("source").alias("source"))
     )
     best = counted.where("repeats > 0").orderBy(F.expr("repeats * size").desc(), "hash").limit(reuse.shared_chunks)
-    return texts.join(F.broadcast(best), "source").selectExpr("substr(text, start + 1, size) AS chunk").distinct()
+    best = F.broadcast(stored(best, "chunks"))
+    chunks = texts.join(best, "source", "semi").select(_chunks(reuse, "hash", "chunk"))
+    return stored(chunks.join(best, "hash", "semi").select("chunk").distinct(), "chunks")
 
 
 def encode_texts(
@@ -197,6 +189,23 @@ def decode_tokens(encoded: DataFrame, tokenizer_file: str, ids_column: str = "to
     return encoded.withColumn("decoded_text", F.arrow_udf(decode, "string")(F.col(quoted(ids_column))))
 
 
+def _chunks(reuse: ChunkReuse, *fields: str) -> Column:
+    """Generator: a row for each chunk of ``text``, with some of the fields ``hash``, ``size`` and ``chunk``."""
+
+    def cut(texts: list[str]) -> dict:
+        by_text = content_defined_chunks(texts, reuse)
+        chunks = [chunk.encode() for own in by_text for chunk in own]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64).view(np.int64)
+        spelled = pa.array(chunks, pa.binary()).cast(pa.string())
+        columns = {"hash": hashes, "size": pc.binary_length(spelled), "chunk": spelled}
+        rows = pa.StructArray.from_arrays([columns[name] for name in fields], fields)
+        return {"chunks": lists_of(rows, [len(own) for own in by_text])}
+
+    types = {"hash": "long", "size": "int", "chunk": "string"}
+    described = ", ".join(f"{name}: {types[name]}" for name in fields)
+    return F.inline(per_block(cut, f"chunks array<struct<{described}>>")(F.col("text"))["chunks"])
+
+
 def _is_plain_byte_bpe(spec: dict) -> bool:
     """Whether nothing in a tokenizer but its split pattern looks at white space."""
     splitter, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
