@@ -3,12 +3,16 @@
 A line is cut into one segment more than there may be edits, so any similar line holds one of them untouched, near
 its old place. Segments are indexed with the length of their line, each line probes the index with the few substrings
 that could be such a segment, and the lines that meet are verified by banded bit-parallel edit distance.
+
+Lines from one template crowd under the segment that they share. Any cuts will do for the argument above, so such a
+crowd is cut again, at places that give each segment an equal share of what varies.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from tallyhouse.functions.text import quoted
 from tallyhouse.llm.arrays import indexes, let, record
 from tallyhouse.llm.blocks import GOLDEN, code_points, text_blocks
 from tallyhouse.llm.frames import document_key, stored, text_of, unused_name, with_fields, with_found
-from tallyhouse.llm.linking import BlockSize, Matcher, PairTest, linked_classes
+from tallyhouse.llm.linking import BlockSize, Matcher, PairTest, linked_classes, variety
 from tallyhouse.operators.dedup import first_per_key
 
 NOT_BLANK = r"\S"
@@ -70,10 +74,10 @@ def _with_kept_lines(
     docs: DataFrame, similarity: LineSimilarity, block: BlockSize, id_column: str, text_column: str
 ) -> tuple[DataFrame, str]:
     """Add the positions of each document's lines that are the first of their class, and name that column."""
-    lines = _distinct_lines(docs, similarity, id_column, text_column)
-    memberships = stored(_segment_groups(lines, similarity), "line-groups")
+    lines, limit = _distinct_lines(docs, similarity, id_column, text_column), similarity.max_edits
+    memberships = stored(_segment_groups(lines.withColumn("segments", F.slice("keys", 1, limit + 1))), "line-groups")
     payloads = _texts_of(lines.join(memberships.select("node").distinct(), "node"), docs, id_column, text_column)
-    classes = linked_classes(memberships, payloads, _edit_matcher(similarity.max_edits), block)
+    classes = linked_classes(memberships, payloads, _edit_matcher(limit), block, partial(_cut_again, limit=limit))
 
     places = lines.select("node", "doc", "position")
     linked = stored(places.join(classes, "node"), "line-classes")
@@ -117,11 +121,10 @@ def _shared_prefix(longer: str, shorter: str) -> int:
     return bisect_left(range(len(shorter)), True, key=lambda last: not longer.startswith(shorter[: last + 1]))
 
 
-def _segment_key(similarity: LineSimilarity, shorter_by: int, segment: int, shift: int) -> Column:
-    """The key of a ``line``'s substring that could be that segment, moved by ``shift``, of a line so much shorter."""
-    length, parts = f"(size - {shorter_by})", similarity.max_edits + 1
-    start, end = (f"int({length} * {border}L DIV {parts})" for border in (segment, segment + 1))
-    return F.expr(f"xxhash64({length}, {segment}, substr(line, {start} + {shift + 1}, {end} - {start}))")
+def _segment_key(index: str, cuts: list[str], segment: int, shift: int) -> Column:
+    """The key in an ``index`` of a ``line``'s substring that could be a segment, moved by ``shift``. Names are SQL."""
+    start, end = cuts[segment : segment + 2]
+    return F.expr(f"xxhash64({index}, {segment}, substr(line, {start} + {shift + 1}, {end} - {start}))")
 
 
 def _probes(limit: int) -> list[tuple[int, int, int]]:
@@ -144,7 +147,12 @@ def _distinct_lines(docs: DataFrame, similarity: LineSimilarity, id_column: str,
     lines = docs.select(
         document_key(id_column, text_column).alias("doc"), F.split(text_of(text_column), "\n").alias("lines")
     ).select("doc", F.posexplode("lines").alias("position", "line"))
-    keys = F.array(*[_segment_key(similarity, *probe) for probe in _probes(similarity.max_edits)])
+
+    def key(shorter_by: int, segment: int, shift: int) -> Column:
+        length, parts = f"(size - {shorter_by})", similarity.max_edits + 1
+        return _segment_key(length, [f"int({length} * {cut}L DIV {parts})" for cut in range(parts + 1)], segment, shift)
+
+    keys = F.array(*[key(*probe) for probe in _probes(similarity.max_edits)])
     keyed = (
         lines.where(F.col("line").rlike(NOT_BLANK))
         .withColumns({"size": F.length("line"), "high": F.xxhash64("line"), "low": F.xxhash64(F.lit(1), "line")})
@@ -155,14 +163,34 @@ def _distinct_lines(docs: DataFrame, similarity: LineSimilarity, id_column: str,
     return stored(firsts.withColumn("node", F.monotonically_increasing_id()), "lines")
 
 
-def _segment_groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each indexed segment that another line holds too, as a ``group`` of all the lines that hold it."""
-    segments = lines.select("node", "size", F.explode(F.slice("keys", 1, similarity.max_edits + 1)).alias("group"))
+def _segment_groups(lines: DataFrame, *kept: str) -> DataFrame:
+    """Each of the lines' ``segments`` that is among another line's ``keys``, as a ``group`` of all that hold it."""
+    segments = lines.select("node", "size", *kept, F.explode("segments").alias("group"))
     # With the length among its keys, this is shuffled anew for the join, where a hot segment's probes can be split.
-    index = segments.groupBy("group", "size").agg(F.when(F.count("*") == 1, F.min("node")).alias("only"))
+    index = segments.groupBy("group", "size", *kept).agg(F.when(F.count("*") == 1, F.min("node")).alias("only"))
     probes = lines.select("node", F.explode("keys").alias("group"))
     met = probes.join(index, "group").where("only IS NULL OR only != node")
-    return met.select("group", "size", F.explode(F.array_compact(F.array("node", "only"))).alias("node")).distinct()
+    both = F.explode(F.array_compact(F.array("node", "only")))
+    return met.select("group", "size", *kept, both.alias("node")).distinct()
+
+
+def _cut_again(crowds: DataFrame, limit: int) -> DataFrame:
+    """Finer groups, from cutting a group's lines of the indexed ``size`` among the places where its members vary."""
+    lines, indexed = crowds.withColumnRenamed("payload", "line"), F.length("line") == F.col("size")
+    places = variety(lines, F.slice(F.split("line", ""), 1, F.col("size")))
+    shares, weight = [cut / (limit + 1) for cut in range(1, limit + 1)], 1 + F.floor(1000 * F.col("variety"))
+    inner = F.transform(F.percentile("at", shares, weight), lambda at: at.cast("int") + 1)
+    cuts = places.groupBy("group").agg(F.concat(F.lit([0]), inner, F.array(F.max("at") + 1)).alias("cuts"))
+
+    borders = [f"cuts[{cut}]" for cut in range(limit + 2)]
+    keys = [
+        F.when(F.length("line") == F.col("size") + shorter_by, _segment_key("crowd", borders, segment, shift))
+        for shorter_by, segment, shift in _probes(limit)
+    ]
+    keyed = lines.join(stored(cuts, "cuts"), "group").withColumnRenamed("group", "crowd")
+    keyed = keyed.withColumn("keys", F.array_compact(F.array(*keys)))
+    segments = F.when(indexed, F.slice("keys", 1, limit + 1)).alias("segments")
+    return _segment_groups(stored(keyed.select("crowd", "node", "size", "keys", segments), "lines"), "crowd")
 
 
 def _texts_of(lines: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A group is cut into blocks of bounded rows and bytes, each with a copy of the group's hub, and a task links the members
 of a block. That settles a group of near copies, however large, in one linear pass. The strays that didn't join their
-hub then meet every block of their group, so no link is lost. Only strays cost more than linear time.
+hub then meet every block of their group, so no link is lost. Only strays cost more than linear time, so a group that
+is crowded with them, as by a template that many different items share, is first split into finer groups.
 """
 
 from __future__ import annotations
@@ -23,14 +24,18 @@ from tallyhouse.operators.joins import spread_out
 # A matcher prepares some payloads, and returns the test that tells which pairs of their row numbers are similar.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Array], PairTest]
+# A splitter turns memberships with their payloads into finer ones, in which similar nodes still share a group. Each
+# names the group that it came from as its "crowd".
+Splitter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class BlockSize:
-    """The rows and payload bytes that a block holds, about. It shapes the work and never the result."""
+    """The rows and payload bytes that a block holds, about, and how many blocks of strays make a ``crowd``."""
 
     rows: int = 400
     bytes: int = 2 * 2**20
+    crowd: int = 12
 
     def count(self) -> Column:
         """Aggregate: how many blocks the rows of a group need."""
@@ -38,7 +43,7 @@ class BlockSize:
 
 
 def linked_classes(
-    memberships: DataFrame, payloads: DataFrame, matcher: Matcher, block: BlockSize = BlockSize()
+    memberships: DataFrame, payloads: DataFrame, matcher: Matcher, block: BlockSize, splitter: Splitter | None = None
 ) -> DataFrame:
     """The ``root`` of every ``node`` that is similar to another node in one of its groups, following chains of links.
 
@@ -46,6 +51,47 @@ def linked_classes(
     ``payloads`` has one ``payload`` per ``node`` and is read once. The joins on ``group`` carry no payload and have
     plain tables on both sides, which lets adaptive execution split a hot group between tasks.
     """
+    return component_roots(_links(memberships, payloads, matcher, block, splitter))
+
+
+def variety(crowds: DataFrame, symbols: Column) -> DataFrame:
+    """For each ``group`` and each place ``at`` in an array of its members, their ``variety`` there: 0 if all agree."""
+    placed = crowds.select("group", F.posexplode(symbols).alias("at", "symbol"))
+    places = placed.groupBy(*placed.columns).count().groupBy("group", "at")
+    return places.agg(F.log(F.sum("count") / F.max("count")).alias("variety"))
+
+
+def _links(
+    memberships: DataFrame, payloads: DataFrame, matcher: Matcher, block: BlockSize, splitter: Splitter | None
+) -> DataFrame:
+    linked = _link_blocks(memberships, payloads, matcher, block)
+    links, large = linked.select("node", "root"), linked.where("blocks > 1")
+    strays = large.where("root != hub")
+    if strays.isEmpty():
+        return links
+    parties = stored(strays.groupBy("group").agg(block.count().alias("parties")), "parties")
+    members, crowded = large.join(parties, "group"), F.col("parties") >= block.crowd
+    if splitter and not parties.where(crowded).isEmpty():
+        each_once = members.where(crowded).where("node != hub OR block = 0")
+        crowds = stored(each_once.select("group", "node", "size", "payload"), "crowds")
+        finer = stored(splitter(crowds), "finer-groups")
+        eased = stored(_with_pairs_halved(crowds, finer), "eased")
+        finer = stored(finer.join(eased, "crowd").drop("crowd"), "finer-groups")
+        links = links.union(_links(finer, crowds.select("node", "payload").distinct(), matcher, block, splitter))
+        members = members.join(eased.toDF("group"), "group", "anti")
+    return links.union(_stray_links(members, matcher))
+
+
+def _with_pairs_halved(crowds: DataFrame, finer: DataFrame) -> DataFrame:
+    """Each ``crowd`` whose finer groups hold half its pairs at most. The others are better compared as they are."""
+    whole = crowds.select(F.col("group").alias("crowd"), "group", F.lit(1.0).alias("sign"))
+    both = whole.union(finer.select("crowd", "group", F.lit(-2.0)))
+    saved = F.sum(F.col("sign") * F.col("count") * (F.col("count") - 1)).alias("saved")
+    return both.groupBy(*both.columns).count().groupBy("crowd").agg(saved).where("saved >= 0").drop("saved")
+
+
+def _link_blocks(memberships: DataFrame, payloads: DataFrame, matcher: Matcher, block: BlockSize) -> DataFrame:
+    """Each member's ``root`` within its ``block``. Members of groups with several ``blocks`` keep their payload."""
     hub = F.min_by("node", merge_rank("node")).alias("hub")
     groups = memberships.groupBy("group").agg(F.count("*").alias("members"), block.count().alias("blocks"), hub)
     placed = memberships.join(stored(groups.where("members > 1").drop("members"), "groups"), "group")
@@ -53,16 +99,11 @@ def linked_classes(
     blocks = placed.join(payloads, "node").withColumn("block", F.explode(own_block))
     blocks = blocks.withColumns({"tile": F.xxhash64("group", "block"), "leads": F.lit(True), "root": F.col("node")})
     linked = _link_tiles(blocks, matcher).where("blocks > 1 OR root != node")
-    linked = stored(linked.withColumn("payload", F.when(F.col("blocks") > 1, F.col("payload"))), "blocks")
-    return component_roots(linked.select("node", "root").union(_stray_links(linked.where("blocks > 1"), matcher, block)))
+    return stored(linked.withColumn("payload", F.when(F.col("blocks") > 1, F.col("payload"))), "blocks")
 
 
-def _stray_links(members: DataFrame, matcher: Matcher, block: BlockSize) -> DataFrame:
-    """Cut each group's strays into parties, and compare each party with each block."""
-    strays = members.where("root != hub")
-    if strays.isEmpty():
-        return strays.select("node", "root")
-    parties = stored(strays.groupBy("group").agg(block.count().alias("parties")), "parties")
+def _stray_links(members: DataFrame, matcher: Matcher) -> DataFrame:
+    """Cut each group's strays into its number of ``parties``, and compare each party with each block."""
 
     def seat(party: Column, at: Column, leads: bool) -> Column:
         return F.struct(F.xxhash64("group", party, at).alias("tile"), F.lit(leads).alias("leads"))
@@ -70,7 +111,7 @@ def _stray_links(members: DataFrame, matcher: Matcher, block: BlockSize) -> Data
     as_member = F.transform(_every("parties"), lambda party: seat(party, F.col("block"), leads=False))
     as_stray = F.transform(_every("blocks"), lambda at: seat(_one_of("parties"), at, leads=True))
     seats = F.when(F.col("root") != F.col("hub"), F.concat(as_member, as_stray)).otherwise(as_member)
-    tiles = members.join(parties, "group").select("node", "root", F.col("root").alias("was"), "payload", F.inline(seats))
+    tiles = members.select("node", "root", F.col("root").alias("was"), "payload", F.inline(seats))
     return _link_tiles(tiles, matcher).select("was", "root")
 
 

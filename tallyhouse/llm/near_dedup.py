@@ -6,12 +6,14 @@ dart below the shingle's weight hits the document and goes to one coordinate of
 stays. Two signatures then agree in a coordinate with exactly the probability of their documents' similarity.
 
 Documents that agree in a whole band, and roughly in the rest, form families. Only within a family are texts compared.
+A bucket that a common passage crowds with different documents is banded again, with other bands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from math import exp, factorial, log, sqrt
 
 import numpy as np
@@ -19,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import indexes
 from tallyhouse.llm.blocks import Words, combine, expand, lists_of, mix, per_block, text_blocks
 from tallyhouse.llm.frames import document_key, stored, text_of, unused_name, with_fields, with_found
-from tallyhouse.llm.linking import BlockSize, Matcher, PairTest, linked_classes
+from tallyhouse.llm.linking import BlockSize, Matcher, PairTest, linked_classes, variety
 from tallyhouse.operators.dedup import first_per_key
 
 # The distribution function of the darts in a cell of unit area, which is Poisson with mean 1, scaled to 32 bits.
@@ -38,7 +41,7 @@ class Resemblance:
 
     Shingles are ``shingle_words`` consecutive words in lower case, or all words of a shorter text. ``weigh`` turns
     their counts into positive weights. A pair exactly at the default ``threshold`` shares a band with probability
-    0.99994, and a closer pair more surely still.
+    0.99994, stays together in a bucket that is banded again with 0.999, and a closer pair more surely still.
     """
 
     threshold: float = 0.8
@@ -149,7 +152,8 @@ def _classes(
     nodes = stored(nodes, "texts")
     buckets = nodes.select("node", F.lit(resemblance.coordinates).alias("size"), F.explode("bands").alias("group"))
     sketches = nodes.select("node", F.col("sketch").alias("payload"))
-    families = linked_classes(buckets, sketches, _sketch_matcher(resemblance), block).toDF("node", "group")
+    splitter = partial(_banded_again, resemblance=resemblance)
+    families = linked_classes(buckets, sketches, _sketch_matcher(resemblance), block, splitter).toDF("node", "group")
 
     relatives = stored(nodes.select("node", "doc", "size", "sketch").join(families, "node"), "families")
     whole = texts.join(relatives, "doc").dropDuplicates(["doc"])
@@ -178,6 +182,17 @@ def _signature(resemblance: Resemblance) -> Column:
     return per_block(sign, "bands array<long>, sketch binary")(F.col("text"))
 
 
+def _banded_again(crowds: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Finer buckets, from dealing a bucket's coordinates to new bands so that each gets as many that vary."""
+    values = F.transform(indexes(F.length("payload")), lambda at: F.substr("payload", at + 1, F.lit(1)))
+    by_variety = F.sort_array(F.collect_list(F.struct("variety", "at")))["at"].alias("deck")
+    decks = stored(variety(crowds, values).groupBy("group").agg(by_variety), "decks")
+    bands = crowds.join(decks, "group").withColumn("band", F.explode(indexes(F.lit(resemblance.bands))))
+    dealt = [F.col("deck")[F.col("band") + row * resemblance.bands] for row in range(resemblance.band_rows)]
+    key = F.xxhash64("group", "band", *[F.substr("payload", at + 1, F.lit(1)) for at in dealt])
+    return bands.select(F.col("group").alias("crowd"), key.alias("group"), "node", "size")
+
+
 def _sketch_matcher(resemblance: Resemblance) -> Matcher:
     def prepare(payloads: pa.Array) -> PairTest:
         sketches = np.frombuffer(b"".join(payloads.to_pylist()), np.uint8).reshape(len(payloads), -1)

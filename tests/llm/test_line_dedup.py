@@ -55,6 +55,17 @@ def test_the_first_line_of_each_class_stays(spark, edits, block):
     assert by_id(result, "text", "removed_lines") == expected
 
 
+def test_lines_from_one_template_are_cut_again_and_lose_no_link(spark, group_sizes):
+    chance = random.Random(4)
+    fields = ["".join(chance.choices("abcdefgh😀", k=12)) for _ in range(90)]
+    lines = [f"This entry was posted under {field} by a reader" for field in fields]
+    lines += [edited(chance, chance.choice(lines), chance.randint(1, 3)) for _ in range(60)]
+    classes = least_of_classes(lines, lambda one, other: within_edits(one, other, 2))
+    result = dedupe_lines(documents(spark, lines), block=BlockSize(rows=10, crowd=3))
+    assert by_id(result, "removed_lines") == [[] if at == least else [0] for at, least in enumerate(classes)]
+    assert group_sizes[0] > 90 and group_sizes[-1] < 10
+
+
 def test_emptied_documents_go_and_odd_ones_stay_as_they_are(spark):
     line, long = prose(1), prose(2, 20_000)
     rows = [*enumerate(ODD_TEXTS), (20, line), (20, line), (20, long)]

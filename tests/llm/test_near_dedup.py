@@ -55,6 +55,15 @@ def test_classes_are_those_of_all_pairs(spark, block):
     assert by_id(result, "class_id", "class_size") == [(least, expected.count(least)) for least in expected]
 
 
+def test_buckets_crowded_by_a_common_passage_are_banded_again_and_lose_no_link(spark, group_sizes):
+    texts = [f"{prose(0, 64)} {prose(seed, 45)}" for seed in range(1, 300)]
+    texts += [f"{text} {prose(-at, 15)}" for at, text in enumerate(texts[::3])]
+    expected = least_of_classes([set(shingles(text)) for text in texts], lambda a, b: 5 * len(a & b) >= 4 * len(a | b))
+    result = near_duplicate_classes(documents(spark, texts), block=BlockSize(rows=4, crowd=3))
+    assert by_id(result, "class_id") == expected and len(set(expected)) == 299
+    assert len(group_sizes) > 2 and group_sizes[1] < group_sizes[0] / 2
+
+
 def test_one_row_of_each_class_stays(spark):
     long = prose(1, 30_000)
     rows = [(1, None), (2, ""), (3, "?!"), (4, "..."), (5, long), (5, long), (6, f"{long} more"), (7, "b"), (None, "B")]
