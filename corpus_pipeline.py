@@ -1,10 +1,14 @@
 """From raw documents to token ids: drop toxic ones, repeated lines, near copies and benchmark leaks, then encode.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
+Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the
+last return the columns that they were given, whatever their names. No rows give no rows, texts are read whole, a null
+id comes first, and rows that repeat stay or go together until near-duplicate removal keeps one of them.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from tallyhouse.llm.near_dedup import drop_near_duplicates
 from tallyhouse.llm.queries import TOXIC_FROM, encoded_with_digests
 from tallyhouse.llm.tables import read_table, training_labels
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity
+from tallyhouse.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="a new folder to write the token ids to")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)

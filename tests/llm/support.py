@@ -15,6 +15,12 @@ from tests.support import assert_same_rows
 SYLLABLES = "ka lo mi ne su ta ri vé zö ban dor fel gim hup".split()
 ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "x", "\x00", "😀 é́ İß 日本語。", "﻿a b\x85c", "a" * 50_000]
 
+# Names that the operators use along the way, and some that need quoting.
+CLASHING_NAMES = (
+    "doc doc_ Result found kept words lines line node root group payload hash start length size label id first "
+    "candidate spans count a.b `c"
+).split()
+
 
 def prose(seed, words=40):
     """A sentence of invented words."""
