@@ -12,8 +12,9 @@ def sql_statement(report: Callable) -> str | None:
 
     It is read from the file named after the report, in the ``sql`` folder beside the report's module.
     """
-    source = files(report.__module__.rpartition(".")[0]) / "sql" / f"{report.__name__}.sql"
-    return with_relations(source.read_text("utf-8")) if source.is_file() else None
+    package = report.__module__.rpartition(".")[0]
+    source = package and files(package) / "sql" / f"{report.__name__}.sql"
+    return with_relations(source.read_text("utf-8")) if source and source.is_file() else None
 
 
 def with_relations(body: str) -> str:
