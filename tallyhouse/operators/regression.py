@@ -1,42 +1,66 @@
-"""Linear models fitted by MLlib and returned as plain expressions, so that predicting stays in generated code."""
+"""Linear models fitted by Spark aggregates and returned as expressions, so that predicting stays in generated code."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Just enough ridge penalty to keep collinear features solvable.
-RIDGE = 1e-5
-
 
 def fit_least_squares(
-    rows: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None
+    rows: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None, prior_rows: float = 1
 ) -> Column:
-    """The fitted line with intercept, from one pass over at least one row. Nothing may be null."""
-    examples = rows.select(
-        array_to_vector(F.array(*[feature.cast("double") for feature in features])).alias("features"),
-        label.cast("double").alias("label"),
-        (F.lit(1.0) if weight is None else weight).alias("weight"),
-    )
-    model = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight").fit(examples)
-    terms = (feature * float(slope) for feature, slope in zip(features, model.coefficients.toArray()))
-    return sum(terms, F.lit(model.intercept))
+    """The fitted line with intercept, from one pass. Nothing may be null.
 
+    Slopes shrink toward 0 as if ``prior_rows`` more rows had shown no relation. So the same model serves any number
+    of rows: one row gives its own label, and none gives 0.
+    """
+    values = [F.lit(1), *features, label, F.lit(1) if weight is None else weight]
+    examples = rows.select(*[value.cast("double").alias(f"v{at}") for at, value in enumerate(values)])
+    size = len(features) + 2
+    upper, sums = np.triu_indices(size), np.zeros((size, size))
+    weighted = [f"sum(v{size} * v{one} * v{other})" for one, other in [(0, size), *zip(*upper)]]
+    squared_weights, *products = examples.selectExpr(*weighted).first()
+    if not squared_weights:
+        return F.lit(0.0)
+    sums[upper] = sums.T[upper] = products
+    effective_rows = sums[0, 0] ** 2 / squared_weights
 
-def fit_least_absolute(
-    rows: DataFrame, features: Sequence[Column], label: Column, small_error: float = 1.0, passes: int = 6
+    means = sums[0, 1:] / sums[0, 0]
+    covariances = sums[1:, 1:] / sums[0, 0] - np.outer(means, means)
+    variances = covariances.diagonal()[:-1]
+    # A feature that varies only by rounding errors gets no slope.
+    scales = np.where(variances > 1e-12 * means[:-1] ** 2, variances, np.inf) ** -0.5
+    shrunk = covariances[:-1, :-1] * np.outer(scales, scales) + np.eye(len(features)) * prior_rows / effective_rows
+    slopes = scales * np.linalg.solve(shrunk, scales * covariances[:-1, -1])
+    terms = (feature * slope for feature, slope in zip(features, slopes.tolist()))
+    return sum(terms, F.lit(float(means[-1] - slopes @ means[:-1])))
+
+
+def fit_reweighted(
+    rows: DataFrame,
+    features: Sequence[Column],
+    label: Column,
+    weigh: Callable[[Column], Column],
+    passes: int,
+    prior_rows: float = 1,
 ) -> Column:
-    """The line of about least absolute error, by reweighting. Errors below ``small_error`` weigh alike."""
+    """Fit ``passes`` times, each with the weights that ``weigh`` gives to the errors of the fit before, at first 0."""
     fitted = F.lit(0.0)
     for _ in range(passes):
-        fitted = fit_least_squares(rows, features, label, 1 / F.greatest(F.abs(label - fitted), F.lit(small_error)))
+        fitted = fit_least_squares(rows, features, label, weigh(label - fitted), prior_rows)
     return fitted
 
 
+def fit_least_absolute(
+    rows: DataFrame, features: Sequence[Column], label: Column, small_error: float = 1.0, passes: int = 6
+) -> Column:
+    """The line of about least absolute error. Errors below ``small_error`` weigh alike."""
+    return fit_reweighted(rows, features, label, lambda error: 1 / F.greatest(F.abs(error), F.lit(small_error)), passes)
+
+
 def root_mean_square(error: Column) -> Column:
     """Aggregate: the root mean square of the non-null errors."""
     return F.sqrt(F.avg(F.pow(error, 2)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import Number, exact, money
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.plans.costs.ledger import dated_app_lines, spend, tag_value
+from tallyhouse.sources.workspace import checkpoint
 
 
 def month_over_month(ledger: DataFrame, dimensions: Sequence[Column | str]) -> DataFrame:
@@ -18,13 +19,13 @@ def month_over_month(ledger: DataFrame, dimensions: Sequence[Column | str]) -> D
     A cell's monthly sum is posted to its own month and to the next, so new and vanished cells need no outer join.
     """
     dated = ledger.where(F.col("usage_date").isNotNull())
-    cells = dated.groupBy("usage_month", *dimensions).agg(spend().alias("amount"))
+    cells = checkpoint(dated.groupBy("usage_month", *dimensions).agg(spend().alias("amount")))
     names = cells.columns[1:-1]
     posted = cells.withColumn("ahead", F.explode(F.lit([0, 1])))
     compared = posted.groupBy(F.add_months("usage_month", "ahead").alias("usage_month"), *names).agg(
         spend(F.col("ahead") == 1).alias("previous_amount"), spend(F.col("ahead") == 0).alias("amount")
     )
-    span = dated.select(F.struct(F.min("usage_date").alias("first"), F.max("usage_date").alias("last"))).scalar()
+    span = cells.select(F.struct(F.min("usage_month").alias("first"), F.max("usage_month").alias("last"))).scalar()
     return compared.where((F.col("usage_month") > span["first"]) & (F.col("usage_month") <= span["last"]))
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money, percent
+from tallyhouse.functions.rows import literal_table
+from tallyhouse.operators.joins import spread_out
 from tallyhouse.plans.costs.changes import delta, month_over_month
 from tallyhouse.plans.costs.ledger import TAGS, tag_value
-from tallyhouse.sources.workspace import checkpoint
+from tallyhouse.sources.workspace import checkpoint, written_table
 
 DIMENSIONS = ("service", "usage_type", *[f"tag_{tag}" for tag in TAGS])
 MISSING, REST = "(missing)", "(everything else)"
@@ -19,61 +21,68 @@ MISSING, REST = "(missing)", "(everything else)"
 BREADTH_PENALTY = 4
 
 
-def explain_changes(ledger: DataFrame, slices: int = 5, max_dimensions: int = 2, min_share: float = 0.001) -> DataFrame:
+def explain_changes(ledger: DataFrame, slices: int = 5) -> DataFrame:
     """Per month, up to ``slices`` slices and one row for the rest, which together add up to the month's change.
 
-    A slice fixes up to ``max_dimensions`` of the service, usage type and tags; the others are null. It is worth
-    naming if its change is at least ``min_share`` of all that moved in the month, up or down. Slices are picked
-    greedily by the size of their change, discounted by their share of the spend, so that one app's spike is named
-    and not just the environment it ran in. Each must differ from all earlier picks in a value that both fix, which
-    guarantees that no line is counted twice.
+    A slice fixes any of the service, usage type and tags; the others are null. Slices are picked greedily by the size
+    of their change, discounted by their share of the spend, so that one app's spike is named and not just the
+    environment it ran in. Each must differ from all earlier picks in a value that both fix, which guarantees that no
+    line is counted twice.
     """
     values = [F.col("service"), F.col("usage_type"), *map(tag_value, TAGS)]
     labels = [F.coalesce(value, F.lit(MISSING)).alias(name) for name, value in zip(DIMENSIONS, values)]
     cells = checkpoint(month_over_month(ledger, labels))
-    return _sum_by_slice(cells, _pick(_candidates(cells, max_dimensions, min_share), slices))
+    return _sum_by_slice(cells, _pick(written_table(_candidates(cells), "slices"), slices))
 
 
-def _may_overlap(one: str, other: str) -> str:
-    """SQL for whether two slices, given as prefixes of their columns, agree on every dimension that both fix."""
-    return " AND ".join(f"coalesce({one}{name} = {other}{name}, true)" for name in DIMENSIONS)
+def _overlaps_pick() -> Column:
+    """Whether a slice or cell lies in a pick's month and agrees with it on every dimension that both fix."""
+    agreeing = [f"coalesce(pick.{name} = {name}, true)" for name in DIMENSIONS]
+    return F.expr(" AND ".join(["usage_month = picked_month", *agreeing]))
 
 
-def _candidates(cells: DataFrame, max_dimensions: int, min_share: float) -> DataFrame:
-    """The scored slices worth naming: at most 1 / ``min_share`` per month and set of dimensions."""
+def _candidates(cells: DataFrame) -> DataFrame:
+    """Every scored slice that could be picked. One that a cell within it outscores can't: that cell is free as well."""
     # Whole cents add up exactly as doubles, and several times faster than as decimals.
-    cents = cells.selectExpr(
+    cents = spread_out(cells, "usage_month", "tag_app", "service", "usage_type", "tag_owner").selectExpr(
         "*",
         "double(100 * (amount - previous_amount)) AS change",
         "double(100 * (abs(amount) + abs(previous_amount))) AS volume",
     )
-    months = cents.groupBy("usage_month").agg(F.sum(F.abs("change")).alias("moved"), F.sum("volume").alias("whole"))
-    subsets = [names for size in range(1, max_dimensions + 1) for names in combinations(DIMENSIONS, size)]
-    summed = cents.groupingSets([["usage_month", *names] for names in subsets], "usage_month", *DIMENSIONS).agg(
-        (len(DIMENSIONS) - F.bit_count(F.grouping_id())).alias("fixed"),
-        F.abs(F.sum("change")).alias("change"),
-        F.sum("volume").alias("volume"),
-    )
     # One row per calendar month is broadcast.
-    notable = summed.join(F.broadcast(months), "usage_month").where(f"change > 0 AND change >= {min_share} * moved")
-    return notable.selectExpr("*", f"change / (1 + {BREADTH_PENALTY - 1} * volume / whole) AS score")
+    months = F.broadcast(cents.groupBy("usage_month").agg(F.sum("volume").alias("whole")))
+    score = F.expr(f"abs(change) / (1 + {BREADTH_PENALTY - 1} * try_divide(volume, whole))")
+    subsets = [names for size in range(len(DIMENSIONS)) for names in combinations(DIMENSIONS, size + 1)]
+    summed = (
+        cents.join(months, "usage_month")
+        .withColumn("score", score)
+        .groupingSets([["usage_month", *names] for names in subsets], "usage_month", *DIMENSIONS)
+        .agg(
+            (len(DIMENSIONS) - F.bit_count(F.grouping_id())).alias("fixed"),
+            *[F.sum(name).alias(name) for name in ("change", "volume")],
+            F.max("whole").alias("whole"),
+            F.max("score").alias("best_cell"),
+        )
+    )
+    contenders = summed.withColumn("score", score).where("change != 0 AND score >= best_cell")
+    return contenders.select("usage_month", "score", "fixed", *DIMENSIONS)
 
 
 def _pick(candidates: DataFrame, slices: int) -> DataFrame:
-    """Each month's ``picks``: going from the best candidate down, those that overlap no earlier pick."""
-    ranked = f"sort_array(collect_list(struct(-score, fixed, {', '.join(DIMENSIONS)})))"
-    free = f"size(picks) < {slices} AND NOT exists(picks, pick -> {_may_overlap('pick.', 'next.')})"
-    greedy = f"aggregate(ranked, slice(ranked, 1, 0), (picks, next) -> if({free}, array_append(picks, next), picks))"
-    months = candidates.groupBy("usage_month").agg(F.expr(f"{ranked} AS ranked"))
-    return months.selectExpr("usage_month", f"{greedy} AS picks")
+    """Each month's picks by ``index``: every pass takes the best candidate that overlaps no earlier pick."""
+    best = F.min_by(F.struct(*DIMENSIONS), F.struct(-F.col("score"), "fixed", *DIMENSIONS))
+    schema = f"picked_month date, pick struct<{', '.join(f'{name}: string' for name in DIMENSIONS)}>, index int"
+    spark, picks = candidates.sparkSession, []
+    for index in range(slices):
+        free = candidates.join(F.broadcast(literal_table(spark, picks, schema)), _overlaps_pick(), "anti")
+        picks += [(month, pick.asDict(), index) for month, pick in free.groupBy("usage_month").agg(best).collect()]
+    return literal_table(spark, picks, schema)
 
 
 def _sum_by_slice(cells: DataFrame, picks: DataFrame) -> DataFrame:
     """The exact spend of each pick, and of the cells that lie in none."""
-    picked = picks.selectExpr("usage_month AS picked_month", "posexplode(picks) AS (index, pick)")
-    holds = F.expr(f"usage_month = picked_month AND {_may_overlap('pick.', '')}")
     # The calendar bounds the picks. An empty cell per month keeps the row for the rest even if nothing is left.
-    placed = cells.join(F.broadcast(picked), holds, "left")
+    placed = cells.join(F.broadcast(picks), _overlaps_pick(), "left")
     placed = placed.unionByName(cells.select("usage_month").distinct(), allowMissingColumns=True)
     amounts = [money(F.expr(f"coalesce(sum({name}), 0)")).alias(name) for name in ("previous_amount", "amount")]
     summed = placed.groupBy("usage_month", "index", *[f"pick.{name}" for name in DIMENSIONS]).agg(*amounts)

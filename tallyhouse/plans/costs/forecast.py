@@ -18,7 +18,6 @@ from tallyhouse.sources.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 FEATURES = ("running", "stopped", "peaks", "last_month")
-MIN_TRAINING_ROWS = 50
 
 
 def app_months(ledger: DataFrame, day: int) -> DataFrame:
@@ -57,22 +56,19 @@ def app_months(ledger: DataFrame, day: int) -> DataFrame:
 def forecast_spend(ledger: DataFrame, cutoff: date, budget: Budget = DEFAULT_BUDGET) -> DataFrame:
     """For each app active since the month before ``cutoff``, the forecast of its month beside the actual spend.
 
-    The spend per remaining day is fitted on earlier months by least absolute error, which a few large spikes
-    can't sway. With too little history, spend so far is extrapolated. The errors of both are logged.
+    The prior is that running spend goes on at its pace. How months ended otherwise is fitted on all earlier ones by
+    least absolute error, which a few large spikes can't sway. The error is logged beside that of extrapolating.
     """
     month = cutoff.replace(day=1)
     months = checkpoint(app_months(ledger.where(F.col("usage_month") <= month), cutoff.day))
     so_far = F.col("spend_so_far").cast("double")
     extrapolated = so_far * calendar.monthrange(month.year, month.month)[1] / cutoff.day
 
-    training = months.where(F.col("usage_month") < month)
-    predicted = extrapolated
-    if training.count() >= MIN_TRAINING_ROWS:
-        days_left = F.greatest(F.dayofmonth(F.last_day("usage_month")) - cutoff.day, F.lit(0))
-        features = [F.col(name).cast("double") * days_left / cutoff.day for name in FEATURES]
-        predicted = so_far + fit_least_absolute(training, features, F.col("actual") - so_far)
+    remaining = F.greatest(F.dayofmonth(F.last_day("usage_month")) - cutoff.day, F.lit(0)) / cutoff.day
+    features = {name: F.col(name).cast("double") * remaining for name in FEATURES}
+    prior, training = so_far + features["running"], months.where(F.col("usage_month") < month)
+    forecast = F.round(prior + fit_least_absolute(training, list(features.values()), F.col("actual") - prior), 2)
 
-    forecast = F.round(predicted, 2)
     current = months.where(F.col("usage_month") == month)
     errors = current.agg(*[total(F.abs(guess - F.col("actual"))) for guess in (forecast, extrapolated)]).first()
     log.info("Summed absolute error for %s: %.2f, against %.2f by extrapolation", f"{month:%Y-%m}", *errors)

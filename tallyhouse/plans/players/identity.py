@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from dataclasses import dataclass
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,51 @@ from tallyhouse.sources.workspace import checkpoint
 OUTSIDE_IDS = ("scoutid", "registryid")
 
 DETAILS = ("birthyear", "birthmonth", "birthday", "birthcity", "namefirst", "namelast", "namegiven", "weight", "height")
-EXACT_TRAITS = ("first_name", "birth_date", "birthplace", "physique")
-TRAITS = ("surname", *EXACT_TRAITS)
-# How often two records of one person are taken to agree on a trait.
-AGREEMENT_RATE = 0.95
+NAMES = ("surname", "first_name")
+
+
+@dataclass(frozen=True)
+class Trait:
+    """A detail that two records can have equal, ``within`` a few edits or units of each other, or different.
+
+    ``same_person`` and ``twins`` say how often it is equal and how often just close. ``chance`` is how often it is
+    equal for strangers until a register shows otherwise, and it is close ``neighbors`` times as often.
+    """
+
+    name: str
+    chance: float
+    same_person: tuple[float, float]
+    twins: tuple[float, float]
+    within: int = 0
+    neighbors: int = 0
+
+
+TRAITS = (
+    Trait("surname", 0.001, same_person=(0.6, 0.35), twins=(0.9, 0.08), within=2, neighbors=3),
+    Trait("first_name", 0.005, same_person=(0.9, 0.098), twins=(0.001, 0.01), within=2, neighbors=2),
+    Trait("birthyear", 0.03, same_person=(0.94, 0.03), twins=(0.94, 0.03), within=1, neighbors=2),
+    Trait("birthmonth", 1 / 12, same_person=(0.98, 0), twins=(0.98, 0)),
+    Trait("birthday", 1 / 30, same_person=(0.96, 0.02), twins=(0.96, 0.02), within=1, neighbors=2),
+    Trait("birthplace", 0.005, same_person=(0.95, 0), twins=(0.95, 0)),
+    Trait("height", 0.1, same_person=(0.85, 0.12), twins=(0.35, 0.4), within=1, neighbors=2),
+    Trait("weight", 0.02, same_person=(0.75, 0.18), twins=(0.1, 0.4), within=5, neighbors=10),
+)
+# The stated chances count as much as this many pairs of records seen.
+PRIOR_PAIRS = 100_000
+# The shares of records that have a second record, and a twin, in the same register.
+DUPLICATE_RATE, TWIN_RATE = 0.03, 0.01
+
+BIRTH_DATE, BIRTHPLACE, PHYSIQUE = ("birthyear", "birthmonth", "birthday"), ("birthplace",), ("height", "weight")
+# Records are compared if they have one name about equal and all these traits equal.
+BLOCKS = (
+    *[
+        (varied, (exact, *one, *other))
+        for varied, exact in permutations(NAMES)
+        for one, other in combinations((BIRTH_DATE, BIRTHPLACE, PHYSIQUE), 2)
+    ],
+    *[(varied, (*BIRTH_DATE, *BIRTHPLACE, *PHYSIQUE)) for varied in NAMES],
+    ("first_name", (*BIRTH_DATE, *BIRTHPLACE)),
+)
 
 # Latin letters with a stroke, which Unicode doesn't decompose, and the plain letters they stand for.
 STROKED_LETTERS = {"ø": "o", "ł": "l", "đ": "d", "ħ": "h"}
@@ -37,31 +80,26 @@ def identity_clusters(people: DataFrame) -> DataFrame:
     return clusters.toDF("playerid", "master_id", "cluster_size")
 
 
-def fuzzy_matches(people: DataFrame) -> DataFrame:
+def fuzzy_matches(people: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """Links between records of raw ``people`` that describe one person although no outside id connects them.
 
-    Two records are alike if they agree on four of five ``TRAITS``, ignoring case, accents and punctuation; surnames
-    also agree if dropping a letter from each makes them equal. Alike records share a signature, and each is linked
-    to the first one with it. Everyone alike is thus connected without pairs being compared or blocks being capped.
+    Candidates share a signature of one of the ``BLOCKS``, ignoring case, accents, punctuation and a letter of the
+    varied name. A record is weighed against the first one under each of its signatures, so no block is capped or
+    compared pair by pair, and a twin who heads one block hides no match in another.
 
-    There is one row per two identity clusters. ``match_weight`` is the evidence in bits (Fellegi and Sunter, 1969):
-    rare agreements add much, common ones little, and disagreements subtract. ``probability`` sets it against the
-    number of people.
+    ``match_weight`` is the evidence of all ``TRAITS`` in bits (Fellegi and Sunter, 1969): rare agreements add much,
+    common ones little, and disagreements subtract. ``probability`` sets one person against both other explanations,
+    strangers and twins. There is one row per two identity clusters whose best link reaches ``min_probability``.
     """
     clusters = identity_clusters(people).select("playerid", "master_id")
     records = checkpoint(_traits(validate(people, PEOPLE.rules, DETAILS)).join(clusters, "playerid"))
-    size = records.count()
+    size, chances = records.count(), _chance_agreement(records)
 
-    links = _links(records, size)
+    links = _links(records, size).withColumns({trait.name: _grade(trait) for trait in TRAITS})
+    weight = sum(_evidence(trait, _among_strangers(trait, chances[trait.name])) for trait in TRAITS)
+    against_twins = sum(_evidence(trait, trait.twins) for trait in TRAITS)
+    odds_against = (size * F.pow(2.0, -weight) + TWIN_RATE * F.pow(2.0, -against_twins)) / DUPLICATE_RATE
     one, other = F.col("record"), F.col("first")
-    agree = {name: one[name] == other[name] for name in TRAITS}
-    agree["surname"] = F.levenshtein(one["surname"], other["surname"], threshold=2) >= 0
-    weight = sum(
-        F.when(agree[name], math.log2(AGREEMENT_RATE / chance))
-        .when(~agree[name], math.log2((1 - AGREEMENT_RATE) / (1 - chance)))
-        .otherwise(0.0)
-        for name, chance in _chance_agreement(records).items()
-    )
     weighed = links.select(
         one["playerid"].alias("playerid"),
         other["playerid"].alias("match_id"),
@@ -69,12 +107,36 @@ def fuzzy_matches(people: DataFrame) -> DataFrame:
         other["master_id"].alias("match_master_id"),
         one["name"].alias("name"),
         other["name"].alias("match_name"),
-        names_where(agree).alias("agreeing"),
+        names_where({trait.name: F.col(trait.name) < 2 for trait in TRAITS}).alias("agreeing"),
         F.round(weight, 2).alias("match_weight"),
-        F.round(1 / (1 + size * F.pow(2.0, -weight)), 6).alias("probability"),
+        F.round(1 / (1 + odds_against), 6).alias("probability"),
     )
-    strongest = ["match_weight DESC", "playerid", "match_id"]
-    return first_per_key(weighed, ["master_id", "match_master_id"], strongest)
+    strongest = ["probability DESC", "match_weight DESC", "playerid", "match_id"]
+    best = first_per_key(weighed, ["master_id", "match_master_id"], strongest)
+    return best.where(F.col("probability") >= min_probability)
+
+
+def _grade(trait: Trait) -> Column:
+    """0 if a link's two records are equal in a trait, 1 if close, 2 if different, and null if either lacks it."""
+    one, other = F.col("record")[trait.name], F.col("first")[trait.name]
+    if trait.name in NAMES:
+        # Two edits would turn any short name into any other.
+        allowed = F.greatest(F.length(one), F.length(other)) / 2.5
+        close = F.levenshtein(one, other, threshold=trait.within).between(0, allowed)
+    else:
+        close = F.abs(one.cast("bigint") - other) <= trait.within if trait.within else F.lit(False)
+    return F.when(one == other, 0).when(close, 1).when(one != other, 2)
+
+
+def _among_strangers(trait: Trait, chance: float) -> tuple[float, float]:
+    return chance, min(trait.neighbors * chance, (1 - chance) / 2)
+
+
+def _evidence(trait: Trait, otherwise: tuple[float, float]) -> Column:
+    """The bits by which a trait's grade favors one person over an explanation with other rates."""
+    rates = [(equal, close, 1 - equal - close) for equal, close in (trait.same_person, otherwise)]
+    bits = [math.log2(own / rival) if own else 0.0 for own, rival in zip(*rates)]
+    return F.coalesce(F.lit(bits)[F.col(trait.name)], F.lit(0.0))
 
 
 def _folded(text: Column) -> Column:
@@ -86,47 +148,43 @@ def _folded(text: Column) -> Column:
 
 
 def _traits(people: DataFrame) -> DataFrame:
-    def together(*names: str) -> Column:
-        return F.concat(*[part for name in names for part in (F.col(name).cast("string"), F.lit("/"))])
-
     first_name = F.coalesce("namefirst", F.substring_index("namegiven", " ", 1))
     return people.select(
         "playerid",
         F.concat_ws(" ", first_name, "namelast").alias("name"),
         _folded(F.col("namelast")).alias("surname"),
         _folded(first_name).alias("first_name"),
-        together("birthyear", "birthmonth", "birthday").alias("birth_date"),
         _folded(F.col("birthcity")).alias("birthplace"),
-        together("height", "weight").alias("physique"),
+        *BIRTH_DATE,
+        *PHYSIQUE,
     )
 
 
 def _shared_blocks(records: DataFrame, size: int) -> DataFrame:
-    """Each record once per ``block`` of exact traits that it shares with another identity cluster."""
+    """Each record once per ``block`` that it shares with another identity cluster, and which name is ``varied``."""
 
-    def block(left_out: str) -> dict:
-        traits = [F.col(name) for name in EXACT_TRAITS if name != left_out]
-        known = all_of(trait.isNotNull() for trait in traits)
-        return {"block": F.when(known, F.xxhash64(F.lit(left_out), *traits)), "left_out": left_out}
+    def block(varied: str, exact: tuple[str, ...]) -> dict:
+        known = all_of(F.col(name).isNotNull() for name in (varied, *exact))
+        return {"block": F.when(known, F.xxhash64(F.lit(" ".join([varied, *exact])), *exact)), "varied": varied}
 
-    blocked = records.select("playerid", F.xxhash64("master_id").alias("cluster"), one_row_each(map(block, TRAITS)))
-    blocked = blocked.dropna(subset=["block"])
+    blocks = one_row_each(block(*rule) for rule in BLOCKS)
+    blocked = records.select("playerid", F.xxhash64("master_id").alias("cluster"), blocks).dropna(subset=["block"])
     shared = blocked.groupBy("block").agg((F.min("cluster") != F.max("cluster")).alias("shared")).where("shared")
-    return salted_join(blocked, shared, ["block"], at_most_rows=size).join(records, "playerid")
+    names = records.select("playerid", "master_id", *NAMES)
+    return salted_join(blocked, shared, ["block"], at_most_rows=size).join(names, "playerid")
 
 
 def _links(records: DataFrame, size: int) -> DataFrame:
     """Each ``record`` with the ``first`` record of another cluster that shares one of its signatures.
 
-    Nearly all blocks hold one person, so surnames are varied only in the few that don't.
+    Nearly all blocks hold one person, so names are varied, by dropping each letter, only in the few that don't.
     """
-    surname = F.when(F.col("left_out") == "surname", "").otherwise(F.col("surname"))
+    name = F.when(F.col("varied") == "surname", F.col("surname")).otherwise(F.col("first_name"))
     dropped = checkpoint(_shared_blocks(records, size))
-    dropped = dropped.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(surname))))
-    variant = F.concat(F.left(surname, F.col("at")), F.substr(surname, F.col("at") + 2))
-    traits = [F.when(F.col("left_out") != name, F.col(name)) for name in EXACT_TRAITS]
-    # A surname has as many variants as letters, so they travel as hashes and ids, without the names.
-    signed = dropped.select("block", F.xxhash64(variant, *traits).alias("variant"), "master_id", "playerid")
+    dropped = dropped.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(name))))
+    variant = F.concat(F.left(name, F.col("at")), F.substr(name, F.col("at") + 2))
+    # A name has as many variants as letters, so they travel as hashes and ids, without the names.
+    signed = dropped.select("block", F.xxhash64(variant).alias("variant"), "master_id", "playerid")
 
     firsts = signed.groupBy("variant", "block").agg(F.min(F.struct("master_id", "playerid")).alias("first"))
     links = salted_join(signed, firsts, ["variant", "block"]).where("master_id != first.master_id")
@@ -138,8 +196,9 @@ def _links(records: DataFrame, size: int) -> DataFrame:
 
 
 def _chance_agreement(records: DataFrame) -> dict[str, float]:
-    """Per trait, how often two records drawn at random agree, smoothed to stay clear of 0 and 1."""
-    values = records.unpivot([], list(TRAITS), "trait", "value").dropna().groupBy("trait", "value").count()
-    count = F.col("count").cast("double")
-    chance = (F.sum(count * (count - 1)) + 1) / (F.sum(count) * (F.sum(count) - 1) + 2)
-    return dict.fromkeys(TRAITS, 0.5) | dict(values.groupBy("trait").agg(chance).collect())
+    """Per trait, how often two records drawn at random are equal, shrunk toward its stated chance."""
+    texts = records.select(*[F.col(trait.name).cast("string") for trait in TRAITS])
+    values = texts.unpivot([], texts.columns, "trait", "value").dropna().groupBy("trait", "value").count()
+    stated, count = {trait.name: trait.chance for trait in TRAITS}, F.col("count").cast("double")
+    pairs = values.groupBy("trait").agg(F.sum(count * (count - 1)), F.sum(count) * (F.sum(count) - 1)).collect()
+    return stated | {name: (equal + PRIOR_PAIRS * stated[name]) / (seen + PRIOR_PAIRS) for name, equal, seen in pairs}

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.regression import fit_least_squares, root_mean_square
+from tallyhouse.operators.regression import fit_least_squares, fit_reweighted, root_mean_square
 from tallyhouse.plans.efficiency.report import PLAYER_SEASON, payroll_totals
 from tallyhouse.plans.players.careers import PLAUSIBLE_AGES
 from tallyhouse.sources.workspace import checkpoint
@@ -18,9 +18,10 @@ COUNTS = ("ab", "h", "hr")
 PEAK_AGE = 28
 # A rate is estimated as if this many at-bats at the usual rate had been seen as well.
 PRIOR_AT_BATS = 150
-# No one person bats more often in a season; such a record is a placeholder id that pools many players.
-MAX_AT_BATS = 800
-MIN_TRAINING_ROWS = 50
+# Features level off around this playing time, where a record has little luck left to correct.
+LEVELING_AT_BATS = 2000
+# A season that is missed by this many home runs weighs a quarter of an ordinary one (Geman and McClure's loss).
+GROSS_ERROR = 60
 
 
 def _player_seasons(batting: DataFrame) -> DataFrame:
@@ -39,8 +40,9 @@ def _player_seasons(batting: DataFrame) -> DataFrame:
 
 
 def _shrunk_rate(count: str, at_bats: str) -> list[Column]:
-    """Two features whose fitted sum is a rate pulled toward the usual one, whatever that is."""
-    return [F.col(count) / (F.col(at_bats) + PRIOR_AT_BATS), PRIOR_AT_BATS / (F.col(at_bats) + PRIOR_AT_BATS)]
+    """Two features from 0 to 1, whose fitted sum is a rate pulled toward the usual one, whatever that is."""
+    chances = F.greatest(count, at_bats) + PRIOR_AT_BATS
+    return [F.col(count) / chances, PRIOR_AT_BATS / chances]
 
 
 def predict_salaries(batting: DataFrame, salaries: DataFrame, last_training_season: int) -> DataFrame:
@@ -55,19 +57,18 @@ def predict_salaries(batting: DataFrame, salaries: DataFrame, last_training_seas
     is_training = F.col("yearid") <= last_training_season
     training, later, label = examples.where(is_training), examples.where(~is_training), F.log("salary")
 
-    size, mean, low, high = training.agg(F.count("*"), F.avg(label), F.min(label), F.max(label)).first()
-    fitted = F.lit(mean).cast("double")
-    if size >= MIN_TRAINING_ROWS:
-        features = [
-            F.col("yearid") - last_training_season,
-            *map(F.col, COUNTS),
-            *[F.log1p(name) for name in (*COUNTS, "career_ab")],
-            *_shrunk_rate("career_hr", "career_ab"),
-            _shrunk_rate("career_h", "career_ab")[0],
-            *[F.least("experience", F.lit(years)) for years in (2, 3, 4, 5, 6, 8, 12)],
-        ]
-        # A line knows no limits, so absurd counts or seasons are kept from giving absurd salaries.
-        fitted = F.least(F.greatest(fit_least_squares(training, features, label), F.lit(low)), F.lit(high + 1))
+    features = [
+        F.col("yearid") - last_training_season,
+        *map(F.col, COUNTS),
+        *[F.log1p(name) for name in (*COUNTS, "career_ab")],
+        *_shrunk_rate("career_hr", "career_ab"),
+        _shrunk_rate("career_h", "career_ab")[0],
+        *[F.least("experience", F.lit(years)) for years in (2, 3, 4, 5, 6, 8, 12)],
+    ]
+    line = fit_least_squares(training, features, label, prior_rows=len(features))
+    # A line knows no limits, so absurd counts or seasons are kept from giving absurd salaries.
+    size, low, high = training.agg(F.count("*"), F.min(label), F.max(label) + 1).first()
+    fitted = F.least(F.greatest(line, F.lit(low)), F.lit(high))
 
     error = later.agg(root_mean_square(fitted - label)).first()[0]
     log.info("Root mean squared log error after %d: %s, from %d examples", last_training_season, error, size)
@@ -77,35 +78,41 @@ def predict_salaries(batting: DataFrame, salaries: DataFrame, last_training_seas
 def project_home_runs(batting: DataFrame, people: DataFrame, last_season: int) -> DataFrame:
     """For each batter of ``last_season``, the home runs projected for the next season beside those actually hit.
 
-    The model is linear in products of playing time and shrunk home run rates, with an age curve. It is fitted on
-    pairs of seasons up to ``last_season``; with too few of them, the last season is repeated. So it is for
-    records that can't be one person's, which are also kept from swaying the fit.
+    The prior is that the last season repeats. The change from it is linear in products of playing time and shrunk home
+    run rates, with an age curve, and is fitted on all pairs of seasons up to ``last_season``. Bounded features and a
+    robust loss keep a placeholder id that pools many players from swaying the fit.
     """
     following = Window.partitionBy("playerid").orderBy("yearid").rangeBetween(1, 1)
     age = F.col("yearid") - F.col("birthyear").cast("bigint")
-    seasons = checkpoint(
+    seasons = (
         _player_seasons(batting)
-        .withColumn("plausible", F.expr(f"hr <= ab AND greatest(ab, career_ab / experience) <= {MAX_AT_BATS}"))
         .withColumn("actual_hr", F.first("hr").over(following))
-        .withColumn("learnable", F.col("plausible") & F.first("plausible").over(following))
         .where(F.col("yearid") <= last_season)
         .join(people.select("playerid", "birthyear"), "playerid", "left")
         .withColumn("past_peak", F.when(age.between(*PLAUSIBLE_AGES), age - PEAK_AGE).otherwise(0))
     )
-    actual = F.col("actual_hr")
-    training = seasons.where((F.col("yearid") < last_season) & F.col("learnable"))
-
-    projected = F.col("hr").cast("double")
-    if training.count() >= MIN_TRAINING_ROWS:
-        playing_times = [F.lit(1.0), F.col("ab"), F.col("career_ab") / F.col("experience")]
-        hr_rates = [F.lit(1.0), *_shrunk_rate("career_hr", "career_ab"), *_shrunk_rate("recent_hr", "recent_ab")]
-        typical = playing_times[-1] * hr_rates[1]
-        features = [time * rate for time in playing_times for rate in hr_rates][1:]
-        features += [F.col("hr"), typical * F.col("past_peak"), typical * F.pow("past_peak", 2)]
-        fitted = F.greatest(fit_least_squares(training, features, actual), F.lit(0.0))
-        projected = F.when(F.col("plausible"), fitted).otherwise(projected)
+    features = {f"feature_{at}": feature for at, feature in enumerate(_power_features())}
+    seasons = checkpoint(seasons.withColumns(features).select(*PLAYER_SEASON, "hr", "actual_hr", *features))
+
+    def weigh(error: Column) -> Column:
+        return F.pow(F.hypot(F.lit(1), error / GROSS_ERROR), -4)
+
+    previous, actual = F.col("hr"), F.col("actual_hr")
+    training = seasons.where((F.col("yearid") < last_season) & actual.isNotNull())
+    change = fit_reweighted(training, list(map(F.col, features)), actual - previous, weigh, 2, prior_rows=len(features))
+    projected = F.greatest(previous + change, F.lit(0.0))
 
     batters = seasons.where(F.col("yearid") == last_season)
-    errors = batters.agg(root_mean_square(projected - actual), root_mean_square(F.col("hr") - actual)).first()
+    errors = batters.agg(root_mean_square(projected - actual), root_mean_square(previous - actual)).first()
     log.info("Root mean squared error for %d: %s, against %s by repeating the last season", last_season + 1, *errors)
-    return batters.select("playerid", F.col("hr").alias("previous_hr"), projected.alias("projected_hr"), "actual_hr")
+    return batters.select("playerid", previous.alias("previous_hr"), projected.alias("projected_hr"), "actual_hr")
+
+
+def _power_features() -> list[Column]:
+    playing_times = [F.lit(1.0), F.col("ab"), F.col("career_ab") / F.col("experience")]
+    hr_rates = [F.lit(1.0), *_shrunk_rate("career_hr", "career_ab"), *_shrunk_rate("recent_hr", "recent_ab")]
+    typical = playing_times[-1] * hr_rates[1]
+    features = [time * rate for time in playing_times for rate in hr_rates][1:]
+    features += [F.col("hr"), typical * F.col("past_peak"), typical * F.pow("past_peak", 2)]
+    leveling = F.hypot(F.lit(1), F.greatest(F.col("hr"), *playing_times) / LEVELING_AT_BATS)
+    return [feature / leveling for feature in features]

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from datetime import date
-from itertools import combinations, starmap
+from itertools import starmap
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,10 +29,11 @@ BULK = (0.05, 0.95)
 MARGIN = 0.1
 # In a column whose bulk starts above this, 0 is a placeholder and not a small value.
 SMALL_COUNT = 10
+# A column that counts up to this at most and uses every number, such as a month or a day, has no values to come.
+SMALL_DOMAIN = 60
 
-MAX_KEY_COLUMNS = 3
-# One more key column must tell this share of the rows apart.
-MIN_KEY_GAIN = 0.02
+# A wider set of columns is worth having only if it has this share more distinct values.
+MIN_KEY_GAIN = 0.04
 
 
 def suggest_rules(rows: DataFrame, declared: Rules, tolerance: float = 0.05, key_tolerance: float = 0.15) -> DataFrame:
@@ -47,9 +48,10 @@ def suggest_rules(rows: DataFrame, declared: Rules, tolerance: float = 0.05, key
     required = [name for name in nulls if nulls[name] <= tolerance * row_count]
 
     proposals = [(NOT_NULL, name, None, None, nulls[name]) for name in required]
-    ranges = _find_ranges(rows, {name: sketch.bulk for name, sketch in sketches.items() if sketch.bulk})
+    ranges = _find_ranges(rows, {name: sketch for name, sketch in sketches.items() if sketch.bulk})
     proposals += [proposal for proposal in ranges if proposal[-1] <= tolerance * row_count]
-    if key := _find_key(rows, {name: sketches[name].distinct_values for name in required}, row_count, key_tolerance):
+    found = _find_key(rows, {name: sketches[name] for name in required}, (1 - key_tolerance) * row_count)
+    if key := declared.key if found == set(declared.key) else [name for name in rows.columns if name in found]:
         repeats = row_count - rows.selectExpr(*map(quoted, key)).distinct().count()
         proposals.append((KEY, ",".join(key), None, None, repeats))
 
@@ -74,23 +76,24 @@ def _sketch_columns(rows: DataFrame) -> tuple[int, dict[str, Row]]:
     def sketch(name: str, kind: str) -> str:
         bulk = f"percentile_approx({numbers[name]}, array{BULK}, 1000)" if name in numbers else "NULL"
         distinct = distinct_estimate(quoted(name), kind)
-        return f"struct(count({quoted(name)}) AS filled, {distinct} AS distinct_values, {bulk} AS bulk)"
+        code = f"avg(int(contains({quoted(name)}, ' '))) < 0.5" if kind == "string" else "false"
+        return f"struct(count({quoted(name)}) AS filled, {distinct} AS distinct_values, {bulk} AS bulk, {code} AS code)"
 
     row_count, *sketches = rows.selectExpr("count(*)", *starmap(sketch, rows.dtypes)).first()
     return row_count, dict(zip(rows.columns, sketches))
 
 
-def _find_ranges(rows: DataFrame, bulks: dict[str, list[int]]) -> list[tuple]:
+def _find_ranges(rows: DataFrame, sketches: dict[str, Row]) -> list[tuple]:
     """A range proposal for each column with a bulk.
 
     Values outside the bulk are counted in bins that widen with their distance from it, a few hundred at most.
     """
-    if not bulks:
+    if not sketches:
         return []
     numbers, tails = _numbers(rows), defaultdict(list)
     cells = [
-        f"struct({at} AS at, {numbers[name]} AS value, {low}L AS low, {high}L AS high)"
-        for at, (name, (low, high)) in enumerate(bulks.items())
+        f"struct({at} AS at, {numbers[name]} AS value, {sketch.bulk[0]}L AS low, {sketch.bulk[1]}L AS high)"
+        for at, (name, sketch) in enumerate(sketches.items())
     ]
     outside = rows.selectExpr(f"inline(array({', '.join(cells)}))").where("value NOT BETWEEN low AND high")
     band = "floor(4 * log2(greatest(low - double(value), double(value) - high)))"
@@ -99,14 +102,14 @@ def _find_ranges(rows: DataFrame, bulks: dict[str, list[int]]) -> list[tuple]:
         tails[found.at].append(found[-3:])
 
     proposals, kinds = [], dict(rows.dtypes)
-    for at, (name, bulk) in enumerate(bulks.items()):
-        low, high = _extend(*bulk, tails[at])
+    for at, (name, sketch) in enumerate(sketches.items()):
+        low, high = _extend(*sketch.bulk, tails[at], sketch.distinct_values)
         violations = sum(count for least, most, count in tails[at] if most < low or least > high)
         proposals.append((RANGE, name, _as_text(low, kinds[name]), _as_text(high, kinds[name]), violations))
     return proposals
 
 
-def _extend(low: int, high: int, bins: list[tuple[int, int, int]]) -> tuple[int, int]:
+def _extend(low: int, high: int, bins: list[tuple[int, int, int]], distinct: int) -> tuple[int, int]:
     """Widen the bulk over its tails up to the first wide gap: honest extremes thin out, while dirt lies apart."""
     spread, middle = max(high - low, 2), (low + high) / 2
     floor = -math.inf if low < 0 else int(low > SMALL_COUNT)
@@ -116,7 +119,8 @@ def _extend(low: int, high: int, bins: list[tuple[int, int, int]]) -> tuple[int,
     for least, most, _ in sorted(bins, reverse=True):
         if least >= floor and 0 < low - most <= max(middle - low, spread / 2):
             low = least
-    margin = int(MARGIN * spread)
+    complete = low in (0, 1) and high <= SMALL_DOMAIN and distinct > high - low
+    margin = 0 if complete else int(MARGIN * spread)
     return max(low - margin, floor if low <= 0 else 1), high + margin
 
 
@@ -126,22 +130,41 @@ def _as_text(number: int, kind: str) -> str:
     return str(date.fromordinal(min(max(number + date(1970, 1, 1).toordinal(), 1), date.max.toordinal())))
 
 
-def _find_key(rows: DataFrame, distinct: dict[str, int], row_count: int, tolerance: float) -> tuple[str, ...]:
-    """The narrowest nearly unique set of leading columns that no further column clearly improves.
+def _find_key(rows: DataFrame, sketches: dict[str, Row], least_size: float) -> frozenset[str]:
+    """The tightest set of columns that tells rows apart about as well as all of them do, whatever their order.
 
-    Measures are left out by looking at the leading columns only, since a few of them are unique by accident.
+    A few measures are unique together by accident, but only in a far larger space of values than a key needs. So a
+    set costs the bits of its space, doubled for columns other than codes, which are text without spaces. Each pass
+    widens the sets that no cheaper one matches and narrows those that suffice, until neither gives a new set.
     """
-    enough = (1 - tolerance) * row_count
-    leading = list(distinct)[:MAX_KEY_COLUMNS]
-    candidates = [
-        names
-        for width in range(1, len(leading) + 1)
-        for names in combinations(leading, width)
-        if math.prod(distinct[name] for name in names) >= enough
-    ]
-    if not candidates:
-        return ()
-    hashes = [f"xxhash64({', '.join(map(quoted, names))})" for names in candidates]
-    sizes = rows.selectExpr(*[distinct_estimate(hashed, log2_registers=17) for hashed in hashes]).first()
-    enough = max(enough, max(sizes) - MIN_KEY_GAIN * row_count)
-    return next((names for names, size in zip(candidates, sizes) if size >= enough), ())
+    bits = {name: math.log2(max(own.distinct_values, 2)) * (1 if own.code else 2) for name, own in sketches.items()}
+    everything = frozenset(sketches)
+    sizes = {frozenset([name]): sketch.distinct_values for name, sketch in sketches.items()}
+    sizes |= _distinct_counts(rows, [everything]) if sketches else {everything: 0}
+    if sizes[everything] < max(least_size, 1):
+        return frozenset()
+    enough = max(least_size, sizes[everything] / (1 + MIN_KEY_GAIN))
+
+    def cost(names: frozenset[str]) -> float:
+        return math.fsum(bits[name] for name in names)
+
+    while True:
+        keys = [names for names in sizes if sizes[names] >= enough]
+        best = min(keys, key=lambda names: (round(cost(names) - math.log2(sizes[names])), -sizes[names], sorted(names)))
+        untried, reached = {best - {name} for name in best if len(best) > 1 and best != everything}, 0
+        for names in sorted(sizes, key=lambda names: (cost(names), sorted(names))):
+            if (1 + MIN_KEY_GAIN) * reached < sizes[names] < enough:
+                reached = sizes[names]
+                untried |= {wider for name in everything if cost(wider := names | {name}) < cost(best)}
+        if not (untried := untried - sizes.keys()):
+            return best
+        sizes |= _distinct_counts(rows, list(untried))
+
+
+def _distinct_counts(rows: DataFrame, column_sets: list[frozenset[str]]) -> dict[frozenset[str], int]:
+    """About how many values each set of columns takes, from one pass that hashes every cell once."""
+    hashed = {name: f"h{at}" for at, name in enumerate(frozenset().union(*column_sets))}
+    hashes = rows.select(*[F.xxhash64(F.lit(name), quoted(name)).alias(short) for name, short in hashed.items()])
+    combined = [" ^ ".join(hashed[name] for name in names) for names in column_sets]
+    sizes = hashes.selectExpr(*[distinct_estimate(value, log2_registers=16) for value in combined]).first()
+    return dict(zip(column_sets, sizes))

@@ -1,5 +1,6 @@
 """The player reports that SQL can't state: against brute force, error bounds or held-out accuracy."""
 
+import logging
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -147,7 +148,8 @@ def test_salary_quantiles_are_salaries_of_about_the_right_rank(on_all_tables):
     on_all_tables(check)
 
 
-def test_predicted_salaries_beat_a_plain_regression_on_later_seasons(spark, sample_dir):
+def test_predicted_salaries_beat_a_plain_regression_on_later_seasons(spark, sample_dir, caplog):
+    caplog.set_level(logging.INFO, "tallyhouse")
     examples = sql_rows(
         sample_dir,
         """SELECT pay.playerid, pay.yearid, ab, h, hr, sum(salary) FROM clean_salaries AS pay
@@ -160,17 +162,21 @@ def test_predicted_salaries_beat_a_plain_regression_on_later_seasons(spark, samp
 
     found = rows_of(queries.predicted_salaries(spark, sample_dir))
     assert [row[:3] for row in found] == sorted((*row[:2], row[5]) for row in examples if row[1] > 2021)
-    assert root_mean_square([np.log(row[3] / row[2]) for row in found]) < root_mean_square(plain - log_pay[later])
+    error = root_mean_square([np.log(row[3] / row[2]) for row in found])
+    assert error < root_mean_square(plain - log_pay[later])
+    assert caplog.records[-1].args == pytest.approx((2021, error, (~later).sum()))
 
 
-def test_projected_home_runs_beat_repeating_the_last_season(spark, large_dir):
+def test_projected_home_runs_beat_repeating_the_last_season(spark, large_dir, caplog):
+    caplog.set_level(logging.INFO, "tallyhouse")
     found = rows_of(queries.projected_home_runs(spark, large_dir))
     seasons = "SELECT playerid, max(hr) FILTER (yearid = 2023) AS before, max(hr) FILTER (yearid = 2024)"
     expected = sql_rows(large_dir, f"{seasons} FROM player_seasons GROUP BY 1 HAVING before IS NOT NULL")
     assert_same_rows([(row[0], row[1], row[3]) for row in found], expected)
     previous, projected, actual = np.array([row[1:] for row in found if row[3] is not None]).T
     assert projected.min() >= 0
-    assert root_mean_square(projected - actual) <= 0.9 * root_mean_square(previous - actual)
+    error, baseline = root_mean_square(projected - actual), root_mean_square(previous - actual)
+    assert error <= 0.9 * baseline and caplog.records[-1].args == pytest.approx((2024, error, baseline))
 
 
 def test_predictions_are_finite_and_know_nothing_of_the_future(spark, odd_dir):
@@ -196,6 +202,17 @@ def test_a_placeholder_id_that_pools_many_players_sways_no_projection(spark, sam
     assert dict(rows_of(other, "playerid", "projected_hr")) == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_few_seasons_already_train_the_model_that_projects_everyone(spark):
+    careers = {"ana": (500, 40), "bo": (1500, 80)}
+    lines = [
+        batting_line(playerid=player, yearid=2018 + year, ab=at_bats, hr=home_runs - 5 * year)
+        for player, (at_bats, home_runs) in careers.items()
+        for year in range(6)
+    ]
+    projected = projections.project_home_runs(raw_frame(spark, "batting", lines), raw_frame(spark, "people", []), 2023)
+    assert dict(rows_of(projected, "playerid", "projected_hr")) == pytest.approx({"ana": 10, "bo": 50}, abs=0.1)
+
+
 def test_one_training_example_predicts_its_salary_and_none_predicts_nothing(spark):
     batting = raw_frame(spark, "batting", [batting_line(yearid=year) for year in (2020, 2021)])
     salaries = raw_frame(spark, "salaries", [salary_line(yearid=year, salary=year) for year in (2021, 2022)])
@@ -226,6 +243,22 @@ def test_fuzzy_matching_links_misspellings_but_not_twins_or_known_pairs(spark, c
     assert found["copy00"].match_weight > found["renamed"].match_weight
 
 
+def test_fuzzy_matching_decides_by_weight_and_a_twin_hides_no_match(spark):
+    # These people are made up for the test.
+    person = {"namefirst": "Jonathan", "namelast": "Moreno", "birthcity": "Elm", "height": 70, "weight": 170}
+    person |= {"birthyear": 1990, "birthmonth": 4, "birthday": 2}
+    variations = {
+        "a-twin": {"namefirst": "Edgar"},
+        "b-first": {},
+        "c-heavier": {"namefirst": "Jonathon", "weight": 171},
+        "d-both-misspelt": {"namefirst": "Jonatan", "namelast": "Morenno"},
+    }
+    people = raw_frame(spark, "people", [{**person, **own, "playerid": name} for name, own in variations.items()])
+    matches = rows_of(identity.fuzzy_matches(people), "playerid", "match_id")
+    assert matches == [("c-heavier", "b-first"), ("d-both-misspelt", "b-first")]
+    assert ("b-first", "a-twin") in rows_of(identity.fuzzy_matches(people, min_probability=0), "playerid", "match_id")
+
+
 def test_fuzzy_matching_reads_very_long_names_to_their_end(spark):
     # These people are made up for the test.
     person = {"namefirst": "Ana", "birthcity": "Elm", "height": 70, "weight": 170}

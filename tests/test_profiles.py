@@ -4,10 +4,10 @@ from datetime import date, timedelta
 
 from tallyhouse.functions.rows import literal_table
 from tallyhouse.operators.rules import Rules
-from tallyhouse.plans.datasets import DATASETS
+from tallyhouse.plans.datasets import DATASETS, SALARIES
 from tallyhouse.plans.quality import queries
 from tallyhouse.plans.quality.suggestions import suggest_rules
-from tests.support import sql_rows
+from tests.support import rows_of, sql_rows
 
 
 def test_profiles_are_exact_but_for_the_distinct_estimate(on_all_tables):
@@ -53,6 +53,22 @@ def test_the_declared_rules_are_learnt_again_from_typical_tables(spark, sample_d
     keys["CollegePlaying"] = "playerid,yearid"
     assert {dataset: columns for dataset, rule, columns in learnt if rule == "key"} == keys
     assert not [row for row in suggested if row.rule == "not_null" and row.column_names.startswith("death")]
+    ranges = {row.column_names: (row.low, row.high) for row in suggested if row.rule == "range"}
+    assert ranges["birthmonth"] == ranges["deathmonth"] == ("1", "12")
+    assert [ranges["birthday"]] == sql_rows(sample_dir, "SELECT min(birthday)::TEXT, max(birthday)::TEXT FROM people")
+
+
+def test_the_key_does_not_depend_on_the_order_of_the_columns(spark, sample_dir):
+    salaries = SALARIES.raw(spark, sample_dir).select("salary", "lgid", "yearid", "teamid", "playerid")
+    key = suggest_rules(salaries, SALARIES.rules).where("rule = 'key'")
+    assert rows_of(key, "column_names", "declared") == [("playerid,yearid,teamid", True)]
+
+
+def test_a_key_of_four_columns_is_found_among_measures(spark):
+    parts = [f"int(id DIV {6**at} % 6) AS {name}" for at, name in enumerate(["hall", "rack", "shelf", "slot"])]
+    table = spark.range(6**4).selectExpr("pmod(hash(id), 900) AS grams", "pmod(hash(id, 1), 6) AS color", *parts)
+    key = suggest_rules(table, Rules("Stock")).where("rule = 'key'")
+    assert rows_of(key, "column_names", "violations") == [("hall,rack,shelf,slot", 0)]
 
 
 def test_nothing_is_learnt_from_empty_tables(spark, empty_dir):
