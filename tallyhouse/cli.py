@@ -11,15 +11,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.rules import SchemaDriftError
+from tallyhouse.plans.corrections import team_table
 from tallyhouse.plans.corrections.merge import batting_table, merge_feed
 from tallyhouse.plans.costs.report import cost_report
-from tallyhouse.plans.datasets import BATTING, SALARIES
+from tallyhouse.plans.datasets import BATTING, DATASETS, SALARIES
 from tallyhouse.plans.efficiency.jobs import efficiency_from_catalog, efficiency_from_landing
-from tallyhouse.plans.ingestion.catalog import register
+from tallyhouse.plans.efficiency.report import payroll_totals
+from tallyhouse.plans.ingestion.catalog import register, table_name
 from tallyhouse.plans.ingestion.daily import IngestionError, ingest_with_retries
 from tallyhouse.reports import all_reports
 from tallyhouse.session import build_session
-from tallyhouse.streaming.jobs import JOBS, start_job
+from tallyhouse.sources import folders
+from tallyhouse.sources.curated import replace_table
+from tallyhouse.streaming.jobs import JOBS, keyed_tables, start_job
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +32,11 @@ SHOWN_ROWS = 100
 
 def ingest(args: argparse.Namespace) -> None:
     """Validate the five landing CSV tables and replace their curated Parquet tables."""
-    retrying = {"retries": args.retries, "wait_seconds": args.wait_seconds}
-    _deliver(ingest_with_retries(build_session(), args.landing, args.curated, multiline=args.multiline, **retrying))
+    spark, retrying = build_session(), {"retries": args.retries, "wait_seconds": args.wait_seconds}
+    _deliver(ingest_with_retries(spark, args.landing, args.curated, multiline=args.multiline, **retrying))
+    if args.schema:
+        for dataset in DATASETS:
+            register(spark, dataset, args.curated, args.schema)
 
 
 def efficiency(args: argparse.Namespace) -> None:
@@ -37,6 +44,8 @@ def efficiency(args: argparse.Namespace) -> None:
     spark = build_session()
     if args.landing:
         teams = efficiency_from_landing(spark, args.landing, multiline=args.multiline)
+    elif args.schema:
+        teams = efficiency_from_catalog(spark, *[table_name(table, args.schema) for table in (BATTING, SALARIES)])
     else:
         teams = efficiency_from_catalog(spark, *[register(spark, table, args.curated) for table in (BATTING, SALARIES)])
     _deliver(teams, args.output, args.rows)
@@ -44,19 +53,43 @@ def efficiency(args: argparse.Namespace) -> None:
 
 def costs(args: argparse.Namespace) -> None:
     """Analyze a billing CSV: breakdowns, monthly trend, tag audit and savings."""
-    figures = cost_report(build_session(), args.ledger, args.output, args.multiline)
-    _deliver(figures, args.output and f"{args.output}/figures")
+    figures = cost_report(build_session(), args.ledger, args.output, args.multiline, args.date_format)
+    if args.output:
+        replace_table(figures, f"{args.output}/figures")
+    else:
+        _deliver(figures)
 
 
 def merge(args: argparse.Namespace) -> None:
     """Merge a Parquet table of feed messages into curated batting."""
     spark = build_session()
-    _deliver(merge_feed(batting_table(spark, args.curated), spark.read.parquet(args.feed)).groupBy("outcome").count())
+    batting = batting_table(spark, args.curated)
+    _deliver(merge_feed(batting, spark.read.parquet(args.feed)).groupBy("outcome").count())
+    if args.compact:
+        batting.compact()
+    if args.schema:
+        register(spark, BATTING, args.curated, args.schema)
+
+
+def refresh(args: argparse.Namespace) -> None:
+    """Bring a stored team table up to date with the merges into curated batting, or build it if it is new."""
+    spark = build_session()
+    teams, batting = team_table.team_table(spark, args.teams), batting_table(spark, args.curated)
+    payroll = payroll_totals(SALARIES.read_curated(spark, args.curated))
+    if args.rebuild or not folders.matching(spark, teams.path, "*=*"):
+        team_table.rebuild(teams, BATTING.read_curated(spark, args.curated), payroll)
+    _deliver(team_table.refresh(teams, batting, payroll).groupBy("changed").count())
+    if args.compact:
+        teams.compact()
 
 
 def stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the files that appear in a folder."""
-    start_job(build_session(), args.job, args.inbox, args.lake, args.curated, args.until_drained).awaitTermination()
+    spark = build_session()
+    start_job(spark, args.job, args.inbox, args.lake, args.curated, args.until_drained).awaitTermination()
+    if args.compact:
+        for table in keyed_tables(spark, args.job, args.lake):
+            table.compact()
 
 
 def report(args: argparse.Namespace) -> None:
@@ -93,18 +126,23 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run: Callable, reads_csv: bool = False, stores: bool = False) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, reads_csv: bool = False, stores: bool = False, upserts: bool = False
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         if reads_csv:
             options.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
         if stores:
             options.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
+        if upserts:
+            options.add_argument("--compact", action="store_true", help="end by folding changes into plain Parquet")
         return options
 
     options = command("ingest", ingest, reads_csv=True)
     options.add_argument("--landing", required=True, help="folder with Batting.csv, Salaries.csv and the others")
     options.add_argument("--curated", required=True, help="folder for the curated tables")
+    options.add_argument("--schema", help="catalog schema to register the tables in, such as curated")
     options.add_argument("--retries", type=int, default=2, help="times to start over after a failure")
     options.add_argument("--wait-seconds", type=float, default=300, help="pause before each retry")
 
@@ -112,16 +150,25 @@ def _parser() -> argparse.ArgumentParser:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="read unvalidated CSV, and leave out teams without a payroll")
     source.add_argument("--curated", help="read curated tables, and keep teams without a payroll")
+    source.add_argument("--schema", help="read the curated tables registered in this catalog schema")
     options.add_argument("--rows", type=int, default=15, help="rows to show")
 
-    options = command("costs", costs, reads_csv=True, stores=True)
+    options = command("costs", costs, reads_csv=True)
     options.add_argument("--ledger", required=True, help="billing CSV file or folder")
+    options.add_argument("--date-format", help="how dates are written if not as ISO, such as MM/dd/yyyy")
+    options.add_argument("--output", help="folder for the report's Parquet tables, which a rerun replaces")
 
-    options = command("merge", merge)
+    options = command("merge", merge, upserts=True)
     options.add_argument("--feed", required=True, help="Parquet file or folder of messages")
     options.add_argument("--curated", required=True, help="folder of the curated tables")
+    options.add_argument("--schema", help="catalog schema whose batting table is to show the changes")
+
+    options = command("refresh", refresh, upserts=True)
+    options.add_argument("--curated", required=True, help="folder of the curated tables")
+    options.add_argument("--teams", required=True, help="folder of the team table")
+    options.add_argument("--rebuild", action="store_true", help="write it whole, as is needed after an ingestion")
 
-    options = command("stream", stream)
+    options = command("stream", stream, upserts=True)
     options.add_argument("job", choices=JOBS)
     options.add_argument("--inbox", required=True, help="folder that receives Parquet files, or CSV for salary-files")
     options.add_argument("--lake", required=True, help="folder for the job's table and checkpoint")

@@ -14,6 +14,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A quoted or bare field with its closing comma. Possessive repeats keep the stack flat on very long fields.
 FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 QUOTED_FIELD = r'(?s)\A"(.*)"\z'
+FIRST_LINE = rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 # The accepted spellings of values.
 UNSIGNED = r"\A[0-9]++\z"
@@ -28,6 +29,11 @@ def split_lines(text: Column) -> Column:
     return F.array_remove(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
+def first_line(text: Column) -> Column:
+    """The first of ``split_lines``, found without splitting the others; null if there is none."""
+    return F.nullif(F.regexp_extract(text, FIRST_LINE, 1), F.lit(""))
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted, untrimmed fields of a line. A field with broken quoting is kept as it is written."""
 

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent
+from tallyhouse.functions.rows import union_all
 from tallyhouse.functions.text import empty_as_null, quoted
 from tallyhouse.operators.dedup import flag_first, least_first, least_per_key, least_with_copies
+from tallyhouse.operators.joins import Salting
 from tallyhouse.operators.rules import Range, Rules
+from tallyhouse.sources.workspace import written_table
 
 FAILED_RULE = "_failed_rule"
 SURVIVES = f"{FAILED_RULE} IS NULL"
@@ -45,13 +48,20 @@ def validate(rows: DataFrame, rules: Rules, columns: Sequence[str] | None = None
     return (least_per_key(valid, rules.key) if rules.key else valid).selectExpr(*map(quoted, wanted))
 
 
-def tally(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+def tally(rows: DataFrame, rules: Rules, by: Sequence[str] = (), flags: str | None = None) -> DataFrame:
     """Collapse a table to its survivors plus one row per failed rule, each counting its input rows in ``_copies``.
 
     Survivors have a null ``FAILED_RULE``. Rejected rows are counted separately for each value of ``by``, which must
     be key columns. One shuffle thus gives both the clean table and its audit trail.
+
+    ``flags`` names a struct of booleans. Each is counted too, as a rule with a negative number that drops nothing.
     """
-    judged = empty_as_null(rows.withColumn(FAILED_RULE, rules.first_failed(rows)))
+    failed = rules.first_failed(rows)
+    if flags:
+        names = enumerate(rows.schema[flags].dataType.names, 1)
+        raised = ", ".join(f"if({flags}.{quoted(name)}, {-number}, 0)" for number, name in names)
+        failed = F.explode(F.concat(F.array(failed), F.expr(f"array_remove(array({raised}), 0)")))
+    judged = empty_as_null(rows.withColumn(FAILED_RULE, failed).drop(*[flags] if flags else []))
     if not rules.key:
         return judged.withColumn("_copies", F.lit(1))
     pooled = {name: F.expr(f"if({SURVIVES}, {quoted(name)}, NULL)") for name in rules.key if name not in by}
@@ -78,6 +88,11 @@ def drop_counts(rules: Rules) -> list[Column]:
     return [*rejected, _rows_where(SURVIVES, "_copies - 1")]
 
 
+def flag_counts(flags: int) -> list[Column]:
+    """Aggregates over a ``tally``: the rows that raised each of its flags."""
+    return [_rows_where(f"{FAILED_RULE} = {-number}") for number in range(1, flags + 1)]
+
+
 def rule_drops(rows: DataFrame, rules: Rules) -> DataFrame:
     """One row per rule with the rows it removes. A row is charged only to the first rule that it fails."""
     rules = rules.applicable_to(rows)
@@ -112,12 +127,26 @@ def summarize(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFram
     return counts.withColumn("pass_rate", pass_rate())
 
 
-def with_verdicts(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Every input row with the ``rule`` and ``column_name`` that reject it; both are null for a survivor."""
+def split_rejected(rows: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The clean table, and every other input row with the ``rule`` and ``column_name`` that reject it.
+
+    Invalid rows and rows whose key occurs once need no ranking. Hashes of the keys find the few that do.
+    """
     rules = rules.applicable_to(rows)
-    judged = empty_as_null(rows.withColumn(FAILED_RULE, rules.first_failed(rows)))
-    number = F.col(FAILED_RULE)
+    clean = valid_rows(rows, rules)
+    rejected = empty_as_null(rows.withColumn(FAILED_RULE, rules.first_failed(rows)).where(f"NOT {SURVIVES}"))
     if rules.key:
-        judged = flag_first(judged, [*rules.key, FAILED_RULE], least_first(rows, rules.key), "_least")
-        number = F.coalesce(number, F.when(~F.col("_least"), len(rules.in_order)))
-    return judged.select("*", *_describe(rules, number)).drop(FAILED_RULE, "_least")
+        keyed = clean.withColumn("_key", F.xxhash64(*map(quoted, rules.key)))
+        repeated = written_table(keyed.groupBy("_key").count().where("count > 1"), "repeated-keys")
+        salting = Salting.measure(keyed, ["_key"], at_most_rows=repeated.agg(F.max("count")).first()[0] or 0)
+        alone, rivals = (salting.join(salting.spread(keyed), repeated, how).drop("_key") for how in ("anti", "semi"))
+        ranked = written_table(flag_first(rivals, rules.key, least_first(rows, rules.key), "_least"), "rivals")
+        clean = alone.unionByName(ranked.where("_least").drop("_least"))
+        duplicates = ranked.where("NOT _least").drop("_least").withColumn(FAILED_RULE, F.lit(len(rules.in_order)))
+        rejected = rejected.unionByName(duplicates)
+    return clean, rejected.select("*", *_describe(rules, F.col(FAILED_RULE))).drop(FAILED_RULE)
+
+
+def with_verdicts(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Every input row with the ``rule`` and ``column_name`` that reject it; both are null for a survivor."""
+    return union_all(split_rejected(rows, rules))

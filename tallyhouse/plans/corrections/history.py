@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import scan_groups, slice_in_order
 from tallyhouse.operators.validation import valid_rows
-from tallyhouse.plans.corrections.merge import LINE_KEY, line_values
+from tallyhouse.plans.corrections.merge import LINE_KEY, latest_versions, line_values
 from tallyhouse.plans.datasets import BATTING
 from tallyhouse.sources.curated import read_table, replace_table
 
@@ -36,5 +36,14 @@ def store_history(feed: DataFrame, path: str) -> DataFrame:
 
 def lines_as_of(history: DataFrame, moment: date) -> DataFrame:
     """The version of each line that was valid at ``moment``, a datetime in UTC or the start of a date."""
-    at = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    at = _timestamp(moment)
     return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+def feed_as_of(feed: DataFrame, moment: date) -> DataFrame:
+    """The lines of ``lines_as_of`` without a stored history. Messages issued after ``moment`` are not read."""
+    return latest_versions(feed.where(F.col("issued_at") <= _timestamp(moment)))
+
+
+def _timestamp(moment: date) -> Column:
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,18 @@ from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.validation import valid_rows
 from tallyhouse.plans.datasets import BATTING
+from tallyhouse.sources import folders
 from tallyhouse.sources.upserts import KeyedTable
-from tallyhouse.sources.workspace import checkpoint
+from tallyhouse.sources.workspace import written_table
 
 LINE_KEY = BATTING.rules.key
 
 # The order of a line's versions. It owes nothing to when, or how often, they arrived.
 NEWEST_FIRST = ("issued_at DESC", "feed_id DESC")
 
+# The folder in curated batting where each merge records the team-seasons that it touches.
+TOUCHED = "_touched"
+
 
 def line_values() -> Column:
     """A line's columns other than its key, as one value in which nulls compare equal."""
@@ -30,22 +36,33 @@ def latest_versions(feed: DataFrame) -> DataFrame:
 
 def batting_table(spark: SparkSession, curated: str) -> KeyedTable:
     """Curated batting, for changes by key."""
-    return KeyedTable(spark, BATTING.curated_path(curated), BATTING.schema, LINE_KEY, BATTING.partition_by)
+    return BATTING.keyed_table(spark, curated)
 
 
 def merge_feed(table: KeyedTable, feed: DataFrame) -> DataFrame:
-    """Replace or insert the lines that ``feed`` has valid messages for, rewriting only seasons that change.
+    """Replace or insert the lines that ``feed`` has valid messages for, writing only those that change.
 
-    Returns the key, ``feed_id`` and ``outcome`` of each such line: inserted, updated or unchanged.
+    The team-seasons that gain or lose a line are recorded first, since a line's old team is gone afterwards.
+    Returns the key, ``feed_id`` and ``outcome`` of each line with a message: inserted, updated or unchanged.
     """
     table.recover()
-    latest = checkpoint(latest_versions(feed))
-    stored = table.read(table.partitions_of(latest)).select(*LINE_KEY, line_values().alias("stored"))
+    latest = written_table(latest_versions(feed), "messages")
+    stored = null_safe_join(table.read(table.partitions_of(latest)), latest, LINE_KEY, "semi")
+    stored = stored.select(*LINE_KEY, line_values().alias("stored"))
     outcome = F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") == line_values(), "unchanged")
     compared = null_safe_join(latest, stored, LINE_KEY, "left").withColumn("outcome", outcome.otherwise("updated"))
-    changes = checkpoint(compared.drop("stored"))
-    table.upsert(changes.where(F.col("outcome") != "unchanged"))
-    return changes.select(*LINE_KEY, "feed_id", "outcome")
+    compared = written_table(compared.withColumn("old_team", F.col("stored.teamid")).drop("stored"), "changes")
+
+    changes = compared.where(F.col("outcome") != "unchanged")
+    teams = changes.select("yearid", F.explode(F.array("teamid", "old_team")).alias("teamid"))
+    teams.dropna().distinct().write.parquet(f"{table.path}/{TOUCHED}/{uuid.uuid4().hex}")
+    table.upsert(changes)
+    return compared.select(*LINE_KEY, "feed_id", "outcome")
+
+
+def touched_records(table: KeyedTable) -> dict[str, str]:
+    """By name, the path of each merge's table of the team-seasons that it touched."""
+    return {path.rpartition("/")[2]: path for path in folders.matching(table.spark, f"{table.path}/{TOUCHED}", "*")}
 
 
 def with_outcomes(table: KeyedTable, outcomes: DataFrame) -> DataFrame:

@@ -10,14 +10,19 @@ from tallyhouse.plans.corrections import history, merge, team_table
 from tallyhouse.plans.datasets import BATTING, SALARIES
 from tallyhouse.plans.efficiency.report import TEAM_SEASON, payroll_totals
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.sources.workspace import checkpoint, new_folder
+from tallyhouse.sources.upserts import KeyedTable
+from tallyhouse.sources.workspace import new_folder, written_table
 
 
-def merged_batting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated batting after merging the feed into it, with what became of each line."""
+def _curated_batting(spark: SparkSession, data_dir: str) -> KeyedTable:
     curated = new_folder(spark, "curated")
     BATTING.write_curated(BATTING.clean(spark, data_dir), curated)
-    table = merge.batting_table(spark, curated)
+    return merge.batting_table(spark, curated)
+
+
+def merged_batting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated batting after merging the feed into it, with what became of each line."""
+    table = _curated_batting(spark, data_dir)
     outcomes = merge.merge_feed(table, read_raw(spark, data_dir, "batting_feed"))
     return merge.with_outcomes(table, outcomes)
 
@@ -28,16 +33,17 @@ def batting_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def teams_as_of(spark: SparkSession, data_dir: str, moment: date = date(2025, 6, 1)) -> DataFrame:
-    """The feed's team totals as they stood at a past moment, reproduced from the history of its lines."""
-    lines = history.lines_as_of(history.versions(read_raw(spark, data_dir, "batting_feed")), moment)
+    """The feed's team totals as they stood at a past moment, reproduced from the messages issued until then."""
+    lines = history.feed_as_of(read_raw(spark, data_dir, "batting_feed"), moment)
     return team_table.team_rows(lines, payroll_totals(SALARIES.clean(spark, data_dir)))
 
 
 def refreshed_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored team table after the feed's corrections, with the team-seasons that changed flagged."""
-    batting = BATTING.clean(spark, data_dir, "teamid", *team_table.COUNTS)
-    payroll = checkpoint(payroll_totals(SALARIES.clean(spark, data_dir)))
+    batting = _curated_batting(spark, data_dir)
+    payroll = written_table(payroll_totals(SALARIES.clean(spark, data_dir)), "payroll")
     table = team_table.team_table(spark, new_folder(spark, "teams"))
-    team_table.rebuild(table, batting, payroll)
-    affected = team_table.refresh(table, batting, payroll, read_raw(spark, data_dir, "batting_feed"))
+    team_table.rebuild(table, batting.read(), payroll)
+    merge.merge_feed(batting, read_raw(spark, data_dir, "batting_feed"))
+    affected = team_table.refresh(table, batting, payroll)
     return table.read().join(affected, list(TEAM_SEASON), "left").fillna({"changed": False})

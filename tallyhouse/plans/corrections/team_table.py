@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.plans.corrections.merge import LINE_KEY, latest_versions
+from tallyhouse.plans.corrections.merge import touched_records
 from tallyhouse.plans.efficiency.report import TEAM_SEASON, hr_per_million
+from tallyhouse.sources import folders
 from tallyhouse.sources.curated import replace_table
 from tallyhouse.sources.upserts import KeyedTable
 from tallyhouse.sources.workspace import checkpoint
@@ -26,9 +26,24 @@ def _with_payroll(teams: DataFrame, payroll: DataFrame) -> DataFrame:
     return teams.join(payroll, list(TEAM_SEASON), "left").withColumn("hr_per_million", hr_per_million())
 
 
+def _totals(batting: DataFrame) -> DataFrame:
+    return batting.groupBy(*TEAM_SEASON).agg(*[F.sum(name).alias(name) for name in COUNTS])
+
+
 def team_rows(batting: DataFrame, payroll: DataFrame) -> DataFrame:
     """The table's rows from clean batting lines and ``payroll_totals``."""
-    return _with_payroll(batting.groupBy(*TEAM_SEASON).agg(*[F.sum(name).alias(name) for name in COUNTS]), payroll)
+    return _with_payroll(_totals(batting), payroll)
+
+
+def summed_again(affected: DataFrame, batting: DataFrame, payroll: DataFrame) -> DataFrame:
+    """The table's rows for just the ``affected`` team-seasons. One that has no line left has null counts."""
+    lines = batting.join(affected, list(TEAM_SEASON), "semi").select(*TEAM_SEASON, *COUNTS)
+    return team_rows(lines.unionByName(affected, allowMissingColumns=True), payroll)
+
+
+def store_totals(table: KeyedTable, rows: DataFrame) -> None:
+    """Upsert the result of ``summed_again``, deleting the team-seasons without lines."""
+    table.upsert(rows, delete_if=F.col("ab").isNull())
 
 
 def rebuild(table: KeyedTable, batting: DataFrame, payroll: DataFrame) -> None:
@@ -36,29 +51,31 @@ def rebuild(table: KeyedTable, batting: DataFrame, payroll: DataFrame) -> None:
     replace_table(team_rows(batting, payroll), table.path, table.partition_by)
 
 
-def refresh(table: KeyedTable, batting: DataFrame, payroll: DataFrame, feed: DataFrame) -> DataFrame:
-    """Upsert the team-seasons that gain or lose a line when ``feed`` corrects ``batting``, and delete empty ones.
+def refresh(table: KeyedTable, batting: KeyedTable, payroll: DataFrame) -> DataFrame:
+    """Sum again the team-seasons that gained or lost a line in the merges into ``batting`` since the last refresh.
 
-    Totals are worked out afresh and not added to the stored ones, so a repeated refresh is harmless. Returns the
-    affected team-seasons and whether their totals ``changed``.
+    Totals are worked out afresh and not added to the stored ones, so a stopped or repeated refresh is harmless.
+    Returns the affected team-seasons and whether their totals ``changed``.
     """
-    columns = [*LINE_KEY, "teamid", *COUNTS]
-    corrections = checkpoint(latest_versions(feed).select(*columns))
-    in_seasons = table.within(table.partitions_of(corrections))
-
-    replaced = corrections.select(*LINE_KEY, F.lit("replaced").alias("fate"))
-    earlier = null_safe_join(batting.where(in_seasons).select(*columns), replaced, LINE_KEY, "left")
-    lines = earlier.fillna({"fate": "kept"}).unionByName(corrections.withColumn("fate", F.lit("new")))
-
-    def totals_without(fate: str):
-        return F.struct(*[F.sum(F.when(F.col("fate") != fate, F.col(name))).alias(name) for name in COUNTS])
-
-    teams = lines.groupBy(*TEAM_SEASON).agg(
-        totals_without("new").alias("before"),
-        totals_without("replaced").alias("after"),
-        F.bool_or(F.col("fate") != "kept").alias("affected"),
-    )
-    affected = teams.where("affected").select(*TEAM_SEASON, "after.*", (teams.before != teams.after).alias("changed"))
-    changes = checkpoint(_with_payroll(affected, payroll.where(in_seasons)))
-    table.upsert(changes, delete_if=F.col("ab").isNull())
-    return changes.select(*TEAM_SEASON, "changed")
+    spark, markers = table.spark, f"{table.path}/_refreshed"
+    followed = {path.rpartition("/")[2] for path in folders.matching(spark, markers, "*")}
+    records = {name: path for name, path in touched_records(batting).items() if name not in followed}
+    affected = spark.read.schema(StructType([table.schema[name] for name in TEAM_SEASON])).parquet(*records.values())
+    seasons = table.partitions_of(affected)
+
+    for stored in (table, batting):
+        stored.recover()
+    after = summed_again(affected, batting.read(seasons), payroll.where(table.within(seasons)))
+    before = table.read(seasons).select(*TEAM_SEASON, F.struct(*COUNTS).alias("before"))
+    changes = checkpoint(after.join(before, list(TEAM_SEASON), "left"))
+    store_totals(table, changes)
+    for name in records:
+        folders.touch(spark, f"{markers}/{name}")
+    return changes.select(*TEAM_SEASON, (~F.col("before").eqNullSafe(F.struct(*COUNTS))).alias("changed"))
+
+
+def reprice(table: KeyedTable, payroll: DataFrame) -> None:
+    """Give every stored team-season its total in ``payroll``, writing only those that had another."""
+    table.recover()
+    priced = _with_payroll(table.read().withColumnRenamed("total_payroll", "earlier"), payroll)
+    table.upsert(priced.where(~F.col("earlier").eqNullSafe(F.col("total_payroll"))))

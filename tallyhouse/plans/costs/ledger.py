@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import money, total
 from tallyhouse.functions.text import is_blank, tokens_as_null
 from tallyhouse.operators.rules import SchemaDriftError
-from tallyhouse.sources.landing import read_csv
+from tallyhouse.sources.landing import FLAWS, read_csv
 from tallyhouse.sources.schemas import SCHEMAS
 
 # What billing exports write in place of a missing value.
@@ -22,12 +22,18 @@ def to_ledger(billing: DataFrame) -> DataFrame:
     """Raw billing lines, at rest or streaming, with missing-value tokens as null and a ``usage_month``."""
     first, *others = SCHEMAS["billing"].names
     lines = tokens_as_null(billing, MISSING_VALUE_TOKENS)
-    return lines.selectExpr(first, "trunc(usage_date, 'month') AS usage_month", *others)
+    return lines.selectExpr(first, "trunc(usage_date, 'month') AS usage_month", *others, *{FLAWS} & {*lines.columns})
 
 
-def read_ledger(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """The ledger in a headered CSV file or folder. Fails if the header lacks a declared column."""
-    billing = read_csv(spark, path, SCHEMAS["billing"], multiline)
+def read_ledger(
+    spark: SparkSession, path: str, multiline: bool = False, date_format: str | None = None, flaws: bool = False
+) -> DataFrame:
+    """The ledger in a headered CSV file or folder. Fails if the header lacks a declared column.
+
+    Amounts are rounded to cents. Dates are ISO, or as ``date_format`` says, such as ``MM/dd/yyyy``. With ``flaws``,
+    each line has the flags of ``read_csv`` for what was rounded or unreadable.
+    """
+    billing = read_csv(spark, path, SCHEMAS["billing"], multiline, flaws, date_format, MISSING_VALUE_TOKENS)
     if absent := [name for name in SCHEMAS["billing"].names if name not in billing.columns]:
         raise SchemaDriftError(f"The ledger at {path} lacks the columns {', '.join(absent)}")
     return to_ledger(billing)
@@ -74,5 +80,13 @@ def unattributable() -> Column:
 
 def condense(ledger: DataFrame) -> DataFrame:
     """The ledger summed over apps, owners and cost centers: all that the cost report needs, at a size of its own."""
-    groups = counted(ledger).groupBy("usage_date", "usage_month", "service", "usage_type", "tag_env", *map(lacks, TAGS))
+    kept = ["usage_date", "usage_month", "service", "usage_type", "tag_env", *{FLAWS} & {*ledger.columns}]
+    groups = counted(ledger).groupBy(*kept, *map(lacks, TAGS))
     return groups.agg(spend().alias("amount"), *[F.sum(name).alias(name) for name in ("line_items", "priced_items")])
+
+
+def flawed_lines(ledger: DataFrame) -> DataFrame:
+    """For a ledger that was read with its flaws: each ``flaw`` that occurs, and on how many ``line_items``."""
+    names = ledger.schema[FLAWS].dataType.names
+    counts = counted(ledger).agg(*[total("line_items", F.col(FLAWS)[name]).alias(name) for name in names])
+    return counts.unpivot([], names, "flaw", "line_items").where("line_items > 0")

@@ -12,8 +12,8 @@ from tallyhouse.functions.numbers import MONEY, percent
 from tallyhouse.functions.rows import one_row_each, union_all
 from tallyhouse.operators.concurrent import concurrently
 from tallyhouse.plans.costs import breakdowns, savings, tags
-from tallyhouse.plans.costs.ledger import condense, read_ledger
-from tallyhouse.sources.curated import read_table
+from tallyhouse.plans.costs.ledger import condense, flawed_lines, read_ledger
+from tallyhouse.sources.curated import read_table, replace_table
 from tallyhouse.sources.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,7 @@ APPENDICES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "tag_gaps": tags.gaps,
     "storage_split": savings.storage_split,
     "projected_spend": savings.projection,
+    "flawed_lines": flawed_lines,
 }
 LOGGED_ROWS = 20
 
@@ -54,22 +55,29 @@ def figures(ledger: DataFrame) -> DataFrame:
     )
 
 
-def cost_report(spark: SparkSession, ledger_path: str, output: str | None = None, multiline: bool = False) -> DataFrame:
+def cost_report(
+    spark: SparkSession,
+    ledger_path: str,
+    output: str | None = None,
+    multiline: bool = False,
+    date_format: str | None = None,
+) -> DataFrame:
     """Analyze the billing CSV at ``ledger_path`` and return the report's ``figures``.
 
-    Each of the ``APPENDICES`` is stored whole as a new table under ``output``, or in the shared working folder, and
-    its first rows are logged.
+    Each of the ``APPENDICES`` is stored whole as a table under ``output``, or in the shared working folder, and its
+    first rows are logged. A rerun replaces these tables. Rounded amounts and unreadable values are warned of.
     """
-    ledger = checkpoint(condense(read_ledger(spark, ledger_path, multiline)))
+    ledger = checkpoint(condense(read_ledger(spark, ledger_path, multiline, date_format, flaws=True)))
     output = output or new_folder(spark, "cost-report")
 
     def store(name: str) -> list:
         appendix, path = APPENDICES[name](ledger), f"{output}/{name}"
-        appendix.write.parquet(path)
+        replace_table(appendix, path)
         return read_table(spark, path, appendix.schema).take(LOGGED_ROWS)
 
     for name, first_rows in zip(APPENDICES, concurrently(spark, store, list(APPENDICES))):
         log.info("%s, in full at %s/%s", name, output, name)
+        level = logging.WARNING if APPENDICES[name] is flawed_lines else logging.INFO
         for row in first_rows:
-            log.info("  %s", ", ".join(f"{field}={value}" for field, value in row.asDict().items()))
+            log.log(level, "  %s", ", ".join(f"{field}={value}" for field, value in row.asDict().items()))
     return figures(ledger)

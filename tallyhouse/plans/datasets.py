@@ -9,10 +9,12 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.rules import Range, Rules
 from tallyhouse.operators.validation import validate
+from tallyhouse.sources import folders
 from tallyhouse.sources.curated import read_table, replace_table
 from tallyhouse.sources.landing import read_csv
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.upserts import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -40,16 +42,26 @@ class Dataset:
         """The raw table validated on the fly: its key and ``columns``, or all columns if none is named."""
         return validate(self.raw(spark, data_dir), self.rules, columns or None)
 
-    def read_landing(self, spark: SparkSession, landing: str, multiline: bool = False) -> DataFrame:
+    def read_landing(
+        self, spark: SparkSession, landing: str, multiline: bool = False, flaws: bool = False
+    ) -> DataFrame:
         """The unvalidated CSV table. Rules name columns in lower case, so an undeclared table's are lowered too."""
-        rows = read_csv(spark, f"{landing}/{self.name}.csv", self.schema, multiline)
+        rows = read_csv(spark, f"{landing}/{self.name}.csv", self.schema, multiline, flaws)
         return rows if self.schema else rows.toDF(*[name.lower() for name in rows.columns])
 
     def curated_path(self, curated: str) -> str:
         return f"{curated}/{self.name}"
 
+    def keyed_table(self, spark: SparkSession, curated: str) -> KeyedTable | None:
+        """The curated table for changes by key, if the dataset has a declared schema and partitions."""
+        if not (self.schema and self.partition_by):
+            return None
+        return KeyedTable(spark, self.curated_path(curated), self.schema, self.rules.key, self.partition_by)
+
     def read_curated(self, spark: SparkSession, curated: str) -> DataFrame:
-        return read_table(spark, self.curated_path(curated), self.schema)
+        """The curated table with every change merged into it. Fails if it was never written."""
+        path, keyed = self.curated_path(curated), self.keyed_table(spark, curated)
+        return keyed.read() if keyed and folders.exists(spark, path) else read_table(spark, path, self.schema)
 
     def write_curated(self, rows: DataFrame, curated: str) -> None:
         replace_table(rows, self.curated_path(curated), self.partition_by)

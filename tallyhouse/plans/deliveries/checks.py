@@ -14,6 +14,7 @@ from tallyhouse.functions.text import names_where
 from tallyhouse.operators.rules import Rules
 from tallyhouse.plans.datasets import DATASETS, RANGES
 from tallyhouse.plans.deliveries.records import HEADINGS, field, has, records, with_header, with_positions
+from tallyhouse.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +51,7 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def skipped_rules(files: DataFrame) -> DataFrame:
+def _skipped_rules(headed: DataFrame) -> DataFrame:
     """How many files escape which rules, or are deduplicated on a shortened key, because they lack the columns.
 
     There is one row per known dataset and set of absent columns, so the result is bounded by the rules.
@@ -60,14 +61,13 @@ def skipped_rules(files: DataFrame) -> DataFrame:
         "range_skipped": _absent(lambda rules: [bounds.column for bounds in rules.ranges]),
         "key_lacks": _absent(lambda rules: rules.key),
     }
-    affected = _headed(files).withColumns(gaps).withColumn("dataset", _by_dataset(lambda rules: rules.table))
+    affected = headed.withColumns(gaps).withColumn("dataset", _by_dataset(lambda rules: rules.table))
     counted = affected.groupBy("dataset", *gaps).agg(F.count_if(F.concat(*gaps) != "").alias("files"))
     return counted.where(F.col("files") > 0)
 
 
-def log_skipped_rules(files: DataFrame) -> None:
-    """Warn of every finding of ``skipped_rules``."""
-    for gap in skipped_rules(files).collect():
+def _log_skipped_rules(headed: DataFrame) -> None:
+    for gap in _skipped_rules(headed).collect():
         log.warning(
             "%(files)d %(dataset)s files skip not_null on [%(not_null_skipped)s] and range on [%(range_skipped)s], "
             "and their key is shortened by [%(key_lacks)s]",
@@ -78,7 +78,8 @@ def log_skipped_rules(files: DataFrame) -> None:
 def validate_files(files: DataFrame) -> DataFrame:
     """Each file's data lines, the valid ones, and those left after deduplication.
 
-    Rules on absent columns are skipped, and the key is whatever remains of it. Ranges apply to unknown datasets too.
+    Rules on absent columns are skipped, and the key is whatever remains of it; both are logged as warnings, from the
+    same read. Ranges apply to unknown datasets too.
     """
     places = {"required": _positions(lambda rules: rules.required), "key": _positions(lambda rules: rules.key)}
     most = max(len(columns) for dataset in DATASETS for columns in (dataset.rules.required, dataset.rules.key))
@@ -92,13 +93,18 @@ def validate_files(files: DataFrame) -> DataFrame:
     judged = lines.selectExpr(
         "file_path",
         "record_no",
+        "if(coalesce(record_no, 1) = 1, struct(dataset, positions), NULL) AS layout",
         "array_max(key) IS NOT NULL AS keyed",
         f"{' AND '.join(['record_no IS NOT NULL', *filled, *in_range])} AS valid",
         *[f"coalesce(get(fields, {place}), '') AS key_{index}" for index, place in enumerate(key)],
     )
     per_key = judged.groupBy(*judged.drop("record_no").columns).agg(F.count("record_no").alias("copies"))
-    return per_key.groupBy("file_path").agg(
+    per_file = per_key.groupBy("file_path").agg(
         total("copies").alias("total_rows"),
         total("copies", F.col("valid")).alias("valid_rows"),
         total(F.when(F.col("keyed"), 1).otherwise(F.col("copies")), F.col("valid")).alias("clean_rows"),
+        F.max("layout").alias("layout"),
     )
+    per_file = checkpoint(per_file)
+    _log_skipped_rules(per_file.select("layout.*"))
+    return per_file.drop("layout")

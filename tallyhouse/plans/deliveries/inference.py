@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import DATE, INTEGER, NUMBER, parse
+from tallyhouse.functions.csv_text import DATE, INTEGER, NUMBER, parse, split_fields
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.plans.deliveries.records import records, with_header
+from tallyhouse.plans.deliveries.records import chunks, with_header
 from tallyhouse.sources.workspace import checkpoint
 
 # From the narrowest to the widest. Each has one bit, and a value carries the bits of all the types it fits.
@@ -32,16 +32,18 @@ def _fitting_types(text: Column) -> Column:
 def column_types(files: DataFrame) -> DataFrame:
     """One row per file and header field, with the narrowest type that fits all its values as an index in ``TYPES``."""
     headed = with_header(files.select("file_path", "dataset", "csv_text"))
-    lines = records(headed.select("file_path", "lines"))
-    values = lines.select("file_path", F.posexplode("fields").alias("at", "text"))
-    fits = values.where(F.col("text") != "").groupBy("file_path", "at")
-    fits = fits.agg(F.bit_and(_fitting_types(F.col("text"))).alias("fits"))
+    # A file's first chunk brings the header along as its line 0, so that the text is read once.
+    lines = chunks(headed).select("*", F.posexplode(F.array_prepend("lines", "")).alias("line_no", "line"))
+    is_header = F.col("line_no") == 0
+    fields = F.when(~is_header, split_fields(F.col("line"))).when(F.col("lines_before") == 0, F.col("header"))
+    values = lines.select("file_path", "dataset", "line_no", F.posexplode(fields).alias("at", "text"))
+    fitting = F.when(~is_header & (F.col("text") != ""), _fitting_types(F.col("text")))
+    column, heading = ["file_path", "dataset", "at"], F.when(is_header, F.col("text")).alias("heading")
+    parts = values.groupBy(*column, heading).agg(F.bit_and(fitting).alias("fits"))
+    columns = parts.groupBy(*column).agg(F.max("heading").alias("heading"), F.bit_and("fits").alias("fits"))
     narrowest = F.coalesce(*[F.when(F.bit_get("fits", F.lit(index)) == 1, index) for index in range(len(TYPES))])
-    columns = headed.select("file_path", "dataset", F.posexplode_outer("header").alias("at", "heading"))
-    return (
-        columns.where(F.col("at").isNotNull())
-        .join(fits, ["file_path", "at"], "left")
-        .select("file_path", "dataset", (F.col("at") + 1).alias("column_no"), "heading", narrowest.alias("type_no"))
+    return columns.dropna(subset=["heading"]).select(
+        "file_path", "dataset", (F.col("at") + 1).alias("column_no"), "heading", narrowest.alias("type_no")
     )
 
 

@@ -38,6 +38,4 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's total, valid and clean lines. Skipped rules and shortened keys are logged."""
-    files = read_raw(spark, data_dir, "landing_files")
-    checks.log_skipped_rules(files)
-    return checks.validate_files(files)
+    return checks.validate_files(read_raw(spark, data_dir, "landing_files"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import INTEGER, parse, split_fields, split_lines
+from tallyhouse.functions.csv_text import INTEGER, first_line, parse, split_fields, split_lines
 from tallyhouse.operators.joins import spread_out
 
 LINES_PER_CHUNK = 2000
@@ -28,9 +28,11 @@ HEADINGS = {
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` by its non-empty ``lines`` and the fields of the first, ``header``."""
-    header = F.coalesce(split_fields(F.get("lines", 0)), F.array().cast("array<string>"))
-    return files.withColumn("lines", split_lines(F.col("csv_text"))).withColumn("header", header).drop("csv_text")
+    """Replace ``csv_text`` by its non-empty ``lines``, split only if used, and the fields of its ``header``."""
+    # Exploding an array of one keeps Spark from searching the text again for each use of its first line.
+    headed = files.withColumn("header", F.explode(F.array(first_line(F.col("csv_text")))))
+    header = F.coalesce(split_fields(F.col("header")), F.array().cast("array<string>"))
+    return headed.withColumns({"lines": split_lines(F.col("csv_text")), "header": header}).drop("csv_text")
 
 
 def with_positions(headed: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Curated datasets under their catalog names, such as ``curated_batting``."""
+"""Curated datasets under catalog names: views such as ``curated_batting``, or tables such as ``curated.batting``."""
 
 from __future__ import annotations
 
@@ -8,10 +8,26 @@ from tallyhouse.plans.datasets import Dataset
 from tallyhouse.sources.curated import register_table
 
 
-def register(spark: SparkSession, dataset: Dataset, curated: str) -> str:
-    """Register a dataset's curated table in the session's catalog and return its name."""
-    name = f"curated_{dataset.raw_table or dataset.name}"
-    register_table(spark, name, dataset.curated_path(curated), dataset.schema)
+def table_name(dataset: Dataset, schema: str | None = None) -> str:
+    """A dataset's name in ``schema``, which may begin with a catalog; without one, that of its temporary view."""
+    name = dataset.raw_table or dataset.name
+    return f"{schema}.{name}" if schema else f"curated_{name}"
+
+
+def register(spark: SparkSession, dataset: Dataset, curated: str, schema: str | None = None) -> str:
+    """Make a dataset's curated table known to the session's catalog and return its name.
+
+    With ``schema`` it becomes a table there, which outlives the session if the catalog does. Readers of such a table
+    see plain Parquet, so pending changes are compacted first; register it again after an ingestion or a merge.
+    """
+    name = table_name(dataset, schema)
+    if schema is None:
+        dataset.read_curated(spark, curated).createOrReplaceTempView(name)
+        return name
+    if keyed := dataset.keyed_table(spark, curated):
+        keyed.compact()
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    register_table(spark, name, dataset.curated_path(curated))
     return name
 
 

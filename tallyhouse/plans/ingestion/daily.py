@@ -9,21 +9,26 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tallyhouse.functions.rows import literal_table
+from tallyhouse.functions.rows import literal_table, union_all
 from tallyhouse.operators import validation
 from tallyhouse.plans.datasets import DATASETS, RANGES, Dataset
 from tallyhouse.sources.curated import lay_out, replace_table
+from tallyhouse.sources.landing import FLAWS
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Audit:
-    """What became of one table's rows. ``drops`` maps each rule and its column to the rows it removed."""
+    """What became of one table's rows. ``drops`` maps each rule and its column to the rows it removed.
+
+    ``flaws`` counts the rows read with each flaw of ``read_csv`` that occurred, whether or not they were kept.
+    """
 
     dataset: str
     clean_rows: int
     drops: dict[tuple[str, str | None], int]
+    flaws: dict[str, int]
 
     @property
     def dropped_rows(self) -> int:
@@ -35,6 +40,8 @@ class Audit:
 
     def log(self) -> None:
         log.info("%s: %d rows read", self.dataset, self.total_rows)
+        for flaw, rows in self.flaws.items():
+            log.warning("%s: %d rows with %s", self.dataset, rows, flaw)
         for (rule, column), dropped in self.drops.items():
             log.info("%s: %d dropped by %s on %s", self.dataset, dropped, rule, column or "the key")
         rate = 100 * self.clean_rows / max(self.total_rows, 1)
@@ -56,31 +63,33 @@ def curate(rows: DataFrame, dataset: Dataset, curated: str) -> Audit:
     The counts travel through the shuffles as data and are observed in the writing stage, whose tasks Spark counts
     once each. Observed before a shuffle, they would grow whenever a lost executor's work is redone.
     """
-    dataset.rules.check_width(rows)
+    dataset.rules.check_width(rows.drop(FLAWS))
+    flaws = rows.schema[FLAWS].dataType.names if FLAWS in rows.columns else []
     shared = [bounds for bounds in RANGES if bounds.column in rows.columns and bounds not in dataset.rules.ranges]
     rules = replace(dataset.rules, ranges=(*dataset.rules.ranges, *shared)).applicable_to(rows)
 
     # Spark drops an observation along with a plan that turns out empty, so one tally of no rows is always there.
     nothing = literal_table(rows.sparkSession, [(0, 0)], f"{validation.FAILED_RULE} int, _copies bigint")
-    tallied = validation.tally(rows, rules).unionByName(nothing, allowMissingColumns=True)
+    tallied = union_all([validation.tally(rows, rules, flags=FLAWS if flaws else None), nothing])
     observation = Observation()
     observed = lay_out(tallied, dataset.partition_by).observe(
         observation,
         validation.clean_count().alias("clean_rows"),
         *[count.alias(f"rule_{index}") for index, count in enumerate(validation.drop_counts(rules))],
+        *[count.alias(flaw) for flaw, count in zip(flaws, validation.flag_counts(len(flaws)))],
     )
     replace_table(validation.survivors(observed), dataset.curated_path(curated), dataset.partition_by, laid_out=True)
 
     counts = observation.get
     drops = {rule: counts[f"rule_{index}"] for index, rule in enumerate(rules.in_order)}
-    audit = Audit(dataset.name, counts["clean_rows"], drops)
+    audit = Audit(dataset.name, counts["clean_rows"], drops, {flaw: counts[flaw] for flaw in flaws if counts[flaw]})
     audit.log()
     return audit
 
 
 def ingest_table(spark: SparkSession, dataset: Dataset, landing: str, curated: str, multiline: bool = False) -> Audit:
     """Turn ``<landing>/<name>.csv`` into ``<curated>/<name>``. A table that is too narrow fails before any write."""
-    return curate(dataset.read_landing(spark, landing, multiline), dataset, curated)
+    return curate(dataset.read_landing(spark, landing, multiline, flaws=True), dataset, curated)
 
 
 def ingest_all(

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.validation import with_verdicts
+from tallyhouse.operators.validation import split_rejected
 from tallyhouse.plans.datasets import Dataset
 from tallyhouse.sources.curated import read_table, replace_table
-from tallyhouse.sources.workspace import checkpoint
 
 
 def curate_with_quarantine(rows: DataFrame, dataset: Dataset, curated: str, quarantine: str) -> DataFrame:
@@ -17,9 +15,8 @@ def curate_with_quarantine(rows: DataFrame, dataset: Dataset, curated: str, quar
     Together the two hold exactly the input, and a rerun replaces both.
     """
     dataset.rules.check_width(rows)
-    judged = checkpoint(with_verdicts(rows, dataset.rules))
-    rejected = F.col("rule").isNotNull()
-    dataset.write_curated(judged.where(~rejected).drop("rule", "column_name"), curated)
+    clean, rejected = split_rejected(rows, dataset.rules)
+    dataset.write_curated(clean, curated)
     path = f"{quarantine}/{dataset.name}"
-    replace_table(judged.where(rejected).hint("rebalance"), path)
-    return read_table(rows.sparkSession, path, judged.schema)
+    replace_table(rejected.hint("rebalance"), path)
+    return read_table(rows.sparkSession, path, rejected.schema)

@@ -41,6 +41,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> None:
-    """Make a curated table known to the session's catalog, for ``spark.table`` and SQL."""
-    read_table(spark, path, schema).createOrReplaceTempView(name)
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Enter the table at ``path`` in the catalog as an external table, or bring that entry's partitions up to date."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, folders.qualified(spark, path), "parquet")
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)

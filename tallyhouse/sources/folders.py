@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,10 +19,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The paths directly under ``folder``; none if it is absent."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file, and not a folder or a pattern."""
+    files, location = _locate(spark, path)
+    return files.isFile(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob ``pattern``, in order; none if the folder is absent."""
+    files, location = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
     files, location = _locate(spark, folder)
-    return [status.getPath().toString() for status in files.listStatus(location)] if files.exists(location) else []
+    return files.getContentSummary(location).getLength()
 
 
 def has_subfolders(spark: SparkSession, folder: str) -> bool:
@@ -43,8 +62,15 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent}/{uuid.uuid4().hex}"
 
-    def remove(self, first: str) -> None:
+    def hand_over(self, part: str, target: str) -> None:
+        """Move a finished ``part`` of this folder to the unused path ``target``, where readers will find it."""
+        (files, source), (_, destination) = _locate(self._spark, part), _locate(self._spark, target)
+        files.mkdirs(destination.getParent())
+        if files.exists(destination) or not files.rename(source, destination):
+            raise OSError(f"Could not move {part} to {target}; is another writer at work?")
+
+    def remove(self, first: str | None = None) -> None:
         """Remove the folder, starting with the file ``first``."""
-        for path in (f"{self.path}/{first}", self.path):
+        for path in [f"{self.path}/{first}", self.path] if first else [self.path]:
             files, location = _locate(self._spark, path)
             files.delete(location, True)

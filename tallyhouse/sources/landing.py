@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType, StructField, StructType
+
+from tallyhouse.functions.text import quoted
+from tallyhouse.sources import folders
 
 # Header spellings, in lower case, that differ from the curated column name by more than their case.
 HEADER_ALIASES = {
@@ -19,31 +24,69 @@ HEADER_ALIASES = {
     "costcenter": "tag_costcenter",
 }
 
+# A struct of flags that say what reading did to a record, under names such as "unreadable salary".
+FLAWS, MALFORMED = "_flaws", "wrong number of fields"
+EXACT_NUMBER = "decimal(38,18)"
+
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(header=True, escape='"', multiLine=multiline)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False) -> DataFrame:
-    """Read a headered CSV file, or a folder of files with one header. Empty fields are null; nothing is trimmed.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    multiline: bool = False,
+    flaws: bool = False,
+    date_format: str | None = None,
+    missing: Sequence[str] = ("",),
+) -> DataFrame:
+    """Read a headered CSV file, or a folder of files with one header. Empty fields are null; text is never trimmed.
 
     Without ``schema``, types are inferred in an extra pass. With it, the data is read once and columns are matched
-    by header, not by position: ``playerID`` or ``2B`` get their declared name and type wherever they stand, a value
-    that doesn't fit its type is null, undeclared columns follow as text, and absent ones stay absent.
+    by header, not by position: ``playerID`` or ``2B`` get their declared name and type wherever they stand,
+    undeclared columns follow as text, and absent ones stay absent. A whole number may be written as ``180.0``.
 
-    ``multiline`` allows line breaks inside quotes, at the price that Spark can't split a file between tasks.
+    A value that still doesn't fit its type is null. With ``schema`` and ``flaws``, the column ``FLAWS`` flags each
+    such value unless it is one of the ``missing`` tokens, each amount that was rounded, and a record with too few or
+    too many fields. That is also what a line break inside quotes leaves unless ``multiline`` allows it, at the price
+    that Spark can't split a file between tasks.
     """
     if schema is None:
         return _reader(spark, multiline).csv(path, inferSchema=True)
-    untyped = _reader(spark, multiline).csv(path)
-    fields = [_declared_field(heading, schema) for heading in untyped.columns]
-    as_headed = StructType([StructField(heading, field.dataType) for heading, field in zip(untyped.columns, fields)])
-    # With several files, Spark is asked to fail on one whose header differs rather than bind it by position.
-    single_file = len(untyped.inputFiles()) == 1
-    rows = _reader(spark, multiline).csv(path, schema=as_headed, enforceSchema=single_file)
-    rows = rows.toDF(*[field.name for field in fields])
-    in_table_order = [field for field in schema if field in fields] + [f for f in fields if f not in schema.fields]
-    return rows.to(StructType(in_table_order))
+    headings = _reader(spark, multiline).csv(path).columns
+    as_headed = StructType([StructField(heading, StringType()) for heading in (*headings, FLAWS)])
+    # In a folder, Spark is asked to fail on a file whose header differs rather than bind it by position.
+    options = {"columnNameOfCorruptRecord": FLAWS, "enforceSchema": folders.is_file(spark, path)}
+    records = _reader(spark, multiline).csv(path, schema=as_headed, **options)
+
+    texts = {_declared_field(heading, schema): F.col(quoted(heading)) for heading in headings}
+    fields = [field for field in schema if field in texts] + [field for field in texts if field not in schema.fields]
+    values = {field: _converted(texts[field], field.dataType, date_format) for field in fields}
+    columns = [value.alias(field.name) for field, value in values.items()]
+    if not flaws:
+        return records.select(*columns)
+
+    flags = {MALFORMED: F.col(FLAWS).isNotNull()}
+    for field in (field for field in fields if field.dataType != StringType()):
+        flags[f"unreadable {field.name}"] = values[field].isNull() & ~texts[field].isin(*missing)
+        if isinstance(field.dataType, DecimalType):
+            flags[f"rounded {field.name}"] = values[field] != _without_commas(texts[field]).try_cast(EXACT_NUMBER)
+    return records.select(*columns, F.struct(*[flag.alias(name) for name, flag in flags.items()]).alias(FLAWS))
+
+
+def _converted(text: Column, kind: DataType, date_format: str | None) -> Column:
+    if isinstance(kind, IntegralType):
+        number = text.try_cast(EXACT_NUMBER)
+        return F.coalesce(text.try_cast(kind), F.when(number % 1 == 0, number.try_cast(kind)))
+    if isinstance(kind, DecimalType):
+        return _without_commas(text).try_cast(kind)
+    return F.try_to_date(text, date_format) if isinstance(kind, DateType) and date_format else text.try_cast(kind)
+
+
+def _without_commas(amount: Column) -> Column:
+    return F.replace(amount, F.lit(","))
 
 
 def _declared_field(heading: str, schema: StructType) -> StructField:

@@ -1,34 +1,39 @@
-"""Row-level changes to a partitioned Parquet table that rewrite only the partitions concerned."""
+"""Row-level changes to a partitioned Parquet table, at a cost that follows the change and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.rows import literal_table
+from tallyhouse.functions.rows import literal_table, union_all
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.sources import folders
 from tallyhouse.sources.curated import lay_out, read_table
 
-DELETED = "_deleted"
-# Marker files in a staged folder: it is whole, and it has been swapped in by a later run.
+CHANGES, PUT, DELETE = "_changes", "put", "delete"
+# Marker files in a compaction's folder: it is whole, and it has been swapped in by a later run.
 READY, RECOVERED = "_READY", "_RECOVERED"
+# Opening a change set costs a reader about as much as this many bytes.
+OPEN_COST_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per ``key``, changed by one writer at a time.
 
-    The key determines ``partition_by``, a calendar value such as a season or month that is never null.
+    The key determines ``partition_by``, a calendar value such as a season or month that is never null. Of a key's
+    versions, the first under ``best_first`` counts, and among equals the one written last.
 
-    Spark swaps a partition by deleting it and then renaming its successor, and a stop in between would lose rows
-    that no input can restore. New partitions are therefore first written whole under ``_staged``, which readers
-    ignore, and the next change finishes any swap that was interrupted.
+    An upsert touches no stored file. It adds a numbered change set under ``_changes`` in each partition concerned,
+    which ``read`` applies and other Parquet readers ignore until ``compact`` folds it in. That happens unasked once a
+    partition has ``compact_after`` change sets and they cost a reader half as much as the partition itself.
     """
 
     spark: SparkSession
@@ -36,15 +41,34 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     partition_by: str
+    best_first: Sequence[str] = ()
+    compact_after: int = 10
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions; none before the first write."""
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The current rows, or those of some partitions; none before the first write."""
         if not folders.exists(self.spark, self.path):
             return literal_table(self.spark, [], self.schema)
-        rows = read_table(self.spark, self.path, self.schema)
-        return rows if partitions is None else rows.where(self.within(partitions))
-
-    def within(self, partitions: Sequence) -> str:
+        stored, pending = read_table(self.spark, self.path, self.schema), self._change_sets(partitions)
+        stored = stored if partitions is None else stored.where(self.within(partitions))
+        if not pending:
+            return stored
+
+        paths = [path for own in pending.values() for path in own]
+        changes = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        versions = [changes.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _change")]
+        touched, keys = stored.where(self.within(pending)), changes.select(*self.key)
+        if self.best_first:
+            versions.append(null_safe_join(touched, keys, self.key, "semi").withColumn("_change", F.lit("")))
+        winners = first_per_key(union_all(versions), self.key, [*self.best_first, "_change DESC"])
+        return union_all(
+            [
+                stored.where(f"NOT {self.within(pending)}"),
+                null_safe_join(touched, keys, self.key, "anti"),
+                winners.where(~F.col("_change").endswith(DELETE)).drop("_change"),
+            ]
+        )
+
+    def within(self, partitions: Collection) -> str:
         """SQL for whether a row falls into one of ``partitions``."""
         kind = self.schema[self.partition_by].dataType.simpleString()
         listed = ", ".join(f"CAST('{partition}' AS {kind})" for partition in partitions)
@@ -54,60 +78,86 @@ class KeyedTable:
         """The partitions that ``rows`` fall into."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
-    def upsert(self, changes: DataFrame, best_first: Sequence[str] = (), delete_if: Column | None = None) -> list:
-        """Merge ``changes`` in and return the partitions rewritten. Repeating a merge changes nothing.
+    def upsert(self, changes: DataFrame, delete_if: Column | None = None) -> None:
+        """Store ``changes``, reading and writing them once. Repeating an upsert, also after a stop, changes nothing.
 
-        Per key, the row that comes first under ``best_first`` stays; a change wins a tie with the stored row.
-        A winner that meets ``delete_if`` is removed. ``changes`` is read twice, so cache it if it is costly.
+        Without ``best_first``, they must have one row per key. A change that meets ``delete_if`` removes its key.
+        """
+        self.recover()
+        best = first_per_key(changes, self.key, self.best_first) if self.best_first else changes
+        action = F.lit(PUT) if delete_if is None else F.when(delete_if, DELETE).otherwise(PUT)
+        labeled = lay_out(best.select(*map(quoted, self.schema.names), action.alias("_action")), self.partition_by)
+        pending, touched = self._change_sets(), set()
+        staged = folders.OwnFolder(self.spark, f"{self.path}/_staged")
+        try:
+            labeled.write.parquet(staged.path, partitionBy=[self.partition_by, "_action"])
+            for part in folders.matching(self.spark, staged.path, "*=*/_action=*"):
+                partition, action = (name.partition("=")[2] for name in part.split("/")[-2:])
+                folder, number = self._folder(partition), len(pending.get(partition, ()))
+                if folders.exists(self.spark, folder):
+                    staged.hand_over(part, f"{folder}/{CHANGES}/{number:09}-{action}")
+                    touched.add(partition)
+                elif action == PUT:
+                    staged.hand_over(part, folder)
+        finally:
+            staged.remove()
+        if due := [name for name, own in self._change_sets(touched).items() if self._is_due(name, len(own))]:
+            self.compact(due)
+
+    def compact(self, partitions: Collection | None = None) -> None:
+        """Fold the change sets of all partitions, or of some, into plain Parquet files.
+
+        Spark swaps a partition by deleting it and then renaming its successor, and a stop in between would lose rows
+        that no input can restore. The successors are therefore first written whole to a folder that readers ignore.
         """
         self.recover()
-        partitions = self.partitions_of(changes)
-        if not partitions:
-            return partitions
-        stored = self.read(partitions).selectExpr("*", "true AS _stored")
-        both = stored.unionByName(changes.selectExpr(*self._columns, "false AS _stored"))
-        merged = first_per_key(both, self.key, [*best_first, "_stored"]).drop("_stored")
-        merged = merged.withColumn(DELETED, F.lit(False) if delete_if is None else delete_if.eqNullSafe(True))
-
-        staged = folders.OwnFolder(self.spark, self._staging)
-        lay_out(merged, self.partition_by).sortWithinPartitions(self.partition_by).write.parquet(staged.path)
+        if not (pending := self._change_sets(partitions)):
+            return
+        staged = folders.OwnFolder(self.spark, self._compactions)
+        merged = lay_out(self.read(pending), self.partition_by)
+        merged.sortWithinPartitions(self.partition_by).write.parquet(staged.path)
         folders.touch(self.spark, f"{staged.path}/{READY}")
-        self._publish(staged.path, deletes=delete_if is not None)
+        self.replace_partitions(read_table(self.spark, staged.path, self.schema))
         # The marker goes first, so that a half-removed folder is never taken for a whole one.
         staged.remove(first=READY)
-        return partitions
+        # A dynamic overwrite skips a partition that gets no rows, so it is overwritten by name.
+        no_rows = literal_table(self.spark, [], self.schema).drop(self.partition_by)
+        for emptied in self._change_sets(pending):
+            no_rows.write.parquet(self._folder(emptied), mode="overwrite")
 
     def recover(self) -> None:
-        """Finish the swap of an earlier run that stopped after staging its partitions."""
-        for staged in folders.children(self.spark, self._staging):
-            ready, recovered = (folders.exists(self.spark, f"{staged}/{marker}") for marker in (READY, RECOVERED))
-            if ready and not recovered:
-                self._publish(staged, deletes=True)
-                folders.touch(self.spark, f"{staged}/{RECOVERED}")
+        """Finish the swap of an earlier compaction that stopped."""
+        ready, recovered = (
+            {path.rpartition("/")[0] for path in folders.matching(self.spark, self._compactions, f"*/{marker}")}
+            for marker in (READY, RECOVERED)
+        )
+        for staged in ready - recovered:
+            self.replace_partitions(read_table(self.spark, staged, self.schema))
+            folders.touch(self.spark, f"{staged}/{RECOVERED}")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` fall into. Safe by itself only for rows that can be derived again."""
-        writer = rows.selectExpr(*self._columns).write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.selectExpr(*map(quoted, self.schema.names)).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
 
     @property
-    def _columns(self) -> list[str]:
-        return [quoted(name) for name in self.schema.names]
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_staged"
-
-    def _publish(self, staged: str, deletes: bool) -> None:
-        rows = read_table(self.spark, staged, StructType(self.schema.fields[:]).add(DELETED, "boolean"))
-        self.replace_partitions(rows.where(~F.col(DELETED)))
-        if deletes:
-            emptied = rows.groupBy(self.partition_by).agg(F.every(DELETED).alias(DELETED)).where(DELETED)
-            for partition in self.partitions_of(emptied):
-                self._empty(partition)
-
-    def _empty(self, partition) -> None:
-        """A dynamic overwrite skips a partition that gets no rows, so it is overwritten by name."""
-        folder = f"{self.path}/{self.partition_by}={partition}"
-        if folders.exists(self.spark, folder):
-            literal_table(self.spark, [], self.schema).drop(self.partition_by).write.parquet(folder, mode="overwrite")
+    def _compactions(self) -> str:
+        return f"{self.path}/_compacting"
+
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.partition_by}={partition}"
+
+    def _change_sets(self, partitions: Collection | None = None) -> dict[str, list[str]]:
+        """The paths of the change sets of each partition that has any."""
+        found = defaultdict(list)
+        for path in folders.matching(self.spark, self.path, f"*=*/{CHANGES}/*"):
+            found[path.split("/")[-3].partition("=")[2]].append(path)
+        wanted = found if partitions is None else set(map(str, partitions))
+        return {partition: paths for partition, paths in found.items() if partition in wanted}
+
+    def _is_due(self, partition: str, change_sets: int) -> bool:
+        if change_sets < self.compact_after:
+            return False
+        folder = self._folder(partition)
+        whole, changed = (folders.size(self.spark, path) for path in (folder, f"{folder}/{CHANGES}"))
+        return 2 * (changed + change_sets * OPEN_COST_BYTES) >= whole - changed

@@ -10,14 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.numbers import percent
-from tallyhouse.operators.dedup import thin_copies
+from tallyhouse.operators.dedup import first_per_key, thin_copies
+from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.validation import valid_rows
 from tallyhouse.plans.corrections.merge import LINE_KEY, NEWEST_FIRST
-from tallyhouse.plans.corrections.team_table import COUNTS, team_rows
+from tallyhouse.plans.corrections.team_table import COUNTS, reprice, store_totals, summed_again
 from tallyhouse.plans.datasets import BATTING
-from tallyhouse.sources.curated import lay_out
+from tallyhouse.plans.efficiency.report import TEAM_SEASON
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.upserts import KeyedTable
+from tallyhouse.sources.workspace import cached
 from tallyhouse.streaming.runner import merge_each_batch, replace_each_batch
 
 log = logging.getLogger(__name__)
@@ -27,7 +29,7 @@ def latest_lines_table(spark: SparkSession, path: str, columns: list[str] | None
     """A table of each batting line's latest version: its ``columns``, or all, and the message they came from."""
     names = [*(columns or BATTING.schema.names), "feed_id", "issued_at"]
     schema = StructType([SCHEMAS["batting_feed"][name] for name in names])
-    return KeyedTable(spark, path, schema, LINE_KEY, BATTING.partition_by)
+    return KeyedTable(spark, path, schema, LINE_KEY, BATTING.partition_by, NEWEST_FIRST)
 
 
 def start_ingestion(feed: DataFrame, lines: KeyedTable, checkpoint: str, until_drained: bool = False) -> StreamingQuery:
@@ -42,7 +44,7 @@ def start_ingestion(feed: DataFrame, lines: KeyedTable, checkpoint: str, until_d
         log.info("%d messages read, %d valid", sum(counts.values()), counts.get(None, 0))
         for number, (rule, column) in enumerate(BATTING.rules.row_rules, 1):
             log.info("%d dropped by %s on %s", counts.get(number, 0), rule, column)
-        lines.upsert(valid_rows(batch, BATTING.rules), NEWEST_FIRST)
+        lines.upsert(valid_rows(batch, BATTING.rules))
 
     return merge_each_batch(feed, ingest, checkpoint, until_drained)
 
@@ -53,15 +55,23 @@ def start_team_efficiency(
     """Keep a ``team_table`` of the feed's latest lines and the given ``payroll_totals``.
 
     A new version can take a line away from another team, which a streaming aggregate can't undo. So the latest
-    lines are kept beside the checkpoint, and the seasons that a batch touches are summed from them again. A team
-    left without lines is then simply no longer written.
+    lines are kept beside the checkpoint, and the team-seasons that gain or lose a line are summed from them again.
+    A restart first moves the stored teams to the given payroll, so that the table never mixes two.
     """
     lines = latest_lines_table(teams.spark, f"{checkpoint}/lines", [*LINE_KEY, "teamid", *COUNTS])
+    reprice(teams, payroll)
 
     def update(batch: DataFrame) -> None:
-        if seasons := lines.upsert(batch, NEWEST_FIRST):
-            rows = team_rows(lines.read(seasons), payroll.where(lines.within(seasons)))
-            teams.replace_partitions(lay_out(rows, teams.partition_by))
+        lines.recover()
+        seasons = lines.partitions_of(batch)
+        stored = lines.read(seasons)
+        with cached(null_safe_join(stored, batch, LINE_KEY, "semi").unionByName(batch)) as versions:
+            newest = first_per_key(versions, LINE_KEY, NEWEST_FIRST)
+            current = null_safe_join(stored, batch, LINE_KEY, "anti").unionByName(newest)
+            affected = versions.select(*TEAM_SEASON).distinct()
+            store_totals(teams, summed_again(affected, current, payroll.where(lines.within(seasons))))
+        # The lines go last: a batch that is run again must still find the teams that they are leaving.
+        lines.upsert(batch)
 
     messages = valid_rows(feed, BATTING.rules).select(*lines.schema.names)
     return merge_each_batch(messages, update, f"{checkpoint}/progress", until_drained)

@@ -10,12 +10,28 @@ from tallyhouse.plans.datasets import SALARIES
 from tallyhouse.plans.efficiency.report import payroll_totals
 from tallyhouse.sources.landing import read_deliveries
 from tallyhouse.sources.raw import stream_raw
+from tallyhouse.sources.upserts import KeyedTable
 from tallyhouse.sources.workspace import written_table
 from tallyhouse.streaming import batting, billing, salary_files
 
 JOBS = ("batting", "feed-metrics", "team-efficiency", "salary-files", "budget-alerts", "rolling-spend")
 
 
+def keyed_tables(spark: SparkSession, job: str, lake: str) -> list[KeyedTable]:
+    """The tables under ``lake`` that a job upserts into; none for a job that replaces its table."""
+    path = f"{lake}/{job}"
+    match job:
+        case "batting":
+            return [batting.latest_lines_table(spark, path)]
+        case "team-efficiency":
+            return [team_table(spark, path)]
+        case "salary-files":
+            return [salary_files.salaries_table(spark, path), salary_files.rejects_table(spark, f"{path}-rejected")]
+        case "budget-alerts":
+            return [billing.alerts_table(spark, path)]
+    return []
+
+
 def start_job(
     spark: SparkSession, job: str, inbox: str, lake: str, curated: str | None = None, until_drained: bool = False
 ) -> StreamingQuery:
@@ -24,10 +40,10 @@ def start_job(
     The inbox of salary-files receives the CSV files themselves; the others receive Parquet.
     """
     path, run = f"{lake}/{job}", {"checkpoint": f"{lake}/checkpoints/{job}", "until_drained": until_drained}
+    tables = keyed_tables(spark, job, lake)
     match job:
         case "batting":
-            lines = batting.latest_lines_table(spark, path)
-            return batting.start_ingestion(stream_raw(spark, inbox, "batting_feed"), lines, **run)
+            return batting.start_ingestion(stream_raw(spark, inbox, "batting_feed"), *tables, **run)
         case "feed-metrics":
             return batting.start_metrics(stream_raw(spark, inbox, "batting_feed"), path, **run)
         case "team-efficiency":
@@ -36,13 +52,11 @@ def start_job(
             # A copy as of the start, since the daily job replaces the files that a running stream would be reading.
             payroll = written_table(payroll_totals(SALARIES.read_curated(spark, curated)), "payroll")
             feed = stream_raw(spark, inbox, "batting_feed")
-            return batting.start_team_efficiency(feed, payroll, team_table(spark, path), **run)
+            return batting.start_team_efficiency(feed, payroll, *tables, **run)
         case "salary-files":
-            tables = salary_files.salaries_table(spark, path), salary_files.rejects_table(spark, f"{path}-rejected")
             return salary_files.start_salary_ingestion(read_deliveries(spark, inbox, streaming=True), *tables, **run)
         case "budget-alerts":
-            alerts = billing.alerts_table(spark, path)
-            return billing.start_budget_alerts(stream_raw(spark, inbox, "billing"), alerts, **run)
+            return billing.start_budget_alerts(stream_raw(spark, inbox, "billing"), *tables, **run)
         case "rolling-spend":
             return billing.start_rolling_spend(stream_raw(spark, inbox, "billing"), path, **run)
     raise ValueError(f"{job!r} is none of {JOBS}")

@@ -19,16 +19,18 @@ from tallyhouse.streaming.runner import merge_each_batch
 NEEDED = ("playerid", "yearid", "teamid", "salary")
 LINES = "playerid string, yearid int, teamid string, salary bigint, file_path string, delivered_at timestamp_ntz"
 REJECTS = "file_path string, delivered_at timestamp_ntz, reason string, delivery_month date"
+LATEST_FIRST = ("delivered_at DESC", "file_path DESC")
 
 
 def salaries_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table of each player's latest salary per season and team, with the file it came from."""
-    return KeyedTable(spark, path, StructType.fromDDL(LINES), SALARIES.rules.key, SALARIES.partition_by)
+    best_first = (*LATEST_FIRST, "salary")
+    return KeyedTable(spark, path, StructType.fromDDL(LINES), SALARIES.rules.key, SALARIES.partition_by, best_first)
 
 
 def rejects_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table of the files that were set aside, and why."""
-    return KeyedTable(spark, path, StructType.fromDDL(REJECTS), ["file_path"], "delivery_month")
+    return KeyedTable(spark, path, StructType.fromDDL(REJECTS), ["file_path"], "delivery_month", LATEST_FIRST)
 
 
 def _reason_to_reject() -> Column:
@@ -64,7 +66,7 @@ def start_salary_ingestion(
         rejects.upsert(batch.where(rejected).withColumn("delivery_month", month))
 
     def merge_lines(batch: DataFrame) -> None:
-        salaries.upsert(_valid_lines(batch.where(~rejected)), ["delivered_at DESC", "file_path DESC", "salary"])
+        salaries.upsert(_valid_lines(batch.where(~rejected)))
 
     def ingest(batch: DataFrame) -> None:
         concurrently(batch.sparkSession, lambda step: step(batch), [record_rejects, merge_lines])

@@ -57,6 +57,21 @@ def test_a_feed_is_merged_and_streamed_against_curated_tables(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/lake/team-efficiency"), "teamid", "hr_per_million") == [("AAA", 2.0)]
 
 
+def test_catalog_tables_and_the_team_table_follow_a_merge(spark, tmp_path, capsys):
+    curated, feed, teams = ["--curated", f"{tmp_path}/curated"], f"{tmp_path}/feed", f"{tmp_path}/teams"
+    assert cli.main(["ingest", "--landing", write_landing(tmp_path), *curated, "--schema", "lake"]) == 0
+    assert cli.main(["refresh", *curated, "--teams", teams]) == 0
+    messages = [feed_message(1, yearid=2019, teamid="BBB"), feed_message(2, yearid=2022, teamid="CCC")]
+    raw_frame(spark, "batting_feed", messages).write.parquet(feed)
+    assert cli.main(["merge", "--feed", feed, *curated, "--schema", "lake"]) == 0
+    assert cli.main(["refresh", *curated, "--teams", teams, "--compact"]) == 0
+
+    expected = [(2019, "BBB"), (2020, "AAA"), (2022, "CCC")]
+    assert rows_of(spark.sql("SELECT DISTINCT yearid, teamid FROM lake.batting")) == expected
+    assert rows_of(spark.read.parquet(teams), "yearid", "teamid") == expected
+    assert cli.main(["efficiency", "--schema", "spark_catalog.lake"]) == 0 and "CCC" in capsys.readouterr().out
+
+
 def test_every_report_is_listed_with_a_description(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -1,16 +1,32 @@
 """Changing stored tables in place."""
 
+import random
 import shutil
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.functions.rows import literal_table
 from tallyhouse.plans.corrections import history, merge, team_table
 from tallyhouse.plans.datasets import BATTING
 from tallyhouse.plans.efficiency.report import payroll_totals
+from tallyhouse.sources.folders import OwnFolder
 from tallyhouse.sources.upserts import KeyedTable
-from tests.support import batting_line, feed_message, raw_frame, rows_of, salary_line
+from tests.support import (
+    assert_same_rows,
+    batting_line,
+    feed_message,
+    final_plan,
+    raw_frame,
+    rows_of,
+    salary_line,
+    settings,
+)
 
 LINES = [batting_line(yearid=2019), batting_line(), batting_line(playerid="bo", teamid="BBB", stint=None)]
 FEED = [
@@ -28,7 +44,7 @@ def stored_lines(table):
 
 
 def files_of(table, season):
-    return sorted(Path(table.path, f"yearid={season}").iterdir())
+    return {file: file.stat().st_mtime_ns for file in Path(table.path, f"yearid={season}").rglob("*.parquet")}
 
 
 @pytest.fixture
@@ -57,7 +73,54 @@ def test_a_merge_fills_a_table_that_was_written_empty(spark, feed, tmp_path):
     assert stored_lines(table) == MERGED[1:] and spark.read.parquet(table.path).count() == 3
 
 
+def test_a_one_row_change_writes_one_row_and_leaves_the_seasons_files_alone(spark, tmp_path):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        lines = [batting_line(playerid=f"p{number}") for number in range(100)]
+        BATTING.write_curated(raw_frame(spark, "batting", lines), str(tmp_path))
+    table = merge.batting_table(spark, str(tmp_path))
+    before = files_of(table, 2020)
+    merge.merge_feed(table, raw_frame(spark, "batting_feed", [feed_message(1, playerid="p7", hr=9)]))
+    after = files_of(table, 2020)
+    assert len(before) == 10 and before.items() <= after.items()
+    assert [pq.read_metadata(file).num_rows for file in after.keys() - before.keys()] == [1]
+    assert table.read().count() == 100 and rows_of(table.read().where("hr = 9"), "playerid") == [("p7",)]
+    assert "SortMergeJoin" not in final_plan(table.read())
+
+
+def test_changes_apply_in_order_and_compaction_leaves_plain_parquet(spark, tmp_path):
+    schema = StructType.fromDDL("id string, value int, year int")
+    table = KeyedTable(spark, f"{tmp_path}/a table", schema, ["id", "year"], "year", compact_after=4)
+    chance, expected = random.Random(0), {}
+    for _ in range(9):
+        changes = {(chance.choice(["a", "b", None]), chance.randint(1, 2)): chance.randint(-3, 6) for _ in range(3)}
+        rows = [(name, value, year) for (name, year), value in changes.items()]
+        table.upsert(literal_table(spark, rows, schema), delete_if=F.col("value") < 0)
+        expected = {key: value for key, value in (expected | changes).items() if value >= 0}
+        assert_same_rows(table.read().collect(), [(name, value, year) for (name, year), value in expected.items()])
+        assert len(list(Path(table.path).glob("year=1/_changes/*"))) < 4
+
+    table.upsert(table.read([1]), delete_if=F.lit(True))
+    remaining = rows_of(table.read())
+    table.compact()
+    assert rows_of(spark.read.parquet(table.path)) == remaining and {row[2] for row in remaining} == {2}
+    assert not list(Path(table.path).glob("*/_changes")) and not list(Path(table.path).glob("_*/*"))
+
+
+def test_a_merge_that_stops_between_two_seasons_is_completed_by_repeating_it(table, feed, monkeypatch):
+    def stop_after_the_first(*arguments, hand_over=OwnFolder.hand_over):
+        hand_over(*arguments)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(OwnFolder, "hand_over", stop_after_the_first)
+        merge.merge_feed(table, feed)
+    merge.merge_feed(table, feed)
+    assert stored_lines(table) == MERGED and not list(Path(table.path).glob("_staged/*"))
+
+
 def test_a_merge_that_stops_while_swapping_a_season_loses_nothing(table, feed, monkeypatch):
+    table = replace(table, compact_after=1)
+
     def stop_after_deleting(self, _rows):
         shutil.rmtree(f"{self.path}/yearid=2020")
         raise RuntimeError("stopped")
@@ -79,14 +142,26 @@ def test_a_refresh_equals_a_rebuild_also_when_repeated(spark, table, feed, tmp_p
     teams = team_table.team_table(spark, f"{tmp_path}/teams")
     team_table.rebuild(teams, table.read(), payroll)
     untouched = files_of(teams, 2019)
-    for _ in range(2):
-        team_table.refresh(teams, table.read(), payroll, feed)
     merge.merge_feed(table, feed)
+    affected = [(2020, "AAA", True), (2020, "BBB", True), (2021, "AAA", True)]
+    assert [rows_of(team_table.refresh(teams, table, payroll)) for _ in range(2)] == [affected, []]
     assert rows_of(teams.read()) == rows_of(team_table.team_rows(table.read(), payroll), *teams.schema.names)
     assert rows_of(teams.read([2020]), "teamid", "hr_per_million") == [("AAA", 1.5)]
     assert files_of(teams, 2019) == untouched
 
 
+def test_a_refresh_follows_a_line_through_the_teams_of_several_merges(spark, table, tmp_path):
+    payroll = payroll_totals(raw_frame(spark, "salaries", []))
+    teams = team_table.team_table(spark, f"{tmp_path}/teams")
+    team_table.rebuild(teams, table.read(), payroll)
+    for moves in (["BBB"], ["CCC", "DDD"], ["AAA"]):
+        for team in moves:
+            merge.merge_feed(table, raw_frame(spark, "batting_feed", [feed_message(1, teamid=team)]))
+        team_table.refresh(teams, table, payroll)
+        assert rows_of(teams.read()) == rows_of(team_table.team_rows(table.read(), payroll), *teams.schema.names)
+    assert rows_of(teams.read([2020]), "teamid", "ab") == [("AAA", 10), ("BBB", 10)]
+
+
 def test_history_gives_back_the_lines_of_a_past_moment(feed, tmp_path):
     history.store_history(feed, str(tmp_path))
     versions = history.store_history(feed, str(tmp_path))

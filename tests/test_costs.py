@@ -59,6 +59,23 @@ def test_the_cost_report_matches_hand_arithmetic_and_reads_the_file_once(spark,
         assert finding in caplog.text
 
 
+def test_a_rerun_of_the_report_replaces_its_tables_and_counts_what_reading_lost(spark, tmp_path, caplog):
+    header = LEDGER.splitlines()[0]
+    amounts = ["0.004"] * 3 + ['"1,000.50"', "N/A", "free"]
+    lines = [f"01/15/2025,S,U,{amount},shop,prod,ops,1" for amount in amounts] + ["soon,S,U,1,shop,prod,ops,1", "N/A,S"]
+    (tmp_path / "ledger.csv").write_text("\n".join([header, *lines]))
+    for date_format in (None, "MM/dd/yyyy"):
+        report = cost_report(spark, f"{tmp_path}/ledger.csv", f"{tmp_path}/out", date_format=date_format)
+    assert rows_of(report.where("section = 'month'"), "item", "figure") == [("2025-01", Decimal("1000.50"))]
+    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/out/flawed_lines"))) == {
+        "rounded amount": 3,
+        "unreadable amount": 1,
+        "unreadable usage_date": 1,
+        "wrong number of fields": 1,
+    }
+    assert "flaw=unreadable usage_date, line_items=7" in caplog.text
+
+
 def test_a_ledger_without_a_declared_column_is_refused(spark, tmp_path):
     (tmp_path / "ledger.csv").write_text(LEDGER.replace("Owner", "Team"))
     with pytest.raises(SchemaDriftError, match="tag_owner"):
@@ -148,6 +165,25 @@ def test_an_explanation_names_the_narrow_cause(spark):
     assert rows_of(explained, "place", "slice", "delta") == [(1, "service=y, tag_app=b", 70), (2, REST, 0)]
 
 
+def test_an_explanation_names_a_cause_of_three_dimensions_however_small(spark):
+    cells = [{"tag_app": app, "service": service, "tag_env": env} for app in "ab" for service in "xy" for env in "pq"]
+    steady = [line("100", usage_date=month, **cell) for cell in cells for month in (MAY, JUNE)]
+    spikes = [line("70", usage_date=JUNE, **cells[5]), line("0.01", usage_date=JUNE, **cells[2])]
+    assert rows_of(explain_changes(ledger_of(spark, steady + spikes)), "place", "slice", "delta") == [
+        (1, "service=x, tag_app=b, tag_env=q", 70),
+        (2, "service=y, tag_app=a, tag_env=p", Decimal("0.01")),
+        (3, REST, 0),
+    ]
+
+
+@pytest.mark.parametrize("billing_day", [1, 20])
+def test_a_single_app_on_a_flat_fee_is_forecast_at_its_fee(spark, caplog, billing_day):
+    caplog.set_level(logging.INFO, "tallyhouse")
+    fees = [line("50", usage_date=date(2023 + month // 12, month % 12 + 1, billing_day)) for month in range(6, 30)]
+    assert rows_of(forecast_spend(ledger_of(spark, fees), date(2025, 6, 15)), "forecast", "warn") == [(50, False)]
+    assert "error for 2025-06: 0.00, against 50.00 by extrapolation" in caplog.text
+
+
 def test_dominant_spenders_keep_their_bounds(on_all_tables):
     def check(spark, data_dir):
         pairs = sql_rows(

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.functions.text import empty_as_null
 from tallyhouse.operators.rules import Rules
-from tallyhouse.plans.datasets import BATTING, SALARIES, Dataset
+from tallyhouse.plans.datasets import BATTING, SALARIES, SCHOOLS, Dataset
 from tallyhouse.plans.efficiency.jobs import efficiency_from_catalog, efficiency_from_landing
 from tallyhouse.plans.efficiency.report import paid_team_efficiency
 from tallyhouse.plans.ingestion.catalog import register
@@ -101,6 +101,23 @@ def test_a_table_stays_readable_when_no_row_passes(spark, tmp_path, lines):
     assert stored.isEmpty() and stored.columns == SALARIES.schema.names
 
 
+def test_whole_numbers_with_a_point_are_kept_and_other_losses_are_counted(spark, tmp_path, caplog):
+    lines = "ana,2020.0,A,L,500000.0\nbo,2020,A,L,1.5\nbo,2020,A,L,1.5\n"
+    lines += "cy,soon,A,L,much\ndi,2020,A,L,\ned,2020,A,L,5e3\n"
+    audit = ingest_table(spark, SALARIES, write_landing(tmp_path, Salaries=SALARY_HEADER + lines), f"{tmp_path}/out")
+    stored = SALARIES.read_curated(spark, f"{tmp_path}/out")
+    assert rows_of(stored) == [("ana", 2020, "A", "L", 500_000), ("ed", 2020, "A", "L", 5_000)]
+    assert (audit.total_rows, audit.flaws) == (6, {"unreadable yearid": 1, "unreadable salary": 3})
+    assert "Salaries: 3 rows with unreadable salary" in caplog.text
+
+
+@pytest.mark.parametrize("multiline, rows, flaws", [(False, 2, {"wrong number of fields": 2}), (True, 1, {})])
+def test_a_record_that_a_line_break_tears_apart_is_reported(spark, tmp_path, multiline, rows, flaws):
+    text = FILES["Schools"].splitlines()[0] + '\ns1,"Elm\nCollege",Elm,EL,US\n'
+    audit = ingest_table(spark, SCHOOLS, write_landing(tmp_path, Schools=text), f"{tmp_path}/out", multiline)
+    assert (audit.total_rows, audit.flaws) == (rows, flaws)
+
+
 def test_an_unknown_table_gets_inferred_types_and_the_shared_ranges(spark, tmp_path):
     landing = write_landing(tmp_path, Awards="award,yearID,votes\nmvp,2020,1.5\nmvp,2020,1.5\nmvp,19,2\n")
     awards = Dataset(Rules("Awards"))

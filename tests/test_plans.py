@@ -6,12 +6,17 @@ from unittest.mock import Mock
 
 import pytest
 
+from tallyhouse.operators.validation import split_rejected
+from tallyhouse.plans.corrections import queries as corrections
 from tallyhouse.plans.costs import queries as costs
 from tallyhouse.plans.datasets import BATTING
+from tallyhouse.plans.deliveries.checks import check_headers, validate_files
+from tallyhouse.plans.deliveries.inference import column_types
 from tallyhouse.plans.efficiency import queries as efficiency
 from tallyhouse.plans.players.factors import home_run_factors
 from tallyhouse.plans.quality import queries as quality
 from tallyhouse.plans.storage import queries as storage
+from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.workspace import checkpoint, shared_folder
 from tests.support import final_plan, settings
 
@@ -37,6 +42,22 @@ def test_reports_read_only_their_columns(spark, sample_dir):
     assert "EqualTo(lake_zone,landing)" in filters and "object_key" not in columns
 
 
+def test_a_past_moment_is_pushed_down_to_the_feed(spark, sample_dir):
+    pushed = [filters for filters, _ in scans(spark, corrections.teams_as_of(spark, sample_dir))]
+    assert any("LessThanOrEqual(issued_at" in filters for filters in pushed)
+
+
+def test_only_the_rows_of_repeated_keys_are_ranked_for_quarantine(spark, sample_dir):
+    for part in split_rejected(BATTING.raw(spark, sample_dir), BATTING.rules):
+        assert not re.search("Window|Exchange hash", final_plan(part))
+
+
+def test_delivered_text_is_read_once_and_split_only_where_lines_are_needed(spark, sample_dir):
+    files = read_raw(spark, sample_dir, "landing_files")
+    assert len(scans(spark, column_types(files))) == 1 and not scans(spark, validate_files(files))
+    assert "array_remove" not in final_plan(check_headers(files))
+
+
 def test_duplicates_are_dropped_before_the_shuffle_too(spark, sample_dir):
     _, before_the_shuffle = final_plan(BATTING.clean(spark, sample_dir)).split("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", before_the_shuffle)

@@ -1,5 +1,6 @@
 """Streaming jobs across batches, restarts and a batch that is applied twice."""
 
+import logging
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -53,12 +54,14 @@ def charge(amount, day=date(2025, 5, 31), **changes):
     return {"usage_date": day, "service": "S", "tag_app": "shop", "amount": Decimal(amount), **changes}
 
 
-def test_late_invalid_and_redelivered_messages_never_displace_the_newest(spark, job, tmp_path):
+def test_late_invalid_and_redelivered_messages_never_displace_the_newest(spark, job, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "tallyhouse")
     lines = batting.latest_lines_table(spark, f"{tmp_path}/lines")
     deliver = job("batting_feed", batting.start_ingestion, lines)
     deliver([feed_message(5, hr=5)])
     deliver([feed_message(5, hr=5), feed_message(1), feed_message(9, hr=-1), feed_message(2, stint=None)], crash=True)
     assert rows_of(lines.read(), "feed_id", "stint", "hr") == [(2, None, 1), (5, 1, 5)]
+    assert "4 messages read, 3 valid" in caplog.text and "1 dropped by range on hr" in caplog.text
 
 
 def test_a_line_that_changes_team_leaves_no_empty_team_behind(spark, job, tmp_path):
@@ -71,6 +74,15 @@ def test_a_line_that_changes_team_leaves_no_empty_team_behind(spark, job, tmp_pa
     assert rows_of(teams.read()) == [(2020, "AAA", 2_000_000, 10, 3, 3, 1.5)]
 
 
+def test_a_restarted_team_stream_uses_one_payroll_throughout(spark, job, tmp_path):
+    teams = team_table(spark, f"{tmp_path}/teams")
+    for season, salary in ((2020, 1_000_000), (2021, 4_000_000)):
+        salaries = raw_frame(spark, "salaries", [salary_line(yearid=year, salary=salary) for year in (2020, 2021)])
+        deliver = job("batting_feed", batting.start_team_efficiency, payroll_totals(salaries), teams)
+        deliver([feed_message(1, yearid=season)])
+    assert rows_of(teams.read(), "total_payroll", "hr_per_million") == [(4_000_000, 0.25)] * 2
+
+
 def test_metrics_count_a_message_once_in_its_hour_however_late(spark, job, tmp_path):
     metrics = f"{tmp_path}/metrics"
     deliver = job("batting_feed", batting.start_metrics, metrics)
