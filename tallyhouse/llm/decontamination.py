@@ -9,16 +9,16 @@ A word is a run of anything but ASCII controls, spaces and punctuation, with A t
 from __future__ import annotations
 
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import quoted
+from tallyhouse.functions.text import ascii_lower, quoted
 from tallyhouse.llm.arrays import indexes, let, preceding, record, total
 from tallyhouse.llm.frames import document_key, text_of, unused_name, with_found
 
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java's regex engine looks listed characters up in a table, where it would try ranges one after another.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 
 
@@ -54,7 +54,7 @@ def find_contamination(
     """
     key, n_words = document_key(id_column, text_column), unused_name(docs, "words")
     hits = _hits(docs, benchmark, rule, id_column, text_column)
-    counted = docs.withColumn(n_words, F.regexp_count(text_of(text_column), F.lit(WORD)).cast("long"))
+    counted = docs.withColumn(n_words, F.size(_words(text_of(text_column))).cast("long"))
     defaults = {"n_hit": F.lit(0), "hit_spans": F.array(), "item_ids": F.array()}
     return (
         with_found(counted, key, hits, list(defaults))
@@ -92,11 +92,11 @@ def remove_hit_spans(marked: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    return F.array_remove(F.split(text, f"[{SEPARATORS}]"), "")
 
 
 def _with_word_hashes(rows: DataFrame, owner: Column, text: Column) -> DataFrame:
-    words = rows.select(owner, _words(text).alias("words"))
+    words = rows.select(owner, _words(ascii_lower(text)).alias("words"))
     return words.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
 
 
