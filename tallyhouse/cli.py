@@ -13,16 +13,20 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.rules import SchemaDriftError
 from tallyhouse.plans.corrections import team_table
 from tallyhouse.plans.corrections.merge import batting_table, merge_feed
+from tallyhouse.plans.costs.exports import Export, export_totals, merge_exports
 from tallyhouse.plans.costs.report import cost_report
 from tallyhouse.plans.datasets import BATTING, DATASETS, SALARIES
+from tallyhouse.plans.deliveries.evolution import load_evolving
 from tallyhouse.plans.efficiency.jobs import efficiency_from_catalog, efficiency_from_landing
 from tallyhouse.plans.efficiency.report import payroll_totals
-from tallyhouse.plans.ingestion.catalog import register, table_name
+from tallyhouse.plans.ingestion.catalog import Zone, publish_lake, register, table_name
 from tallyhouse.plans.ingestion.daily import IngestionError, ingest_with_retries
 from tallyhouse.reports import all_reports
 from tallyhouse.session import build_session
 from tallyhouse.sources import folders
 from tallyhouse.sources.curated import replace_table
+from tallyhouse.sources.landing import read_deliveries
+from tallyhouse.sources.partitions import TARGET_FILE_BYTES, merge_small_files
 from tallyhouse.streaming.jobs import JOBS, keyed_tables, start_job
 
 log = logging.getLogger(__name__)
@@ -39,6 +43,22 @@ def ingest(args: argparse.Namespace) -> None:
             register(spark, dataset, args.curated, args.schema)
 
 
+def publish(args: argparse.Namespace) -> None:
+    """Store the landing tables raw and curated, and register both zones and the efficiency view in the catalog."""
+    zones = Zone(args.raw, args.raw_schema), Zone(args.curated, args.curated_schema)
+    _deliver(publish_lake(build_session(), args.landing, *zones, args.multiline))
+
+
+def load(args: argparse.Namespace) -> None:
+    """Load a drop folder of CSV files, named after their datasets, without a declared schema."""
+    _deliver(load_evolving(read_deliveries(build_session(), args.inbox), args.output))
+
+
+def compact(args: argparse.Namespace) -> None:
+    """Merge the small files of a partitioned Parquet table."""
+    _deliver(merge_small_files(build_session(), args.table, args.partition_by, args.target_bytes))
+
+
 def efficiency(args: argparse.Namespace) -> None:
     """Report batting rates and home runs per payroll million, newest season first."""
     spark = build_session()
@@ -60,6 +80,12 @@ def costs(args: argparse.Namespace) -> None:
         _deliver(figures)
 
 
+def exports(args: argparse.Namespace) -> None:
+    """Merge billing exports with their own date formats and sub-cent amounts into one stored ledger."""
+    merged = merge_exports(build_session(), [Export(*export) for export in args.export], args.ledger, args.multiline)
+    _deliver(export_totals(merged))
+
+
 def merge(args: argparse.Namespace) -> None:
     """Merge a Parquet table of feed messages into curated batting."""
     spark = build_session()
@@ -146,6 +172,21 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--retries", type=int, default=2, help="times to start over after a failure")
     options.add_argument("--wait-seconds", type=float, default=300, help="pause before each retry")
 
+    options = command("publish", publish, reads_csv=True)
+    options.add_argument("--landing", required=True, help="folder with Batting.csv, Salaries.csv and the others")
+    for zone in ("raw", "curated"):
+        options.add_argument(f"--{zone}", required=True, help=f"folder for the {zone} tables")
+        options.add_argument(f"--{zone}-schema", default=zone, help=f"catalog schema for the {zone} tables")
+
+    options = command("load", load)
+    options.add_argument("--inbox", required=True, help="folder with the CSV files, at any depth")
+    options.add_argument("--output", required=True, help="folder for the tables, which a rerun replaces")
+
+    options = command("compact", compact)
+    options.add_argument("--table", required=True, help="folder of the table")
+    options.add_argument("--partition-by", default="yearid", help="its partition column")
+    options.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the file size to aim at")
+
     options = command("efficiency", efficiency, reads_csv=True, stores=True)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="read unvalidated CSV, and leave out teams without a payroll")
@@ -158,6 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--date-format", help="how dates are written if not as ISO, such as MM/dd/yyyy")
     options.add_argument("--output", help="folder for the report's Parquet tables, which a rerun replaces")
 
+    options = command("exports", exports, reads_csv=True)
+    options.add_argument("--export", required=True, action="append", nargs=3, metavar=("NAME", "CSV", "DATE_FORMAT"))
+    options.add_argument("--ledger", required=True, help="folder for the merged ledger, which a rerun replaces")
+
     options = command("merge", merge, upserts=True)
     options.add_argument("--feed", required=True, help="Parquet file or folder of messages")
     options.add_argument("--curated", required=True, help="folder of the curated tables")

@@ -39,21 +39,26 @@ def ratio(numerator: str, divisor: str) -> Column:
 
 
 def rounded_ratio(numerator: str, divisor: str, places: int, factor: int = 1) -> Column:
-    """``factor * numerator / divisor`` of two integer or decimal SQL expressions, rounded half away from zero.
+    """``factor * numerator / divisor`` of two integer or decimal SQL expressions, rounded half away from zero."""
+    return F.expr(rounded_ratio_sql(numerator, divisor, places, factor))
+
+
+def rounded_ratio_sql(numerator: str, divisor: str, places: int, factor: int = 1) -> str:
+    """``rounded_ratio`` as SQL.
 
     Dividing first would round twice and misjudge ties such as 57 / 2000, so half a divisor is added before one
     whole-number division. Decimal arithmetic takes over where 64 bits overflow.
     """
 
-    def steps(number_type: str) -> Column:
+    def steps(number_type: str) -> str:
         scaled = f"try_multiply({numerator}, CAST({2 * factor * 10**places} AS {number_type}))"
         half = f"if(({numerator}) < 0, -abs({divisor}), abs({divisor}))"
-        return quotient(f"try_add({scaled}, {half})", f"try_multiply({divisor}, CAST(2 AS {number_type}))")
+        return f"try_add({scaled}, {half}) div nullif(try_multiply({divisor}, CAST(2 AS {number_type})), 0)"
 
-    rounded = F.coalesce(steps("bigint"), steps("decimal(12,0)")) / float(10**places)
+    rounded = f"coalesce({steps('bigint')}, {steps('decimal(12,0)')}) / {10**places}D"
     # From 2**53 steps on, a double has no digits left to round.
-    unrounded = factor * ratio(numerator, divisor)
-    return F.when(F.abs(unrounded) < 2**53 / 10**places, rounded).otherwise(unrounded)
+    unrounded = f"{factor} * try_divide(double({numerator}), double({divisor}))"
+    return f"if(abs({unrounded}) < {2**53 / 10**places}D, {rounded}, {unrounded})"
 
 
 def percent(part: str, whole: str, places: int = 1) -> Column:

@@ -78,4 +78,6 @@ def reprice(table: KeyedTable, payroll: DataFrame) -> None:
     """Give every stored team-season its total in ``payroll``, writing only those that had another."""
     table.recover()
     priced = _with_payroll(table.read().withColumnRenamed("total_payroll", "earlier"), payroll)
-    table.upsert(priced.where(~F.col("earlier").eqNullSafe(F.col("total_payroll"))))
+    outdated = priced.where(~F.col("earlier").eqNullSafe(F.col("total_payroll")))
+    if not outdated.isEmpty():
+        table.upsert(outdated)

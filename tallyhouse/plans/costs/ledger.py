@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tallyhouse.functions.numbers import money, total
 from tallyhouse.functions.text import is_blank, tokens_as_null
@@ -26,14 +27,19 @@ def to_ledger(billing: DataFrame) -> DataFrame:
 
 
 def read_ledger(
-    spark: SparkSession, path: str, multiline: bool = False, date_format: str | None = None, flaws: bool = False
+    spark: SparkSession,
+    path: str,
+    multiline: bool = False,
+    amount_type: DecimalType = SCHEMAS["billing"]["amount"].dataType,
+    **options,
 ) -> DataFrame:
     """The ledger in a headered CSV file or folder. Fails if the header lacks a declared column.
 
-    Amounts are rounded to cents. Dates are ISO, or as ``date_format`` says, such as ``MM/dd/yyyy``. With ``flaws``,
-    each line has the flags of ``read_csv`` for what was rounded or unreadable.
+    Amounts are rounded to ``amount_type``, by default to cents. The ``options`` are those of ``read_csv``, such as a
+    ``date_format`` other than ISO, and ``flaws`` to flag what was rounded or unreadable.
     """
-    billing = read_csv(spark, path, SCHEMAS["billing"], multiline, flaws, date_format, MISSING_VALUE_TOKENS)
+    fields = [StructField("amount", amount_type) if field.name == "amount" else field for field in SCHEMAS["billing"]]
+    billing = read_csv(spark, path, StructType(fields), multiline, **{"missing": MISSING_VALUE_TOKENS, **options})
     if absent := [name for name in SCHEMAS["billing"].names if name not in billing.columns]:
         raise SchemaDriftError(f"The ledger at {path} lacks the columns {', '.join(absent)}")
     return to_ledger(billing)

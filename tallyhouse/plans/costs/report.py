@@ -67,7 +67,7 @@ def cost_report(
     Each of the ``APPENDICES`` is stored whole as a table under ``output``, or in the shared working folder, and its
     first rows are logged. A rerun replaces these tables. Rounded amounts and unreadable values are warned of.
     """
-    ledger = checkpoint(condense(read_ledger(spark, ledger_path, multiline, date_format, flaws=True)))
+    ledger = checkpoint(condense(read_ledger(spark, ledger_path, multiline, date_format=date_format, flaws=True)))
     output = output or new_folder(spark, "cost-report")
 
     def store(name: str) -> list:

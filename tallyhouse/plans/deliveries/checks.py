@@ -51,23 +51,20 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _skipped_rules(headed: DataFrame) -> DataFrame:
-    """How many files escape which rules, or are deduplicated on a shortened key, because they lack the columns.
-
-    There is one row per known dataset and set of absent columns, so the result is bounded by the rules.
-    """
+def _gaps() -> Column:
+    """The rules that a file escapes and the key columns that it lacks; null if there are none."""
     gaps = {
         "not_null_skipped": _absent(lambda rules: rules.required),
         "range_skipped": _absent(lambda rules: [bounds.column for bounds in rules.ranges]),
         "key_lacks": _absent(lambda rules: rules.key),
     }
-    affected = headed.withColumns(gaps).withColumn("dataset", _by_dataset(lambda rules: rules.table))
-    counted = affected.groupBy("dataset", *gaps).agg(F.count_if(F.concat(*gaps) != "").alias("files"))
-    return counted.where(F.col("files") > 0)
+    return F.when(F.concat(*gaps.values()) != "", F.struct("dataset", *[gap.alias(name) for name, gap in gaps.items()]))
 
 
-def _log_skipped_rules(headed: DataFrame) -> None:
-    for gap in _skipped_rules(headed).collect():
+def _log_gaps(per_file: DataFrame) -> None:
+    """There is one warning per known dataset and set of absent columns, so the rules bound their number."""
+    counted = per_file.where("gaps IS NOT NULL").groupBy("gaps").agg(F.count("*").alias("files"))
+    for gap in counted.select("gaps.*", "files").collect():
         log.warning(
             "%(files)d %(dataset)s files skip not_null on [%(not_null_skipped)s] and range on [%(range_skipped)s], "
             "and their key is shortened by [%(key_lacks)s]",
@@ -87,24 +84,23 @@ def validate_files(files: DataFrame) -> DataFrame:
     filled = [f"({place} IS NULL OR coalesce(get(fields, {place}) != '', false))" for place in required]
     in_range = [f"(positions.{bounds.column} < 0 OR {bounds.condition()})" for bounds in RANGES]
 
-    lines = records(_headed(files).withColumns(places), keep_empty_files=True)
+    lines = records(_headed(files).withColumns({**places, "gaps": _gaps()}), keep_empty_files=True)
     lines = lines.withColumns({bounds.column: field(bounds.column) for bounds in RANGES})
     lines = lines.withColumns({bounds.column: comparable_number(F.col(bounds.column)) for bounds in RANGES})
     judged = lines.selectExpr(
         "file_path",
         "record_no",
-        "if(coalesce(record_no, 1) = 1, struct(dataset, positions), NULL) AS layout",
+        "gaps",
         "array_max(key) IS NOT NULL AS keyed",
         f"{' AND '.join(['record_no IS NOT NULL', *filled, *in_range])} AS valid",
         *[f"coalesce(get(fields, {place}), '') AS key_{index}" for index, place in enumerate(key)],
     )
     per_key = judged.groupBy(*judged.drop("record_no").columns).agg(F.count("record_no").alias("copies"))
-    per_file = per_key.groupBy("file_path").agg(
+    per_file = per_key.groupBy("file_path", "gaps").agg(
         total("copies").alias("total_rows"),
         total("copies", F.col("valid")).alias("valid_rows"),
         total(F.when(F.col("keyed"), 1).otherwise(F.col("copies")), F.col("valid")).alias("clean_rows"),
-        F.max("layout").alias("layout"),
     )
     per_file = checkpoint(per_file)
-    _log_skipped_rules(per_file.select("layout.*"))
-    return per_file.drop("layout")
+    _log_gaps(per_file)
+    return per_file.drop("gaps")

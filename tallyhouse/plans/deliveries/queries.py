@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.datasets import SALARIES
-from tallyhouse.plans.deliveries import checks, habits, inference, records
+from tallyhouse.plans.deliveries import checks, evolution, habits, inference, records, salaries
 from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.workspace import new_folder
 
 
 def salary_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +40,13 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's total, valid and clean lines. Skipped rules and shortened keys are logged."""
     return checks.validate_files(read_raw(spark, data_dir, "landing_files"))
+
+
+def evolved_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that loading all files without a declared schema gives, with the values loaded and set aside."""
+    return evolution.load_evolving(read_raw(spark, data_dir, "landing_files"), new_folder(spark, "loaded"))
+
+
+def salary_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every salary that is missing, extra or different between the delivered files and the clean table."""
+    return salaries.reconcile(read_raw(spark, data_dir, "landing_files"), SALARIES.clean(spark, data_dir))

@@ -11,18 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import rounded_ratio
+from tallyhouse.functions.numbers import rounded_ratio, rounded_ratio_sql
 from tallyhouse.operators.validation import drop_missing
 
 TEAM_SEASON = ("yearid", "teamid")
 PLAYER_SEASON = ("playerid", "yearid")
 HITTING = ("ab", "h", "h2b", "h3b", "hr")
 MILLION = 1_000_000
+BASES = "bigint(h) + h2b + 2 * bigint(h3b) + 3 * bigint(hr)"
 
 
 def total_bases() -> Column:
     """The bases of one batting line; null if any kind of hit is unknown."""
-    return F.expr("bigint(h) + h2b + 2 * bigint(h3b) + 3 * bigint(hr)")
+    return F.expr(BASES)
 
 
 def batting_average() -> Column:
@@ -80,6 +81,23 @@ def team_efficiency(batting: DataFrame, salaries: DataFrame) -> DataFrame:
     return _newest_first(totals(batting, salaries))
 
 
+def team_efficiency_sql(batting_table: str, salaries_table: str) -> str:
+    """``team_efficiency`` over two catalog tables, as the text of a view."""
+    grain = ", ".join(TEAM_SEASON)
+    return f"""
+        SELECT teamid, yearid, total_payroll, ab, hr,
+            {rounded_ratio_sql("h", "ab", 3)} AS ba,
+            {rounded_ratio_sql("bases", "ab", 3)} AS slg,
+            {rounded_ratio_sql("hr", "total_payroll", 2, factor=MILLION)} AS hr_per_million
+        FROM (
+            SELECT {grain}, sum(ab) AS ab, sum(h) AS h, sum(hr) AS hr, sum({BASES}) AS bases
+            FROM {batting_table} GROUP BY {grain}
+        )
+        LEFT JOIN (SELECT {grain}, sum(salary) AS total_payroll FROM {salaries_table} GROUP BY {grain}) USING ({grain})
+        ORDER BY yearid DESC, teamid
+    """
+
+
 def paid_team_efficiency(batting: DataFrame, salaries: DataFrame) -> DataFrame:
     """The report over unvalidated tables, newest season first. Teams without a payroll are left out."""
     return _newest_first(paid_totals(with_team_season(batting), with_team_season(salaries)))

@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.rows import union_all
+from tallyhouse.operators.concurrent import concurrently
+from tallyhouse.plans.datasets import BATTING, DATASETS, SALARIES, Dataset
+from tallyhouse.plans.efficiency.report import team_efficiency_sql
+from tallyhouse.plans.ingestion.daily import ingest_table
+from tallyhouse.sources.curated import register_table, registered_partitions, replace_table
+
+EFFICIENCY_VIEW = "team_efficiency"
+
 
-from tallyhouse.plans.datasets import Dataset
-from tallyhouse.sources.curated import register_table
+@dataclass(frozen=True)
+class Zone:
+    """A folder of stored tables, and the catalog schema that names them."""
+
+    folder: str
+    schema: str
 
 
 def table_name(dataset: Dataset, schema: str | None = None) -> str:
@@ -35,3 +52,35 @@ def publish(clean: DataFrame, dataset: Dataset, curated: str) -> str:
     """Store clean rows as the dataset's curated table, register it and return its name."""
     dataset.write_curated(clean, curated)
     return register(clean.sparkSession, dataset, curated)
+
+
+def publish_lake(spark: SparkSession, landing: str, raw: Zone, curated: Zone, multiline: bool = False) -> DataFrame:
+    """Store and register the landing tables as they came and as validated, with the efficiency report as a view.
+
+    A rerun replaces the tables and their registered seasons. Returns the rows and partitions under each name.
+    """
+
+    def publish_both(dataset: Dataset) -> None:
+        ingest_table(spark, dataset, landing, curated.folder, multiline)
+        register(spark, dataset, curated.folder, curated.schema)
+        replace_table(dataset.read_landing(spark, landing, multiline), f"{raw.folder}/{dataset.name}")
+        register_table(spark, table_name(dataset, raw.schema), f"{raw.folder}/{dataset.name}")
+
+    def measured(zone: str, name: str) -> DataFrame:
+        return spark.table(name).select(
+            F.lit(zone).alias("zone"),
+            F.lit(name.rpartition(".")[2]).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(registered_partitions(spark, name)).cast("bigint").alias("partition_count"),
+        )
+
+    for zone in (raw, curated):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {zone.schema}")
+    concurrently(spark, publish_both, DATASETS)
+    view = f"{curated.schema}.{EFFICIENCY_VIEW}"
+    sources = [table_name(dataset, curated.schema) for dataset in (BATTING, SALARIES)]
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {team_efficiency_sql(*sources)}")
+
+    zones = {"raw": raw, "curated": curated}
+    tables = [measured(name, table_name(one, zone.schema)) for name, zone in zones.items() for one in DATASETS]
+    return union_all([*tables, measured("curated", view)])

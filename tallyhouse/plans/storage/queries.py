@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.storage import lifecycle, usage
+from tallyhouse.plans.storage import lifecycle, restore, usage
 from tallyhouse.sources.raw import read_raw
 
 INVENTORY_DATE = date(2025, 7, 1)
@@ -49,3 +49,8 @@ def compaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def storage_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and small files under every folder, to find costly tables and fragmented partitions."""
     return usage.by_prefix(_inventory(spark, data_dir))
+
+
+def restore_plan(spark: SparkSession, data_dir: str, restore_point: date = date(2025, 6, 1)) -> DataFrame:
+    """What it takes to roll the curated buckets back to a past moment."""
+    return restore.restore_plan(_inventory(spark, data_dir), restore_point)

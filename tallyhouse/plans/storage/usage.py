@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import quotient, total
 from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.sources.partitions import TARGET_FILE_BYTES
 
 SMALL_FILE_BYTES = 2**20
-TARGET_FILE_BYTES = 128 * 2**20
 
 
 def noncurrent_versions(inventory: DataFrame, as_of: date, stale_days: int = 30) -> DataFrame:

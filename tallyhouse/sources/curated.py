@@ -42,9 +42,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Enter the table at ``path`` in the catalog as an external table, or bring that entry's partitions up to date."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, folders.qualified(spark, path), "parquet")
-    if any(column.isPartition for column in spark.catalog.listColumns(name)):
-        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-    spark.catalog.refreshTable(name)
+    """Enter the table at ``path`` in the catalog, with its present columns and partitions.
+
+    The entry of an external table with that name is replaced, which touches no file. Anything else there is an error.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, folders.qualified(spark, path), "parquet")
+    if _is_partitioned(spark, name):
+        spark.catalog.recoverPartitions(name)
+
+
+def registered_partitions(spark: SparkSession, name: str) -> int:
+    """How many partitions the catalog knows of a table or view."""
+    return spark.sql(f"SHOW PARTITIONS {name}").count() if _is_partitioned(spark, name) else 0
+
+
+def _is_partitioned(spark: SparkSession, name: str) -> bool:
+    return any(row.col_name == "# Partition Information" for row in spark.sql(f"DESCRIBE {name}").collect())

@@ -16,10 +16,9 @@ from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.sources import folders
 from tallyhouse.sources.curated import lay_out, read_table
+from tallyhouse.sources.partitions import CHANGES, finish_swaps, swap_partitions
 
-CHANGES, PUT, DELETE = "_changes", "put", "delete"
-# Marker files in a compaction's folder: it is whole, and it has been swapped in by a later run.
-READY, RECOVERED = "_READY", "_RECOVERED"
+PUT, DELETE = "put", "delete"
 # Opening a change set costs a reader about as much as this many bytes.
 OPEN_COST_BYTES = 4 * 2**20
 
@@ -105,44 +104,19 @@ class KeyedTable:
             self.compact(due)
 
     def compact(self, partitions: Collection | None = None) -> None:
-        """Fold the change sets of all partitions, or of some, into plain Parquet files.
-
-        Spark swaps a partition by deleting it and then renaming its successor, and a stop in between would lose rows
-        that no input can restore. The successors are therefore first written whole to a folder that readers ignore.
-        """
+        """Fold the change sets of all partitions, or of some, into plain Parquet files."""
         self.recover()
         if not (pending := self._change_sets(partitions)):
             return
-        staged = folders.OwnFolder(self.spark, self._compactions)
-        merged = lay_out(self.read(pending), self.partition_by)
-        merged.sortWithinPartitions(self.partition_by).write.parquet(staged.path)
-        folders.touch(self.spark, f"{staged.path}/{READY}")
-        self.replace_partitions(read_table(self.spark, staged.path, self.schema))
-        # The marker goes first, so that a half-removed folder is never taken for a whole one.
-        staged.remove(first=READY)
+        swap_partitions(self.read(pending), self.path, self.partition_by, lambda rows: lay_out(rows, self.partition_by))
         # A dynamic overwrite skips a partition that gets no rows, so it is overwritten by name.
         no_rows = literal_table(self.spark, [], self.schema).drop(self.partition_by)
         for emptied in self._change_sets(pending):
             no_rows.write.parquet(self._folder(emptied), mode="overwrite")
 
     def recover(self) -> None:
-        """Finish the swap of an earlier compaction that stopped."""
-        ready, recovered = (
-            {path.rpartition("/")[0] for path in folders.matching(self.spark, self._compactions, f"*/{marker}")}
-            for marker in (READY, RECOVERED)
-        )
-        for staged in ready - recovered:
-            self.replace_partitions(read_table(self.spark, staged, self.schema))
-            folders.touch(self.spark, f"{staged}/{RECOVERED}")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that ``rows`` fall into. Safe by itself only for rows that can be derived again."""
-        writer = rows.selectExpr(*map(quoted, self.schema.names)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
-
-    @property
-    def _compactions(self) -> str:
-        return f"{self.path}/_compacting"
+        """Finish an earlier compaction that stopped."""
+        finish_swaps(self.spark, self.path, self.partition_by)
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_by}={partition}"

@@ -7,30 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.csv_text import UNSIGNED, parse
 from tallyhouse.functions.text import names_where
 from tallyhouse.operators.concurrent import concurrently
-from tallyhouse.operators.validation import valid_rows
 from tallyhouse.plans.datasets import SALARIES
-from tallyhouse.plans.deliveries.records import HEADINGS, field, has, records, with_header, with_positions
+from tallyhouse.plans.deliveries.records import HEADINGS, has
+from tallyhouse.plans.deliveries.salaries import (
+    LATEST_FILE_FIRST,
+    LATEST_LINE_FIRST,
+    NEEDED,
+    headed_salary_files,
+    valid_salary_lines,
+)
 from tallyhouse.sources.upserts import KeyedTable
 from tallyhouse.streaming.runner import merge_each_batch
 
-NEEDED = ("playerid", "yearid", "teamid", "salary")
 LINES = "playerid string, yearid int, teamid string, salary bigint, file_path string, delivered_at timestamp_ntz"
 REJECTS = "file_path string, delivered_at timestamp_ntz, reason string, delivery_month date"
-LATEST_FIRST = ("delivered_at DESC", "file_path DESC")
 
 
 def salaries_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table of each player's latest salary per season and team, with the file it came from."""
-    best_first = (*LATEST_FIRST, "salary")
-    return KeyedTable(spark, path, StructType.fromDDL(LINES), SALARIES.rules.key, SALARIES.partition_by, best_first)
+    return KeyedTable(spark, path, StructType.fromDDL(LINES), SALARIES.rules.key, "yearid", LATEST_LINE_FIRST)
 
 
 def rejects_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table of the files that were set aside, and why."""
-    return KeyedTable(spark, path, StructType.fromDDL(REJECTS), ["file_path"], "delivery_month", LATEST_FIRST)
+    return KeyedTable(spark, path, StructType.fromDDL(REJECTS), ["file_path"], "delivery_month", LATEST_FILE_FIRST)
 
 
 def _reason_to_reject() -> Column:
@@ -39,18 +41,6 @@ def _reason_to_reject() -> Column:
     return F.when(F.col("width") < minimum, too_narrow).when(absent != "", F.concat(F.lit("lacks "), absent))
 
 
-def _valid_lines(accepted: DataFrame) -> DataFrame:
-    typed = records(accepted).select(
-        field("playerid").alias("playerid"),
-        parse(field("yearid"), UNSIGNED, "int").alias("yearid"),
-        field("teamid").alias("teamid"),
-        parse(field("salary"), UNSIGNED, "bigint").alias("salary"),
-        "file_path",
-        "delivered_at",
-    )
-    return valid_rows(typed, SALARIES.rules)
-
-
 def start_salary_ingestion(
     files: DataFrame, salaries: KeyedTable, rejects: KeyedTable, checkpoint: str, until_drained: bool = False
 ) -> StreamingQuery:
@@ -58,15 +48,14 @@ def start_salary_ingestion(
 
     Per key, the latest delivery wins, then the greatest file path, then the least salary.
     """
-    headed = with_positions(with_header(files.where(F.col("dataset") == SALARIES.name)), NEEDED)
-    rejected = F.col("reason").isNotNull()
+    headed, rejected = headed_salary_files(files), F.col("reason").isNotNull()
 
     def record_rejects(batch: DataFrame) -> None:
         month = F.trunc(F.col("delivered_at").cast("date"), "month")
         rejects.upsert(batch.where(rejected).withColumn("delivery_month", month))
 
     def merge_lines(batch: DataFrame) -> None:
-        salaries.upsert(_valid_lines(batch.where(~rejected)))
+        salaries.upsert(valid_salary_lines(batch.where(~rejected)))
 
     def ingest(batch: DataFrame) -> None:
         concurrently(batch.sparkSession, lambda step: step(batch), [record_rejects, merge_lines])

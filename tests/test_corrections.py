@@ -15,6 +15,7 @@ from tallyhouse.functions.rows import literal_table
 from tallyhouse.plans.corrections import history, merge, team_table
 from tallyhouse.plans.datasets import BATTING
 from tallyhouse.plans.efficiency.report import payroll_totals
+from tallyhouse.sources import partitions
 from tallyhouse.sources.folders import OwnFolder
 from tallyhouse.sources.upserts import KeyedTable
 from tests.support import (
@@ -121,13 +122,13 @@ def test_a_merge_that_stops_between_two_seasons_is_completed_by_repeating_it(tab
 def test_a_merge_that_stops_while_swapping_a_season_loses_nothing(table, feed, monkeypatch):
     table = replace(table, compact_after=1)
 
-    def stop_after_deleting(self, _rows):
-        shutil.rmtree(f"{self.path}/yearid=2020")
+    def stop_after_deleting(*_):
+        shutil.rmtree(f"{table.path}/yearid=2020")
         raise RuntimeError("stopped")
 
     only_bo = feed.where("playerid = 'bo'")
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
-        patched.setattr(KeyedTable, "replace_partitions", stop_after_deleting)
+        patched.setattr(partitions, "replace_partitions", stop_after_deleting)
         merge.merge_feed(table, only_bo)
     merge.merge_feed(table, only_bo)
     assert stored_lines(table) == [line for line in MERGED if line[1] != 2021]

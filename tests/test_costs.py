@@ -219,7 +219,8 @@ def test_the_forecast_covers_active_apps_and_beats_doubling(spark, request, fold
 
 
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir", "empty_dir"])
-def test_cost_centers_cover_all_new_lines_and_beat_the_apps_commonest(spark, request, folder):
+def test_cost_centers_cover_all_new_lines_and_beat_the_apps_commonest(spark, request, folder, caplog):
+    caplog.set_level(logging.INFO, "tallyhouse")
     data_dir = request.getfixturevalue(folder)
     rows = queries.cost_center_proposals(spark, data_dir).collect()
     new_lines = """app, "owner", env, service, {} FROM ledger_lines WHERE usage_date >= '2025-06-01'"""
@@ -233,6 +234,7 @@ def test_cost_centers_cover_all_new_lines_and_beat_the_apps_commonest(spark, req
         commonest, predicted = dict(sql_rows(data_dir, training)), {row[:4]: row[6] for row in rows}
         hits = sum(predicted[row[:4]] == row[4] for row in tested)
         assert hits > sum(commonest.get(row[0]) == row[4] for row in tested)
+        assert f"Right on {hits} of {len(tested)} later tagged lines" in caplog.text
 
 
 def test_models_know_nothing_of_lines_after_their_cutoff(spark, sample_dir):

@@ -98,11 +98,14 @@ def test_similar_players_are_the_true_nearest(on_all_tables):
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_archetypes_are_settled_tight_and_repeatable(spark, request, folder):
+def test_archetypes_are_settled_tight_and_repeatable(spark, request, folder, caplog):
+    caplog.set_level(logging.INFO, "tallyhouse")
     data_dir = request.getfixturevalue(folder)
     points = standard_profiles(data_dir)
     found = dict(rows_of(queries.batter_archetypes(spark, data_dir), "playerid", "archetype"))
     assert found.keys() == points.keys() and set(found.values()) == set(range(5))
+    for label, size in Counter(found.values()).items():
+        assert f"Archetype {label} has {size} batters" in caplog.text
 
     by_power = sorted(points, key=lambda player: (points[player][1], player))
     matrix, everyone = np.array([points[player] for player in by_power]), np.arange(len(points))
