@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.sources.workspace import checkpoint, written_table
+from tallyhouse.sources.workspace import checkpoint, final_table, written_table
 
 # Under one order a star collapses in two passes; drawing a new one now and then keeps long chains shrinking.
 PASSES_PER_ORDER = 3
@@ -23,8 +23,12 @@ def connected_components(memberships: DataFrame, member: str, group: Sequence[st
     """
     memberships = checkpoint(memberships.select(F.col(member).alias("node"), *group))
     rows = memberships.count()
-    roots, edges = _merge_into_groups(memberships, group, rows)
-    labels = written_table(_follow([(roots, rows), *_contract(edges)]), "labels")
+
+    def find_roots() -> DataFrame:
+        roots, edges = _merge_into_groups(memberships, group, rows)
+        return _follow([(roots, rows), *_contract(edges)])
+
+    labels = final_table(find_roots, "labels")
     components = labels.groupBy("root").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
     labeled = salted_join(labels, components, ["root"], at_most_rows=rows)
     return labeled.select(F.col("node").alias(member), "component_id", "component_size")

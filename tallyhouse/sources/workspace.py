@@ -6,13 +6,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.folders import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The tables written so far on the way to a ``final_table``.
+_steps: ContextVar[list[OwnFolder]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -46,9 +52,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def written_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers prune its columns, and the planner sees its true size."""
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/{purpose}")
+    _steps.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def final_table(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """The result of ``compute`` as a ``written_table``. The tables that it wrote on the way are removed."""
+    steps = []
+    outer = _steps.set(steps)
+    try:
+        try:
+            rows = compute()
+        finally:
+            _steps.reset(outer)
+        return written_table(rows, purpose)
+    finally:
+        for folder in steps:
+            folder.remove()
 
 
 @contextmanager

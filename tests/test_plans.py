@@ -16,9 +16,10 @@ from tallyhouse.plans.efficiency import queries as efficiency
 from tallyhouse.plans.players.factors import home_run_factors
 from tallyhouse.plans.quality import queries as quality
 from tallyhouse.plans.storage import queries as storage
+from tallyhouse.sources import folders
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.sources.workspace import checkpoint, shared_folder
-from tests.support import final_plan, settings
+from tallyhouse.sources.workspace import checkpoint, final_table, shared_folder, written_table
+from tests.support import final_plan, rows_of, settings
 
 
 def scans(spark, frame):
@@ -87,6 +88,18 @@ def test_an_iterative_job_leaves_nothing_cached_that_its_result_needs(spark, clu
     assert "InMemory" not in final_plan(factors) and not factors.isEmpty()
 
 
+def test_a_final_table_outlives_the_steps_that_led_to_it_and_spares_its_input(spark):
+    given, steps = written_table(spark.range(3), "given"), []
+
+    def doubled_twice():
+        steps.append(final_table(lambda: given.selectExpr("2 * id AS id"), "step"))
+        steps.append(written_table(steps[0].selectExpr("2 * id AS id"), "step"))
+        return steps[1]
+
+    assert rows_of(final_table(doubled_twice, "result")) == [(0,), (4,), (8,)] and given.count() == 3
+    assert not any(folders.exists(spark, file) for step in steps for file in step.inputFiles())
+
+
 def cluster_session(conf):
     return SimpleNamespace(sparkContext=Mock(master="yarn", **{"getCheckpointDir.return_value": None}), conf=conf)
 
