@@ -8,18 +8,19 @@ id comes first, and rows that repeat stay or go together until near-duplicate re
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import drop_contaminated
-from tallyhouse.llm.frames import stored
 from tallyhouse.llm.line_dedup import drop_repeated_lines
 from tallyhouse.llm.near_dedup import drop_near_duplicates
 from tallyhouse.llm.queries import TOXIC_FROM, encoded_with_digests
 from tallyhouse.llm.tables import read_table, training_labels
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity
 from tallyhouse.session import build_session
+from tallyhouse.sources.workspace import final_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = final_table(partial(stage, spark, docs, sf_dir), name)
     return docs
 
 

@@ -22,7 +22,7 @@ PLANTED = {
     202: CLEAN[7],
     203: ESSAY,
     204: f"{ESSAY} With a few more words.",
-    205: f"{prose(205)} {QUESTION.upper()}",
+    205: f"{prose(205)} {QUESTION.replace(' ', ', ')}",
     206: f"{prose(206, 500)} {QUESTION}",
 }
 
