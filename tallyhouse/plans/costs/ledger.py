@@ -23,7 +23,11 @@ def to_ledger(billing: DataFrame) -> DataFrame:
     """Raw billing lines, at rest or streaming, with missing-value tokens as null and a ``usage_month``."""
     first, *others = SCHEMAS["billing"].names
     lines = tokens_as_null(billing, MISSING_VALUE_TOKENS)
-    return lines.selectExpr(first, "trunc(usage_date, 'month') AS usage_month", *others, *{FLAWS} & {*lines.columns})
+    return lines.selectExpr(first, "trunc(usage_date, 'month') AS usage_month", *others, *_flaws_of(lines))
+
+
+def _flaws_of(lines: DataFrame) -> list[str]:
+    return [FLAWS] if FLAWS in lines.columns else []
 
 
 def read_ledger(
@@ -86,7 +90,7 @@ def unattributable() -> Column:
 
 def condense(ledger: DataFrame) -> DataFrame:
     """The ledger summed over apps, owners and cost centers: all that the cost report needs, at a size of its own."""
-    kept = ["usage_date", "usage_month", "service", "usage_type", "tag_env", *{FLAWS} & {*ledger.columns}]
+    kept = ["usage_date", "usage_month", "service", "usage_type", "tag_env", *_flaws_of(ledger)]
     groups = counted(ledger).groupBy(*kept, *map(lacks, TAGS))
     return groups.agg(spend().alias("amount"), *[F.sum(name).alias(name) for name in ("line_items", "priced_items")])
 

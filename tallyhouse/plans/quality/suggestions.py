@@ -135,7 +135,7 @@ def _find_key(rows: DataFrame, sketches: dict[str, Row], least_size: float) -> f
 
     A few measures are unique together by accident, but only in a far larger space of values than a key needs. So a
     set costs the bits of its space, doubled for columns other than codes, which are text without spaces. Each pass
-    widens the sets that no cheaper one matches and narrows those that suffice, until neither gives a new set.
+    widens the sets that no cheaper one matches, or else narrows the best key, until neither gives a new set.
     """
     bits = {name: math.log2(max(own.distinct_values, 2)) * (1 if own.code else 2) for name, own in sketches.items()}
     everything = frozenset(sketches)
@@ -151,12 +151,13 @@ def _find_key(rows: DataFrame, sketches: dict[str, Row], least_size: float) -> f
     while True:
         keys = [names for names in sizes if sizes[names] >= enough]
         best = min(keys, key=lambda names: (round(cost(names) - math.log2(sizes[names])), -sizes[names], sorted(names)))
-        untried, reached = {best - {name} for name in best if len(best) > 1 and best != everything}, 0
+        widened, reached = set(), 0
         for names in sorted(sizes, key=lambda names: (cost(names), sorted(names))):
             if (1 + MIN_KEY_GAIN) * reached < sizes[names] < enough:
                 reached = sizes[names]
-                untried |= {wider for name in everything if cost(wider := names | {name}) < cost(best)}
-        if not (untried := untried - sizes.keys()):
+                widened |= {wider for name in everything if cost(wider := names | {name}) < cost(best)}
+        narrowed = {best - {name} for name in best if len(best) > 1}
+        if not (untried := widened - sizes.keys() or narrowed - sizes.keys()):
             return best
         sizes |= _distinct_counts(rows, list(untried))
 

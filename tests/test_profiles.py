@@ -2,6 +2,8 @@
 
 from datetime import date, timedelta
 
+import pytest
+
 from tallyhouse.functions.rows import literal_table
 from tallyhouse.operators.rules import Rules
 from tallyhouse.plans.datasets import DATASETS, SALARIES
@@ -64,9 +66,11 @@ def test_the_key_does_not_depend_on_the_order_of_the_columns(spark, sample_dir):
     assert rows_of(key, "column_names", "declared") == [("playerid,yearid,teamid", True)]
 
 
-def test_a_key_of_four_columns_is_found_among_measures(spark):
+@pytest.mark.parametrize("measures", [{"color": 6}, {"color": 6, "grams": 900}])
+def test_a_key_of_four_columns_is_found_among_measures(spark, measures):
     parts = [f"int(id DIV {6**at} % 6) AS {name}" for at, name in enumerate(["hall", "rack", "shelf", "slot"])]
-    table = spark.range(6**4).selectExpr("pmod(hash(id), 900) AS grams", "pmod(hash(id, 1), 6) AS color", *parts)
+    noise = [f"pmod(hash(id, {values}), {values}) AS {name}" for name, values in measures.items()]
+    table = spark.range(6**4).selectExpr(*noise, *parts)
     key = suggest_rules(table, Rules("Stock")).where("rule = 'key'")
     assert rows_of(key, "column_names", "violations") == [("hall,rack,shelf,slot", 0)]
 
