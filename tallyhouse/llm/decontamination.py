@@ -100,18 +100,12 @@ def _with_word_hashes(rows: DataFrame, owner: Column, text: Column) -> DataFrame
     return words.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
 
 
-def _windows(texts: DataFrame, owner: str, longest: int) -> DataFrame:
-    """Every run of ``length`` words in each row. Generated code builds ``passage`` only for rows that use it."""
+def _windows(texts: DataFrame, longest: int) -> DataFrame:
+    """The ``start`` and ``hash`` of every run of ``length`` words in each row."""
     start, length = F.col("start"), F.col("length")
     members = [F.when(length > offset, F.col("hashes")[start + offset]) for offset in range(longest)]
-    return texts.withColumn("start", F.explode(indexes(F.size("words") - length + 1))).select(
-        owner,
-        F.size("words").cast("long").alias("n_words"),
-        "start",
-        "length",
-        F.xxhash64(*members).alias("hash"),
-        F.concat_ws(" ", F.slice("words", start + 1, length)).alias("passage"),
-    )
+    starts = texts.withColumn("start", F.explode(indexes(F.size("words") - length + 1)))
+    return starts.withColumn("hash", F.xxhash64(*members))
 
 
 def _hits(
@@ -120,18 +114,21 @@ def _hits(
     """One row for each document in which a benchmark window occurs."""
     items = _with_word_hashes(benchmark, F.col("item_id"), text_of("text"))
     items = items.withColumn("length", F.least(F.size("words"), F.lit(rule.window))).where("length > 0")
-    item_windows = _windows(items, "item_id", rule.window)
-    row_bytes = F.octet_length("passage") + F.octet_length(text_of("item_id")) + 96
+    passage = F.slice("words", F.col("start") + 1, F.col("length"))
+    item_windows = _windows(items, rule.window).withColumn("known", passage)
+    row_bytes = F.octet_length(F.concat_ws("", "known", text_of("item_id"))) + 16 * F.col("length") + 96
     lengths, size = item_windows.agg(F.collect_set("length"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-    known = item_windows.groupBy("hash", F.col("passage").alias("known")).agg(F.collect_set("item_id").alias("items"))
+    known = item_windows.groupBy("hash", "known").agg(F.collect_set("item_id").alias("items"))
 
     texts = _with_word_hashes(docs, document_key(id_column, text_column).alias("doc"), text_of(text_column))
     texts = texts.withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
-    probed = _windows(texts, "doc", rule.window).join(
-        F.broadcast(known) if size <= rule.max_broadcast_bytes else known.hint("merge"), "hash"
-    )
-    # A plain equality would become part of the join key, and so spell out every window of the corpus.
-    verified = probed.where(F.startswith("passage", "known") & F.startswith("known", "passage"))
+    windows = _windows(texts.withColumn("n_words", F.size("words").cast("long")), rule.window)
+    if size <= rule.max_broadcast_bytes:
+        # Measured by the benchmark's side, the words stay out of the join key and are read only where a hash is equal.
+        same_words = F.slice("words", F.col("start") + 1, F.size("known")) == F.col("known")
+        verified = windows.join(F.broadcast(known), "hash").where(same_words)
+    else:
+        verified = windows.withColumn("known", passage).join(known.hint("merge"), ["hash", "known"])
 
     found = verified.groupBy("doc", "n_words").agg(
         F.collect_set(record(start=F.col("start"), end=F.col("start") + F.col("length"))).alias("windows"),
