@@ -6,7 +6,8 @@ dart below the shingle's weight hits the document and goes to one coordinate of
 stays. Two signatures then agree in a coordinate with exactly the probability of their documents' similarity.
 
 Documents that agree in a whole band, and roughly in the rest, form families. Only within a family are texts compared.
-A bucket that a common passage crowds with different documents is banded again, with other bands.
+A bucket that a common passage crowds with different documents is banded again, with other bands. A family that a
+template crowds with documents just short of the threshold is split exactly, by the rarest passages that they share.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from math import exp, factorial, log, sqrt
+from math import exp, factorial, inf, log, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import indexes
@@ -34,6 +35,9 @@ DARTS_PER_CELL = (np.cumsum([exp(-1) / factorial(darts) for darts in range(12)])
 TIME_BITS = 40
 NO_DART = np.iinfo(np.uint64).max
 
+# Bounds on a similarity are loosened by this share, so that rounding can't rule out a pair exactly at the threshold.
+ROUNDING_SLACK = 1e-9
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -158,7 +162,8 @@ def _classes(
     relatives = stored(nodes.select("node", "doc", "size", "sketch").join(families, "node"), "families")
     whole = texts.join(relatives, "doc").dropDuplicates(["doc"])
     whole = whole.select("node", F.struct("sketch", "text").alias("payload"))
-    linked = linked_classes(relatives.select("group", "node", "size"), whole, _text_matcher(resemblance), block)
+    kin, splitter = relatives.select("group", "node", "size"), partial(_by_rare_passages, resemblance=resemblance)
+    linked = linked_classes(kin, whole, _text_matcher(resemblance), block, splitter)
 
     roots = nodes.join(linked, "node", "left").select("high", "low", F.coalesce("root", "node").alias("root"))
     members = stored(signed.select("doc", "high", "low").distinct().join(roots, ["high", "low"]), "classes")
@@ -193,6 +198,40 @@ def _banded_again(crowds: DataFrame, resemblance: Resemblance) -> DataFrame:
     return bands.select(F.col("group").alias("crowd"), key.alias("group"), "node", "size")
 
 
+def _by_rare_passages(crowds: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Finer families that lose no link, by prefix and position filtering (Xiao et al., "PPJoin", 2008).
+
+    Two documents share at most the ``rest`` that each has from their rarest common passage on. That sets the ``reach``
+    of each, the most that the other may weigh. A passage keeps the holders whose weight and reach suit some holder.
+    """
+    threshold = resemblance.threshold * (1 - ROUNDING_SLACK)
+    rest = F.sum("weight").over(Window.partitionBy("crowd", "node").orderBy(F.desc("holders"), "group"))
+    rarest = _shared_passages(crowds, resemblance).withColumn("rest", rest).where(f"rest >= {threshold!r}D * total")
+    reach = F.try_divide("rest", F.lit(threshold / (1 + threshold))) - F.col("total")
+    rarest = stored(rarest.withColumn("reach", F.coalesce(reach, F.lit(inf))), "rare-passages")
+    limits = rarest.groupBy("group").agg(F.min("total").alias("lightest"), F.max("reach").alias("farthest"))
+    suited = rarest.join(stored(limits, "limits"), "group").where("lightest <= reach AND total <= farthest")
+    return suited.select("crowd", "group", "node", "size")
+
+
+def _shared_passages(crowds: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each member's ``weight`` in each passage: a ``group`` of shingles with the same two or more ``holders``."""
+
+    def shingled(texts: list[str]) -> dict:
+        elements, weights = zip(*weighted_shingles(texts, resemblance))
+        columns = [np.concatenate(elements).view(np.int64), np.concatenate(weights).astype(float)]
+        shingles = lists_of(pa.StructArray.from_arrays(columns, ["shingle", "weight"]), list(map(len, weights)))
+        return {"shingles": shingles, "total": [float(own.sum()) for own in weights]}
+
+    sets = per_block(shingled, "shingles array<struct<shingle: long, weight: double>>, total double")
+    members = with_fields(crowds.withColumnRenamed("group", "crowd"), sets(F.col("payload.text")))
+    held = stored(members.select("crowd", "node", "size", "total", F.inline("shingles")), "shingles")
+    passage = F.xxhash64("crowd", F.count("*"), F.bit_xor(F.xxhash64("node"))).alias("group")
+    passages = held.groupBy("crowd", "shingle").agg(F.count("*").alias("holders"), passage).where("holders > 1")
+    shared = held.join(stored(passages, "passages"), ["crowd", "shingle"])
+    return shared.groupBy("crowd", "node", "size", "total", "holders", "group").agg(F.sum("weight").alias("weight"))
+
+
 def _sketch_matcher(resemblance: Resemblance) -> Matcher:
     def prepare(payloads: pa.Array) -> PairTest:
         sketches = np.frombuffer(b"".join(payloads.to_pylist()), np.uint8).reshape(len(payloads), -1)

@@ -2,14 +2,22 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tallyhouse.functions.rows import literal_table
 from tallyhouse.llm.linking import BlockSize
-from tallyhouse.llm.near_dedup import NO_DART, dart_signatures, drop_near_duplicates, near_duplicate_classes
+from tallyhouse.llm.near_dedup import (
+    NO_DART,
+    Resemblance,
+    _by_rare_passages,
+    dart_signatures,
+    drop_near_duplicates,
+    near_duplicate_classes,
+)
 from tests.llm.support import by_id, documents, least_of_classes, prose
 from tests.support import rows_of
 
@@ -64,6 +72,31 @@ def test_buckets_crowded_by_a_common_passage_are_banded_again_and_lose_no_link(s
     assert len(group_sizes) > 2 and group_sizes[1] < group_sizes[0] / 2
 
 
+def test_a_family_just_short_of_the_threshold_is_split_and_loses_no_link(spark, group_sizes):
+    texts = [f"{prose(0, 124)} {prose(seed, 18 + seed % 5)}" for seed in range(1, 150)]
+    texts += [f"{text} {prose(-at, 9)}" for at, text in enumerate(texts[::5], 1)]
+    # This one is exactly at the threshold with those that add 18 words, and shares nothing but the template with them.
+    texts.append(f"{prose(0, 124)} {prose(999, 12)}")
+    expected = least_of_classes([set(shingles(text)) for text in texts], lambda a, b: 5 * len(a & b) >= 4 * len(a | b))
+    result = near_duplicate_classes(documents(spark, texts), block=BlockSize(rows=20, crowd=4))
+    assert by_id(result, "class_id") == expected and expected.count(expected[-1]) >= 30
+    assert group_sizes[-2] == len(texts) and group_sizes[-1] < len(texts) / 4
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_every_similar_pair_meets_under_a_rare_passage(spark, percent):
+    chance, pieces = random.Random(percent), [prose(seed, 3 + 4 * seed) for seed in range(8)]
+    texts = [" ".join(sorted(chance.choices(pieces, k=chance.randint(1, 9)))) for _ in range(200)]
+    rows = [(0, node, len(text), {"text": text}) for node, text in enumerate(texts)]
+    crowd = spark.createDataFrame(rows, "group long, node long, size int, payload struct<text: string>").coalesce(1)
+    groups, sets = defaultdict(set), list(map(shingles, texts))
+    for row in _by_rare_passages(crowd, Resemblance(threshold=percent / 100)).collect():
+        groups[row.node].add(row.group)
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(one, other) for (one, a), (other, b) in pairs if 100 * (a & b).total() >= percent * (a | b).total()]
+    assert len(similar) > 20 and all(groups[one] & groups[other] for one, other in similar)
+
+
 def test_one_row_of_each_class_stays(spark):
     long = prose(1, 30_000)
     rows = [(1, None), (2, ""), (3, "?!"), (4, "..."), (5, long), (5, long), (6, f"{long} more"), (7, "b"), (None, "B")]
