@@ -1,7 +1,8 @@
 """Find and remove benchmark passages in training documents, in Spark SQL functions.
 
 The benchmark's word windows are hashed and broadcast. Every window of every document probes them in the scan's own
-stage, and a hit counts once its words are seen to be equal. Only hits are shuffled.
+stage, and a hit counts once its words are seen to be equal. Only hits are shuffled. Of a benchmark too large for that,
+a Bloom filter of the hashes is broadcast, and the windows that pass it meet the benchmark's words in a shuffle.
 
 A word is a run of anything but ASCII controls, spaces and punctuation, with A to Z in lower case.
 """
@@ -15,19 +16,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ascii_lower, quoted
 from tallyhouse.llm.arrays import indexes, let, preceding, record, total
-from tallyhouse.llm.frames import document_key, text_of, unused_name, with_found
+from tallyhouse.llm.frames import document_key, stored, text_of, unused_name, with_found
 
 # Java's regex engine looks listed characters up in a table, where it would try ranges one after another.
 SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 
+# What a 64-bit block of the Bloom filter takes as a row of a broadcast table, and how many of its bits a hash sets.
+FILTER_BLOCK_BYTES, FILTER_BITS = 48, 4
+
 
 @dataclass(frozen=True)
 class ContaminationRule:
     """A window is ``window`` consecutive words of an item, or the whole of a shorter item.
 
     A document is contaminated if at least ``min_hit_percent`` of its words, and at least one, lie in such windows.
-    A benchmark whose windows take more than ``max_broadcast_bytes`` is joined by a shuffle, with the same results.
+    If the windows take more than ``max_broadcast_bytes``, a filter of that size stands in, with the same results.
     """
 
     window: int = 13
@@ -128,7 +132,10 @@ def _hits(
         same_words = F.slice("words", F.col("start") + 1, F.size("known")) == F.col("known")
         verified = windows.join(F.broadcast(known), "hash").where(same_words)
     else:
-        verified = windows.withColumn("known", passage).join(known.hint("merge"), ["hash", "known"])
+        # With a plain table on the other side, adaptive execution can split a passage that many documents quote.
+        known = stored(known, "windows")
+        suspects = _passing_filter(windows, known, blocks=max(rule.max_broadcast_bytes // FILTER_BLOCK_BYTES, 1))
+        verified = suspects.withColumn("known", passage).join(known.hint("merge"), ["hash", "known"])
 
     found = verified.groupBy("doc", "n_words").agg(
         F.collect_set(record(start=F.col("start"), end=F.col("start") + F.col("length"))).alias("windows"),
@@ -138,6 +145,15 @@ def _hits(
     return found.withColumn("n_hit", total(F.col("hit_spans"), lambda span: span["end"] - span["start"]))
 
 
+def _passing_filter(windows: DataFrame, known: DataFrame, blocks: int) -> DataFrame:
+    """The windows whose ``hash`` is ``known``, and few others, by a Bloom filter of ``blocks`` rows at most."""
+    block = F.pmod("hash", F.lit(blocks)).alias("block")
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(hash, {58 - 6 * bit}) & 63))" for bit in range(FILTER_BITS))
+    bloom = known.groupBy(block).agg(F.bit_or(F.expr(mask)).alias("bits"))
+    probed = windows.withColumn("block", block).join(F.broadcast(bloom), "block")
+    return probed.where(f"(({mask}) & ~bits) = 0").drop("block", "bits")
+
+
 def _merged(windows: Column) -> Column:
     """The union of sorted ranges, as disjoint ranges."""
     reached = preceding(windows["end"], F.greatest)

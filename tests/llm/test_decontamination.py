@@ -6,7 +6,13 @@ import re
 import pytest
 
 from tallyhouse.functions.rows import literal_table
-from tallyhouse.llm.decontamination import ContaminationRule, drop_contaminated, find_contamination, remove_hit_spans
+from tallyhouse.llm.decontamination import (
+    ContaminationRule,
+    _passing_filter,
+    drop_contaminated,
+    find_contamination,
+    remove_hit_spans,
+)
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import final_plan
 
@@ -30,7 +36,9 @@ def plain_overlap(text, benchmark):
     return len(own), len(hit), sorted(found - {None}), bool(hit) and 20 * len(hit) >= len(own)
 
 
-@pytest.mark.parametrize("bound, join", [(2**20, "BroadcastHashJoin [hash"), (0, "SortMergeJoin [hash")])
+@pytest.mark.parametrize(
+    "bound, join", [(2**20, "BroadcastHashJoin [hash"), (2**10, "BroadcastHashJoin [block"), (0, "SortMergeJoin [hash")]
+)
 def test_overlap_is_that_of_a_plain_search(spark, bound, join):
     chance = random.Random(9)
     benchmark = [(seed, prose(seed, size)) for seed, size in enumerate([30, 30, 14, 13, 12, 5, 2])]
@@ -45,6 +53,13 @@ def test_overlap_is_that_of_a_plain_search(spark, bound, join):
     assert found == [plain_overlap(text, benchmark) for text in texts] and join in final_plan(result)
 
 
+def test_the_filter_passes_every_known_window_and_few_others(spark):
+    windows = spark.range(200_000).selectExpr("id", "xxhash64(id) AS hash")
+    passing = _passing_filter(windows, spark.range(2_000).selectExpr("xxhash64(id) AS hash"), blocks=1_000)
+    known, others = passing.selectExpr("count_if(id < 2000)", "count_if(id >= 2000)").first()
+    assert known == 2_000 and others < 1_000
+
+
 def test_spans_or_documents_are_removed(spark):
     docs = documents(spark, ["-Red fox; RED fox, runs. A red\nfox", f"{prose(1, 99)} Red fox.", "Blue fox", None])
     benchmark = items(spark, [(1, "red fox")])
