@@ -25,8 +25,7 @@ def nearest_sources(memberships: DataFrame, member: str, group: Sequence[str], s
     starts = [(source, 0, number) for number, source in enumerate(sources)]
     levels = [literal_table(memberships.sparkSession, starts, f"{member} {member_type}, steps int, source_no int")]
 
-    rows = memberships.count()
-    with repeated_join(memberships, [member], rows) as to_groups, repeated_join(memberships, group, rows) as to_members:
+    with repeated_join(memberships, [member]) as to_groups, repeated_join(memberships, group) as to_members:
         while not levels[-1].isEmpty():
             steps = len(levels)
             groups = to_groups(levels[-1]).groupBy(*group).agg(F.min("source_no").alias("source_no"))

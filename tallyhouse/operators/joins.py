@@ -6,20 +6,21 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.rows import literal_table
 
 ROWS_PER_TASK_SETTING = "spark.tallyhouse.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 
-# Salting this many keys is enough: any further key holds under a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# Hot keys are known by their hash among this many slots. However many or long they are, that is two integers a slot.
+KEY_SLOTS = 2**20
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The most rows that may stay together: under one join key, or in a table that is broadcast."""
+    """The most rows that may stay together under one key."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
@@ -41,10 +42,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
 
 @dataclass(frozen=True)
 class Salting:
-    """Splits the rows of hot keys between tasks, and copies their lookup rows to match. Other keys are untouched."""
+    """Splits the rows of every hot key between tasks, and copies their lookup rows to match.
 
-    key: Sequence[str]
-    hot_keys: DataFrame | None
+    The few keys that share a slot with a hot one are split too, and all others are untouched.
+    """
+
+    key: StructType
+    hot_slots: DataFrame | None
 
     @classmethod
     def measure(cls, facts: DataFrame, key: Sequence[str], at_most_rows: int | None = None) -> Salting:
@@ -52,35 +56,40 @@ class Salting:
 
         A known bound on the rows of any key, ``at_most_rows``, can rule that out without a pass.
         """
-        spark = facts.sparkSession
+        spark, typed_key = facts.sparkSession, facts.select(*key).schema
         limit = rows_per_task(spark)
         if at_most_rows is not None and at_most_rows <= limit:
-            return cls(key, None)
-        sizes = facts.groupBy(*key).count().where(f"count > {limit}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+            return cls(typed_key, None)
+        sizes = facts.groupBy(*key).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}")
         # Splits are kept well below the limit, because several of them can hash to one task.
-        splits = F.least(F.ceil(F.col("count") * 8 / limit), F.lit(8 * _task_count(spark)))
-        hot = sizes.select(*key, splits.alias("_splits"))
+        splits = F.least(F.ceil(F.max("_rows") * 8 / limit), F.lit(8 * _task_count(spark)))
+        hot = sizes.groupBy(_slot(typed_key).alias("_slot")).agg(splits.alias("_splits"))
         found = hot.collect()
-        return cls(key, F.broadcast(literal_table(spark, found, hot.schema)) if found else None)
+        return cls(typed_key, F.broadcast(literal_table(spark, found, hot.schema)) if found else None)
 
     @property
     def join_columns(self) -> list[str]:
-        return [*self.key] if self.hot_keys is None else [*self.key, "_salt"]
+        return self.key.names if self.hot_slots is None else [*self.key.names, "_salt"]
 
     def spread(self, facts: DataFrame) -> DataFrame:
         """The salt hashes the row and its partition, which parts equal rows and is the same when a task is rerun."""
-        if self.hot_keys is None:
+        if self.hot_slots is None:
             return facts
         return self._with_salt(facts, lambda splits: F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), splits))
 
     def join(self, spread_facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        if self.hot_keys is not None:
+        if self.hot_slots is not None:
             lookup = self._with_salt(lookup, lambda splits: F.explode(F.sequence(F.lit(0), splits - 1)))
         return spread_facts.join(lookup, self.join_columns, how).drop("_salt")
 
     def _with_salt(self, rows: DataFrame, salt: Callable) -> DataFrame:
-        marked = null_safe_join(rows, self.hot_keys, self.key, "left")
-        return marked.withColumn("_salt", salt(F.coalesce("_splits", F.lit(1)))).drop("_splits")
+        marked = rows.withColumn("_slot", _slot(self.key)).join(self.hot_slots, "_slot", "left")
+        return marked.withColumn("_salt", salt(F.coalesce("_splits", F.lit(1)))).drop("_slot", "_splits")
+
+
+def _slot(key: StructType) -> Column:
+    """Both sides hash a key in the same types, since an int and a long that are equal don't hash alike."""
+    return F.pmod(F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in key]), F.lit(KEY_SLOTS))
 
 
 def salted_join(
@@ -92,16 +101,12 @@ def salted_join(
 
 
 @contextmanager
-def repeated_join(facts: DataFrame, key: Sequence[str], rows: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """An inner join of the same ``facts``, counted at ``rows``, to one lookup table after another.
+def repeated_join(facts: DataFrame, key: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner join of the same ``facts`` to one lookup table after another.
 
-    Few facts are broadcast. Otherwise they are salted, partitioned, sorted and cached once, so that each join moves
-    only its lookup table. Checkpoint what is to be kept before leaving the block, which frees the cache.
+    The facts are salted, partitioned, sorted and cached once, so that each join moves only its lookup table.
+    Checkpoint what is to be kept before leaving the block, which frees the cache.
     """
-    if rows <= rows_per_task(facts.sparkSession):
-        few = F.broadcast(facts)
-        yield lambda lookup: few.join(lookup, list(key))
-        return
     salting = Salting.measure(facts, key)
     columns = salting.join_columns
     placed = salting.spread(facts).repartition(*columns).sortWithinPartitions(*columns).persist()

@@ -31,9 +31,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     # A link from each node to itself, without a share, carries the node's own columns through a step.
     links = checkpoint(moves.unionByName(nodes.select("node", F.col("node").alias("target")), allowMissingColumns=True))
 
-    state, size = nodes.selectExpr("node", "0D AS visits", "1D AS pending"), links.count()
-    pending, visits = float(size), 1.0
-    with repeated_join(links, ["node"], size) as along_links:
+    state = nodes.selectExpr("node", "0D AS visits", "1D AS pending")
+    pending, visits = float(links.count()), 1.0
+    with repeated_join(links, ["node"]) as along_links:
         while 2 * pending > tolerance * (1 - damping) * visits:
             state, pending, visits = _cycle(state, along_links)
     return state.select("node", (F.col("visits") / visits).alias("score"))

@@ -21,12 +21,12 @@ def home_run_factors(batting: DataFrame, passes: int = 10, prior: float = 10.0)
     """
     spells = batting.where(F.col("ab") > 0).groupBy("playerid", "teamid")
     spells = checkpoint(spells.agg(F.sum("ab").alias("ab"), F.sum("hr").alias("hr")))
-    rows, rate = spells.agg(F.count("*"), F.coalesce(ratio("sum(hr)", "sum(ab)"), F.lit(0.0))).first()
+    (rate,) = spells.agg(F.coalesce(ratio("sum(hr)", "sum(ab)"), F.lit(0.0))).first()
 
     factor = (F.sum("hr") + prior) / (rate * F.sum(F.col("ab") * F.col("factor")) + prior)
     fit = [F.sum("ab").alias("ab"), F.sum("hr").alias("hr"), factor.alias("factor")]
 
-    with repeated_join(spells, ["playerid"], rows) as by_player, repeated_join(spells, ["teamid"], rows) as by_team:
+    with repeated_join(spells, ["playerid"]) as by_player, repeated_join(spells, ["teamid"]) as by_team:
         with_team_factors = spells.withColumn("factor", F.lit(1.0))
         for done in range(1, passes + 1):
             players = with_team_factors.groupBy("playerid").agg(*fit)

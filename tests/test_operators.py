@@ -12,7 +12,7 @@ from tallyhouse.functions.rows import literal_table
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.distances import nearest_sources
 from tallyhouse.operators.heavy_hitters import heavy_hitters
-from tallyhouse.operators.joins import repeated_join, salted_join
+from tallyhouse.operators.joins import Salting, repeated_join, salted_join
 from tallyhouse.operators.kmeans import k_means
 from tallyhouse.operators.neighbors import nearest_neighbors
 from tallyhouse.operators.ordered import SLICE, scan_groups, slice_in_order
@@ -53,9 +53,18 @@ def test_a_salted_join_equals_a_plain_one_and_splits_a_hot_key(spark, cluster_li
     assert largest_task(joined) < 150
 
 
+def test_every_hot_key_is_split_when_they_outnumber_the_slots_and_types_differ(spark, cluster_like, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.joins.KEY_SLOTS", 4)
+    facts, lookup = spark.range(600).selectExpr("int(id % 30) AS key", "id"), spark.range(-5, 25).toDF("key")
+    salting = Salting.measure(facts, ["key"])
+    assert salting.hot_slots.count() <= 4
+    assert min(Counter(key for key, _ in set(rows_of(salting.spread(facts), "key", "_salt"))).values()) > 5
+    assert rows_of(salted_join(facts, lookup, ["key"])) == rows_of(facts.join(lookup, "key"))
+
+
 def test_a_repeated_join_shuffles_only_the_lookup_table(spark, cluster_like):
     facts, lookup = spark.range(100).selectExpr("id % 20 AS key", "id"), spark.range(10).toDF("key")
-    with repeated_join(facts, ["key"], 100) as join:
+    with repeated_join(facts, ["key"]) as join:
         joined = join(lookup)
         assert final_plan(joined).count("ENSURE_REQUIREMENTS") == 1
         assert joined.count() == 50
