@@ -16,6 +16,8 @@ from tallyhouse.sources.workspace import checkpoint
 
 FAN_OUT = 4
 MAX_BROADCAST_CELLS = FAN_OUT**8
+# Repeating a few broadcast joins in the scan costs less than writing every point again.
+LEVELS_PER_CHECKPOINT = 4
 SEARCHERS_AT_ONCE = 64
 
 
@@ -52,7 +54,11 @@ def nearest_neighbors(
 
 def _level_join(rows: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
     """The upper levels have few cells, each with many rows, and are broadcast. Below them no cell is hot."""
-    return rows.join(F.broadcast(cells) if FAN_OUT**depth <= MAX_BROADCAST_CELLS else cells, "cell")
+    return rows.join(F.broadcast(cells) if _is_upper(depth) else cells, "cell")
+
+
+def _is_upper(depth: int) -> bool:
+    return FAN_OUT**depth <= MAX_BROADCAST_CELLS
 
 
 def _build_tree(points: DataFrame, axes: list[str], cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -79,8 +85,11 @@ def _build_tree(points: DataFrame, axes: list[str], cell_size: int) -> tuple[Dat
         levels.append(checkpoint(placed.groupBy("cell").agg(*summary)))
         if levels[-1].where("split IS NOT NULL").isEmpty():
             return placed, levels
-        splitting = _level_join(placed, levels[-1].select("cell", "split"), len(levels) - 1)
-        placed = checkpoint(splitting.selectExpr("id", *axes, f"cell * {FAN_OUT} + {part} AS cell"))
+        depth = len(levels) - 1
+        splitting = _level_join(placed, levels[-1].select("cell", "split"), depth)
+        placed = splitting.selectExpr("id", *axes, f"cell * {FAN_OUT} + {part} AS cell")
+        if len(levels) % LEVELS_PER_CHECKPOINT == 0 or not _is_upper(depth):
+            placed = checkpoint(placed)
 
 
 def _visits(at_home: DataFrame, levels: list[DataFrame], axes: list[str], count: int) -> DataFrame:
