@@ -20,10 +20,15 @@ from tallyhouse.plans.efficiency.report import TEAM_SEASON
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.upserts import KeyedTable
 from tallyhouse.sources.workspace import cached
-from tallyhouse.streaming.runner import merge_each_batch, replace_each_batch
+from tallyhouse.streaming.runner import merge_each_batch
 
 log = logging.getLogger(__name__)
 
+METRICS = (
+    "hour_start timestamp_ntz, messages bigint, null_drops bigint, range_drops bigint, late_messages bigint, "
+    "pass_rate double, year int"
+)
+
 
 def latest_lines_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> KeyedTable:
     """A table of each batting line's latest version: its ``columns``, or all, and the message they came from."""
@@ -96,13 +101,16 @@ def hourly_counts(feed: DataFrame, late_after_minutes: int = 60) -> DataFrame:
     )
 
 
-def start_metrics(feed: DataFrame, path: str, checkpoint: str, until_drained: bool = False) -> StreamingQuery:
-    """Keep a table of ``hourly_counts`` and pass rates at ``path``.
+def metrics_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table of ``hourly_counts`` and pass rates, partitioned by ``year``, which is 0 for messages without a time."""
+    return KeyedTable(spark, path, StructType.fromDDL(METRICS), ["hour_start"], "year")
 
-    The state holds every message id, since a redelivery can come at any time.
-    """
 
-    def with_pass_rate(hours: DataFrame) -> DataFrame:
-        return hours.withColumn("pass_rate", percent("messages - null_drops - range_drops", "messages"))
+def start_metrics(feed: DataFrame, metrics: KeyedTable, checkpoint: str, until_drained: bool = False) -> StreamingQuery:
+    """Keep a ``metrics_table`` up to date, writing only the hours that a batch changes.
 
-    return replace_each_batch(hourly_counts(feed), with_pass_rate, path, checkpoint, until_drained)
+    The state holds every message id, since a redelivery can come at any time.
+    """
+    pass_rate = percent("messages - null_drops - range_drops", "messages")
+    hours = hourly_counts(feed).withColumns({"pass_rate": pass_rate, "year": F.zeroifnull(F.year("hour_start"))})
+    return merge_each_batch(hours, metrics.upsert, checkpoint, until_drained)

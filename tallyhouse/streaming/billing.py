@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.numbers import money
 from tallyhouse.plans.costs.budgets import DEFAULT_BUDGET, Budget, monthly_actuals
 from tallyhouse.plans.costs.ledger import counted, spend, to_ledger, unattributable
 from tallyhouse.sources.upserts import KeyedTable
-from tallyhouse.streaming.runner import merge_each_batch, replace_each_batch
+from tallyhouse.streaming.runner import merge_each_batch
 
 ALERTS = "tag_app string, usage_month date, actual decimal(28,2), over_budget boolean"
+WINDOWS = (
+    "last_date date, service string, line_items bigint, amount decimal(28,2), unattributable decimal(28,2), year int"
+)
 
 
 def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -36,22 +38,22 @@ def start_budget_alerts(
     )
 
 
+def windows_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table of each service's rolling spend, partitioned by the ``year`` in which a window ends."""
+    return KeyedTable(spark, path, StructType.fromDDL(WINDOWS), ["last_date", "service"], "year")
+
+
 def start_rolling_spend(
-    billing: DataFrame, path: str, checkpoint: str, days: int = 7, until_drained: bool = False
+    billing: DataFrame, windows: KeyedTable, checkpoint: str, days: int = 7, until_drained: bool = False
 ) -> StreamingQuery:
-    """Keep a table at ``path`` of each service's lines and spend over the ``days`` through each ``last_date``.
+    """Keep a ``windows_table`` of each service's lines and spend over the ``days`` through each ``last_date``.
 
-    The state holds daily totals, and only these are repeated for the windows they fall in, not the lines.
+    Lines are summed into their windows before the shuffle, and a batch writes only the windows that it changes.
     """
     lines = counted(to_ledger(billing)).dropna(subset=["usage_date", "service"])
-    daily = lines.groupBy("usage_date", "service").agg(
-        F.count("*").alias("line_items"), spend().alias("amount"), spend(unattributable()).alias("unattributable")
+    last_date = F.explode(F.array(*[F.date_add("usage_date", ahead) for ahead in range(days)]))
+    repeated = lines.withColumn("untagged", unattributable()).withColumn("last_date", last_date)
+    totals = repeated.groupBy(F.year("last_date").alias("year"), "last_date", "service").agg(
+        F.count("*").alias("line_items"), spend().alias("amount"), spend(F.col("untagged")).alias("unattributable")
     )
-
-    def roll(totals: DataFrame) -> DataFrame:
-        repeated = totals.withColumn("ahead", F.explode(F.lit(list(range(days)))))
-        windows = repeated.groupBy(F.date_add("usage_date", "ahead").alias("last_date"), "service")
-        sums = [money(F.sum(name)).alias(name) for name in ("amount", "unattributable")]
-        return windows.agg(F.sum("line_items").alias("line_items"), *sums)
-
-    return replace_each_batch(daily, roll, path, checkpoint, until_drained)
+    return merge_each_batch(totals, windows.upsert, checkpoint, until_drained)

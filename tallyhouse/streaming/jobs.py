@@ -18,17 +18,21 @@ JOBS = ("batting", "feed-metrics", "team-efficiency", "salary-files", "budget-al
 
 
 def keyed_tables(spark: SparkSession, job: str, lake: str) -> list[KeyedTable]:
-    """The tables under ``lake`` that a job upserts into; none for a job that replaces its table."""
+    """The tables under ``lake`` that a job upserts into."""
     path = f"{lake}/{job}"
     match job:
         case "batting":
             return [batting.latest_lines_table(spark, path)]
+        case "feed-metrics":
+            return [batting.metrics_table(spark, path)]
         case "team-efficiency":
             return [team_table(spark, path)]
         case "salary-files":
             return [salary_files.salaries_table(spark, path), salary_files.rejects_table(spark, f"{path}-rejected")]
         case "budget-alerts":
             return [billing.alerts_table(spark, path)]
+        case "rolling-spend":
+            return [billing.windows_table(spark, path)]
     return []
 
 
@@ -45,7 +49,7 @@ def start_job(
         case "batting":
             return batting.start_ingestion(stream_raw(spark, inbox, "batting_feed"), *tables, **run)
         case "feed-metrics":
-            return batting.start_metrics(stream_raw(spark, inbox, "batting_feed"), path, **run)
+            return batting.start_metrics(stream_raw(spark, inbox, "batting_feed"), *tables, **run)
         case "team-efficiency":
             if curated is None:
                 raise ValueError("team-efficiency needs the folder of the curated tables")
@@ -58,5 +62,5 @@ def start_job(
         case "budget-alerts":
             return billing.start_budget_alerts(stream_raw(spark, inbox, "billing"), *tables, **run)
         case "rolling-spend":
-            return billing.start_rolling_spend(stream_raw(spark, inbox, "billing"), path, **run)
+            return billing.start_rolling_spend(stream_raw(spark, inbox, "billing"), *tables, **run)
     raise ValueError(f"{job!r} is none of {JOBS}")

@@ -8,9 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from tallyhouse.sources.curated import replace_table
+from pyspark.sql.streaming import StreamingQuery
 
 
 def merge_each_batch(
@@ -25,17 +23,5 @@ def merge_each_batch(
         finally:
             batch.unpersist()
 
-    return _start(stream.writeStream.outputMode("update").foreachBatch(merge_cached), checkpoint, until_drained)
-
-
-def replace_each_batch(
-    totals: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, until_drained: bool
-) -> StreamingQuery:
-    """After each batch, store ``finish`` of a whole streaming aggregate. For totals that the calendar keeps small."""
-    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: replace_table(finish(rows), path))
-    return _start(writer, checkpoint, until_drained)
-
-
-def _start(writer: DataStreamWriter, checkpoint: str, until_drained: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(merge_cached).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if until_drained else writer).start()

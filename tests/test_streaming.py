@@ -12,7 +12,7 @@ from tallyhouse.plans.corrections.team_table import team_table
 from tallyhouse.plans.efficiency.report import payroll_totals
 from tallyhouse.sources.raw import stream_raw
 from tallyhouse.sources.upserts import KeyedTable
-from tallyhouse.streaming import batting, billing, runner, salary_files
+from tallyhouse.streaming import batting, billing, salary_files
 from tests.support import feed_message, raw_frame, rows_of, salary_line
 
 
@@ -41,7 +41,6 @@ def job(spark, tmp_path, monkeypatch):
             if crash:
                 with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
                     patched.setattr(KeyedTable, "upsert", then_fail(KeyedTable.upsert))
-                    patched.setattr(runner, "replace_table", then_fail(runner.replace_table))
                     run()
             run()
 
@@ -84,12 +83,12 @@ def test_a_restarted_team_stream_uses_one_payroll_throughout(spark, job, tmp_pat
 
 
 def test_metrics_count_a_message_once_in_its_hour_however_late(spark, job, tmp_path):
-    metrics = f"{tmp_path}/metrics"
+    metrics = batting.metrics_table(spark, f"{tmp_path}/metrics")
     deliver = job("batting_feed", batting.start_metrics, metrics)
     deliver([feed_message(1)])
     late = feed_message(1, feed_id=2, ab=-1, received_at=datetime(2025, 6, 1))
     deliver([feed_message(1), late, feed_message(1, feed_id=3, teamid="")], crash=True)
-    assert rows_of(spark.read.parquet(metrics)) == [(datetime(2025, 4, 1, 1), 3, 1, 1, 1, 33.3)]
+    assert rows_of(metrics.read()) == [(datetime(2025, 4, 1, 1), 3, 1, 1, 1, 33.3, 2025)]
 
 
 def test_a_credit_withdraws_the_only_alert_of_its_month(spark, job, tmp_path):
@@ -103,12 +102,14 @@ def test_a_credit_withdraws_the_only_alert_of_its_month(spark, job, tmp_path):
     assert rows_of(alerts.read()) == [("shop", date(2025, 5, 1), Decimal("100.01"), True)]
 
 
-def test_a_late_line_reaches_all_seven_of_its_windows(spark, job, tmp_path):
-    windows = f"{tmp_path}/windows"
+def test_a_late_line_reaches_all_seven_of_its_windows_and_removes_no_file(spark, job, tmp_path):
+    windows = billing.windows_table(spark, f"{tmp_path}/windows")
     deliver = job("billing", billing.start_rolling_spend, windows)
     deliver([charge("1", date(2025, 1, 2), tag_owner="ops", tag_costcenter="1")])
+    earlier_reader = windows.read()
     deliver([charge("10", date(2024, 12, 30))], crash=True)
-    found = [(row.amount, row.unattributable) for row in spark.read.parquet(windows).orderBy("last_date").collect()]
+    assert rows_of(earlier_reader, "amount") == [(1,)] * 7
+    found = [(row.amount, row.unattributable) for row in windows.read().orderBy("last_date").collect()]
     assert found == [(10, 10)] * 3 + [(11, 10)] * 4 + [(1, 0)] * 3
 
 
