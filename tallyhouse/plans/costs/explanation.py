@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money, percent
 from tallyhouse.functions.rows import literal_table
-from tallyhouse.operators.joins import spread_out
+from tallyhouse.operators.dedup import top_per_key
+from tallyhouse.operators.joins import KEY_SLOTS, spread_out
 from tallyhouse.plans.costs.changes import delta, month_over_month
 from tallyhouse.plans.costs.ledger import TAGS, tag_value
-from tallyhouse.sources.workspace import checkpoint, written_table
+from tallyhouse.sources.workspace import written_table
 
 DIMENSIONS = ("service", "usage_type", *[f"tag_{tag}" for tag in TAGS])
 MISSING, REST = "(missing)", "(everything else)"
 
 # A slice with all of a month's spend must change this many times more than a tiny one to be picked before it.
 BREADTH_PENALTY = 4
+SCORE = f"abs(change) / (1 + {BREADTH_PENALTY - 1} * try_divide(volume, whole))"
+
+# A search goes down past this many cells per slice wanted. That decides how often it is repeated, but never a pick.
+CELLS_PER_SLICE = 4
 
 
 def explain_changes(ledger: DataFrame, slices: int = 5) -> DataFrame:
@@ -31,8 +37,8 @@ def explain_changes(ledger: DataFrame, slices: int = 5) -> DataFrame:
     """
     values = [F.col("service"), F.col("usage_type"), *map(tag_value, TAGS)]
     labels = [F.coalesce(value, F.lit(MISSING)).alias(name) for name, value in zip(DIMENSIONS, values)]
-    cells = checkpoint(month_over_month(ledger, labels))
-    return _sum_by_slice(cells, _pick(written_table(_candidates(cells), "slices"), slices))
+    cells = written_table(month_over_month(ledger, labels), "cells")
+    return _sum_by_slice(cells, _pick(cells, slices))
 
 
 def _overlaps_pick() -> Column:
@@ -41,42 +47,91 @@ def _overlaps_pick() -> Column:
     return F.expr(" AND ".join(["usage_month = picked_month", *agreeing]))
 
 
-def _candidates(cells: DataFrame) -> DataFrame:
-    """Every scored slice that could be picked. One that a cell within it outscores can't: that cell is free as well."""
+def _pick(cells: DataFrame, slices: int) -> DataFrame:
+    """Each month's picks by ``index``: every one is the best of all slices that overlap no earlier pick.
+
+    A cell is a slice too, so the next pick scores at least as much as any free cell. A search therefore sums only the
+    slices that can reach a floor set by the best free cells. A month that runs out of them is searched again, further
+    down, and every search gives it at least one pick. The calendar bounds what is collected.
+    """
     # Whole cents add up exactly as doubles, and several times faster than as decimals.
-    cents = spread_out(cells, "usage_month", "tag_app", "service", "usage_type", "tag_owner").selectExpr(
-        "*",
+    cents = cells.selectExpr(
+        "usage_month",
+        *DIMENSIONS,
         "double(100 * (amount - previous_amount)) AS change",
         "double(100 * (abs(amount) + abs(previous_amount))) AS volume",
     )
-    # One row per calendar month is broadcast.
-    months = F.broadcast(cents.groupBy("usage_month").agg(F.sum("volume").alias("whole")))
-    score = F.expr(f"abs(change) / (1 + {BREADTH_PENALTY - 1} * try_divide(volume, whole))")
-    subsets = [names for size in range(len(DIMENSIONS)) for names in combinations(DIMENSIONS, size + 1)]
+    spark, wholes = cells.sparkSession, dict(cents.groupBy("usage_month").agg(F.sum("volume")).collect())
+    best = F.min_by(F.struct(*DIMENSIONS), F.struct(-F.col("score"), "fixed", *DIMENSIONS))
+    schema = f"picked_month date, pick struct<{', '.join(f'{name}: string' for name in DIMENSIONS)}>, index int"
+    picks = {month: [] for month in wholes}
+
+    def picked() -> DataFrame:
+        rows = [(month, pick, index) for month, own in picks.items() for index, pick in enumerate(own)]
+        return literal_table(spark, rows, schema)
+
+    def free(rows: DataFrame, months: list[date]) -> DataFrame:
+        wanted = literal_table(spark, [(month, wholes[month]) for month in months], "usage_month date, whole double")
+        return rows.join(F.broadcast(wanted), "usage_month").join(F.broadcast(picked()), _overlaps_pick(), "anti")
+
+    def unfinished(months: Iterable[date]) -> list[date]:
+        return [month for month in months if len(picks[month]) < slices]
+
+    searched = unfinished(wholes)
+    while searched and (floors := _floors(free(cents, searched), CELLS_PER_SLICE * slices)):
+        months = list(floors)
+        candidates = written_table(_candidates(free(cents, months), floors), "slices")
+        while months:
+            found = dict(free(candidates, months).groupBy("usage_month").agg(best).collect())
+            for month, pick in found.items():
+                picks[month].append(pick.asDict())
+            months = unfinished(found)
+        searched = unfinished(floors)
+    return picked()
+
+
+def _floors(cells: DataFrame, count: int) -> dict[date, float]:
+    """For each month in which a cell changed, the lowest score among the ``count`` best of them."""
+    scored = cells.where("change != 0").selectExpr("usage_month", f"{SCORE} AS score")
+    leading = top_per_key(scored, ["usage_month"], ["score DESC"], count, "place")
+    return dict(leading.groupBy("usage_month").agg(F.min("score")).collect())
+
+
+def _candidates(cells: DataFrame, floors: dict[date, float]) -> DataFrame:
+    """Every slice, over any set of dimensions, whose score reaches its month's floor."""
+    months = literal_table(cells.sparkSession, floors.items(), "usage_month date, floor double")
+    month, sums = ["usage_month", "whole", "floor"], [F.sum(name).alias(name) for name in ("change", "volume")]
+    pooled = _pool_minor_values(cells, F.broadcast(months)).groupBy(*month, *DIMENSIONS).agg(*sums)
+
+    # Bit n of a subset says that the slice fixes dimension n, which it can only do with a value that wasn't pooled.
+    values = [f"if(getbit(subset, {bit}) = 1, {name}, NULL) AS {name}" for bit, name in enumerate(DIMENSIONS)]
     summed = (
-        cents.join(months, "usage_month")
-        .withColumn("score", score)
-        .groupingSets([["usage_month", *names] for names in subsets], "usage_month", *DIMENSIONS)
-        .agg(
-            (len(DIMENSIONS) - F.bit_count(F.grouping_id())).alias("fixed"),
-            *[F.sum(name).alias(name) for name in ("change", "volume")],
-            F.max("whole").alias("whole"),
-            F.max("score").alias("best_cell"),
-        )
+        spread_out(pooled, "usage_month", "service", "usage_type", "tag_app")
+        .withColumn("subset", F.explode(F.lit(list(range(1, 2 ** len(DIMENSIONS))))))
+        .selectExpr(*month, "bit_count(subset) AS fixed", *values, "change", "volume")
+        .where("fixed = " + " + ".join(f"int({name} IS NOT NULL)" for name in DIMENSIONS))
+        .groupBy(*month, "fixed", *DIMENSIONS)
+        .agg(*sums)
     )
-    contenders = summed.withColumn("score", score).where("change != 0 AND score >= best_cell")
+    contenders = summed.withColumn("score", F.expr(SCORE)).where("score >= floor")
     return contenders.select("usage_month", "score", "fixed", *DIMENSIONS)
 
 
-def _pick(candidates: DataFrame, slices: int) -> DataFrame:
-    """Each month's picks by ``index``: every pass takes the best candidate that overlaps no earlier pick."""
-    best = F.min_by(F.struct(*DIMENSIONS), F.struct(-F.col("score"), "fixed", *DIMENSIONS))
-    schema = f"picked_month date, pick struct<{', '.join(f'{name}: string' for name in DIMENSIONS)}>, index int"
-    spark, picks = candidates.sparkSession, []
-    for index in range(slices):
-        free = candidates.join(F.broadcast(literal_table(spark, picks, schema)), _overlaps_pick(), "anti")
-        picks += [(month, pick.asDict(), index) for month, pick in free.groupBy("usage_month").agg(best).collect()]
-    return literal_table(spark, picks, schema)
+def _pool_minor_values(cells: DataFrame, floors: DataFrame) -> DataFrame:
+    """The cells with their month's ``floor``, and with null for values that no slice can fix and still reach it.
+
+    A slice scores at most the sum of the rises, or of the falls, of all cells that have one of its values. The values
+    to keep are broadcast as hash slots, whose number is bounded; one that is kept by a collision only costs time.
+    """
+    hashes = {name: F.xxhash64("usage_month", F.lit(name), name) for name in DIMENSIONS}
+    moves = cells.where("change != 0").select("usage_month", "change", F.explode(F.array(*hashes.values())).alias("id"))
+    reach = F.expr("greatest(sum(greatest(change, 0D)), sum(greatest(-change, 0D))) AS reach")
+    major = moves.groupBy("usage_month", "id").agg(reach).join(floors, "usage_month").where("reach >= floor")
+    slots = written_table(major.select(F.pmod("id", F.lit(KEY_SLOTS)).alias("slot")).distinct(), "slots")
+    for name, hashed in hashes.items():
+        marked = cells.join(F.broadcast(slots), F.pmod(hashed, F.lit(KEY_SLOTS)) == F.col("slot"), "left")
+        cells = marked.withColumn(name, F.when(F.col("slot").isNotNull(), F.col(name))).drop("slot")
+    return cells.join(floors, "usage_month")
 
 
 def _sum_by_slice(cells: DataFrame, picks: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -101,6 +102,22 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """A list that holds, after the block, how many rows each of its stages wrote to a shuffle."""
+    context, tag, counts = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in context.statusTracker().getJobIdsForTag(tag)]
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts += [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
 @contextmanager
 def settings(spark, changes):
     """Session settings that hold inside the block."""

@@ -1,9 +1,11 @@
 """Cost reports: figures worked out by hand, parameters, and the reports that SQL can't state."""
 
 import logging
+import random
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,13 +13,13 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.rules import SchemaDriftError
 from tallyhouse.plans.costs import breakdowns, budgets, changes, chargeback, queries, savings
 from tallyhouse.plans.costs.cost_centers import classify_cost_centers
-from tallyhouse.plans.costs.explanation import DIMENSIONS, MISSING, REST, explain_changes
+from tallyhouse.plans.costs.explanation import BREADTH_PENALTY, DIMENSIONS, MISSING, REST, explain_changes
 from tallyhouse.plans.costs.forecast import forecast_spend
 from tallyhouse.plans.costs.ledger import read_ledger, to_ledger
 from tallyhouse.plans.costs.report import cost_report
 from tallyhouse.sources.raw import read_raw
 from tests.landing import LEDGER
-from tests.support import assert_same_rows, final_plan, raw_frame, rows_of, sql_rows
+from tests.support import assert_same_rows, final_plan, raw_frame, rows_of, shuffled_rows, sql_rows
 
 MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
 
@@ -176,6 +178,51 @@ def test_an_explanation_names_a_cause_of_three_dimensions_however_small(spark):
     ]
 
 
+def best_slices(spent, count):
+    """The greedy picks among all slices, from each cell's cents in two months."""
+    sums, picks = defaultdict(Counter), []
+    for cell, (before, after) in spent.items():
+        for fixed in product(*[("", value) for value in cell]):
+            sums[fixed].update(change=after - before, volume=abs(after) + abs(before))
+    whole = sums.pop(("",) * len(DIMENSIONS))["volume"]
+
+    def rank(fixed):
+        score = abs(sums[fixed]["change"]) / (1 + (BREADTH_PENALTY - 1) * (sums[fixed]["volume"] / whole))
+        return -score, sum(map(bool, fixed)), fixed
+
+    for fixed in sorted((fixed for fixed in sums if sums[fixed]["change"]), key=rank):
+        if len(picks) < count and all(any(a and b and a != b for a, b in zip(fixed, pick)) for pick in picks):
+            picks.append(fixed)
+    return [tuple(value or None for value in pick) for pick in picks]
+
+
+def picked_slices(spark, spent, count):
+    lines = [
+        line(Decimal(cents) / 100, usage_date=month, **dict(zip(DIMENSIONS, cell)))
+        for cell, amounts in spent.items()
+        for month, cents in zip((MAY, JUNE), amounts)
+    ]
+    explained = explain_changes(ledger_of(spark, lines), count).where(F.col("slice") != REST)
+    return [row[1:] for row in rows_of(explained, "place", *DIMENSIONS)]
+
+
+def test_slices_that_cannot_be_picked_are_not_summed(spark):
+    draw = random.Random(1)
+    cells = [(f"s{n % 3}", f"u{n % 2}", f"app{n}", f"e{n % 5}", f"team{n // 3}", f"c{n % 4}") for n in range(2000)]
+    spent = {cell: (9000, 9000 + draw.randint(-5, 20)) for cell in cells}
+    spent |= {cell: (9000, draw.randint(0, 18000)) for cell in draw.sample(cells, 25)}
+    with shuffled_rows(spark) as stages:
+        assert picked_slices(spark, spent, 5) == best_slices(spent, 5)
+    assert sum(stages) < 15 * len(cells)
+
+
+def test_the_search_goes_deeper_once_a_broad_pick_has_taken_the_best_cells(spark):
+    spent = {("x", "u", f"app{n}", "prod", f"team{n}", "c"): (0, 5000 + n) for n in range(30)}
+    spent |= {("y", "v", f"app{n}", "dev", f"team{n % 4}", "d"): (10**6, 10**6 + n % 4 - 2) for n in range(30)}
+    picks = picked_slices(spark, spent, 5)
+    assert picks == best_slices(spent, 5) and len(picks) == 4
+
+
 @pytest.mark.parametrize("billing_day", [1, 20])
 def test_a_single_app_on_a_flat_fee_is_forecast_at_its_fee(spark, caplog, billing_day):
     caplog.set_level(logging.INFO, "tallyhouse")
