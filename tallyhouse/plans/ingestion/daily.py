@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from tallyhouse.functions.rows import literal_table, union_all
 from tallyhouse.operators import validation
 from tallyhouse.plans.datasets import DATASETS, RANGES, Dataset
-from tallyhouse.sources.curated import lay_out, replace_table
+from tallyhouse.sources.curated import replace_table
 from tallyhouse.sources.landing import FLAWS
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ class IngestionError(RuntimeError):
 def curate(rows: DataFrame, dataset: Dataset, curated: str) -> Audit:
     """Validate ``rows``, replace the dataset's curated table and count every drop, all in one read.
 
-    The counts travel through the shuffles as data and are observed in the writing stage, whose tasks Spark counts
+    The counts travel through the shuffle as data and are observed in the writing stage, whose tasks Spark counts
     once each. Observed before a shuffle, they would grow whenever a lost executor's work is redone.
     """
     dataset.rules.check_width(rows.drop(FLAWS))
@@ -70,9 +70,9 @@ def curate(rows: DataFrame, dataset: Dataset, curated: str) -> Audit:
 
     # Spark drops an observation along with a plan that turns out empty, so one tally of no rows is always there.
     nothing = literal_table(rows.sparkSession, [(0, 0)], f"{validation.FAILED_RULE} int, _copies bigint")
-    tallied = union_all([validation.tally(rows, rules, flags=FLAWS if flaws else None), nothing])
+    tallied = validation.tally(rows, rules, flags=FLAWS if flaws else None, partition_by=dataset.partition_by)
     observation = Observation()
-    observed = lay_out(tallied, dataset.partition_by).observe(
+    observed = union_all([tallied, nothing]).observe(
         observation,
         validation.clean_count().alias("clean_rows"),
         *[count.alias(f"rule_{index}") for index, count in enumerate(validation.drop_counts(rules))],

@@ -7,16 +7,17 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.functions.text import empty_as_null
+from tallyhouse.operators import dedup
 from tallyhouse.operators.rules import Rules
 from tallyhouse.plans.datasets import BATTING, SALARIES, SCHOOLS, Dataset
 from tallyhouse.plans.efficiency.jobs import efficiency_from_catalog, efficiency_from_landing
 from tallyhouse.plans.efficiency.report import paid_team_efficiency
 from tallyhouse.plans.ingestion.catalog import register
-from tallyhouse.plans.ingestion.daily import IngestionError, ingest_all, ingest_table, ingest_with_retries
+from tallyhouse.plans.ingestion.daily import IngestionError, curate, ingest_all, ingest_table, ingest_with_retries
 from tallyhouse.plans.quality.quarantine import curate_with_quarantine
 from tallyhouse.sources.landing import read_csv, read_deliveries
 from tests.landing import FILES, write_landing
-from tests.support import final_plan, rows_of, settings, sql_rows
+from tests.support import final_plan, rows_of, settings, shuffled_rows, sql_rows
 
 SALARY_HEADER = "playerID,yearID,teamID,lgID,salary\n"
 
@@ -144,6 +145,30 @@ def test_a_drifted_table_stops_the_run_and_a_retry_completes_it(spark, tmp_path,
     assert metrics.collect() == lake[2]
 
 
+def test_a_partitioned_table_is_deduplicated_and_laid_out_in_one_shuffle(spark, tmp_path):
+    lines = "".join(f"p{n},{2020 + n % 2},A,L,{n + 1}\n" for n in range(1000))
+    with shuffled_rows(spark) as stages:
+        ingest_table(spark, SALARIES, write_landing(tmp_path, Salaries=SALARY_HEADER + lines), f"{tmp_path}/out")
+    assert sum(stages) == SALARIES.read_curated(spark, f"{tmp_path}/out").count() == 1000
+    assert len(list(tmp_path.glob("out/Salaries/*/*.parquet"))) == 2
+
+
+def test_a_hot_key_and_rejected_rows_are_combined_before_the_shuffle(spark, tmp_path):
+    columns = ["'ana' AS playerid", "2020 AS yearid", "'A' AS teamid", "if(id % 3 = 0, 'L', '') AS lgid"]
+    with shuffled_rows(spark) as stages:
+        audit = curate(spark.range(-999, 3001, 1, 4).selectExpr(*columns, "id AS salary"), SALARIES, str(tmp_path))
+    assert rows_of(SALARIES.read_curated(spark, str(tmp_path))) == [("ana", 2020, "A", "L", 3)]
+    assert (audit.drops["range", "salary"], audit.drops["duplicate", None], sum(stages)) == (1000, 2999, 4)
+
+
+def test_a_large_season_is_shared_between_tasks_without_parting_a_key(spark, cluster_like, tmp_path, monkeypatch):
+    monkeypatch.setattr(dedup, "BYTES_PER_SHARE", 100)
+    columns = ["string(id % 100) AS playerid", "2020 AS yearid", "'A' AS teamid", "'L' AS lgid", "id AS salary"]
+    curate(spark.range(1, 401, 1, 4).selectExpr(*columns), SALARIES, str(tmp_path))
+    assert rows_of(SALARIES.read_curated(spark, str(tmp_path)), "salary") == [(n,) for n in range(1, 101)]
+    assert len(list(tmp_path.glob("Salaries/yearid=2020/*.parquet"))) > 1
+
+
 def test_retries_end_after_the_second(spark, tmp_path):
     failures, landing = [], write_landing(tmp_path, Batting="")
     with pytest.raises(IngestionError, match="Batting has 0 columns"):
