@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.rows import literal_table
 from tallyhouse.functions.text import empty_as_null, quoted
+from tallyhouse.operators.distinct import distinct_counts
 from tallyhouse.operators.rules import NOT_NULL, RANGE, Rules
 from tallyhouse.plans.quality.profile import distinct_estimate
 
@@ -137,35 +138,36 @@ def _find_key(rows: DataFrame, sketches: dict[str, Row], least_size: float) -> f
     set costs the bits of its space, doubled for columns other than codes, which are text without spaces. Each pass
     widens the sets that no cheaper one matches, or else narrows the best key, until neither gives a new set.
     """
+    if not sketches:
+        return frozenset()
     bits = {name: math.log2(max(own.distinct_values, 2)) * (1 if own.code else 2) for name, own in sketches.items()}
     everything = frozenset(sketches)
     sizes = {frozenset([name]): sketch.distinct_values for name, sketch in sketches.items()}
-    sizes |= _distinct_counts(rows, [everything]) if sketches else {everything: 0}
-    if sizes[everything] < max(least_size, 1):
-        return frozenset()
-    enough = max(least_size, sizes[everything] / (1 + MIN_KEY_GAIN))
 
     def cost(names: frozenset[str]) -> float:
         return math.fsum(bits[name] for name in names)
 
-    while True:
-        keys = [names for names in sizes if sizes[names] >= enough]
-        best = min(keys, key=lambda names: (round(cost(names) - math.log2(sizes[names])), -sizes[names], sorted(names)))
-        widened, reached = set(), 0
+    def widened(enough: float, best: frozenset[str]) -> set[frozenset[str]]:
+        found, reached = set(), 0
         for names in sorted(sizes, key=lambda names: (cost(names), sorted(names))):
             if (1 + MIN_KEY_GAIN) * reached < sizes[names] < enough:
                 reached = sizes[names]
-                widened |= {wider for name in everything if cost(wider := names | {name}) < cost(best)}
-        narrowed = {best - {name} for name in best if len(best) > 1}
-        if not (untried := widened - sizes.keys() or narrowed - sizes.keys()):
-            return best
-        sizes |= _distinct_counts(rows, list(untried))
+                found |= {wider for name in everything if cost(wider := names | {name}) < cost(best)}
+        return found
 
+    # A pass costs far more than another set in it, so the first one already counts what will likely be asked for next.
+    likely = min([everything, *[names for names in sizes if sizes[names] >= least_size]], key=cost)
+    counted = distinct_counts(rows, {everything} | widened(least_size, likely))
+    sizes[everything] = counted[everything]
+    if sizes[everything] < max(least_size, 1):
+        return frozenset()
+    enough = max(least_size, sizes[everything] / (1 + MIN_KEY_GAIN))
 
-def _distinct_counts(rows: DataFrame, column_sets: list[frozenset[str]]) -> dict[frozenset[str], int]:
-    """About how many values each set of columns takes, from one pass that hashes every cell once."""
-    hashed = {name: f"h{at}" for at, name in enumerate(frozenset().union(*column_sets))}
-    hashes = rows.select(*[F.xxhash64(F.lit(name), quoted(name)).alias(short) for name, short in hashed.items()])
-    combined = [" ^ ".join(hashed[name] for name in names) for names in column_sets]
-    sizes = hashes.selectExpr(*[distinct_estimate(value, log2_registers=16) for value in combined]).first()
-    return dict(zip(column_sets, sizes))
+    while True:
+        keys = [names for names in sizes if sizes[names] >= enough]
+        best = min(keys, key=lambda names: (round(cost(names) - math.log2(sizes[names])), -sizes[names], sorted(names)))
+        narrowed = {best - {name} for name in best if len(best) > 1}
+        if not (untried := widened(enough, best) - sizes.keys() or narrowed - sizes.keys()):
+            return best
+        counted |= distinct_counts(rows, untried - counted.keys())
+        sizes |= {names: counted[names] for names in untried}

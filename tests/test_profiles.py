@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from tallyhouse.functions.rows import literal_table
+from tallyhouse.operators.distinct import distinct_counts
 from tallyhouse.operators.rules import Rules
 from tallyhouse.plans.datasets import DATASETS, SALARIES
 from tallyhouse.plans.quality import queries
@@ -75,6 +76,30 @@ def test_a_key_of_four_columns_is_found_among_measures(spark, measures):
     assert rows_of(key, "column_names", "violations") == [("hall,rack,shelf,slot", 0)]
 
 
+def test_a_key_of_two_columns_is_searched_in_one_pass(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    table = spark.range(0, 400, 1, 1).selectExpr("string(id DIV 20) AS rack", "string(id % 20) AS slot", "'x' AS hall")
+    key = suggest_rules(table.mapInArrow(counted, table.schema), Rules("Stock")).where("rule = 'key'")
+    assert rows_of(key, "column_names", "violations") == [("rack,slot", 0)]
+    # The other two reads sketch the columns and count the key's violations.
+    assert reads.value == 3
+
+
+def test_distinct_counts_are_exact_when_small_and_close_whatever_the_partitioning(spark):
+    table = spark.range(0, 60_000, 1, 1).selectExpr("id", "nullif(id % 7, 0) AS a", "id % 7 AS b", "id % 1000 AS `c.d`")
+    exact = {frozenset(["a"]): 7, frozenset(["a", "b"]): 7, frozenset(["c.d"]): 1000}
+    large = {frozenset(["a", "c.d"]): 7000, frozenset(["id", "b"]): 60_000}
+    counts = distinct_counts(table, [*exact, *large], kept=4096)
+    assert counts == exact | {names: pytest.approx(size, rel=0.05) for names, size in large.items()}
+    assert distinct_counts(table.repartition(5), list(counts), kept=4096) == counts
+    assert distinct_counts(table.limit(0), list(exact)) == dict.fromkeys(exact, 0)
+
+
 def test_nothing_is_learnt_from_empty_tables(spark, empty_dir):
     assert queries.rule_suggestions(spark, empty_dir).isEmpty()
 
