@@ -8,6 +8,7 @@ gives each word's marginal; runs of likely words are the spans, and the marginal
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import cycle, islice
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import Words, combine, lists_of, per_block, text_blocks
+from tallyhouse.llm.blocks import Words, combine, expand, lists_of, per_block, text_blocks
 from tallyhouse.llm.frames import text_of, with_computed, with_fields
 from tallyhouse.llm.training import Sample, SampleBound, fit_logistic, labelled_sample, sigmoid
 
@@ -77,9 +78,35 @@ class Chain:
         return cls(word_features(words), words.owners.astype(np.int32), words.positions > 0, len(words.counts))
 
 
+@dataclass
+class PackedChain:
+    """A chain as the fit keeps it, in a few bytes per word.
+
+    Equal words point with their ``columns`` to one column of ``features``, which are places among the ``used`` ones.
+    """
+
+    used: np.ndarray
+    features: np.ndarray
+    columns: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> PackedChain:
+        features = word_features(words)
+        keys = reduce(combine, features, words.hashes())
+        _, firsts, columns = np.unique(keys, return_index=True, return_inverse=True)
+        used, places = np.unique(features[:, firsts], return_inverse=True)
+        return cls(used, _narrowed(places), _narrowed(columns), words.counts)
+
+    def unpacked(self) -> Chain:
+        """The chain over just the ``used`` features, so that work on it touches no other weight or count."""
+        owners, positions = expand(self.counts)
+        return Chain(self.features.take(self.columns, axis=1), owners, positions > 0, len(self.counts))
+
+
 @dataclass
 class Tagger:
-    """The random field's parameters, whose size is fixed by ``FEATURE_BITS``."""
+    """The random field's parameters, whose size is bounded by ``FEATURE_BITS``."""
 
     weights: np.ndarray
     bias: float = -6.0
@@ -89,13 +116,26 @@ class Tagger:
         scores = sum(map(self.weights.take, chain.features), np.full(len(chain.owners), self.bias))
         return forward_backward(scores, chain.follows * self.coupling)
 
+    def over(self, used: np.ndarray) -> Tagger:
+        return replace(self, weights=self.weights[used])
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A tagger, and the logistic coefficients that turn a document's marginals into its score."""
+    """A tagger, and the logistic coefficients that turn a document's marginals into its score.
+
+    The tagger has a weight for each of the hash ``buckets`` that its sample used. All others weigh nothing.
+    """
 
     tagger: Tagger
     calibration: np.ndarray
+    buckets: np.ndarray
+
+    def full_tagger(self) -> Tagger:
+        """The tagger over all buckets, for texts outside the sample."""
+        weights = np.zeros(2**FEATURE_BITS, np.float32)
+        weights[self.buckets] = self.tagger.weights
+        return replace(self.tagger, weights=weights)
 
 
 def fit_toxicity(
@@ -114,14 +154,11 @@ def fit_toxicity(
     """
     annotated = "spans" in labels.columns
     labels = labels.select(id_column, "label", *["spans"] * annotated)
-    sample = labelled_sample(docs, labels, bound, id_column, text_column)
-    chains, tags = _tags_from_spans(sample) if annotated else _tags_from_cues(sample)
-    tagger = _fit_tagger(chains, tags, steps)
-    evidence = [_evidence(chain, tagger.marginals(chain)[0]) for chain in chains]
-    # An empty text joins the sample as a clean one, so that lack of evidence never reads as toxic.
-    calibration = fit_logistic(np.vstack([np.zeros(3), *evidence]), np.append(0, sample.labels), penalty=0.3)
-    calibration[-1] += sample.prior_shift
-    return ToxicityModel(tagger, calibration)
+    model = _fit_model(labelled_sample(docs, labels, bound, id_column, text_column), annotated, steps)
+    # Arrow's allocator and the system's, which NumPy uses, would keep what the fit has freed for the whole session.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return model
 
 
 def tag_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -140,10 +177,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col
 
 
 def _tagged(text: Column, model: ToxicityModel) -> Column:
+    tagger = None
+
     def tag(texts: list[str]) -> dict:
+        nonlocal tagger
+        tagger = tagger or model.full_tagger()
         words = Words(texts)
         chain = Chain.of(words)
-        marginals, _ = model.tagger.marginals(chain)
+        marginals, _ = tagger.marginals(chain)
         toxic = marginals >= 0.5
         continued = toxic & np.roll(toxic, 1) & chain.follows
         first, last = toxic & ~continued, toxic & ~np.roll(continued, -1)
@@ -166,58 +207,94 @@ def _evidence(chain: Chain, marginals: np.ndarray) -> np.ndarray:
     return np.column_stack([np.log1p(expected), np.log1p(density), largest])
 
 
-def _tags_from_spans(sample: Sample) -> tuple[list[Chain], list[np.ndarray]]:
-    chains, tags, spans = [], [], iter(sample.rows["spans"].to_pylist())
+def _fit_model(sample: Sample, annotated: bool, steps: int) -> ToxicityModel:
+    buckets, blocks = _packed(sample)
+    tags = _tags_from_spans(sample) if annotated else _tags_from_cues(sample, blocks, len(buckets))
+    tagger, evidence = _fit_tagger(blocks, tags, len(buckets), steps), []
+    for block in blocks:
+        chain = block.unpacked()
+        evidence.append(_evidence(chain, tagger.over(block.used).marginals(chain)[0]))
+    # An empty text joins the sample as a clean one, so that lack of evidence never reads as toxic.
+    calibration = fit_logistic(np.vstack([np.zeros(3), *evidence]), np.append(0, sample.labels), penalty=0.3)
+    calibration[-1] += sample.prior_shift
+    return ToxicityModel(tagger, calibration, buckets)
+
+
+def _narrowed(places: np.ndarray) -> np.ndarray:
+    return places.astype(np.min_scalar_type(places.max(initial=0)))
+
+
+def _packed(sample: Sample) -> tuple[np.ndarray, list[PackedChain]]:
+    """The hash buckets that a sample uses, and its blocks, whose ``used`` features are places among those buckets."""
+    blocks = [PackedChain.of(Words(texts)) for texts in text_blocks(sample.rows["text"])]
+    taken = np.zeros(2**FEATURE_BITS, bool)
+    for block in blocks:
+        taken[block.used] = True
+    buckets = np.flatnonzero(taken).astype(np.int32)
+    for block in blocks:
+        block.used[:] = buckets.searchsorted(block.used)
+    return buckets, blocks
+
+
+def _tags_from_spans(sample: Sample) -> list[np.ndarray]:
+    tags, spans = [], iter(sample.rows["spans"].to_pylist())
     for texts in text_blocks(sample.rows["text"]):
         words = Words(texts)
         inside = np.zeros(len(words.codes), bool)
         for text, origin in zip(texts, words.text_starts):
             for span in next(spans) or []:
                 inside[origin : origin + len(text)][span["start"] : span["end"]] = True
-        chains.append(Chain.of(words))
         tags.append(inside[words.starts])
-    return chains, tags
+    return tags
 
 
-def _tags_from_cues(sample: Sample) -> tuple[list[Chain], list[np.ndarray]]:
+def _tags_from_cues(sample: Sample, blocks: list[PackedChain], n_features: int) -> list[np.ndarray]:
     """Find cues over all toxic documents, then again over those that no cue explains yet, until none is new."""
-    chains, contexts, in_toxic, labels = [], [], [], sample.labels
-    for words in map(Words, text_blocks(sample.rows["text"])):
-        own, labels = np.split(labels, [len(words.counts)])
-        chains.append(Chain.of(words))
-        in_toxic.append(own[words.owners] == 1)
-        hashes = words.hashes()
-        around = combine(np.roll(hashes, CONTEXT_REACH), np.roll(hashes, -CONTEXT_REACH))
-        contexts.append(combine(around, hashes).astype(np.uint32) + in_toxic[-1])
-    if not chains:
-        return [], []
-
-    # A word counts once in each context, so that copies of one toxic document don't incriminate all its words.
-    novel = np.zeros(sum(map(len, contexts)), bool)
-    novel[np.unique(np.concatenate(contexts), return_index=True)[1]] = True
-    novel = np.split(novel, np.cumsum([len(part) for part in contexts])[:-1])
+    if not blocks:
+        return []
+    is_toxic = np.split(sample.labels == 1, np.cumsum([len(block.counts) for block in blocks])[:-1])
+    novel = _in_new_context(sample, blocks, is_toxic)
 
     def count(chosen: list[np.ndarray]) -> tuple[np.ndarray, float]:
-        counts = np.zeros(2**FEATURE_BITS, np.int32)
-        for chain, new, wanted in zip(chains, novel, chosen):
-            np.add.at(counts, chain.features[:, new & wanted].ravel(), np.int32(1))
+        counts = np.zeros(n_features, np.int32)
+        for block, new, wanted in zip(blocks, novel, chosen):
+            features = block.features.take(block.columns[new & wanted.repeat(block.counts)], axis=1)
+            counts[block.used] += np.bincount(features.ravel(), minlength=len(block.used))
         return counts, counts.sum() + 1.0
 
-    (toxic, toxic_total), (clean, clean_total) = count(in_toxic), count([~part for part in in_toxic])
+    (toxic, toxic_total), (clean, clean_total) = count(is_toxic), count([~part for part in is_toxic])
     suspects = np.flatnonzero(toxic > 1)
     suspects = suspects[toxic[suspects] / toxic_total >= CUE_ENRICHMENT * clean[suspects] / clean_total]
-    is_cue, unexplained = np.zeros(2**FEATURE_BITS, bool), in_toxic
+    is_cue, unexplained = np.zeros(n_features, bool), is_toxic
     while True:
         toxic, toxic_total = count(unexplained)
         evidence = _likelihood_ratio(toxic[suspects], clean[suspects], toxic_total / (toxic_total + clean_total))
         found = suspects[(evidence >= CUE_EVIDENCE) & ~is_cue[suspects]]
         is_cue[found] = True
-        tags = [part & is_cue[chain.features].any(axis=0) for chain, part in zip(chains, in_toxic)]
+        tags, unexplained = [], []
+        for block, own in zip(blocks, is_toxic):
+            chain = block.unpacked()
+            tags.append(own[chain.owners] & is_cue[block.used][chain.features].any(axis=0))
+            unexplained.append(own & (np.bincount(chain.owners, tags[-1], chain.texts) == 0))
         if not len(found):
-            return chains, tags
-        unexplained = [
-            part & ~np.isin(chain.owners, chain.owners[tagged]) for chain, part, tagged in zip(chains, in_toxic, tags)
-        ]
+            return tags
+
+
+def _in_new_context(sample: Sample, blocks: list[PackedChain], is_toxic: list[np.ndarray]) -> list[np.ndarray]:
+    """A word counts once in each context, so that copies of one toxic document don't incriminate all its words."""
+    ends = np.cumsum([len(block.columns) for block in blocks])
+    contexts, novel = np.empty(ends[-1], np.uint32), np.zeros(ends[-1], bool)
+    for words, own, part in zip(map(Words, text_blocks(sample.rows["text"])), is_toxic, np.split(contexts, ends[:-1])):
+        hashes = words.hashes()
+        around = combine(np.roll(hashes, CONTEXT_REACH), np.roll(hashes, -CONTEXT_REACH))
+        part[:] = combine(around, hashes).astype(np.uint32) + own[words.owners]
+
+    # Sorting takes several times the memory of what is sorted, so contexts are sorted apart by their last byte.
+    last_bytes = contexts.astype(np.uint8)
+    for byte in range(256):
+        places = np.flatnonzero(last_bytes == byte)
+        novel[places[np.unique(contexts[places], return_index=True)[1]]] = True
+    return np.split(novel, ends[:-1])
 
 
 def _likelihood_ratio(hits: np.ndarray, misses: np.ndarray, chance: float) -> np.ndarray:
@@ -226,13 +303,15 @@ def _likelihood_ratio(hits: np.ndarray, misses: np.ndarray, chance: float) -> np
     return hits * np.log(share / chance) + misses * np.log((1 - share) / (1 - chance))
 
 
-def _fit_tagger(chains: list[Chain], tags: list[np.ndarray], steps: int, rate: float = 0.7) -> Tagger:
+def _fit_tagger(
+    blocks: list[PackedChain], tags: list[np.ndarray], n_features: int, steps: int, rate: float = 0.7
+) -> Tagger:
     """Maximize the conditional likelihood of the tags by AdaGrad, a block of texts per step."""
-    tagger = Tagger(np.zeros(2**FEATURE_BITS, np.float32))
+    tagger = Tagger(np.zeros(n_features, np.float32))
     squares, shared_squares = np.ones_like(tagger.weights), np.ones(2)
-    blocks = [(*_renumbered(chain), toxic) for chain, toxic in zip(chains, tags)]
-    for used, chain, toxic in islice(cycle(blocks), steps):
-        marginals, pairs = replace(tagger, weights=tagger.weights[used]).marginals(chain)
+    for block, toxic in islice(cycle(zip(blocks, tags)), steps):
+        used, chain = block.used, block.unpacked()
+        marginals, pairs = tagger.over(used).marginals(chain)
         errors = toxic - marginals
         slopes = sum(np.bincount(features, errors, len(used)) for features in chain.features)
         squares[used] = seen = squares[used] + slopes**2
@@ -242,9 +321,3 @@ def _fit_tagger(chains: list[Chain], tags: list[np.ndarray], steps: int, rate: f
         shared_squares += shared**2
         tagger.bias, tagger.coupling = [tagger.bias, tagger.coupling] + rate * shared / np.sqrt(shared_squares)
     return tagger
-
-
-def _renumbered(chain: Chain) -> tuple[np.ndarray, Chain]:
-    """The features that a chain uses, and the chain over just those, so that a step touches no other weight."""
-    used, features = np.unique(chain.features, return_inverse=True)
-    return used, replace(chain, features=features.astype(np.min_scalar_type(len(used))))

@@ -1,6 +1,8 @@
 """The toxicity tagger and the quality classifier: exact inference, bounded samples and held-out accuracy."""
 
+import pickle
 import random
+import tracemalloc
 import zlib
 from itertools import product
 
@@ -50,6 +52,21 @@ def test_the_tagger_finds_the_offending_offsets(spark, annotated):
     assert min(scores[:3]) > 0.5 and all(0 <= score < 0.3 for score in scores[4:])
 
 
+def test_a_tagger_is_fitted_on_a_million_words_in_little_memory_and_travels_light(spark):
+    texts = [f"{insulting(seed) if seed % 2 else prose(-seed)} {prose(1000 + seed, 1000)}" for seed in range(1000)]
+    docs, labels = documents(spark, texts), literal_table(spark, [(seed, seed % 2) for seed in range(1000)], LABELS)
+    tracemalloc.start()
+    try:
+        model = fit_toxicity(docs, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 * 2**20
+    assert len(pickle.dumps(model)) < 2**20
+    toxic, clean = by_id(tag_toxicity(documents(spark, [insulting(5000), prose(5001)]), model), "toxicity")
+    assert toxic > 0.5 and clean < 0.3
+
+
 def test_subwords_carry_quality_over_to_unseen_words_whatever_the_neighboring_rows(spark):
     texts = [prose(seed).replace(" ", "### ") if seed % 3 == 0 else prose(seed) for seed in range(90)]
     labels = literal_table(spark, [(seed, int(seed % 3 > 0)) for seed in range(90)], LABELS)
