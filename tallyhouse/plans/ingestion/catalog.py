catalog_publish: parse each landing file once

Symptom: Publishing parsed and converted every landing CSV twice, once for the curated zone and once for the raw zone.
Evidence: On 0.08 GB the plans held 10 CSV scans for 5 tables, and each of Batting's two took 22 JVM CPU seconds of the run's 134.
Fix: ingest_table can store the raw table first, counting read flaws on the way, and validate that Parquet. A narrow table still fails before any write; a file that fails while it is parsed now leaves its raw table empty until a rerun.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1867 -> 1548 s, shuffle 2.67 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.10 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 8109 -> 5975 s, shuffle 16.72 -> 17.00 GB, spill 0.00 -> 0.00 GB, read 19.15 -> 18.85 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 872 -> 403 MB; with hot keys, at 1 GB of input CPU 1828 -> 1163 s, shuffle 2.65 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.08 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -12,7 +12,7 @@ from tallyhouse.operators.concurrent import concurrently
 from tallyhouse.plans.datasets import BATTING, DATASETS, SALARIES, Dataset
 from tallyhouse.plans.efficiency.report import team_efficiency_sql
 from tallyhouse.plans.ingestion.daily import ingest_table
-from tallyhouse.sources.curated import register_table, registered_partitions, replace_table
+from tallyhouse.sources.curated import register_table, registered_partitions
 
 EFFICIENCY_VIEW = "team_efficiency"
 
@@ -61,9 +61,8 @@ def publish_lake(spark: SparkSession, landing: str, raw: Zone, curated: Zone, mu
     """
 
     def publish_both(dataset: Dataset) -> None:
-        ingest_table(spark, dataset, landing, curated.folder, multiline)
+        ingest_table(spark, dataset, landing, curated.folder, multiline, raw=raw.folder)
         register(spark, dataset, curated.folder, curated.schema)
-        replace_table(dataset.read_landing(spark, landing, multiline), f"{raw.folder}/{dataset.name}")
         register_table(spark, table_name(dataset, raw.schema), f"{raw.folder}/{dataset.name}")
 
     def measured(zone: str, name: str) -> DataFrame:

@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.rows import literal_table, union_all
 from tallyhouse.operators import validation
 from tallyhouse.plans.datasets import DATASETS, RANGES, Dataset
-from tallyhouse.sources.curated import replace_table
+from tallyhouse.sources.curated import read_table, replace_table
 from tallyhouse.sources.landing import FLAWS
 
 log = logging.getLogger(__name__)
@@ -57,14 +58,16 @@ class IngestionError(RuntimeError):
         self.statuses = statuses
 
 
-def curate(rows: DataFrame, dataset: Dataset, curated: str) -> Audit:
+def curate(rows: DataFrame, dataset: Dataset, curated: str, known_flaws: dict[str, int] | None = None) -> Audit:
     """Validate ``rows``, replace the dataset's curated table and count every drop, all in one read.
 
     The counts travel through the shuffle as data and are observed in the writing stage, whose tasks Spark counts
     once each. Observed before a shuffle, they would grow whenever a lost executor's work is redone.
+
+    ``known_flaws`` gives the audit the flaws of rows that no longer carry their flags.
     """
     dataset.rules.check_width(rows.drop(FLAWS))
-    flaws = rows.schema[FLAWS].dataType.names if FLAWS in rows.columns else []
+    flaws = _flaw_names(rows)
     shared = [bounds for bounds in RANGES if bounds.column in rows.columns and bounds not in dataset.rules.ranges]
     rules = replace(dataset.rules, ranges=(*dataset.rules.ranges, *shared)).applicable_to(rows)
 
@@ -82,14 +85,38 @@ def curate(rows: DataFrame, dataset: Dataset, curated: str) -> Audit:
 
     counts = observation.get
     drops = {rule: counts[f"rule_{index}"] for index, rule in enumerate(rules.in_order)}
-    audit = Audit(dataset.name, counts["clean_rows"], drops, {flaw: counts[flaw] for flaw in flaws if counts[flaw]})
+    found = known_flaws or {flaw: counts[flaw] for flaw in flaws if counts[flaw]}
+    audit = Audit(dataset.name, counts["clean_rows"], drops, found)
     audit.log()
     return audit
 
 
-def ingest_table(spark: SparkSession, dataset: Dataset, landing: str, curated: str, multiline: bool = False) -> Audit:
-    """Turn ``<landing>/<name>.csv`` into ``<curated>/<name>``. A table that is too narrow fails before any write."""
-    return curate(dataset.read_landing(spark, landing, multiline, flaws=True), dataset, curated)
+def _flaw_names(rows: DataFrame) -> list[str]:
+    return rows.schema[FLAWS].dataType.names if FLAWS in rows.columns else []
+
+
+def _store_raw(rows: DataFrame, path: str) -> dict[str, int]:
+    """Replace the table at ``path`` by ``rows`` without their flags, and count the rows with each flaw that occurs."""
+    flaws, observation = _flaw_names(rows), Observation()
+    flagged = [F.count_if(F.col(FLAWS)[flaw]).alias(flaw) for flaw in flaws]
+    replace_table(rows.observe(observation, *flagged).drop(FLAWS) if flaws else rows, path)
+    return {flaw: count for flaw, count in observation.get.items() if count} if flaws else {}
+
+
+def ingest_table(
+    spark: SparkSession, dataset: Dataset, landing: str, curated: str, multiline: bool = False, raw: str | None = None
+) -> Audit:
+    """Turn ``<landing>/<name>.csv`` into ``<curated>/<name>``. A table that is too narrow fails before any write.
+
+    With ``raw``, all rows first replace ``<raw>/<name>`` and are validated from there, so the CSV is parsed only once.
+    """
+    rows = dataset.read_landing(spark, landing, multiline, flaws=True)
+    if raw is None:
+        return curate(rows, dataset, curated)
+    unflagged, path = rows.drop(FLAWS), f"{raw}/{dataset.name}"
+    dataset.rules.check_width(unflagged)
+    flaws = _store_raw(rows, path)
+    return curate(read_table(spark, path, unflagged.schema), dataset, curated, flaws)
 
 
 def ingest_all(

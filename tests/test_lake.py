@@ -3,12 +3,16 @@
 import shutil
 from datetime import date
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.operators.rules import Rules, SchemaDriftError
+from tallyhouse.plans import datasets
 from tallyhouse.plans.deliveries.evolution import table_path
 from tallyhouse.plans.efficiency.jobs import efficiency_from_catalog
+from tallyhouse.plans.ingestion import catalog, daily
 from tallyhouse.sources import partitions
 from tallyhouse.sources.upserts import KeyedTable
 from tests.landing import FILES, LEDGER, write_landing
@@ -31,6 +35,44 @@ def test_publishing_again_replaces_tables_and_seasons_and_the_view_is_the_report
     assert view.dtypes == report.dtypes and view.collect() == report.collect()
 
 
+def test_publishing_parses_each_file_once_and_validates_its_raw_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(datasets, "read_csv", read_csv := Mock(wraps=datasets.read_csv))
+    monkeypatch.setattr(daily, "curate", curate := Mock(wraps=daily.curate))
+    zones = [catalog.Zone(f"{tmp_path}/{zone}", f"{zone}_once") for zone in ("raw", "curated")]
+    catalog.publish_lake(spark, write_landing(tmp_path), *zones)
+    assert read_csv.call_count == curate.call_count == len(FILES)
+    assert {file.split("/")[-3] for call in curate.call_args_list for file in call.args[0].inputFiles()} == {"raw"}
+
+
+# Made up for the test: repeated and null keys, unreadable numbers, and records with too few or too many fields.
+ODD_LINES = "ana,2020,A,,7\nana,2020,A,L,9\nana,2020,A,L,9\n,2020,A,L,1\n,,,,\nbo,soon,A,L,1.5\ncy\ndi,2020,A,L,1,x\n"
+
+
+@pytest.mark.parametrize(
+    "dataset, text",
+    [
+        (datasets.SALARIES, "playerID,yearID,teamID,lgID,salary\n" + ODD_LINES),
+        (datasets.SALARIES, "playerID,yearID,teamID,lgID,salary,note.text\n"),
+        (datasets.Dataset(Rules("Awards")), "award,yearID\nmvp,2020\nmvp,19\n"),
+    ],
+    ids=["odd", "empty", "undeclared"],
+)
+def test_keeping_the_raw_rows_changes_neither_the_curated_table_nor_its_audit(spark, tmp_path, dataset, text):
+    landing, direct, indirect = write_landing(tmp_path, **{dataset.name: text}), f"{tmp_path}/a", f"{tmp_path}/b"
+    audit = daily.ingest_table(spark, dataset, landing, indirect, raw=f"{tmp_path}/raw")
+    assert audit == daily.ingest_table(spark, dataset, landing, direct)
+    assert rows_of(dataset.read_curated(spark, indirect)) == rows_of(dataset.read_curated(spark, direct))
+    raw, landed = spark.read.parquet(f"{tmp_path}/raw/{dataset.name}"), dataset.read_landing(spark, landing)
+    assert raw.dtypes == landed.dtypes and rows_of(raw) == rows_of(landed)
+
+
+def test_a_table_that_is_too_narrow_reaches_neither_zone(spark, tmp_path):
+    landing = write_landing(tmp_path / "landing", Salaries="playerID,yearID\nana,2020\n")
+    with pytest.raises(SchemaDriftError, match="Salaries has 2 columns but needs 5"):
+        daily.ingest_table(spark, datasets.SALARIES, landing, f"{tmp_path}/curated", raw=f"{tmp_path}/raw")
+    assert [child.name for child in tmp_path.iterdir()] == ["landing"]
+
+
 def test_loading_adds_columns_widens_numbers_and_keeps_what_does_not_fit(spark, tmp_path, caplog):
     texts = {
         "april": "ID,Weight\nana,180\nbo,heavy\n",
