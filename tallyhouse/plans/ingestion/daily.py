@@ -71,11 +71,14 @@ def curate(rows: DataFrame, dataset: Dataset, curated: str, known_flaws: dict[st
     shared = [bounds for bounds in RANGES if bounds.column in rows.columns and bounds not in dataset.rules.ranges]
     rules = replace(dataset.rules, ranges=(*dataset.rules.ranges, *shared)).applicable_to(rows)
 
-    # Spark drops an observation along with a plan that turns out empty, so one tally of no rows is always there.
-    nothing = literal_table(rows.sparkSession, [(0, 0)], f"{validation.FAILED_RULE} int, _copies bigint")
     tallied = validation.tally(rows, rules, flags=FLAWS if flaws else None, partition_by=dataset.partition_by)
+    # A tally of no rows keeps Spark from dropping an empty plan with its observation. A table partitioned by a key
+    # column is observed without one, and the union would hide from the write that its rows are sorted already.
+    if dataset.partition_by not in rules.key:
+        nothing = literal_table(rows.sparkSession, [(0, 0)], f"{validation.FAILED_RULE} int, _copies bigint")
+        tallied = union_all([tallied, nothing])
     observation = Observation()
-    observed = union_all([tallied, nothing]).observe(
+    observed = tallied.observe(
         observation,
         validation.clean_count().alias("clean_rows"),
         *[count.alias(f"rule_{index}") for index, count in enumerate(validation.drop_counts(rules))],

@@ -3,15 +3,18 @@
 import logging
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from tallyhouse.functions.text import empty_as_null
 from tallyhouse.operators import dedup
 from tallyhouse.operators.rules import Rules
-from tallyhouse.plans.datasets import BATTING, SALARIES, SCHOOLS, Dataset
+from tallyhouse.operators.validation import rule_drops, validate
+from tallyhouse.plans.datasets import BATTING, COLLEGE_PLAYING, SALARIES, SCHOOLS, Dataset
 from tallyhouse.plans.efficiency.jobs import efficiency_from_catalog, efficiency_from_landing
 from tallyhouse.plans.efficiency.report import paid_team_efficiency
+from tallyhouse.plans.ingestion import daily
 from tallyhouse.plans.ingestion.catalog import register
 from tallyhouse.plans.ingestion.daily import IngestionError, curate, ingest_all, ingest_table, ingest_with_retries
 from tallyhouse.plans.quality.quarantine import curate_with_quarantine
@@ -153,6 +156,24 @@ def test_a_partitioned_table_is_deduplicated_and_laid_out_in_one_shuffle(spark,
     assert len(list(tmp_path.glob("out/Salaries/*/*.parquet"))) == 2
 
 
+def test_the_sort_that_picks_the_survivors_also_orders_them_for_writing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily, "replace_table", write := Mock(wraps=daily.replace_table))
+    ingest_table(spark, SALARIES, write_landing(tmp_path), f"{tmp_path}/out")
+    plan = final_plan(write.call_args.args[0].sortWithinPartitions("yearid"))
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("dataset", [BATTING, COLLEGE_PLAYING, SCHOOLS], ids=lambda dataset: dataset.name)
+def test_null_keys_repeats_and_empty_tables_are_curated_as_they_are_validated(spark, odd_dir, tmp_path, dataset):
+    odd = dataset.raw(spark, odd_dir)
+    for rows in (odd.unionByName(odd), odd.limit(0)):
+        audit = curate(rows, dataset, str(tmp_path))
+        clean = rows_of(validate(rows, dataset.rules))
+        assert rows_of(dataset.read_curated(spark, str(tmp_path))) == clean and audit.clean_rows == len(clean)
+        drops = rule_drops(rows, dataset.rules).collect()
+        assert audit.drops == {(row.rule, row.column_name): row.dropped for row in drops}
+
+
 def test_a_hot_key_and_rejected_rows_are_combined_before_the_shuffle(spark, tmp_path):
     columns = ["'ana' AS playerid", "2020 AS yearid", "'A' AS teamid", "if(id % 3 = 0, 'L', '') AS lgid"]
     with shuffled_rows(spark) as stages:
