@@ -113,4 +113,4 @@ def start_metrics(feed: DataFrame, metrics: KeyedTable, checkpoint: str, until_d
     """
     pass_rate = percent("messages - null_drops - range_drops", "messages")
     hours = hourly_counts(feed).withColumns({"pass_rate": pass_rate, "year": F.zeroifnull(F.year("hour_start"))})
-    return merge_each_batch(hours, metrics.upsert, checkpoint, until_drained)
+    return merge_each_batch(hours, metrics.upsert, checkpoint, until_drained, cache=False)

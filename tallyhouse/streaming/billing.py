stream_budget_alerts: stop writing a file per task and month

Symptom: Most CPU went into writing hundreds of tiny Parquet files in each batch and opening them again to read the alerts.
Evidence: Spark turns adaptive execution off for a stream with state and so ignored the upsert's rebalance. On 0.01 GB each batch's writing stage took 7 to 8 task seconds for 50,000 rows, and a scan of 99,201 changes took 288 tasks.
Fix: A batch is merged with the caller's adaptive setting, which gathers small months and splits large ones, and goes uncached to an upsert that reads it once. Rolling spend and feed metrics take the same path; their cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1090 -> 367 s, shuffle 0.15 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1612 -> 704 s, shuffle 0.77 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.61 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 1 GB of input CPU 1063 -> 312 s, shuffle 0.14 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,9 +35,8 @@ def start_budget_alerts(
     """Keep an ``alerts_table`` up to date. An alert is withdrawn when credits bring the spend back."""
     actual = F.col("actual")
     months = monthly_actuals(to_ledger(billing)).withColumn("over_budget", budget.overrun(actual))
-    return merge_each_batch(
-        months, lambda changed: alerts.upsert(changed, delete_if=~budget.alerts(actual)), checkpoint, until_drained
-    )
+    upsert = partial(alerts.upsert, delete_if=~budget.alerts(actual))
+    return merge_each_batch(months, upsert, checkpoint, until_drained, cache=False)
 
 
 def windows_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -56,4 +57,4 @@ def start_rolling_spend(
     totals = repeated.groupBy(F.year("last_date").alias("year"), "last_date", "service").agg(
         F.count("*").alias("line_items"), spend().alias("amount"), spend(F.col("untagged")).alias("unattributable")
     )
-    return merge_each_batch(totals, windows.upsert, checkpoint, until_drained)
+    return merge_each_batch(totals, windows.upsert, checkpoint, until_drained, cache=False)

@@ -10,18 +10,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def merge_each_batch(
-    stream: DataFrame, merge: Callable[[DataFrame], object], checkpoint: str, until_drained: bool
+    stream: DataFrame, merge: Callable[[DataFrame], object], checkpoint: str, until_drained: bool, cache: bool = True
 ) -> StreamingQuery:
-    """Pass each batch's new or updated rows to ``merge``, cached because a merge reads them more than once."""
+    """Pass each batch's new or updated rows to ``merge``. One that reads them only once needs no ``cache``.
+
+    Spark turns adaptive execution off for a stream with state and then ignores ``lay_out``, so that every task writes
+    a file into every partition. A batch is planned before it is merged, so the merge gets the caller's setting back.
+    """
+    adaptive = stream.sparkSession.conf.get(ADAPTIVE)
 
-    def merge_cached(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
+    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        for_the_stream = conf.get(ADAPTIVE)
+        conf.set(ADAPTIVE, adaptive)
         try:
-            merge(batch)
+            merge(batch.persist() if cache else batch)
         finally:
+            conf.set(ADAPTIVE, for_the_stream)
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(merge_cached).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if until_drained else writer).start()

@@ -13,7 +13,7 @@ from tallyhouse.plans.efficiency.report import payroll_totals
 from tallyhouse.sources.raw import stream_raw
 from tallyhouse.sources.upserts import KeyedTable
 from tallyhouse.streaming import batting, billing, salary_files
-from tests.support import feed_message, raw_frame, rows_of, salary_line
+from tests.support import feed_message, raw_frame, rows_of, salary_line, settings
 
 
 @pytest.fixture
@@ -102,6 +102,32 @@ def test_a_credit_withdraws_the_only_alert_of_its_month(spark, job, tmp_path):
     assert rows_of(alerts.read()) == [("shop", date(2025, 5, 1), Decimal("100.01"), True)]
 
 
+def test_a_batch_of_alerts_adds_one_file_per_month_and_not_one_per_task(spark, job, tmp_path):
+    alerts = billing.alerts_table(spark, f"{tmp_path}/alerts")
+    deliver = job("billing", billing.start_budget_alerts, alerts)
+    deliver([charge("90", date(2025, month, 1), tag_app=f"app{n}") for month in (4, 5) for n in range(100)])
+    assert alerts.read().count() == 200 and len(list(tmp_path.glob("alerts/*/*.parquet"))) == 2
+
+
+def test_a_large_month_of_alerts_is_shared_between_tasks(spark, job, tmp_path):
+    alerts = billing.alerts_table(spark, f"{tmp_path}/alerts")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        job("billing", billing.start_budget_alerts, alerts)([charge("90", tag_app=f"app{n}") for n in range(2000)])
+    assert alerts.read().count() == 2000 and len(list(tmp_path.glob("alerts/*/*.parquet"))) > 1
+
+
+def test_odd_lines_and_empty_batches_in_one_run_leave_the_right_alerts(spark, tmp_path):
+    left_out = [charge("500", None), *[charge("500", tag_app=tag) for tag in (None, "", "N/A", "\t")]]
+    unpriced = charge("0") | {"amount": None}
+    for number, lines in enumerate([[charge("30"), charge("30"), unpriced], left_out, [], [charge("30")]]):
+        raw_frame(spark, "billing", lines).coalesce(1).write.parquet(f"{tmp_path}/inbox/{number}")
+    stream = stream_raw(spark, f"{tmp_path}/inbox", "billing", bytes_per_batch=1)
+    alerts = billing.alerts_table(spark, f"{tmp_path}/alerts")
+    query = billing.start_budget_alerts(stream, alerts, f"{tmp_path}/checkpoint", until_drained=True)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 3 and rows_of(alerts.read()) == [("shop", date(2025, 5, 1), 90, False)]
+
+
 def test_a_late_line_reaches_all_seven_of_its_windows_and_removes_no_file(spark, job, tmp_path):
     windows = billing.windows_table(spark, f"{tmp_path}/windows")
     deliver = job("billing", billing.start_rolling_spend, windows)
