catalog_publish: validate unpartitioned tables from their CSV again

Symptom: Validating People from its raw Parquet doubled the memory of the tasks that sort it ahead of the shuffle.
Evidence: A Parquet split holds more rows than a CSV one. With full 16 MB splits in a local session, such a task held 71 MB against 36 MB.
Fix: Only seasonal tables, which sort nothing before their shuffle, are validated from the raw zone. The notes and the reply record the figures of this and the three preceding changes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1867 -> 1548 s, shuffle 2.67 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.10 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 8109 -> 5975 s, shuffle 16.72 -> 17.00 GB, spill 0.00 -> 0.00 GB, read 19.15 -> 18.85 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 872 -> 403 MB; with hot keys, at 1 GB of input CPU 1828 -> 1163 s, shuffle 2.65 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.08 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -12,7 +12,7 @@ from tallyhouse.operators.concurrent import concurrently
 from tallyhouse.plans.datasets import BATTING, DATASETS, SALARIES, Dataset
 from tallyhouse.plans.efficiency.report import team_efficiency_sql
 from tallyhouse.plans.ingestion.daily import ingest_table
-from tallyhouse.sources.curated import register_table, registered_partitions
+from tallyhouse.sources.curated import register_table, registered_partitions, replace_table
 
 EFFICIENCY_VIEW = "team_efficiency"
 
@@ -61,7 +61,12 @@ def publish_lake(spark: SparkSession, landing: str, raw: Zone, curated: Zone, mu
     """
 
     def publish_both(dataset: Dataset) -> None:
-        ingest_table(spark, dataset, landing, curated.folder, multiline, raw=raw.folder)
+        if dataset.partition_by:
+            ingest_table(spark, dataset, landing, curated.folder, multiline, raw=raw.folder)
+        else:
+            # Validating such a table sorts each input split, and a Parquet split holds more rows than a CSV one.
+            ingest_table(spark, dataset, landing, curated.folder, multiline)
+            replace_table(dataset.read_landing(spark, landing, multiline), f"{raw.folder}/{dataset.name}")
         register(spark, dataset, curated.folder, curated.schema)
         register_table(spark, table_name(dataset, raw.schema), f"{raw.folder}/{dataset.name}")
 
